@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.arithmetic import or_zero, percent
 from stallwise.operators.ranking import with_running_totals
-from stallwise.session import pin
+from stallwise.session import pin, small_table
 
 
 def with_percentage(groups: DataFrame, count: str, share: Callable[[Column, Column], Column] = percent) -> DataFrame:
@@ -47,7 +47,7 @@ def histogram(rows: DataFrame, column: str, bins: int, count: str) -> DataFrame:
     counts = pin(rows.groupBy(F.col(column).cast("long").alias("value")).agg(F.count("*").alias(count))).dropna()
     least, greatest = counts.agg(F.min("value"), F.max("value")).first()
     if least is None:
-        return rows.sparkSession.createDataFrame([], f"bin int, lower_bound double, upper_bound double, {count} long")
+        return small_table(rows.sparkSession, [], f"bin int, lower_bound double, upper_bound double, {count} long")
 
     # The range is measured in halves, which keeps the widened edges whole.
     start, width = (2 * least, 2 * (greatest - least)) if least < greatest else (2 * least - 1, 2)

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.session import small_table
+
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 100_000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
@@ -50,3 +52,9 @@ def side_by_side(*figures: DataFrame) -> DataFrame:
     """Merge one-row tables with different columns into one row."""
     stacked = stack(figures)
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
+def for_every(groups: DataFrame, key: str, labels: Iterable[str]) -> DataFrame:
+    """One row for each of a few fixed labels: its row in `groups`, or nulls if it has none."""
+    expected = small_table(groups.sparkSession, [(label,) for label in labels], f"{key} string")
+    return expected.join(groups, key, "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallwise.operators.dedup import quoted
 from stallwise.operators.joins import stack
+from stallwise.session import small_table
 from stallwise.sources.csv_files import scan_csv
 from stallwise.sources.files import Files
 from stallwise.sources.schemas import EXPORTS, SOURCE_ROW, Export
@@ -17,7 +18,7 @@ _SUFFIXES = (".parquet", ".csv", ".csv.gz")
 def _in_file_order(scans: list[DataFrame]) -> DataFrame:
     """Stack the scans, with a `source_row` that sorts by file name and then by place in the file."""
     paths = sorted(path for scan in scans for path in scan.inputFiles())
-    numbered = scans[0].sparkSession.createDataFrame(list(enumerate(paths)), "_file int, _path string")
+    numbered = small_table(scans[0].sparkSession, enumerate(paths), "_file int, _path string")
     place = {
         "_path": F.input_file_name(),
         "_block": F.input_file_block_start(),
