@@ -5,6 +5,7 @@ whole, with null counting as one key. Columns that no rule names pass through un
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +36,16 @@ CATEGORY = "product_category_name"
 UNKNOWN_CATEGORY = "unknown"
 
 
+@cache
+def cleaned_columns(table: str) -> dict[str, Column]:
+    """The expression that cleans each raw column. Building these takes many calls into the JVM, so they are kept."""
+    rules = TYPED_COLUMNS.get(table, {}) | NORMALISED_COLUMNS.get(table, {})
+    return {name: rule(F.col(name)) for name, rule in rules.items()}
+
+
 def clean_values(raw: DataFrame, table: str) -> DataFrame:
     """Type and normalise the values of a table, keeping every row."""
-    rules = TYPED_COLUMNS.get(table, {}) | NORMALISED_COLUMNS.get(table, {})
-    return raw.withColumns({name: rule(F.col(name)) for name, rule in rules.items()})
+    return raw.withColumns(cleaned_columns(table))
 
 
 def _first_listed(rows: DataFrame, table: str) -> DataFrame:

@@ -45,3 +45,8 @@ def null_safe_key(key: Column) -> Column:
     Grouping and joining on it share one shuffle, which grouping on the key and joining with <=> do not.
     """
     return F.coalesce(F.concat(F.lit("="), key), F.lit(""))
+
+
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally, even with the dots or spaces of a CSV header."""
+    return "`" + name.replace("`", "``") + "`"

@@ -1,19 +1,16 @@
 """Deterministic removal of repeated keys."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.functions.text import quoted
 
-def quoted(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks, as a CSV header may."""
-    return F.col("`" + name.replace("`", "``") + "`")
 
-
-def first_per_key(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
-    """Keep, whole, the row of each key that comes first by `order`. Null counts as one key.
+def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Keep, whole, the row of each key that comes first by the SQL expression `order`. Null counts as one key.
 
     `order` must be non-null and unique within a key. This is an aggregate, so copies of a key collapse before the
     shuffle, and each column is picked by itself, so columns that nobody asks for are never read.
     """
-    picked = [F.min_by(quoted(name), order).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*picked)
+    others = [quoted(name) for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(*[F.expr(f"min_by({name}, {order}) AS {name}") for name in others])

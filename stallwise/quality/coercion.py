@@ -5,15 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.cleaning.tables import TYPED_COLUMNS
+from stallwise.cleaning.tables import TYPED_COLUMNS, cleaned_columns
 from stallwise.operators.joins import stack
 from stallwise.sources.exports import RawExports
 
 
 def _table_report(raw: DataFrame, table: str) -> DataFrame:
     summaries = []
-    for column, parse in TYPED_COLUMNS[table].items():
-        rows, present, valid = F.count("*"), F.count(column), F.count(parse(F.col(column)))
+    for column in TYPED_COLUMNS[table]:
+        rows, present, valid = F.count("*"), F.count(column), F.count(cleaned_columns(table)[column])
         summaries.append(
             F.struct(
                 F.lit(table).alias("table_name"),

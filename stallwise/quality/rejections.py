@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.cleaning.tables import REQUIRED_IDS
-from stallwise.functions.text import null_safe_key
-from stallwise.operators.dedup import quoted
+from stallwise.functions.text import null_safe_key, quoted
 from stallwise.operators.joins import lookup_join, stack
 from stallwise.session import in_parallel, pin
 from stallwise.sources.exports import RawExports

@@ -5,11 +5,10 @@ import re
 from collections import defaultdict
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stallwise.operators.dedup import quoted
+from stallwise.functions.text import quoted
 from stallwise.session import in_parallel
 from stallwise.sources.files import Files
 from stallwise.sources.schemas import Export
@@ -35,8 +34,9 @@ def _layout_of(files: Files, path: str) -> Layout:
     return Layout(tuple(next(csv.reader([header.decode("utf-8-sig")]))), (line_end or b"\n").decode())
 
 
-def _null_if_missing(field: Column) -> Column:
-    return F.when(~field.isin(*MISSING_VALUE_TOKENS), field)
+def _null_if_missing(name: str) -> str:
+    field, tokens = quoted(name), ", ".join(map(repr, MISSING_VALUE_TOKENS))
+    return f"if({field} IN ({tokens}), NULL, {field}) AS {field}"
 
 
 def scan_csv(spark: SparkSession, path: str, export: Export, multi_line: bool = True) -> list[DataFrame]:
@@ -71,5 +71,5 @@ def scan_csv(spark: SparkSession, path: str, export: Export, multi_line: bool =
             charToEscapeQuoteEscaping='"',
             mode="FAILFAST",
         )
-        scans.append(records.select(*[_null_if_missing(quoted(name)).alias(name) for name in layout.columns]))
+        scans.append(records.selectExpr(*map(_null_if_missing, layout.columns)))
     return scans

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.operators.dedup import quoted
+from stallwise.functions.text import quoted
 from stallwise.operators.joins import stack
 from stallwise.session import small_table
 from stallwise.sources.csv_files import scan_csv
@@ -39,6 +39,8 @@ def read_export(spark: SparkSession, path: str, export: Export, multi_line: bool
     """
     if path.rstrip("/").endswith(".parquet"):
         scans = [spark.read.parquet(path)]
+        if scans[0].schema == export.schema:
+            return scans[0]
         export.check_columns(scans[0].columns, path)
     else:
         scans = scan_csv(spark, path, export, multi_line)
@@ -53,12 +55,12 @@ def read_export(spark: SparkSession, path: str, export: Export, multi_line: bool
     else:
         raise ValueError(f"only some files of {path} have the column {SOURCE_ROW}")
 
-    found, declared = rows.columns, export.schema.names
-    text = [*export.columns, *[name for name in found if name not in declared]]
-    return rows.select(
-        *([SOURCE_ROW] if export.key else []),
-        *[(quoted(name) if name in found else F.lit(None)).cast("string").alias(name) for name in text],
-    )
+    unknown = [name for name in rows.columns if name not in export.schema.names]
+    text = [
+        f"CAST({quoted(name) if name in rows.columns else 'NULL'} AS STRING) AS {quoted(name)}"
+        for name in (*export.columns, *unknown)
+    ]
+    return rows.selectExpr(SOURCE_ROW, *text) if export.key else rows.selectExpr(*text)
 
 
 class RawExports:
@@ -76,6 +78,7 @@ class RawExports:
         single_line: Collection[str] = (),
     ):
         self.spark = spark
+        self._files = Files(spark)
         self._folder = folder
         self._file_names = file_names or {}
         self._single_line = single_line
@@ -90,8 +93,7 @@ class RawExports:
     def _path_of(self, table: str) -> str:
         usual = [EXPORTS[table].file_stem + suffix for suffix in _SUFFIXES]
         names = [self._file_names[table]] if table in self._file_names else usual
-        files = Files(self.spark)
         for name in names:
-            if files.exists(f"{self._folder}/{name}"):
+            if self._files.exists(f"{self._folder}/{name}"):
                 return f"{self._folder}/{name}"
         raise FileNotFoundError(f"{self._folder} has no {table} export: looked for {', '.join(names)}")

@@ -9,11 +9,12 @@ class Files:
     """The few Hadoop file system calls that the DataFrame API does not offer."""
 
     def __init__(self, spark: SparkSession):
-        self._java = spark._jvm
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._codecs_class = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
-        location = self._java.org.apache.hadoop.fs.Path(path)
+        location = self._path_class(path)
         return location.getFileSystem(self._settings), location
 
     def exists(self, path: str) -> bool:
@@ -33,7 +34,7 @@ class Files:
     def head(self, path: str, size: int) -> bytes:
         """The first `size` bytes of a file, after decompression if its suffix names a codec."""
         system, location = self._locate(path)
-        codec = self._java.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(location)
+        codec = self._codecs_class(self._settings).getCodec(location)
         stream = system.open(location)
         with closing(stream if codec is None else codec.createInputStream(stream)) as content:
             return bytes(content.readNBytes(size))

@@ -97,7 +97,7 @@ class KeyedTable:
         return rows.withColumn("_key", null_safe_key(F.col(self.key)))
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, "_key", -F.col("_commit")).where(~F.col(DELETED)).select(self.schema.names)
+        return first_per_key(versions, "_key", "-_commit").where(~F.col(DELETED)).select(self.schema.names)
 
     def _commit(self, kind: str, batch_id: BatchId, rows: DataFrame) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(batch_id)):
