@@ -1,11 +1,12 @@
 """The behaviour from which churn is predicted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.churn.labels import CHURN_AFTER_DAYS, last_purchase, with_churn_label
-from stallwise.facts import is_delivered, item_totals, review_totals
+from stallwise.churn.labels import CHURN_AFTER_DAYS, churn_labels, last_purchase, with_churn_label
+from stallwise.facts import PURCHASED_AT, RECEIVED_AT, is_delivered, item_totals, review_totals
 from stallwise.functions.arithmetic import or_zero, ratio, total_or_zero
+from stallwise.functions.dates import elapsed_days
 from stallwise.session import pin
 from stallwise.warehouse import Warehouse
 
@@ -52,3 +53,25 @@ def labelled_customers(warehouse: Warehouse, after_days: int = CHURN_AFTER_DAYS)
 def churn_features(warehouse: Warehouse, after_days: int = CHURN_AFTER_DAYS) -> DataFrame:
     """The models' input: each customer's five features and label, and nothing about recency."""
     return labelled_customers(warehouse, after_days).select("customer_id", *FEATURES, "churned")
+
+
+def forward_churn_features(warehouse: Warehouse, after_days: int = CHURN_AFTER_DAYS) -> DataFrame:
+    """Features as they stood when the churn period began, with the label that the period then gave each customer.
+
+    In `churn_features` a recent order both raises the frequency and decides the label, which flatters a model. Here
+    only earlier orders count, as delivered only once received, with the reviews given by then. Later customers have
+    no row.
+    """
+    orders, reviews = warehouse.share("orders"), warehouse["reviews"]
+    latest = orders.agg(F.max(PURCHASED_AT)).scalar()
+
+    def known(time: str) -> Column:
+        return elapsed_days(F.col(time), latest) > after_days
+
+    status_then = F.when(known(RECEIVED_AT), F.col("order_status"))
+    past = {
+        "orders": orders.where(known(PURCHASED_AT)).withColumn("order_status", status_then),
+        "reviews": reviews.where(known("review_answer_timestamp")),
+    }
+    behaviour = customer_behaviour(Warehouse(lambda table: past[table] if table in past else warehouse[table]))
+    return behaviour.join(churn_labels(orders, after_days), "customer_id").select("customer_id", *FEATURES, "churned")

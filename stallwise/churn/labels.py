@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stallwise.facts import PURCHASED_AT
 from stallwise.functions.arithmetic import percent
 from stallwise.functions.dates import elapsed_days
+from stallwise.session import pin
 
 CHURN_AFTER_DAYS = 180
 # What a churned customer weighs in the boosted model, against 1 for a retained one.
@@ -32,7 +33,7 @@ def with_churn_label(customers: DataFrame, after_days: int = CHURN_AFTER_DAYS) -
 
 def churn_labels(orders: DataFrame, after_days: int = CHURN_AFTER_DAYS) -> DataFrame:
     """Each customer's last purchase, and whether more than `after_days` whole days have passed since."""
-    return with_churn_label(orders.groupBy("customer_id").agg(last_purchase()), after_days)
+    return with_churn_label(pin(orders.groupBy("customer_id").agg(last_purchase())), after_days)
 
 
 def churn_rate(labelled: DataFrame) -> DataFrame:

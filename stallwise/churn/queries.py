@@ -24,6 +24,11 @@ def churn_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.churn_features(open_warehouse(spark, folder))
 
 
+def churn_forward_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The features as known before the churn period, for training models that look only forward."""
+    return features.forward_churn_features(open_warehouse(spark, folder))
+
+
 def churn_leakage_check(spark: SparkSession, folder: str) -> DataFrame:
     """How well each feature, and recency, gives away the label by itself."""
     return evaluation.leakage_check(features.labelled_customers(open_warehouse(spark, folder)))
@@ -112,6 +117,12 @@ def churn_score_customers(spark: SparkSession, folder: str) -> DataFrame:
     return risk.score_customers(*_trained(spark, folder, models.fit_boosted_trees))
 
 
+def churn_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How the boosted model's probabilities compare with the churn observed among test customers."""
+    model, split = _trained(spark, folder, models.fit_boosted_trees)
+    return evaluation.calibration(models.predict(model, preparation.held_out_part(split)))
+
+
 def churn_feature_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """What each feature contributes to the boosted model's verdict on each test customer."""
     model, split = _trained(spark, folder, models.fit_boosted_trees)

@@ -48,6 +48,11 @@ def clean_values(raw: DataFrame, table: str) -> DataFrame:
     return raw.withColumns(cleaned_columns(table))
 
 
+def has_required_ids(table: str) -> Column:
+    """Whether a row of items or payments has the ids without which it is dropped."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_IDS[table]))
+
+
 def _first_listed(rows: DataFrame, table: str) -> DataFrame:
     return first_per_key(rows, EXPORTS[table].key, SOURCE_ROW).drop(SOURCE_ROW)
 
@@ -59,7 +64,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 
 def clean_items(raw: DataFrame) -> DataFrame:
     """Sold units that name an order and a product, with typed amounts and deadline. Repeated rows all stay."""
-    return clean_values(raw.dropna(subset=REQUIRED_IDS["items"]), "items")
+    return clean_values(raw.where(has_required_ids("items")), "items")
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def clean_sellers(raw: DataFrame) -> DataFrame:
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     """Payments that name an order, with typed amount and installments. Repeated rows all stay."""
-    return clean_values(raw.dropna(subset=REQUIRED_IDS["payments"]), "payments")
+    return clean_values(raw.where(has_required_ids("payments")), "payments")
 
 
 def clean_reviews(raw: DataFrame) -> DataFrame:

@@ -36,7 +36,15 @@ _FOLDER_HELP = "a stored warehouse or a folder of raw exports"
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return load_warehouse(spark, args.raw, args.warehouse, args.with_sales, dict(args.file), args.single_line)
+    return load_warehouse(
+        spark,
+        args.raw,
+        args.warehouse,
+        with_sales=args.with_sales,
+        buckets=args.buckets,
+        file_names=dict(args.file),
+        single_line=args.single_line,
+    )
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -94,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("raw", help="the folder of raw exports")
     load.add_argument("warehouse", help="the folder of the warehouse")
     load.add_argument("--with-sales", action="store_true", help="also store the sales fact")
+    load.add_argument("--buckets", type=int, help="bucket by order, so that reports join without a shuffle")
     load.add_argument("--file", type=_export_file, action="append", default=[], metavar="TABLE=NAME")
     load.add_argument("--single-line", nargs="+", default=[], choices=EXPORTS, help="CSV without quoted line breaks")
 

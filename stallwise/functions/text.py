@@ -3,16 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with Unicode's White_Space property. Spark's plain trim removes only the space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 
 def trim(text: Column) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space from both ends. Spark's own trim leaves tabs, line breaks and no-break spaces."""
+    return F.regexp_extract(text, r"(?s)\P{IsWhite_Space}(?:.*\P{IsWhite_Space})?", 0)
 
 
 def trim_lower(text: Column) -> Column:
@@ -47,6 +41,11 @@ def null_safe_key(key: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), key), F.lit(""))
 
 
+def plain_key(stand_in: Column) -> Column:
+    """The key behind a `null_safe_key`."""
+    return F.when(stand_in != "", F.substr(stand_in, F.lit(2)))
+
+
 def quoted(name: str) -> str:
     """A column name in the form that Spark takes literally, even with the dots or spaces of a CSV header."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,18 +1,23 @@
 """Shares, medians and histograms. Each starts by counting equal values, so frequent values cost one row."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallwise.functions.arithmetic import or_zero, percent
+from stallwise.functions.arithmetic import or_zero, percent, rounded_percent
 from stallwise.operators.ranking import with_running_totals
 from stallwise.session import pin, small_table
 
 
-def with_percentage(groups: DataFrame, count: str, share: Callable[[Column, Column], Column] = percent) -> DataFrame:
-    """Add `percentage`: each group's part of the total count. The total reuses the shuffle that made the groups."""
-    return groups.withColumn("percentage", share(F.col(count), groups.agg(F.sum(count)).scalar()))
+def with_percentage(counts: DataFrame, count: str) -> DataFrame:
+    """Add each group's `percentage` of the total count, which reuses the shuffle that counted the groups."""
+    return counts.withColumn("percentage", percent(F.col(count), counts.agg(F.sum(count)).scalar()))
+
+
+def with_rounded_percentage(classes: DataFrame, count: str) -> DataFrame:
+    """Add the `percentage` to one place, for a handful of fixed classes, which one task can hold."""
+    return classes.withColumn("percentage", rounded_percent(F.col(count), F.sum(count).over(Window.partitionBy())))
 
 
 def value_shares(rows: DataFrame, value: Column | str, count: str) -> DataFrame:

@@ -8,8 +8,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.operators.joins import side_by_side, stack
-from stallwise.reports import customers, delivery, orders, payments, revenue, reviews, sellers, summary
+from stallwise.operators.joins import stack
+from stallwise.reports.customers import customers_by_state, monthly_customers, monthly_new_customers
+from stallwise.reports.delivery import (
+    delivery_days_by_state,
+    delivery_days_histogram,
+    delivery_status_breakdown,
+    delivery_timeliness,
+)
+from stallwise.reports.orders import order_status_breakdown
+from stallwise.reports.payments import payment_method_distribution, revenue_by_payment_type
+from stallwise.reports.revenue import monthly_revenue_trend, revenue_by_state, top_categories
+from stallwise.reports.reviews import five_star_share, lowest_rated_categories, review_score_distribution
+from stallwise.reports.sellers import top_sellers
+from stallwise.reports.summary import business_summary, executive_kpis
+from stallwise.session import pin
 from stallwise.sources.tables import replace_table, row_counts
 from stallwise.warehouse import Warehouse
 
@@ -32,70 +45,63 @@ def _publish(panels: Mapping[str, DataFrame], target: str, name: str, part: str
 
 def refresh_executive_overview(warehouse: Warehouse, target: str) -> DataFrame:
     """Store the headline figures, table sizes, revenue by month, category and state, and order statuses."""
-    with warehouse.sharing("orders"):
-        order_sales, products = warehouse.order_sales, warehouse.product_categories
-        sizes = row_counts({"orders": warehouse["orders"], "customers": warehouse["customers"], "products": products})
-        states = revenue.revenue_by_state(order_sales, warehouse["customers"])
-        panels = {
-            "kpi": _tiles(summary.executive_kpis(order_sales, warehouse["reviews"])),
-            "dataset": _series(sizes, "table_name", "row_count"),
-            "monthly_revenue": _series(revenue.monthly_revenue_trend(order_sales), "month", "revenue"),
-            "top_categories": _series(revenue.top_categories(warehouse.sales, products), "category", "revenue"),
-            "state_revenue": _series(states, "customer_state", "revenue"),
-            "order_status": _series(orders.order_status_breakdown(warehouse["orders"]), "order_status", "orders"),
-        }
-        return _publish(panels, target, "executive_overview_page")
+    orders, customers, products = warehouse.share("orders"), warehouse["customers"], warehouse.product_categories
+    order_sales = pin(warehouse.order_sales)
+    sizes = row_counts({"orders": orders, "customers": customers, "products": products})
+    panels = {
+        "kpi": _tiles(executive_kpis(order_sales, warehouse["reviews"])),
+        "dataset": _series(sizes, "table_name", "row_count"),
+        "monthly_revenue": _series(monthly_revenue_trend(order_sales), "month", "revenue"),
+        "top_categories": _series(top_categories(warehouse.sales, products), "category", "revenue"),
+        "state_revenue": _series(revenue_by_state(order_sales, customers), "customer_state", "revenue"),
+        "order_status": _series(order_status_breakdown(orders), "order_status", "orders"),
+    }
+    return _publish(panels, target, "executive_overview_page")
 
 
 def refresh_customer_analytics(warehouse: Warehouse, target: str) -> DataFrame:
     """Store review scores, payment methods, and customers per month and per state."""
-    methods = payments.payment_method_distribution(warehouse["payments"])
-    newcomers = customers.monthly_new_customers(warehouse["orders"])
-    states = customers.customers_by_state(warehouse["customers"])
+    methods = payment_method_distribution(warehouse["payments"])
     panels = {
-        "review_scores": _series(reviews.review_score_distribution(warehouse["reviews"]), "review_score", "review_count"),
+        "review_scores": _series(review_score_distribution(warehouse["reviews"]), "review_score", "review_count"),
         "payment_methods": _series(methods, "payment_type", "payment_count"),
         "payment_share": _series(methods, "payment_type", "percentage"),
-        "monthly_customers": _series(customers.monthly_customers(warehouse["orders"]), "month", "customers"),
-        "monthly_new_customers": _series(newcomers, "month", "new_customers"),
-        "customers_by_state": _series(states, "customer_state", "customers"),
+        "monthly_customers": _series(monthly_customers(warehouse["orders"]), "month", "customers"),
+        "monthly_new_customers": _series(monthly_new_customers(warehouse["orders"]), "month", "new_customers"),
+        "customers_by_state": _series(customers_by_state(warehouse["customers"]), "customer_state", "customers"),
     }
     return _publish(panels, target, "customer_analytics_page")
 
 
 def refresh_operations_sellers(warehouse: Warehouse, target: str) -> DataFrame:
     """Store the top sellers, delivery days by state, payments by type and delivery outcomes."""
-    with warehouse.sharing("orders"):
-        states = delivery.delivery_days_by_state(warehouse["orders"], warehouse["customers"])
-        paid = payments.revenue_by_payment_type(warehouse["orders"], warehouse["payments"])
-        outcomes = delivery.delivery_status_breakdown(warehouse["orders"])
-        panels = {
-            "top_sellers": _series(sellers.top_sellers(warehouse.sales, warehouse["sellers"]), "seller_id", "revenue"),
-            "delivery_days_by_state": _series(states, "customer_state", "avg_delivery_days"),
-            "revenue_by_payment_type": _series(paid, "payment_type", "payment_value"),
-            "delivery_status_breakdown": _series(outcomes, "delivery_status", "orders"),
-        }
-        return _publish(panels, target, "operations_sellers_page")
+    orders = warehouse.share("orders")
+    states = delivery_days_by_state(orders, warehouse["customers"])
+    paid = revenue_by_payment_type(orders, warehouse["payments"])
+    panels = {
+        "top_sellers": _series(top_sellers(warehouse.sales, warehouse["sellers"]), "seller_id", "revenue"),
+        "delivery_days_by_state": _series(states, "customer_state", "avg_delivery_days"),
+        "revenue_by_payment_type": _series(paid, "payment_type", "payment_value"),
+        "delivery_status_breakdown": _series(delivery_status_breakdown(orders), "delivery_status", "orders"),
+    }
+    return _publish(panels, target, "operations_sellers_page")
 
 
 def write_exploration_report(warehouse: Warehouse, target: str) -> DataFrame:
     """Store the study of revenue, categories, reviews, delivery and geography, ending in the business summary."""
-    with warehouse.sharing("orders", "reviews"):
-        all_orders, items, all_reviews = warehouse["orders"], warehouse["items"], warehouse["reviews"]
-        products = warehouse.product_categories
-        months = revenue.monthly_revenue_trend(warehouse.order_sales)
-        lowest = reviews.lowest_rated_categories(all_orders, items, products, all_reviews)
-        states = revenue.revenue_by_state(warehouse.order_sales, warehouse["customers"])
-        headline = summary.business_summary(all_orders, items, all_reviews)
-        sections = {
-            "monthly_revenue": _series(months, "month", "revenue"),
-            "monthly_orders": _series(months, "month", "orders"),
-            "top_categories": _series(revenue.top_categories(warehouse.sales, products), "category", "revenue"),
-            "review_scores": _series(reviews.review_score_distribution(all_reviews), "review_score", "review_count"),
-            "lowest_rated": _series(lowest, "category", "avg_review_score"),
-            "delivery_histogram": _series(delivery.delivery_days_histogram(all_orders), "bin", "orders"),
-            "state_revenue": _series(states, "customer_state", "revenue"),
-            "delivery": _tiles(delivery.delivery_timeliness(all_orders)),
-            "summary": _tiles(side_by_side(headline, reviews.five_star_share(all_reviews))),
-        }
-        return _publish(sections, target, "exploration_report", part="section")
+    orders, items, reviews = warehouse.share("orders"), warehouse["items"], warehouse["reviews"]
+    order_sales, products = pin(warehouse.order_sales), warehouse.product_categories
+    months = monthly_revenue_trend(order_sales)
+    lowest = lowest_rated_categories(orders, items, products, reviews)
+    sections = {
+        "monthly_revenue": _series(months, "month", "revenue"),
+        "monthly_orders": _series(months, "month", "orders"),
+        "top_categories": _series(top_categories(warehouse.sales, products), "category", "revenue"),
+        "review_scores": _series(review_score_distribution(reviews), "review_score", "review_count"),
+        "lowest_rated": _series(lowest, "category", "avg_review_score"),
+        "delivery_histogram": _series(delivery_days_histogram(orders), "bin", "orders"),
+        "state_revenue": _series(revenue_by_state(order_sales, warehouse["customers"]), "customer_state", "revenue"),
+        "delivery": _tiles(delivery_timeliness(orders)),
+        "summary": _tiles(business_summary(orders, items, reviews)).union(_tiles(five_star_share(reviews))),
+    }
+    return _publish(sections, target, "exploration_report", part="section")

@@ -5,21 +5,25 @@ from pyspark.sql import DataFrame
 from stallwise.churn.features import labelled_customers
 from stallwise.churn.rules import with_rule_score
 from stallwise.reports.customer_value import customer_lifetime_value, rfm_segments
-from stallwise.session import pin
+from stallwise.session import in_parallel, pin
 from stallwise.sources.tables import replace_table
 from stallwise.warehouse import Warehouse
 
 
 def refresh_customer_profiles(warehouse: Warehouse, target: str) -> DataFrame:
     """Store the state, value segments and churn risk of every customer that ordered. Without sales, no segments."""
-    with warehouse.sharing("orders"):
-        customers = with_rule_score(labelled_customers(warehouse))
-        order_sales = pin(warehouse.order_sales)
-    states = warehouse["customers"].select("customer_id", "customer_state")
+    spark = warehouse.share("orders").sparkSession
+    order_sales = pin(warehouse.order_sales)
+    views = {
+        "risk": lambda: with_rule_score(labelled_customers(warehouse)),
+        "value": lambda: customer_lifetime_value(order_sales).select("customer_id", "clv_segment"),
+        "rfm": lambda: rfm_segments(order_sales).withColumnRenamed("segment", "rfm_segment"),
+    }
+    risk, value, rfm = in_parallel(spark, lambda view: views[view](), views).values()
     profiles = (
-        customers.join(states, "customer_id", "left")
-        .join(customer_lifetime_value(order_sales).select("customer_id", "clv_segment"), "customer_id", "left")
-        .join(rfm_segments(order_sales).withColumnRenamed("segment", "rfm_segment"), "customer_id", "left")
+        risk.join(warehouse["customers"].select("customer_id", "customer_state"), "customer_id", "left")
+        .join(value, "customer_id", "left")
+        .join(rfm, "customer_id", "left")
         .select(
             "customer_id",
             "customer_state",

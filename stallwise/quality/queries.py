@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.quality import coercion, integrity, rejections
+from stallwise.quality import coercion, integrity, rejections, timelines
 from stallwise.session import new_run_folder
 from stallwise.sources.exports import RawExports
 from stallwise.sources.tables import row_counts
@@ -38,3 +38,8 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's billed and paid amounts, and how they differ."""
     warehouse = open_warehouse(spark, folder)
     return integrity.payment_reconciliation(warehouse["orders"], warehouse["items"], warehouse["payments"])
+
+
+def order_timeline_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose status and times contradict each other."""
+    return timelines.order_timeline_conflicts(open_warehouse(spark, folder)["orders"])

@@ -146,6 +146,12 @@ def installment_comparison_true_value(spark: SparkSession, folder: str) -> DataF
     return payments.installment_comparison(warehouse.order_sales, warehouse["payments"], once_per_payment=False)
 
 
+def installment_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more installment orders are worth, and whether chance could explain it."""
+    warehouse = open_warehouse(spark, folder)
+    return payments.installment_uplift(warehouse.order_sales, warehouse["payments"])
+
+
 def delivery_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered order's delivery time and delay."""
     return delivery.delivery_durations(open_warehouse(spark, folder)["orders"])

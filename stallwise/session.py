@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -13,6 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -20,8 +28,18 @@ Result = TypeVar("Result")
 
 def build_session(name: str = "stallwise", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from `settings` or from spark-submit."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=_DEFAULT_SETTINGS | (settings or {})).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the duration of a block."""
+    original = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, original)
 
 
 def shared_folder(spark: SparkSession) -> str:

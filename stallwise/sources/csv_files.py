@@ -34,6 +34,11 @@ def _layout_of(files: Files, path: str) -> Layout:
     return Layout(tuple(next(csv.reader([header.decode("utf-8-sig")]))), (line_end or b"\n").decode())
 
 
+def _literal_path(path: str) -> str:
+    """Spark takes every path as a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _null_if_missing(name: str) -> str:
     field, tokens = quoted(name), ", ".join(map(repr, MISSING_VALUE_TOKENS))
     return f"if({field} IN ({tokens}), NULL, {field}) AS {field}"
@@ -56,7 +61,7 @@ def scan_csv(spark: SparkSession, path: str, export: Export, multi_line: bool =
     by_layout = defaultdict(list)
     for file, layout in in_parallel(spark, lambda file: _layout_of(files, file), paths, threads=32).items():
         export.check_columns(list(layout.columns), file)
-        by_layout[layout].append(file)
+        by_layout[layout].append(_literal_path(file))
 
     scans = []
     for layout, group in by_layout.items():

@@ -35,7 +35,7 @@ def _in_file_order(scans: list[DataFrame]) -> DataFrame:
 def read_export(spark: SparkSession, path: str, export: Export, multi_line: bool = True) -> DataFrame:
     """Read one export by column name: `source_row`, the declared columns, then any unknown ones, as text.
 
-    A path ending in .parquet is Parquet and any other is CSV. Without a `source_row` column, file order takes its place.
+    A path ending in .parquet is Parquet and any other is CSV. Where `source_row` is absent, file order stands in.
     """
     if path.rstrip("/").endswith(".parquet"):
         scans = [spark.read.parquet(path)]

@@ -17,6 +17,11 @@ class Files:
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)

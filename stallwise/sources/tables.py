@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.operators.joins import stack
 from stallwise.session import in_parallel
+from stallwise.sources.files import Files
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -21,6 +22,28 @@ def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Da
     return in_parallel(spark, lambda name: replace_table(tables[name], folder, name), tables)
 
 
+def replace_bucketed_table(rows: DataFrame, folder: str, name: str, key: str, buckets: int, alias: str) -> None:
+    """Like `replace_table`, but with one sorted file per hash bucket of `key`, listed in the catalog as `alias`."""
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(alias, format="parquet", mode="overwrite", path=_absolute(rows.sparkSession, folder, name))
+
+
+def read_bucketed_table(spark: SparkSession, folder: str, name: str, key: str, buckets: int, alias: str) -> DataFrame:
+    """Read a bucketed table. Only the catalog can tell Spark about buckets, so it is listed there if it is not yet."""
+    if not spark.catalog.tableExists(alias):
+        path = _absolute(spark, folder, name)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {alias} ({spark.read.parquet(path).schema.toDDL()}) USING parquet"
+            f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION {path!r}"
+        )
+    return spark.table(alias)
+
+
+def _absolute(spark: SparkSession, folder: str, name: str) -> str:
+    """The catalog would take a relative path to lie inside its own folder."""
+    return Files(spark).qualified(f"{folder}/{name}")
+
+
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per table, with its name under `label` and its `row_count`."""
     return stack(rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in tables.items())

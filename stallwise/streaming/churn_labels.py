@@ -32,7 +32,8 @@ class ChurnLabels(IncrementalJob):
         """New purchases advance the stored time. A customer who loses one is worked out again from their orders."""
         changes = self._orders.merge_export(batch_id, batch)
         altered = F.struct("customer_id", PURCHASED_AT) != F.struct("replaced.customer_id", f"replaced.{PURCHASED_AT}")
-        bereft = _by_customer(changes.dropna(subset="replaced").where(altered).select("replaced.customer_id").distinct())
+        withdrawn = changes.dropna(subset="replaced").where(altered)
+        bereft = _by_customer(withdrawn.select("replaced.customer_id").distinct())
         still_valid = _by_customer(self._customers.lookup(changes)).join(bereft, "_customer", "left_anti")
         from_orders = _by_customer(self._orders.read()).groupBy("_customer", "customer_id").agg(last_purchase())
         purchases = [

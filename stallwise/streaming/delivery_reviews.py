@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallwise.facts import PROMISED_AT, RECEIVED_AT
 from stallwise.operators.joins import lookup_join, stack
 from stallwise.reports.reviews import judged_deliveries
-from stallwise.session import pin
+from stallwise.session import in_parallel, pin
 from stallwise.sources.schemas import REVIEW_COMMENTS
 from stallwise.streaming.job import ExportTable, IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import DELETED, BatchId, KeyedTable
@@ -39,8 +39,11 @@ class DeliveryReviews(IncrementalJob):
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Match again just the reviews that changed or whose order did."""
-        changed_orders = self._orders.merge_export(batch_id, batch.where(F.col("export") == "orders"))
-        changed_reviews = self._reviews.merge_export(batch_id, batch.where(F.col("export") == "reviews"))
+
+        def merge(table: ExportTable) -> DataFrame:
+            return table.merge_export(batch_id, batch.where(F.col("export") == table.export))
+
+        changed_orders, changed_reviews = in_parallel(self.spark, merge, [self._orders, self._reviews]).values()
         waiting = self._reviews.read().join(changed_orders, "order_id", "left_semi")
         affected = pin(changed_reviews.unionByName(waiting).select("review_id", "order_id", "review_score").distinct())
         judged = lookup_join(affected, judged_deliveries(self._orders.lookup(affected)), "order_id", "left")

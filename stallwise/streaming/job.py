@@ -25,13 +25,13 @@ class ExportTable(FirstRowTable):
 
     def __init__(self, spark: SparkSession, folder: str, table: str, columns: tuple[str, ...] | None = None):
         export = EXPORTS[table]
-        self._table = table
+        self.export = table
         self._columns = [export.key, SOURCE_ROW, *[name for name in columns or export.columns if name != export.key]]
         schema = self._clean(small_table(spark, [], export.schema)).schema
         super().__init__(spark, f"{folder}/{table}", export.key, schema)
 
     def _clean(self, raw: DataFrame) -> DataFrame:
-        return clean_values(raw, self._table).select(self._columns)
+        return clean_values(raw, self.export).select(self._columns)
 
     def merge_export(self, batch_id: BatchId, raw: DataFrame) -> DataFrame:
         """Clean and `merge` a batch of raw rows."""

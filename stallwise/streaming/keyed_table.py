@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stallwise.functions.text import null_safe_key
+from stallwise.functions.text import null_safe_key, plain_key
 from stallwise.operators.dedup import first_per_key
 from stallwise.session import small_table
 from stallwise.sources.files import Files
@@ -45,6 +45,7 @@ class KeyedTable:
         self.key = key
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark, self._files, self._folder, self._compact_after = spark, Files(spark), folder, compact_after
+        self._stored_schema = StructType(list(self.schema)).add(DELETED, "boolean").add("_commit", "long")
         markers = self._files.list(f"{folder}/commits")
         self._commits = [_Commit(*path.rpartition("/")[2].split("-", 3)) for path in markers]
 
@@ -53,16 +54,13 @@ class KeyedTable:
         return any(commit.batch_id == str(batch_id) for commit in self._commits)
 
     def read(self) -> DataFrame:
-        """The current rows. The snapshot is only filtered by the changed keys, never regrouped."""
-        snapshot = self._scan([commit for commit in self._live() if commit.kind == _SNAPSHOT])
-        changes = self._scan([commit for commit in self._live() if commit.kind == _CHANGES])
-        untouched = snapshot.join(changes.select("_key"), "_key", "left_anti").select(self.schema.names)
-        return untouched.unionByName(self._latest(changes))
+        """The current rows. The bulk of the table is only filtered by the keys changed since, never regrouped."""
+        base, later = self._keyed(self._scan(self._live()[:1])), self._keyed(self._scan(self._live()[1:]))
+        return self._rows(base.join(later, self.key, "left_anti").unionByName(self._newest(later)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `wanted`."""
-        keys = wanted.select(null_safe_key(F.col(self.key)).alias("_key")).distinct()
-        return self._latest(self._scan(self._live()).join(keys, "_key", "left_semi"))
+        return self._rows(self._newest_of(wanted))
 
     def changes(self, batch_id: BatchId) -> DataFrame:
         """The rows that a committed batch inserted or replaced."""
@@ -91,24 +89,33 @@ class KeyedTable:
         return f"{self._folder}/data/{commit.name}"
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        stored = StructType(list(self.schema)).add(DELETED, "boolean").add("_commit", "long")
-        paths = [self._path(commit) for commit in commits]
-        rows = self._spark.read.schema(stored).parquet(*paths) if paths else small_table(self._spark, [], stored)
-        return rows.withColumn("_key", null_safe_key(F.col(self.key)))
+        if not commits:
+            return small_table(self._spark, [], self._stored_schema)
+        return self._spark.read.schema(self._stored_schema).parquet(*map(self._path, commits))
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, "_key", "-_commit").where(~F.col(DELETED)).select(self.schema.names)
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.key, null_safe_key(F.col(self.key)))
+
+    def _unkeyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.key, plain_key(F.col(self.key)))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.key, "-_commit")
+
+    def _newest_of(self, wanted: DataFrame) -> DataFrame:
+        keys = self._keyed(wanted.select(self.key)).distinct()
+        return self._newest(self._keyed(self._scan(self._live())).join(keys, self.key, "left_semi"))
+
+    def _rows(self, newest: DataFrame) -> DataFrame:
+        return self._unkeyed(newest).where(~F.col(DELETED)).select(self.schema.names)
 
     def _commit(self, kind: str, batch_id: BatchId, rows: DataFrame) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(batch_id)):
             raise ValueError(f"a batch id may hold only letters, digits, '_', '.' and '-', unlike {batch_id!r}")
         number = len(self._commits)
         commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex, str(batch_id))
-        rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in self.schema],
-            (F.col(DELETED) if DELETED in rows.columns else F.lit(False)).alias(DELETED),
-            F.lit(number).cast("long").alias("_commit"),
-        ).write.parquet(self._path(commit))
+        marks = {DELETED: F.col(DELETED) if DELETED in rows.columns else F.lit(False), "_commit": F.lit(number)}
+        rows.withColumns(marks).to(self._stored_schema).write.parquet(self._path(commit))
         self._files.write(f"{self._folder}/commits/{commit.name}")
         self._commits.append(commit)
 
@@ -125,9 +132,9 @@ class FirstRowTable(KeyedTable):
 
     def merge(self, batch_id: BatchId, arrivals: DataFrame) -> DataFrame:
         """Take in the arrivals that are new or earlier than the stored row, and return them; the same on a replay."""
-        key = null_safe_key(F.col(self.key)).alias("_key")
-        stored = self.lookup(arrivals).select(key, F.struct(*self.schema["replaced"].dataType.names).alias("replaced"))
+        row = F.struct(*self.schema["replaced"].dataType.names).withField(self.key, plain_key(F.col(self.key)))
+        stored = self._newest_of(arrivals).select(self.key, row.alias("replaced"))
+        candidates = first_per_key(self._keyed(arrivals), self.key, SOURCE_ROW).join(stored, self.key, "left")
         wins = F.col("replaced").isNull() | (F.col(SOURCE_ROW) < F.col("replaced")[SOURCE_ROW])
-        candidates = first_per_key(arrivals.select("*", key), "_key", SOURCE_ROW)
-        self.upsert(batch_id, candidates.join(stored, "_key", "left").where(wins))
+        self.upsert(batch_id, self._unkeyed(candidates.where(wins)))
         return self.changes(batch_id)

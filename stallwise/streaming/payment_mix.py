@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stallwise.cleaning.tables import clean_payments
 from stallwise.operators.distributions import with_percentage
+from stallwise.session import overriding
 from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import BatchId, KeyedTable
 
+# Only partial counts of a few methods are shuffled, and every partition costs a state file per batch.
+STATE_PARTITIONS = 4
+
 
 class PaymentMix(IncrementalJob):
     """Payments per method. Nothing is ever taken back, so a streaming aggregate keeps the counts."""
@@ -25,6 +30,10 @@ class PaymentMix(IncrementalJob):
         payments = clean_payments(export_stream(self.spark, landing, "payments", files_per_batch))
         return payments.dropna(subset="payment_type").groupBy("payment_type").agg(F.count("*").alias("payment_count"))
 
+    def start(self, landing: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
+        with overriding(self.spark, "spark.sql.shuffle.partitions", STATE_PARTITIONS):
+            return super().start(landing, files_per_batch, every)
+
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
         if self._counts.has(batch_id):
             # Spark saves the aggregate's state only by computing the batch, so a replay must not skip that.

@@ -41,8 +41,8 @@ class MonthlyRevenue(_SalesJob):
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
         sold = pin(self._order_sales(batch))
         self._counted.upsert(batch_id, sold.join(self._counted.lookup(sold), "order_id", "left_anti"))
-        first_seen = self._counted.changes(batch_id).withColumn("is_new", F.lit(True))
-        gains = per_month(stack([sold, first_seen]), F.sum("revenue").alias("revenue"), F.count("is_new").alias("orders"))
+        news = stack([sold, self._counted.changes(batch_id).withColumn("first_seen", F.lit(True))])
+        gains = per_month(news, F.sum("revenue").alias("revenue"), F.count("first_seen").alias("orders"))
         totals = (
             gains.unionByName(self._months.lookup(gains))
             .groupBy("month")
@@ -70,7 +70,7 @@ class CustomerSpend(_SalesJob):
         sums = [F.sum(name).alias(name) for name in ("item_rows", "priced_rows", "total_spend")]
         sold = self._order_sales(batch).withColumn("total_spend", or_zero("revenue"))
         gains = pin(sold.groupBy("customer_id").agg(*sums))
-        totals = gains.unionByName(self._customers.lookup(gains).select(gains.columns)).groupBy("customer_id").agg(*sums)
+        totals = stack([gains, self._customers.lookup(gains)]).groupBy("customer_id").agg(*sums)
         mean_price = or_zero(ratio(F.col("total_spend"), F.col("priced_rows")))
         self._customers.upsert(batch_id, totals.withColumn("avg_item_price", mean_price))
 

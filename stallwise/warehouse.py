@@ -1,8 +1,7 @@
 """One view of the seven clean tables and the facts built on them, wherever the tables come from."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -10,22 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise import facts
 from stallwise.cleaning import tables as cleaning
+from stallwise.session import new_run_folder
 from stallwise.sources.database import Database
 from stallwise.sources.exports import RawExports
 from stallwise.sources.files import Files
-from stallwise.sources.tables import replace_table
+from stallwise.sources.tables import read_bucketed_table, replace_bucketed_table, replace_table
 
 TABLES = ("orders", "items", "customers", "products", "sellers", "payments", "reviews")
 SALES_TABLE = "delivered_sales"
+# The tables that reports join by order, and that can therefore be stored in matching buckets.
+ORDER_TABLES = ("orders", "items", "payments", "reviews", SALES_TABLE)
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """What a warehouse folder holds: which load wrote it, whether that finished, and whether the fact is stored."""
+    """What a warehouse folder holds: which load wrote it, whether that finished, and how its tables are laid out."""
 
     load_id: str
     complete: bool = False
     has_sales: bool = False
+    buckets: int | None = None
 
     FILE = "_load.json"
 
@@ -41,6 +44,23 @@ class Manifest:
     def write(self, spark: SparkSession, folder: str) -> None:
         Files(spark).write(f"{folder}/{self.FILE}", json.dumps(asdict(self)))
 
+    def catalog_name(self, table: str) -> str:
+        """A bucketed table's name in the catalog. It includes the load, so an outdated layout is never applied."""
+        return f"stallwise_{self.load_id}_{table}"
+
+    def write_table(self, rows: DataFrame, folder: str, table: str) -> None:
+        """Replace a table of the warehouse, in this load's layout."""
+        if self.buckets and table in ORDER_TABLES:
+            replace_bucketed_table(rows, folder, table, "order_id", self.buckets, self.catalog_name(table))
+        else:
+            replace_table(rows, folder, table)
+
+    def read_table(self, spark: SparkSession, folder: str, table: str) -> DataFrame:
+        """Read a table that this load wrote."""
+        if self.buckets and table in ORDER_TABLES:
+            return read_bucketed_table(spark, folder, table, "order_id", self.buckets, self.catalog_name(table))
+        return spark.read.parquet(f"{folder}/{table}")
+
 
 class Warehouse:
     """Clean tables by name, as in `warehouse["orders"]`. Each is opened once, when it is first needed."""
@@ -78,10 +98,9 @@ class Warehouse:
         self.sales = stored
         self.order_sales = facts.roll_up_sales(stored)
 
-    @contextmanager
-    def sharing(self, *names: str) -> Iterator[None]:
-        """Announce that several reports will read these tables. Stored tables are simply scanned again."""
-        yield
+    def share(self, name: str) -> DataFrame:
+        """A table that several reports are about to read. A stored one is simply scanned by each."""
+        return self[name]
 
     def register_views(self) -> None:
         """Make the tables and the sales fact available to `spark.sql` under their names."""
@@ -115,15 +134,10 @@ class ExportWarehouse(Warehouse):
     def product_categories(self) -> DataFrame:
         return cleaning.clean_product_categories(self._raw["products"], self._raw["translation"])
 
-    @contextmanager
-    def sharing(self, *names: str) -> Iterator[None]:
-        """Clean these tables once for all reports computed inside the block."""
-        shared = [self[name].persist() for name in names]
-        try:
-            yield
-        finally:
-            for table in shared:
-                table.unpersist()
+    def share(self, name: str) -> DataFrame:
+        """Clean the table once, into the shared folder, where each report then reads only its own columns."""
+        self._tables[name] = replace_table(self[name], new_run_folder(self[name].sparkSession, "clean"), name)
+        return self[name]
 
 
 class StoredWarehouse(Warehouse):
@@ -139,7 +153,7 @@ class StoredWarehouse(Warehouse):
             self._use_sales(self[SALES_TABLE])
 
     def _read(self, name: str) -> DataFrame:
-        table = self._spark.read.parquet(f"{self._folder}/{name}")
+        table = self.manifest.read_table(self._spark, self._folder, name)
         if Manifest.read(self._spark, self._folder).load_id != self.manifest.load_id:
             raise RuntimeError(f"{self._folder} was loaded again while it was being read")
         return table

@@ -50,3 +50,18 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
     assert_same_rows(result, rows)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Compute a result and return the physical plan that Spark ended up using."""
+    result.collect()
+    kept, skipped_from = [], None
+    for line in result._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skipped_from is not None and depth < skipped_from:
+            skipped_from = None
+        if skipped_from is None and "== Initial Plan ==" in line:
+            skipped_from = depth
+        if skipped_from is None:
+            kept.append(line)
+    return "\n".join(kept)
