@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from stallwise.session import small_table
 
 MAX_HOT_KEYS = 1_000
-MIN_HOT_ROWS = 100_000
-_SAMPLED_ROWS_PER_HOT_KEY = 200
+MIN_HOT_ROWS = 20_000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:

@@ -5,18 +5,25 @@ import re
 from collections import defaultdict
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallwise.functions.text import quoted
-from stallwise.session import in_parallel
+from stallwise.operators.ranking import with_running_totals
+from stallwise.session import in_parallel, new_run_folder
 from stallwise.sources.files import Files
 from stallwise.sources.schemas import Export
+from stallwise.sources.tables import replace_table
 
 # Fields that stand for a missing value, whether quoted or not.
 MISSING_VALUE_TOKENS = ("", "NA", "N/A", "null", "NaN")
+PLACE_COLUMNS = ("_path", "_block", "_serial")
 
 _MAX_HEADER_BYTES = 16_384
+# One task parses a gigabyte in seconds, and reading it in pieces is about thirty times the work.
+_SMALL_FILE_BYTES = 2**30
+_COST_OF_PIECES = 30
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 class Layout(NamedTuple):
@@ -25,6 +32,20 @@ class Layout(NamedTuple):
     columns: tuple[str, ...]
     line_end: str
 
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"{quoted(name)} string" for name in self.columns)
+
+    @property
+    def options(self) -> dict[str, str]:
+        """Quotes are escaped by doubling. Naming the line end keeps Spark from rewriting line breaks inside quotes."""
+        return {"lineSep": self.line_end, "escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
+
+
+def place_in_file() -> dict[str, Column]:
+    """Columns to be taken right at a scan: a row's file, and two numbers that sort the rows of that file."""
+    return dict(zip(PLACE_COLUMNS, (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())))
+
 
 def _layout_of(files: Files, path: str) -> Layout:
     start = files.head(path, _MAX_HEADER_BYTES)
@@ -39,42 +60,67 @@ def _literal_path(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
-def _null_if_missing(name: str) -> str:
-    field, tokens = quoted(name), ", ".join(map(repr, MISSING_VALUE_TOKENS))
-    return f"if({field} IN ({tokens}), NULL, {field}) AS {field}"
+def _null_if_missing(name: str) -> Column:
+    return F.expr(f"if({quoted(name)} IN {MISSING_VALUE_TOKENS}, NULL, {quoted(name)})")
 
 
-def scan_csv(spark: SparkSession, path: str, export: Export, multi_line: bool = True) -> list[DataFrame]:
-    """Scan the CSV file or folder at `path` as text, with one scan for all files that share a layout.
+def _would_straggle(size: int, total_size: int, cores: int) -> bool:
+    """Whether one task would need longer for this file than the cluster needs for the whole export in pieces."""
+    return size > max(_SMALL_FILE_BYTES, _COST_OF_PIECES * total_size / cores)
+
 
-    Spark applies a schema by position, so the headers are read first and each layout gets a schema in its own column
-    order. Naming the line end keeps the parser from rewriting line breaks inside quotes. A record with the wrong number
-    of fields fails the read.
+def _read_in_pieces(spark: SparkSession, paths: list[str], layout: Layout) -> DataFrame:
+    """Parse large files with many tasks although their records may span lines, which Spark's reader cannot.
+
+    The files are read as lines. A line with an odd number of quotes opens or closes a record that spans lines, so a
+    running count of such lines tells which belong together. That holds only if every field with a quote is quoted, so
+    any other record fails the read. The records are stored, as they are usually read more than once.
+    """
+    place = place_in_file()
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(paths, lineSep=layout.line_end).withColumns(place | {"odd": quotes % 2, "lines": F.lit(1)})
+    body = with_running_totals(lines, ["odd", "lines"], [F.col("_block"), F.col("_serial")], by=["_path"]).where(
+        F.col("running_lines") > 1
+    )
+    is_piece = (F.col("odd") == 1) | (F.col("running_odd") % 2 == 1)
+    rejoined = (
+        body.where(is_piece)
+        .groupBy("_path", F.ceil(F.col("running_odd") / 2))
+        .agg(F.sort_array(F.collect_list(F.struct("_block", "_serial", "value"))).alias("pieces"))
+        .withColumns({"first": F.col("pieces")[0], "value": F.array_join("pieces.value", layout.line_end)})
+        .select("_path", "first._block", "first._serial", "value")
+    )
+    records = body.where(~is_piece & (F.col("value") != "")).select(*place, "value").unionByName(rejoined)
+    checked = F.when(F.col("value").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.col("value")).otherwise(
+        F.raise_error(F.concat(F.lit("a record has a stray quote in "), "_path"))
+    )
+    fields = F.from_csv(checked, layout.schema, layout.options | {"multiLine": "true"})
+    parsed = records.select(fields.alias("fields"), *place).select("fields.*", *place)
+    return replace_table(parsed, new_run_folder(spark, "csv"), "records")
+
+
+def scan_csv(spark: SparkSession, path: str, export: Export, multi_line: bool = True) -> list[DataFrame]:
+    """Scan the CSV file or folder at `path` as text with `place_in_file`, one scan for the files that share a layout.
 
-    A file that may hold quoted line breaks is read by one task, so large exports should come as many files.
-    With `multi_line` off, Spark also splits each file.
+    Spark applies a schema by position, so the headers are read and checked against the export first, and each layout
+    gets the schema in its own column order. A record with the wrong number of fields fails the read. Turn `multi_line`
+    off if no field holds a line break: Spark then splits files of any size at no cost.
     """
     files = Files(spark)
-    paths = files.list(path)
-    if not paths:
+    sizes = files.sizes(path)
+    if not sizes:
         raise FileNotFoundError(f"no CSV file at {path}")
-    by_layout = defaultdict(list)
-    for file, layout in in_parallel(spark, lambda file: _layout_of(files, file), paths, threads=32).items():
+    groups, total_size, cores = defaultdict(list), sum(sizes.values()), spark.sparkContext.defaultParallelism
+    for file, layout in in_parallel(spark, lambda file: _layout_of(files, file), sizes, threads=32).items():
         export.check_columns(list(layout.columns), file)
-        by_layout[layout].append(_literal_path(file))
+        groups[layout, multi_line and _would_straggle(sizes[file], total_size, cores)].append(_literal_path(file))
 
     scans = []
-    for layout, group in by_layout.items():
-        schema = StructType([StructField(name, StringType()) for name in layout.columns])
-        records = spark.read.csv(
-            group,
-            schema,
-            header=True,
-            multiLine=multi_line,
-            lineSep=layout.line_end,
-            escape='"',
-            charToEscapeQuoteEscaping='"',
-            mode="FAILFAST",
-        )
-        scans.append(records.selectExpr(*map(_null_if_missing, layout.columns)))
+    for (layout, in_pieces), paths in groups.items():
+        if in_pieces:
+            records = _read_in_pieces(spark, paths, layout)
+        else:
+            reader = spark.read.schema(layout.schema).options(header=True, multiLine=multi_line, **layout.options)
+            records = reader.csv(paths).withColumns(place_in_file())
+        scans.append(records.withColumns({name: _null_if_missing(name) for name in layout.columns}))
     return scans

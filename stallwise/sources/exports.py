@@ -1,35 +1,25 @@
 """The raw exports in a folder, as CSV or Parquet."""
 
 from collections.abc import Collection, Mapping
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.functions.text import quoted
 from stallwise.operators.joins import stack
-from stallwise.session import small_table
-from stallwise.sources.csv_files import scan_csv
+from stallwise.sources.csv_files import PLACE_COLUMNS, place_in_file, scan_csv
 from stallwise.sources.files import Files
 from stallwise.sources.schemas import EXPORTS, SOURCE_ROW, Export
 
 _SUFFIXES = (".parquet", ".csv", ".csv.gz")
 
 
-def _in_file_order(scans: list[DataFrame]) -> DataFrame:
-    """Stack the scans, with a `source_row` that sorts by file name and then by place in the file."""
-    paths = sorted(path for scan in scans for path in scan.inputFiles())
-    numbered = small_table(scans[0].sparkSession, enumerate(paths), "_file int, _path string")
-    place = {
-        "_path": F.input_file_name(),
-        "_block": F.input_file_block_start(),
-        "_serial": F.monotonically_increasing_id(),
-    }
-    return (
-        stack(scan.withColumns(place) for scan in scans)
-        .join(F.broadcast(numbered), "_path", "left")
-        .withColumn(SOURCE_ROW, F.struct("_file", "_block", "_serial"))
-        .drop("_file", *place)
-    )
+def _file_order(spark: SparkSession, path: str) -> Column:
+    """A position that sorts by file name and then by place in the file. The export's own path is left out."""
+    depth = urlparse(Files(spark).qualified(path)).path.count("/")
+    name = F.regexp_replace("_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]*){{{depth}}}", "")
+    return F.struct(name.alias("file"), "_block", "_serial")
 
 
 def read_export(spark: SparkSession, path: str, export: Export, multi_line: bool = True) -> DataFrame:
@@ -38,24 +28,22 @@ def read_export(spark: SparkSession, path: str, export: Export, multi_line: bool
     A path ending in .parquet is Parquet and any other is CSV. Where `source_row` is absent, file order stands in.
     """
     if path.rstrip("/").endswith(".parquet"):
-        scans = [spark.read.parquet(path)]
-        if scans[0].schema == export.schema:
-            return scans[0]
-        export.check_columns(scans[0].columns, path)
+        stored = spark.read.parquet(path)
+        if stored.schema == export.schema:
+            return stored
+        export.check_columns(stored.columns, path)
+        scans = [stored.withColumns(place_in_file())]
     else:
         scans = scan_csv(spark, path, export, multi_line)
 
-    numbered = {SOURCE_ROW in scan.columns for scan in scans}
-    if not export.key:
-        rows = stack(scans)
-    elif numbered == {True}:
-        rows = stack(scans).withColumn(SOURCE_ROW, F.col(SOURCE_ROW).cast("long"))
-    elif numbered == {False}:
-        rows = _in_file_order(scans)
-    else:
+    rows, numbered = stack(scans), {SOURCE_ROW in scan.columns for scan in scans}
+    if export.key and len(numbered) > 1:
         raise ValueError(f"only some files of {path} have the column {SOURCE_ROW}")
+    if export.key:
+        position = F.col(SOURCE_ROW).cast("long") if all(numbered) else _file_order(spark, path)
+        rows = rows.withColumn(SOURCE_ROW, position)
 
-    unknown = [name for name in rows.columns if name not in export.schema.names]
+    unknown = [name for name in rows.columns if name not in (*export.schema.names, *PLACE_COLUMNS)]
     text = [
         f"CAST({quoted(name) if name in rows.columns else 'NULL'} AS STRING) AS {quoted(name)}"
         for name in (*export.columns, *unknown)

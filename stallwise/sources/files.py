@@ -26,15 +26,15 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def list(self, path: str) -> list[str]:
-        """The file at `path`, or all files below it, sorted, without those that Spark treats as hidden."""
+    def sizes(self, path: str) -> dict[str, int]:
+        """The bytes in the file at `path`, or in each file below it, by sorted path. Hidden files are left out."""
         system, location = self._locate(path)
-        found = []
+        found = {}
         for entry in system.listStatus(location) if system.exists(location) else ():
             child = entry.getPath().toString()
             if not child.rpartition("/")[2].startswith(("_", ".")):
-                found += [child] if entry.isFile() else self.list(child)
-        return sorted(found)
+                found |= {child: entry.getLen()} if entry.isFile() else self.sizes(child)
+        return dict(sorted(found.items()))
 
     def head(self, path: str, size: int) -> bytes:
         """The first `size` bytes of a file, after decompression if its suffix names a codec."""

@@ -7,7 +7,8 @@ from stallwise.churn.labels import last_purchase, with_churn_label
 from stallwise.facts import PURCHASED_AT
 from stallwise.functions.text import null_safe_key
 from stallwise.operators.joins import stack
-from stallwise.streaming.job import ExportTable, IncrementalJob, export_stream
+from stallwise.streaming.export_table import ExportTable
+from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import DELETED, BatchId, KeyedTable
 
 
@@ -30,7 +31,7 @@ class ChurnLabels(IncrementalJob):
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
         """New purchases advance the stored time. A customer who loses one is worked out again from their orders."""
-        changes = self._orders.merge_export(batch_id, batch)
+        changes = self._orders.merge(batch_id, batch)
         altered = F.struct("customer_id", PURCHASED_AT) != F.struct("replaced.customer_id", f"replaced.{PURCHASED_AT}")
         withdrawn = changes.dropna(subset="replaced").where(altered)
         bereft = _by_customer(withdrawn.select("replaced.customer_id").distinct())

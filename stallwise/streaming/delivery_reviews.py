@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.facts import PROMISED_AT, RECEIVED_AT
+from stallwise.facts import PROMISED_AT, RECEIVED_AT, is_delivered, punctuality
 from stallwise.operators.joins import lookup_join, stack
-from stallwise.reports.reviews import judged_deliveries
-from stallwise.session import in_parallel, pin
+from stallwise.session import in_parallel
 from stallwise.sources.schemas import REVIEW_COMMENTS
-from stallwise.streaming.job import ExportTable, IncrementalJob, export_stream
+from stallwise.streaming.export_table import ExportTable
+from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import DELETED, BatchId, KeyedTable
 
 
@@ -41,13 +41,20 @@ class DeliveryReviews(IncrementalJob):
         """Match again just the reviews that changed or whose order did."""
 
         def merge(table: ExportTable) -> DataFrame:
-            return table.merge_export(batch_id, batch.where(F.col("export") == table.export))
+            return table.merge(batch_id, batch.where(F.col("export") == table.export))
 
         changed_orders, changed_reviews = in_parallel(self.spark, merge, [self._orders, self._reviews]).values()
-        waiting = self._reviews.read().join(changed_orders, "order_id", "left_semi")
-        affected = pin(changed_reviews.unionByName(waiting).select("review_id", "order_id", "review_score").distinct())
-        judged = lookup_join(affected, judged_deliveries(self._orders.lookup(affected)), "order_id", "left")
-        self._matches.upsert(batch_id, judged.withColumn(DELETED, F.col("delivery_type").isNull()))
+        verdict = F.when(is_delivered(), punctuality()).alias("delivery_type")
+        # Without a verdict there is no match to store, and one to withdraw only if an earlier row was displaced.
+        matters = F.col("delivery_type").isNotNull() | F.col("replaced").isNotNull()
+
+        new_verdicts = changed_orders.select("order_id", verdict, "replaced").where(matters).drop("replaced")
+        of_changed_orders = self._reviews.joined_with(new_verdicts, "order_id")
+        known_verdicts = self._orders.lookup(changed_reviews).select("order_id", verdict)
+        of_changed_reviews = lookup_join(changed_reviews, known_verdicts, "order_id", "left").where(matters)
+
+        matches = of_changed_orders.unionByName(of_changed_reviews).select(self._matches.schema.names).distinct()
+        self._matches.upsert(batch_id, matches.withColumn(DELETED, F.col("delivery_type").isNull()))
 
     def result(self) -> DataFrame:
         return self._matches.read()

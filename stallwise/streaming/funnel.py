@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from stallwise.facts import RECEIVED_AT, SHIPPED_AT
 from stallwise.functions.arithmetic import or_zero
 from stallwise.reports.orders import funnel_stages, with_funnel_rates
-from stallwise.streaming.job import ExportTable, IncrementalJob, export_stream
+from stallwise.streaming.export_table import ExportTable
+from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import BatchId, KeyedTable
 
 
@@ -22,7 +23,7 @@ class OrderFunnel(IncrementalJob):
         return export_stream(self.spark, landing, "orders", files_per_batch)
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
-        changes = self._orders.merge_export(batch_id, batch.dropna(subset="order_id"))
+        changes = self._orders.merge(batch_id, batch.dropna(subset="order_id"))
         added = changes.drop("replaced").withColumn("sign", F.lit(1))
         displaced = changes.dropna(subset="replaced").select("replaced.*", F.lit(-1).alias("sign"))
         stages = funnel_stages()

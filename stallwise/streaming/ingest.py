@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.streaming.job import ExportTable, IncrementalJob, export_stream
+from stallwise.streaming.export_table import ExportTable
+from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import BatchId
 
 
@@ -19,7 +20,7 @@ class TableIngest(IncrementalJob):
         return export_stream(self.spark, landing, self.table, files_per_batch)
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
-        self._rows.merge_export(batch_id, batch)
+        self._rows.merge(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self._rows.read().drop("replaced")

@@ -11,13 +11,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from stallwise.functions.text import null_safe_key, plain_key
 from stallwise.operators.dedup import first_per_key
 from stallwise.session import small_table
 from stallwise.sources.files import Files
-from stallwise.sources.schemas import SOURCE_ROW
 
 BatchId = int | str
 
@@ -46,7 +45,7 @@ class KeyedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._spark, self._files, self._folder, self._compact_after = spark, Files(spark), folder, compact_after
         self._stored_schema = StructType(list(self.schema)).add(DELETED, "boolean").add("_commit", "long")
-        markers = self._files.list(f"{folder}/commits")
+        markers = self._files.sizes(f"{folder}/commits")
         self._commits = [_Commit(*path.rpartition("/")[2].split("-", 3)) for path in markers]
 
     def has(self, batch_id: BatchId) -> bool:
@@ -118,23 +117,3 @@ class KeyedTable:
         rows.withColumns(marks).to(self._stored_schema).write.parquet(self._path(commit))
         self._files.write(f"{self._folder}/commits/{commit.name}")
         self._commits.append(commit)
-
-
-class FirstRowTable(KeyedTable):
-    """A table in which each key keeps its row with the lowest `source_row`, in whatever order the rows arrive.
-
-    Each row also holds, in `replaced`, the row that it displaced, so that results built on that one can be taken back.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, key: str, schema: StructType):
-        row = schema.toNullable()
-        super().__init__(spark, folder, key, StructType([*row, StructField("replaced", row)]))
-
-    def merge(self, batch_id: BatchId, arrivals: DataFrame) -> DataFrame:
-        """Take in the arrivals that are new or earlier than the stored row, and return them; the same on a replay."""
-        row = F.struct(*self.schema["replaced"].dataType.names).withField(self.key, plain_key(F.col(self.key)))
-        stored = self._newest_of(arrivals).select(self.key, row.alias("replaced"))
-        candidates = first_per_key(self._keyed(arrivals), self.key, SOURCE_ROW).join(stored, self.key, "left")
-        wins = F.col("replaced").isNull() | (F.col(SOURCE_ROW) < F.col("replaced")[SOURCE_ROW])
-        self.upsert(batch_id, self._unkeyed(candidates.where(wins)))
-        return self.changes(batch_id)

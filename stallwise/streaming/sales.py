@@ -39,6 +39,8 @@ class MonthlyRevenue(_SalesJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
+        if self._months.has(batch_id):
+            return
         sold = pin(self._order_sales(batch))
         self._counted.upsert(batch_id, sold.join(self._counted.lookup(sold), "order_id", "left_anti"))
         news = stack([sold, self._counted.changes(batch_id).withColumn("first_seen", F.lit(True))])
@@ -67,6 +69,8 @@ class CustomerSpend(_SalesJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
+        if self._customers.has(batch_id):
+            return
         sums = [F.sum(name).alias(name) for name in ("item_rows", "priced_rows", "total_spend")]
         sold = self._order_sales(batch).withColumn("total_spend", or_zero("revenue"))
         gains = pin(sold.groupBy("customer_id").agg(*sums))

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,10 +90,17 @@ class Warehouse:
         return facts.order_sales(self["orders"], self["items"])
 
     def store_sales(self, folder: str) -> DataFrame:
-        """Store the sales fact in `folder`. From then on this warehouse's reports read it instead of rebuilding it."""
-        self._use_sales(replace_table(facts.delivered_sales(self["orders"], self["items"]), folder, SALES_TABLE))
+        """Store the sales fact in `folder`, so that it need not be rebuilt.
+
+        From then on this warehouse's facts read the stored table, as does the session's view `delivered_sales`.
+        """
+        self._use_sales(self._write_sales(folder))
+        self.sales.createOrReplaceTempView(SALES_TABLE)
         return self.sales
 
+    def _write_sales(self, folder: str) -> DataFrame:
+        return replace_table(facts.delivered_sales(self["orders"], self["items"]), folder, SALES_TABLE)
+
     def _use_sales(self, stored: DataFrame) -> None:
         self.sales = stored
         self.order_sales = facts.roll_up_sales(stored)
@@ -158,6 +165,17 @@ class StoredWarehouse(Warehouse):
             raise RuntimeError(f"{self._folder} was loaded again while it was being read")
         return table
 
+    def _write_sales(self, folder: str) -> DataFrame:
+        """Stored in the warehouse's own folder, the fact becomes part of the load, and every later reader uses it."""
+        files = Files(self._spark)
+        if files.qualified(folder) != files.qualified(self._folder):
+            return super()._write_sales(folder)
+        if not self.manifest.has_sales:
+            self.manifest.write_table(self.sales, self._folder, SALES_TABLE)
+            self.manifest = replace(self.manifest, has_sales=True)
+            self.manifest.write(self._spark, self._folder)
+        return self[SALES_TABLE]
+
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Open a folder that holds either a stored warehouse or raw exports."""

@@ -9,6 +9,7 @@ import pytest
 from stallwise import RawExports
 from stallwise.cleaning.tables import clean_reviews, clean_sellers
 from stallwise.session import overriding
+from stallwise.sources import csv_files
 from stallwise.sources.csv_files import MISSING_VALUE_TOKENS
 from stallwise.sources.schemas import EXPORTS
 from tests.comparison import assert_same_rows
@@ -18,9 +19,18 @@ REVIEW_COLUMNS = EXPORTS["reviews"].schema.names
 SELLER_HEADER = "seller_id,seller_city,seller_state\n"
 
 
+@pytest.fixture(params=["whole", "in pieces"], autouse=True)
+def file_handling(request, spark, monkeypatch):
+    """Every test runs twice: with each file parsed by one task, and with files cut up as if they were huge."""
+    if request.param == "in pieces":
+        monkeypatch.setattr(csv_files, "_would_straggle", lambda *_: True)
+    with overriding(spark, "spark.sql.files.maxPartitionBytes", 10_000):
+        yield request.param
+
+
 def awkward_reviews(count: int) -> list[dict]:
     chance = random.Random(count)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "'", "é", "😀", "word", *MISSING_VALUE_TOKENS]
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "\0", "é", "😀", "word", *MISSING_VALUE_TOKENS]
     rows = [
         {name: "".join(chance.choices(pieces, k=chance.randrange(5))) for name in REVIEW_COLUMNS} | {"source_row": row}
         for row in range(count)
@@ -78,3 +88,12 @@ def test_record_with_too_many_fields_fails_the_read(spark, tmp_path):
     (tmp_path / "raw_sellers.csv").write_text(f"{SELLER_HEADER}s1,town,with a comma,aa\n")
     with pytest.raises(Exception, match="MALFORMED"):
         RawExports(spark, str(tmp_path))["sellers"].collect()
+
+
+def test_stray_quotes_never_swallow_records(spark, tmp_path, file_handling):
+    (tmp_path / "raw_sellers.csv").write_text(f'{SELLER_HEADER}s1,5" town,aa\ns2,town,aa\ns3,7" town,aa\n')
+    if file_handling == "whole":
+        assert RawExports(spark, str(tmp_path))["sellers"].count() == 3
+    else:
+        with pytest.raises(Exception, match="stray quote"):
+            RawExports(spark, str(tmp_path))["sellers"]

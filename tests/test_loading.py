@@ -49,6 +49,16 @@ def test_load_stores_the_clean_tables_and_the_next_load_replaces_them(spark, csv
         earlier_reader["orders"]
 
 
+def test_fact_stored_in_the_warehouse_serves_later_readers(spark, six_orders_folder, target):
+    load_warehouse(spark, six_orders_folder, target, buckets=2)
+    for _ in range(2):
+        QUERIES["delivered_sales"](spark, target, f"{target}/")
+    trend = QUERIES["monthly_revenue_trend"](spark, target)
+    assert {Path(file).parent.name for file in trend.inputFiles()} == {"delivered_sales"}
+    assert_same_rows(trend, QUERIES["monthly_revenue_trend"](spark, six_orders_folder))
+    assert spark.table("delivered_sales").count() == 5
+
+
 def test_missing_file_or_column_fails_before_any_write(spark, csv_folder, target):
     with pytest.raises(FileNotFoundError, match="translation"):
         load_warehouse(spark, csv_folder, target, file_names={"translation": "absent.csv"})
