@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream, "keep a stored result current from landing exports")
     stream.add_argument("job", choices=[*STREAMS, *SALES_STREAMS])
-    stream.add_argument("landing", help="the folder whose raw_* subfolders receive Parquet files")
+    stream.add_argument("landing", help="the folder whose raw_* subfolders receive the exports")
     stream.add_argument("target", help="the folder of this job's tables and checkpoint")
     stream.add_argument("--orders", help=f"{_FOLDER_HELP}, for the jobs that follow sold units")
     stream.add_argument("--every", help='keep running at an interval such as "5 minutes", instead of catching up once')

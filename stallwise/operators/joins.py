@@ -13,14 +13,13 @@ MIN_HOT_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
-    """Estimate which keys have `min_rows` rows and over one part in MAX_HOT_KEYS of all rows."""
+def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> set:
+    """Estimate which keys, null included, have `min_rows` rows and over one part in MAX_HOT_KEYS of all rows."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    sample = rows.select(key).dropna().sample(fraction, seed=0)
-    heavy = sample.rollup(key).count().where(F.col("count") >= min_rows * fraction)
-    counts = dict(heavy.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
-    sampled = counts.pop(None, 0)
-    return [value for value, count in counts.items() if count * MAX_HOT_KEYS > sampled]
+    counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key))
+    heaviest = counts.where(F.col("_rows") >= min_rows * fraction).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
+    sampled = sum(count for _, count, is_total in heaviest if is_total)
+    return {value for value, count, is_total in heaviest if not is_total and count * MAX_HOT_KEYS > sampled}
 
 
 def lookup_join(
@@ -35,11 +34,12 @@ def lookup_join(
     `facts` is read more than once, so it should be a scan or pinned.
     """
     hot = hot_keys(facts, key, min_hot_rows)
-    if not hot:
+    hot_values = sorted(hot - {None})
+    if not (hot if how == "left" else hot_values):
         return facts.join(lookup, key, how)
-    is_hot = F.col(key).isin(hot)
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot_values)
     in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    shuffled = facts.where(~is_hot | F.col(key).isNull()).join(lookup, key, how)
+    shuffled = facts.where(~is_hot).join(lookup, key, how)
     return shuffled.unionByName(in_place)
 
 

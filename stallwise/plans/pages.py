@@ -102,6 +102,6 @@ def write_exploration_report(warehouse: Warehouse, target: str) -> DataFrame:
         "delivery_histogram": _series(delivery_days_histogram(orders), "bin", "orders"),
         "state_revenue": _series(revenue_by_state(order_sales, warehouse["customers"]), "customer_state", "revenue"),
         "delivery": _tiles(delivery_timeliness(orders)),
-        "summary": _tiles(business_summary(orders, items, reviews)).union(_tiles(five_star_share(reviews))),
+        "summary": _tiles(business_summary(orders, order_sales, reviews)).union(_tiles(five_star_share(reviews))),
     }
     return _publish(sections, target, "exploration_report", part="section")

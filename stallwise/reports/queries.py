@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallwise.facts import item_totals
 from stallwise.reports import (
     cube,
     customer_value,
@@ -44,7 +45,7 @@ def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def business_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The executive figures with the number of buyers and the late delivery rate."""
     warehouse = open_warehouse(spark, folder)
-    return summary.business_summary(warehouse["orders"], warehouse["items"], warehouse["reviews"])
+    return summary.business_summary(warehouse["orders"], item_totals(warehouse["items"]), warehouse["reviews"])
 
 
 def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stallwise.functions.text import quoted
 from stallwise.operators.ranking import with_running_totals
@@ -39,7 +40,8 @@ class Layout(NamedTuple):
     @property
     def options(self) -> dict[str, str]:
         """Quotes are escaped by doubling. Naming the line end keeps Spark from rewriting line breaks inside quotes."""
-        return {"lineSep": self.line_end, "escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
+        strict = {"mode": "FAILFAST", "columnPruning": "false"}
+        return {"lineSep": self.line_end, "escape": '"', "charToEscapeQuoteEscaping": '"', **strict}
 
 
 def place_in_file() -> dict[str, Column]:
@@ -124,3 +126,19 @@ def scan_csv(spark: SparkSession, path: str, export: Export, multi_line: bool =
             records = reader.csv(paths).withColumns(place_in_file())
         scans.append(records.withColumns({name: _null_if_missing(name) for name in layout.columns}))
     return scans
+
+
+def stream_csv(spark: SparkSession, reader: DataStreamReader, folder: str, export: Export) -> DataFrame:
+    """Follow a folder of CSV files, read as by `scan_csv` and cut to the declared columns.
+
+    A stream has one layout: that of the folder's first file, or the declared one while it is empty. A file with
+    another header fails the stream instead of shifting its values.
+    """
+    files = Files(spark)
+    first = next(iter(files.sizes(folder)), None)
+    layout = _layout_of(files, first) if first else Layout(tuple(export.schema.names), "\n")
+    export.check_columns(list(layout.columns), folder)
+    reader = reader.schema(layout.schema).options(header=True, enforceSchema=False, multiLine=True, **layout.options)
+    values = defaultdict(lambda: F.lit(None), {name: _null_if_missing(name) for name in layout.columns})
+    declared = [values[field.name].cast(field.dataType).alias(field.name) for field in export.schema]
+    return reader.csv(folder).select(declared)

@@ -26,6 +26,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether a glob pattern matches anything."""
+        system, location = self._locate(pattern)
+        return bool(system.globStatus(location))
+
     def sizes(self, path: str) -> dict[str, int]:
         """The bytes in the file at `path`, or in each file below it, by sorted path. Hidden files are left out."""
         system, location = self._locate(path)

@@ -51,7 +51,8 @@ class ExportTable(KeyedTable):
         return self._undisplaced(lookup_join(self._versions(), lookup, column))
 
     def _clean(self, raw: DataFrame) -> DataFrame:
-        return clean_values(raw, self.export).select(self._columns)
+        position = F.coalesce(SOURCE_ROW, F.raise_error(f"a row of the {self.export} export has no {SOURCE_ROW}"))
+        return clean_values(raw, self.export).withColumn(SOURCE_ROW, position).select(self._columns)
 
     def _versions(self) -> DataFrame:
         return self._scan(self._live()).select(self.schema.names)

@@ -5,17 +5,24 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stallwise.sources.csv_files import stream_csv
+from stallwise.sources.files import Files
 from stallwise.sources.schemas import EXPORTS
 from stallwise.streaming.keyed_table import BatchId
 
 
 def export_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of an export as they land in the folder with its file stem, under its declared schema."""
+    """The files of an export, under its declared schema, as they land.
+
+    CSV files land in a folder such as raw_orders.csv. If there is none, Parquet files are expected in raw_orders.
+    """
     export = EXPORTS[table]
-    reader = spark.readStream.schema(export.schema).option("recursiveFileLookup", True)
+    folder, reader = f"{landing}/{export.file_stem}", spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{landing}/{export.file_stem}")
+    if Files(spark).exists(f"{folder}.csv"):
+        return stream_csv(spark, reader, f"{folder}.csv", export)
+    return reader.schema(export.schema).parquet(folder)
 
 
 class IncrementalJob(ABC):
@@ -52,7 +59,7 @@ class IncrementalJob(ABC):
         return (
             self.read_stream(landing, files_per_batch)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(lambda batch, number: self.apply(batch, f"stream-{number}"))
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

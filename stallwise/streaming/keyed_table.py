@@ -115,5 +115,7 @@ class KeyedTable:
         commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex, str(batch_id))
         marks = {DELETED: F.col(DELETED) if DELETED in rows.columns else F.lit(False), "_commit": F.lit(number)}
         rows.withColumns(marks).to(self._stored_schema).write.parquet(self._path(commit))
+        if self._files.any_match(f"{self._folder}/commits/{commit.number}-*"):
+            raise RuntimeError(f"{self._folder} was changed by another writer; open it again and repeat the batch")
         self._files.write(f"{self._folder}/commits/{commit.name}")
         self._commits.append(commit)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from stallwise.sources.csv_files import MISSING_VALUE_TOKENS
 from stallwise.sources.schemas import EXPORTS, ORDER_TIMES, PRODUCT_MEASURES, REVIEW_COMMENTS, REVIEW_TIMES, SOURCE_ROW
 
 Exports = dict[str, list[dict]]
@@ -150,3 +151,15 @@ def odd_exports(seed: int = 7) -> Exports:
         rows = numbered(rows + chance.sample(rows, size // 8))
         exports[table] = chance.sample(rows, len(rows))
     return exports
+
+
+def awkward_reviews(count: int) -> list[dict]:
+    """Reviews in which every field is a jumble of what CSV parsers stumble over, and one is very long."""
+    chance = random.Random(count)
+    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "\0", "é", "😀", "word", *MISSING_VALUE_TOKENS]
+    rows = [
+        {name: "".join(chance.choices(pieces, k=chance.randrange(5))) for name in EXPORTS["reviews"].columns}
+        for _ in range(count)
+    ]
+    rows[0]["review_comment_message"] = 'a "long" story,\r\n' * 10_000
+    return numbered(rows)

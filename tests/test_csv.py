@@ -1,4 +1,4 @@
-"""CSV exports come back as they were written. The awkward review texts are made up for the tests."""
+"""CSV exports come back as they were written."""
 
 import csv
 import gzip
@@ -13,7 +13,7 @@ from stallwise.sources import csv_files
 from stallwise.sources.csv_files import MISSING_VALUE_TOKENS
 from stallwise.sources.schemas import EXPORTS
 from tests.comparison import assert_same_rows
-from tests.samples import write_csv_file
+from tests.samples import awkward_reviews, write_csv_file
 
 REVIEW_COLUMNS = EXPORTS["reviews"].schema.names
 SELLER_HEADER = "seller_id,seller_city,seller_state\n"
@@ -28,17 +28,6 @@ def file_handling(request, spark, monkeypatch):
         yield request.param
 
 
-def awkward_reviews(count: int) -> list[dict]:
-    chance = random.Random(count)
-    pieces = ['"', '""', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "\0", "é", "😀", "word", *MISSING_VALUE_TOKENS]
-    rows = [
-        {name: "".join(chance.choices(pieces, k=chance.randrange(5))) for name in REVIEW_COLUMNS} | {"source_row": row}
-        for row in range(count)
-    ]
-    rows[0]["review_comment_message"] = 'a "long" story,\r\n' * 10_000
-    return rows
-
-
 def as_read(rows: list[dict]) -> list[tuple]:
     return [tuple(None if row[name] in MISSING_VALUE_TOKENS else row[name] for name in REVIEW_COLUMNS) for row in rows]
 

@@ -45,6 +45,14 @@ def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(reopened.read(), rows)
 
 
+def test_outdated_writer_is_refused(spark, tmp_path):
+    first, second = (KeyedTable(spark, str(tmp_path), "name", SCHEMA) for _ in range(2))
+    first.upsert(0, small_table(spark, [("a", 1)], SCHEMA))
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.upsert(1, small_table(spark, [("a", 2)], SCHEMA))
+    assert_same_rows(KeyedTable(spark, str(tmp_path), "name", SCHEMA).read(), [("a", 1)])
+
+
 def test_batch_id_cannot_name_another_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="batch id"):
         KeyedTable(spark, str(tmp_path), "name", SCHEMA).upsert("../up", small_table(spark, [], SCHEMA))

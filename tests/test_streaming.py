@@ -15,7 +15,7 @@ from stallwise.streaming.ingest import CustomersIngest, OrdersIngest
 from stallwise.streaming.payment_mix import PaymentMix
 from stallwise.streaming.sales import CustomerSpend, MonthlyRevenue
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import odd_exports, write_parquet_file
+from tests.samples import odd_exports, write_csv_file, write_parquet_file
 
 # Each job with the exports it follows, the table it commits last and the batch result it must equal.
 JOBS = [
@@ -94,3 +94,21 @@ def test_displaced_order_leaves_no_trace_in_the_labels(spark, tmp_path):
         write_parquet_file(path, "orders", [dict(zip(columns, row)) for row in rows])
         labels = ChurnLabels(spark, str(tmp_path / "job")).catch_up(str(tmp_path))
     assert_same_rows(labels.drop("last_purchase_date"), [("earlier", 181, 1)])
+
+
+def test_csv_files_are_followed_until_one_has_another_header(spark, tmp_path):
+    orders, columns = odd_exports()["orders"], EXPORTS["orders"].schema.names
+    for part in range(2):
+        write_csv_file(tmp_path / "raw_orders.csv" / f"{part}.csv", columns[::-1], orders[part::2])
+    stored = OrdersIngest(spark, str(tmp_path / "job")).catch_up(str(tmp_path), files_per_batch=1)
+    assert_same_rows(stored.drop("source_row"), open_warehouse(spark, str(tmp_path))["orders"])
+
+    write_csv_file(tmp_path / "raw_orders.csv" / "2.csv", columns, orders)
+    with pytest.raises(StreamingQueryException, match="header"):
+        OrdersIngest(spark, str(tmp_path / "job")).catch_up(str(tmp_path))
+
+
+def test_rows_without_a_position_are_refused(spark, tmp_path):
+    write_parquet_file(tmp_path / "raw_orders" / "0.parquet", "orders", [{"source_row": None, "order_id": "o1"}])
+    with pytest.raises(StreamingQueryException, match="has no source_row"):
+        OrdersIngest(spark, str(tmp_path / "job")).catch_up(str(tmp_path))
