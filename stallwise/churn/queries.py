@@ -126,7 +126,7 @@ def churn_calibration(spark: SparkSession, folder: str) -> DataFrame:
 def churn_feature_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """What each feature contributes to the boosted model's verdict on each test customer."""
     model, split = _trained(spark, folder, models.fit_boosted_trees)
-    return attribution.feature_attribution(model, preparation.held_out_part(split))
+    return attribution.feature_attribution(model, preparation.train_part(split), preparation.held_out_part(split))
 
 
 def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:

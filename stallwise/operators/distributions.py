@@ -1,5 +1,7 @@
-"""Shares, medians and histograms. Each starts by counting equal values, so frequent values cost one row."""
+"""Shares, quantiles and histograms. Each starts by counting equal values, so frequent values cost one row."""
 
+import bisect
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,21 +28,42 @@ def value_shares(rows: DataFrame, value: Column | str, count: str) -> DataFrame:
     return with_percentage(counts, count).orderBy(F.desc(count), counts.columns[0])
 
 
+def _cumulative_counts(rows: DataFrame, columns: Sequence[str], weight: Column) -> DataFrame:
+    """For each `measure` (column) and non-null `value`: the `rows` at it, up to it (running) and in total."""
+    frequencies = (
+        rows.unpivot(weight.alias("weight"), list(columns), "measure", "value")
+        .dropna(subset="value")
+        .groupBy("measure", "value")
+        .agg(F.sum("weight").alias("rows"))
+    )
+    return with_running_totals(frequencies, ["rows"], [F.col("value")], by=["measure"])
+
+
 def exact_medians(rows: DataFrame, columns: Sequence[str], weight: str) -> dict[str, float]:
     """The median of each column that has values, with every row counted `weight` times.
 
     An even count takes the mean of the middle two. Spark's own median gathers all distinct values in one task.
     """
-    frequencies = (
-        rows.unpivot(weight, list(columns), "measure", "value")
-        .dropna(subset="value")
-        .groupBy("measure", "value")
-        .agg(F.sum(weight).alias("rows"))
-    )
-    running = with_running_totals(frequencies, ["rows"], [F.col("value")], by=["measure"])
     past_half = 2 * F.col("running_rows") - F.col("total_rows")
     lower, upper = F.min(F.when(past_half >= 0, F.col("value"))), F.min(F.when(past_half > 0, F.col("value")))
-    return dict(running.groupBy("measure").agg(lower / 2 + upper / 2).collect())
+    medians = _cumulative_counts(rows, columns, F.col(weight)).groupBy("measure").agg(lower / 2 + upper / 2)
+    return dict(medians.collect())
+
+
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """For each column with values, the distinct ones that complete one of `parts` equal shares of them, ascending.
+
+    Unlike a sketch, this gives the same answer in whatever order the tasks finish.
+    """
+
+    def completed(count: Column) -> Column:
+        return F.call_function("div", count * parts, F.col("total_rows"))
+
+    completes = completed(F.col("running_rows")) > completed(F.col("running_rows") - F.col("rows"))
+    quantiles = defaultdict(list)
+    for row in _cumulative_counts(rows, columns, F.lit(1)).where(completes).select("measure", "value").collect():
+        bisect.insort(quantiles[row.measure], row.value)
+    return dict(quantiles)
 
 
 def histogram(rows: DataFrame, column: str, bins: int, count: str) -> DataFrame:

@@ -31,7 +31,7 @@ def with_position(rows: DataFrame, order: Sequence[Column], by: Sequence[str] =
     ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     sliced = pin(ordered.withColumns({"_slice": _slice_id(by), "_serial": F.monotonically_increasing_id()}))
     earlier, overall = _slice_totals("_rows", by)
-    shifts = (
+    shifts = pin(
         sliced.groupBy("_slice")
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
         .select("_slice", (earlier - F.col("_first")).alias("_shift"), overall.alias("group_size"))

@@ -33,7 +33,7 @@ class OrderFunnel(IncrementalJob):
             .unpivot([], list(stages), "stage", "orders")
         )
         counts = self._stages.read().unionByName(movements).groupBy("stage").agg(F.sum("orders").alias("orders"))
-        self._stages.upsert(batch_id, counts.fillna(0))
+        self._stages.replace(batch_id, counts.fillna(0))
 
     def result(self) -> DataFrame:
         counts = [

@@ -74,6 +74,11 @@ class KeyedTable:
         if len(self._live()) > self._compact_after:
             self._commit(_SNAPSHOT, batch_id, self.read())
 
+    def replace(self, batch_id: BatchId, rows: DataFrame) -> None:
+        """Make `rows` the whole table, unless the batch is already in. This suits a few rows that all change."""
+        if not self.has(batch_id):
+            self._commit(_SNAPSHOT, batch_id, rows)
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the table no longer needs, for a retention job to remove once older readers are done."""
         last_batch = self._commits[-1].batch_id if self._commits else None
