@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.churn.labels import CHURN_AFTER_DAYS, churn_labels, last_purchase, with_churn_label
-from stallwise.facts import PURCHASED_AT, RECEIVED_AT, is_delivered, item_totals, review_totals
+from stallwise.facts import PURCHASED_AT, RECEIVED_AT, SALE_COLUMNS, is_delivered, item_totals, review_totals
 from stallwise.functions.arithmetic import or_zero, ratio, total_or_zero
 from stallwise.functions.dates import elapsed_days
 from stallwise.session import pin
@@ -14,45 +14,53 @@ from stallwise.warehouse import Warehouse
 FEATURES = ("order_frequency", "total_spend", "avg_order_value", "avg_review_score", "avg_installments")
 
 
-def customer_behaviour(warehouse: Warehouse) -> DataFrame:
-    """The five features and the last purchase of every customer that ordered, the null customer included.
-
-    Frequency and spend count delivered orders only, and `avg_order_value` is the mean price of their units. Scores and
-    installments are averaged over orders of any status. A feature with nothing to draw on is 0. The four tables meet
-    in one partitioning by order, and one aggregate by customer then yields every feature.
-    """
+def order_activity(warehouse: Warehouse) -> DataFrame:
+    """Every order with the totals of its items, reviews and payments. The four tables meet in one partitioning."""
     installments = (
         warehouse["payments"]
         .groupBy("order_id")
         .agg(F.sum("payment_installments").alias("installments"), F.count("payment_installments").alias("payments"))
     )
-    spend = F.when(is_delivered(), F.col("revenue"))
-    units = F.when(is_delivered(), F.col("priced_rows"))
     return (
         warehouse["orders"]
+        .select(*SALE_COLUMNS)
         .join(item_totals(warehouse["items"]), "order_id", "left")
         .join(review_totals(warehouse["reviews"]), "order_id", "left")
         .join(installments, "order_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.when(is_delivered(), F.col("order_id"))).alias("order_frequency"),
-            total_or_zero(spend).alias("total_spend"),
-            or_zero(ratio(F.sum(spend), F.sum(units))).alias("avg_order_value"),
-            or_zero(ratio(F.sum("score_sum"), F.sum("scored_rows"))).alias("avg_review_score"),
-            or_zero(ratio(F.sum("installments"), F.sum("payments"))).alias("avg_installments"),
-            last_purchase(),
-        )
     )
 
 
-def labelled_customers(warehouse: Warehouse, after_days: int = CHURN_AFTER_DAYS) -> DataFrame:
-    """Every known customer's features, recency and label. The table is pinned, so it is cheap to read again."""
-    return with_churn_label(pin(customer_behaviour(warehouse)), after_days)
+def customer_behaviour(activity: DataFrame) -> DataFrame:
+    """The five features and the last purchase of every customer in `order_activity`, the null customer included.
+
+    Frequency and spend count delivered orders only, and `avg_order_value` is the mean price of their units. Scores and
+    installments are averaged over orders of any status. A feature with nothing to draw on is 0.
+    """
+    spend = F.when(is_delivered(), F.col("revenue"))
+    units = F.when(is_delivered(), F.col("priced_rows"))
+    return activity.groupBy("customer_id").agg(
+        F.count(F.when(is_delivered(), F.col("order_id"))).alias("order_frequency"),
+        total_or_zero(spend).alias("total_spend"),
+        or_zero(ratio(F.sum(spend), F.sum(units))).alias("avg_order_value"),
+        or_zero(ratio(F.sum("score_sum"), F.sum("scored_rows"))).alias("avg_review_score"),
+        or_zero(ratio(F.sum("installments"), F.sum("payments"))).alias("avg_installments"),
+        last_purchase(),
+    )
+
+
+def unlabelled_features(warehouse: Warehouse) -> DataFrame:
+    """Each known customer's five features, which is all that scoring needs."""
+    return customer_behaviour(order_activity(warehouse)).dropna(subset="customer_id").select("customer_id", *FEATURES)
+
+
+def labelled_customers(activity: DataFrame, after_days: int = CHURN_AFTER_DAYS) -> DataFrame:
+    """Each known customer's features, recency and label. The table is pinned, so it is cheap to read again."""
+    return with_churn_label(pin(customer_behaviour(activity)), after_days)
 
 
 def churn_features(warehouse: Warehouse, after_days: int = CHURN_AFTER_DAYS) -> DataFrame:
     """The models' input: each customer's five features and label, and nothing about recency."""
-    return labelled_customers(warehouse, after_days).select("customer_id", *FEATURES, "churned")
+    return labelled_customers(order_activity(warehouse), after_days).select("customer_id", *FEATURES, "churned")
 
 
 def forward_churn_features(warehouse: Warehouse, after_days: int = CHURN_AFTER_DAYS) -> DataFrame:
@@ -62,7 +70,7 @@ def forward_churn_features(warehouse: Warehouse, after_days: int = CHURN_AFTER_D
     only earlier orders count, as delivered only once received, with the reviews given by then. Later customers have
     no row.
     """
-    orders, reviews = warehouse.share("orders"), warehouse["reviews"]
+    orders, reviews = warehouse.sharing("orders", (*SALE_COLUMNS, RECEIVED_AT))["orders"], warehouse["reviews"]
     latest = orders.agg(F.max(PURCHASED_AT)).scalar()
 
     def known(time: str) -> Column:
@@ -73,5 +81,6 @@ def forward_churn_features(warehouse: Warehouse, after_days: int = CHURN_AFTER_D
         "orders": orders.where(known(PURCHASED_AT)).withColumn("order_status", status_then),
         "reviews": reviews.where(known("review_answer_timestamp")),
     }
-    behaviour = customer_behaviour(Warehouse(lambda table: past[table] if table in past else warehouse[table]))
-    return behaviour.join(churn_labels(orders, after_days), "customer_id").select("customer_id", *FEATURES, "churned")
+    activity = order_activity(Warehouse(lambda table: past[table] if table in past else warehouse[table]))
+    labelled = customer_behaviour(activity).join(churn_labels(orders, after_days), "customer_id")
+    return labelled.select("customer_id", *FEATURES, "churned")

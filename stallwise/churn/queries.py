@@ -31,7 +31,8 @@ def churn_forward_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_leakage_check(spark: SparkSession, folder: str) -> DataFrame:
     """How well each feature, and recency, gives away the label by itself."""
-    return evaluation.leakage_check(features.labelled_customers(open_warehouse(spark, folder)))
+    activity = features.order_activity(open_warehouse(spark, folder))
+    return evaluation.leakage_check(features.labelled_customers(activity))
 
 
 def churn_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,12 +49,12 @@ def churn_standardized_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_churn_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's score by the four fixed rules, with a risk band and an action."""
-    customers = features.customer_behaviour(open_warehouse(spark, folder)).dropna(subset="customer_id")
+    customers = features.unlabelled_features(open_warehouse(spark, folder))
     return rules.with_rule_score(customers).select("customer_id", "score", "risk_band", "action")
 
 
 def _scored_by_rules(spark: SparkSession, folder: str) -> DataFrame:
-    customers = features.customer_behaviour(open_warehouse(spark, folder)).dropna(subset="customer_id")
+    customers = features.unlabelled_features(open_warehouse(spark, folder))
     return rules.with_rule_probability(customers)
 
 

@@ -14,6 +14,9 @@ PURCHASED_AT = "order_purchase_timestamp"
 SHIPPED_AT = "order_delivered_carrier_date"
 RECEIVED_AT = "order_delivered_customer_date"
 PROMISED_AT = "order_estimated_delivery_date"
+# The columns of an order that sales reports read, and those that delivery reports add.
+SALE_COLUMNS = ("order_id", "customer_id", "order_status", PURCHASED_AT)
+DELIVERY_COLUMNS = (RECEIVED_AT, PROMISED_AT)
 
 
 def is_delivered() -> Column:

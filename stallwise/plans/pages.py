@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.facts import DELIVERY_COLUMNS, SALE_COLUMNS
 from stallwise.operators.joins import stack
 from stallwise.reports.customers import customers_by_state, monthly_customers, monthly_new_customers
 from stallwise.reports.delivery import (
@@ -45,7 +46,8 @@ def _publish(panels: Mapping[str, DataFrame], target: str, name: str, part: str
 
 def refresh_executive_overview(warehouse: Warehouse, target: str) -> DataFrame:
     """Store the headline figures, table sizes, revenue by month, category and state, and order statuses."""
-    orders, customers, products = warehouse.share("orders"), warehouse["customers"], warehouse.product_categories
+    warehouse = warehouse.sharing("orders", SALE_COLUMNS)
+    orders, customers, products = warehouse["orders"], warehouse["customers"], warehouse.product_categories
     order_sales = pin(warehouse.order_sales)
     sizes = row_counts({"orders": orders, "customers": customers, "products": products})
     panels = {
@@ -75,7 +77,8 @@ def refresh_customer_analytics(warehouse: Warehouse, target: str) -> DataFrame:
 
 def refresh_operations_sellers(warehouse: Warehouse, target: str) -> DataFrame:
     """Store the top sellers, delivery days by state, payments by type and delivery outcomes."""
-    orders = warehouse.share("orders")
+    warehouse = warehouse.sharing("orders", SALE_COLUMNS + DELIVERY_COLUMNS)
+    orders = warehouse["orders"]
     states = delivery_days_by_state(orders, warehouse["customers"])
     paid = revenue_by_payment_type(orders, warehouse["payments"])
     panels = {
@@ -89,7 +92,8 @@ def refresh_operations_sellers(warehouse: Warehouse, target: str) -> DataFrame:
 
 def write_exploration_report(warehouse: Warehouse, target: str) -> DataFrame:
     """Store the study of revenue, categories, reviews, delivery and geography, ending in the business summary."""
-    orders, items, reviews = warehouse.share("orders"), warehouse["items"], warehouse["reviews"]
+    warehouse = warehouse.sharing("orders", SALE_COLUMNS + DELIVERY_COLUMNS)
+    orders, items, reviews = warehouse["orders"], warehouse["items"], warehouse["reviews"]
     order_sales, products = pin(warehouse.order_sales), warehouse.product_categories
     months = monthly_revenue_trend(order_sales)
     lowest = lowest_rated_categories(orders, items, products, reviews)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from stallwise.churn.features import labelled_customers
+from stallwise.churn.features import labelled_customers, order_activity
 from stallwise.churn.rules import with_rule_score
+from stallwise.facts import is_delivered
 from stallwise.reports.customer_value import customer_lifetime_value, rfm_segments
 from stallwise.session import in_parallel, pin
 from stallwise.sources.tables import replace_table
@@ -12,14 +13,14 @@ from stallwise.warehouse import Warehouse
 
 def refresh_customer_profiles(warehouse: Warehouse, target: str) -> DataFrame:
     """Store the state, value segments and churn risk of every customer that ordered. Without sales, no segments."""
-    spark = warehouse.share("orders").sparkSession
-    order_sales = pin(warehouse.order_sales)
+    activity = pin(order_activity(warehouse))
+    order_sales = activity.where(is_delivered()).dropna(subset="item_rows")
     views = {
-        "risk": lambda: with_rule_score(labelled_customers(warehouse)),
+        "risk": lambda: with_rule_score(labelled_customers(activity)),
         "value": lambda: customer_lifetime_value(order_sales).select("customer_id", "clv_segment"),
         "rfm": lambda: rfm_segments(order_sales).withColumnRenamed("segment", "rfm_segment"),
     }
-    risk, value, rfm = in_parallel(spark, lambda view: views[view](), views).values()
+    risk, value, rfm = in_parallel(activity.sparkSession, lambda view: views[view](), views).values()
     profiles = (
         risk.join(warehouse["customers"].select("customer_id", "customer_state"), "customer_id", "left")
         .join(value, "customer_id", "left")

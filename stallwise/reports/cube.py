@@ -1,62 +1,78 @@
 """Sales for every combination of dashboard filters."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallwise.cleaning.tables import CATEGORY
 from stallwise.facts import PURCHASED_AT, is_delivered
-from stallwise.functions.arithmetic import MONEY_TOTAL, or_zero
+from stallwise.functions.arithmetic import total_or_zero
 from stallwise.functions.dates import month_label, month_start
 from stallwise.operators.joins import lookup_join
 
-_MONTH = ("by_month", "month")
-_STATE = ("by_state", "customer_state")
-_CATEGORY = ("by_category", "category")
+DIMENSIONS = {"by_month": "month", "by_state": "customer_state", "by_category": "category"}
 
 
-def _with_and_without(rows: DataFrame, flag: str, dimension: str) -> DataFrame:
-    """Each row twice: broken down by the dimension, and not. Unlike a cube, this keeps the rows' partitioning."""
-    doubled = rows.withColumn(flag, F.explode(F.array(F.lit(True), F.lit(False))))
-    return doubled.withColumn(dimension, F.when(F.col(flag), F.col(dimension)))
+def _is_first(group: list[str], order: list[str]) -> Column:
+    return F.row_number().over(Window.partitionBy(*group).orderBy(*order)) == 1
 
 
-def sales_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue and exact distinct orders and customers for all eight subsets of month, state and category.
+def _additive_cells(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The finest cells, with counts in which an order or customer that spans several cells is credited to the first.
 
-    A plain cube with two distinct counts would shuffle 24 copies of every sale. But an order has one month and one
-    customer, and a customer one state, so each dimension can be added at the coarsest grain at which the counts still
-    add up: category among orders, month among customers and state among the finished cells.
+    The windows see totals only: a row per category for an order, and per month and category for a customer.
     """
     categories = products.select("product_id", F.col(CATEGORY).alias("category"))
     delivered = orders.where(is_delivered()).select(
         "order_id", "customer_id", month_start(F.col(PURCHASED_AT)).alias("month")
     )
-    revenue, order_count = F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders")
-
     order_parts = (
         lookup_join(items.select("order_id", "product_id", "price"), categories, "product_id", "left")
         .groupBy("order_id", "category")
         .agg(F.sum("price").alias("revenue"))
         .join(delivered, "order_id")
+        .withColumn("opens_order", _is_first(["order_id"], ["category"]))
     )
+    firsts = {
+        "customers": _is_first(["customer_id"], ["month", "category"]),
+        "month_customers": _is_first(["customer_id", "month"], ["category"]),
+        "category_customers": _is_first(["customer_id", "category"], ["month"]),
+    }
     customer_parts = (
-        _with_and_without(order_parts, *_CATEGORY)
-        .groupBy("order_id", "customer_id", "month", *_CATEGORY)
-        .agg(revenue)
-        .groupBy("customer_id", "month", *_CATEGORY)
-        .agg(revenue, F.count("*").alias("orders"))
+        order_parts.groupBy("customer_id", "month", "category")
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.count_if("opens_order").alias("orders"),
+            F.count("*").alias("category_orders"),
+        )
         .join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+        .withColumns(firsts)
+    )
+    return customer_parts.groupBy(*DIMENSIONS.values()).agg(
+        *[F.sum(name).alias(name) for name in ("revenue", "orders", "category_orders")],
+        *[F.count(F.when(F.col(name), F.col("customer_id"))).alias(name) for name in firsts],
+        F.count("customer_id").alias("cell_customers"),
     )
-    state_cells = (
-        _with_and_without(customer_parts, *_MONTH)
-        .groupBy("customer_id", "customer_state", *_MONTH, *_CATEGORY)
-        .agg(revenue, order_count)
-        .groupBy("customer_state", *_MONTH, *_CATEGORY)
-        .agg(revenue, order_count, F.count("customer_id").alias("customers"))
+
+
+def sales_cube(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and exact distinct orders and customers for all eight subsets of month, state and category.
+
+    A plain cube with two distinct counts would shuffle 24 copies of every sale. But an order has one month and one
+    customer, and a customer one state, so a few additive counts cover every subset and only their totals are cubed.
+    """
+    cells = _additive_cells(orders, items, customers, products).withColumn("month", month_label(F.col("month")))
+    by = {flag: F.grouping(dimension) == 0 for flag, dimension in DIMENSIONS.items()}
+    distinct_orders = F.when(by["by_category"], F.sum("category_orders")).otherwise(F.sum("orders"))
+    distinct_customers = (
+        F.when(by["by_month"] & by["by_category"], F.sum("cell_customers"))
+        .when(by["by_month"], F.sum("month_customers"))
+        .when(by["by_category"], F.sum("category_customers"))
+        .otherwise(F.sum("customers"))
     )
-    cells = (
-        _with_and_without(state_cells, *_STATE)
-        .groupBy("by_month", "by_state", "by_category", "month", "customer_state", "category")
-        .agg(revenue, order_count, F.sum("customers").alias("customers"))
+    cube = cells.cube(*DIMENSIONS.values()).agg(
+        *[is_used.alias(flag) for flag, is_used in by.items()],
+        total_or_zero("revenue").alias("revenue"),
+        distinct_orders.alias("orders"),
+        distinct_customers.alias("customers"),
     )
-    return cells.withColumns({"month": month_label(F.col("month")), "revenue": or_zero("revenue").cast(MONEY_TOTAL)})
+    return cube.select(*DIMENSIONS, *DIMENSIONS.values(), "revenue", "orders", "customers")

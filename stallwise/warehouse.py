@@ -105,9 +105,9 @@ class Warehouse:
         self.sales = stored
         self.order_sales = facts.roll_up_sales(stored)
 
-    def share(self, name: str) -> DataFrame:
-        """A table that several reports are about to read. A stored one is simply scanned by each."""
-        return self[name]
+    def sharing(self, name: str, columns: Sequence[str]) -> "Warehouse":
+        """The warehouse for several reports that all read these columns of a table. A stored one is just rescanned."""
+        return self
 
     def register_views(self) -> None:
         """Make the tables and the sales fact available to `spark.sql` under their names."""
@@ -141,10 +141,11 @@ class ExportWarehouse(Warehouse):
     def product_categories(self) -> DataFrame:
         return cleaning.clean_product_categories(self._raw["products"], self._raw["translation"])
 
-    def share(self, name: str) -> DataFrame:
-        """Clean the table once, into the shared folder, where each report then reads only its own columns."""
-        self._tables[name] = replace_table(self[name], new_run_folder(self[name].sparkSession, "clean"), name)
-        return self[name]
+    def sharing(self, name: str, columns: Sequence[str]) -> Warehouse:
+        """Clean the columns once, into a table in the shared folder, instead of once for each report."""
+        table, shared = self[name].select(*columns), ExportWarehouse(self._raw)
+        shared._tables[name] = replace_table(table, new_run_folder(table.sparkSession, "clean"), name)
+        return shared
 
 
 class StoredWarehouse(Warehouse):
