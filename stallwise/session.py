@@ -18,7 +18,7 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the call site of every column expression triples the time it takes to build a plan.
+    # Recording its call site costs every column expression several more calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

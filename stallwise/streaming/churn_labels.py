@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallwise.churn.labels import last_purchase, with_churn_label
 from stallwise.facts import PURCHASED_AT
-from stallwise.functions.text import null_safe_key
+from stallwise.functions.text import null_safe_key, plain_key
 from stallwise.operators.joins import stack
 from stallwise.streaming.export_table import ExportTable
 from stallwise.streaming.job import IncrementalJob, export_stream
@@ -36,11 +36,11 @@ class ChurnLabels(IncrementalJob):
         withdrawn = changes.dropna(subset="replaced").where(altered)
         bereft = _by_customer(withdrawn.select("replaced.customer_id").distinct())
         still_valid = _by_customer(self._customers.lookup(changes)).join(bereft, "_customer", "left_anti")
-        from_orders = _by_customer(self._orders.read()).groupBy("_customer", "customer_id").agg(last_purchase())
+        from_orders = _by_customer(self._orders.read()).groupBy("_customer").agg(last_purchase())
         purchases = [
             changes.select("customer_id", F.col(PURCHASED_AT).alias("last_purchase_date")),
             still_valid,
-            from_orders.join(bereft, "_customer", "left_semi"),
+            from_orders.join(bereft, "_customer", "left_semi").withColumn("customer_id", plain_key(F.col("_customer"))),
         ]
         updated = (
             stack([stack(purchases).withColumn("ordered", F.lit(True)), bereft])

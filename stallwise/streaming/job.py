@@ -17,7 +17,9 @@ def export_stream(spark: SparkSession, landing: str, table: str, files_per_batch
     CSV files land in a folder such as raw_orders.csv. If there is none, Parquet files are expected in raw_orders.
     """
     export = EXPORTS[table]
-    folder, reader = f"{landing}/{export.file_stem}", spark.readStream.option("recursiveFileLookup", True)
+    folder = f"{landing}/{export.file_stem}"
+    # By default Spark ignores a file dated over a week before the newest one, as a copied backfill may be.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Files(spark).exists(f"{folder}.csv"):

@@ -40,10 +40,13 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A table in `folder` with one row per value of the text column `key`, null included. It has one writer."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, schema: StructType | str, compact_after: int = 16):
+    # Batches between snapshots: more of them means less rewriting, and more to combine on reading.
+    compact_after = 16
+
+    def __init__(self, spark: SparkSession, folder: str, key: str, schema: StructType | str):
         self.key = key
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._spark, self._files, self._folder, self._compact_after = spark, Files(spark), folder, compact_after
+        self._spark, self._files, self._folder = spark, Files(spark), folder
         self._stored_schema = StructType(list(self.schema)).add(DELETED, "boolean").add("_commit", "long")
         markers = self._files.sizes(f"{folder}/commits")
         self._commits = [_Commit(*path.rpartition("/")[2].split("-", 3)) for path in markers]
@@ -71,7 +74,7 @@ class KeyedTable:
         if self.has(batch_id):
             return
         self._commit(_CHANGES, batch_id, rows)
-        if len(self._live()) > self._compact_after:
+        if len(self._live()) > self.compact_after:
             self._commit(_SNAPSHOT, batch_id, self.read())
 
     def replace(self, batch_id: BatchId, rows: DataFrame) -> None:

@@ -4,11 +4,39 @@ import pytest
 
 from stallwise.catalog import QUERIES
 from stallwise.definitions import definitions, standalone_sql
+from stallwise.operators import joins
+from stallwise.session import in_parallel
 from tests.comparison import assert_matches_sql
 
 
-@pytest.mark.parametrize("exports", ["small_folder", "odd_folder", "empty_folder"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in definitions()])
-def test_query_matches_its_definition(spark, request, name, exports):
-    folder = request.getfixturevalue(exports)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, standalone_sql(name))
+def test_query_matches_its_definition(spark, small_folder, odd_folder, empty_folder, name):
+    def check(folder: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, standalone_sql(name))
+
+    in_parallel(spark, check, [small_folder, odd_folder, empty_folder])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "delivered_sales",
+        "top_categories",
+        "lowest_rated_categories",
+        "seller_scorecard",
+        "sales_cube",
+        "revenue_by_payment_type",
+        "rejected_rows_report",
+    ],
+)
+def test_result_is_the_same_when_busy_keys_take_their_own_path(spark, odd_folder, monkeypatch, name):
+    find_hot_keys, found = joins.hot_keys, set()
+
+    def with_a_low_bar(rows, key, _):
+        hot = find_hot_keys(rows, key, min_rows=4)
+        found.update(hot)
+        return hot
+
+    monkeypatch.setattr(joins, "hot_keys", with_a_low_bar)
+    assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, standalone_sql(name))
+    assert found

@@ -16,7 +16,8 @@ SCHEMA = "name string, amount int"
 def test_table_follows_a_dictionary_through_reopening_and_compaction(spark, tmp_path):
     chance, keys, expected = random.Random(2), [None, "", "a", "b", "c", "=a"], {}
     for batch in range(8):
-        table = KeyedTable(spark, str(tmp_path), "name", SCHEMA, compact_after=3)
+        table = KeyedTable(spark, str(tmp_path), "name", SCHEMA)
+        table.compact_after = 3
         rows = [(key, chance.choice([None, batch]), chance.random() < 0.3) for key in chance.sample(keys, 3)]
         table.upsert(f"day-{batch}", small_table(spark, rows, f"{SCHEMA}, _deleted boolean"))
         written = {key: amount for key, amount, deleted in rows if not deleted}

@@ -1,5 +1,8 @@
 """Incremental jobs end at the batch result, whatever the order of arrival, and through stops and replays."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from stallwise.streaming.churn_labels import ChurnLabels
 from stallwise.streaming.delivery_reviews import DeliveryReviews
 from stallwise.streaming.funnel import OrderFunnel
 from stallwise.streaming.ingest import CustomersIngest, OrdersIngest
+from stallwise.streaming.keyed_table import KeyedTable
 from stallwise.streaming.payment_mix import PaymentMix
 from stallwise.streaming.sales import CustomerSpend, MonthlyRevenue
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -112,3 +116,28 @@ def test_rows_without_a_position_are_refused(spark, tmp_path):
     write_parquet_file(tmp_path / "raw_orders" / "0.parquet", "orders", [{"source_row": None, "order_id": "o1"}])
     with pytest.raises(StreamingQueryException, match="has no source_row"):
         OrdersIngest(spark, str(tmp_path / "job")).catch_up(str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "job_class, definition", [(ChurnLabels, "churn_labels"), (DeliveryReviews, "delivery_reviews")]
+)
+def test_last_rows_first_and_through_compaction(spark, odd_folder, tmp_path, monkeypatch, job_class, definition):
+    monkeypatch.setattr(KeyedTable, "compact_after", 2)
+    for table in ("orders", "reviews"):
+        rows = sorted(odd_exports()[table], key=lambda row: -row["source_row"])
+        for part in range(4):
+            path = tmp_path / EXPORTS[table].file_stem / f"{part}.parquet"
+            write_parquet_file(path, table, rows[part * 50 : part * 50 + 50])
+            os.utime(path, (part, part))
+    result = job_class(spark, str(tmp_path / "job")).catch_up(str(tmp_path), files_per_batch=1)
+    assert_matches_sql(result, odd_folder, standalone_sql(definition))
+    assert list(tmp_path.glob("job/orders/commits/*snapshot*"))
+
+
+def test_file_with_an_old_date_still_counts(spark, tmp_path):
+    for part, modified in enumerate([time.time(), time.time() - 400 * 86_400]):
+        path = tmp_path / "raw_payments" / f"{part}.parquet"
+        write_parquet_file(path, "payments", [{"order_id": "o1", "payment_type": "voucher"}])
+        os.utime(path, (modified, modified))
+        mix = PaymentMix(spark, str(tmp_path / "job")).catch_up(str(tmp_path))
+    assert_same_rows(mix, [("voucher", 2, 100.0)])
