@@ -3,6 +3,16 @@
 from stallwise.session import build_session
 from stallwise.sources.database import Database
 from stallwise.sources.exports import RawExports
+from stallwise.sources.tables import read_table, table_path
 from stallwise.warehouse import Warehouse, open_database, open_warehouse
 
-__all__ = ["Database", "RawExports", "Warehouse", "build_session", "open_database", "open_warehouse"]
+__all__ = [
+    "Database",
+    "RawExports",
+    "Warehouse",
+    "build_session",
+    "open_database",
+    "open_warehouse",
+    "read_table",
+    "table_path",
+]

@@ -50,6 +50,7 @@ class Files:
             return bytes(content.readNBytes(size))
 
     def write(self, path: str, text: str = "") -> None:
+        """Create a file, which must not exist yet."""
         system, location = self._locate(path)
-        with closing(system.create(location, True)) as stream:
+        with closing(system.create(location, False)) as stream:
             stream.write(text.encode())

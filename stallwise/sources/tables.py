@@ -1,4 +1,4 @@
-"""Stored tables: each is a Parquet folder with the table's name."""
+"""Stored tables: each is a folder with the table's name, holding its versions as Parquet."""
 
 from collections.abc import Mapping
 
@@ -7,13 +7,27 @@ from pyspark.sql import functions as F
 
 from stallwise.operators.joins import stack
 from stallwise.session import in_parallel
-from stallwise.sources.files import Files
+from stallwise.sources.versions import Versions
 
 
 def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store `rows` in place of the table `name` and return the stored table. The rest of `folder` is left alone."""
-    rows.write.parquet(f"{folder}/{name}", mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    """Make `rows` the content of the table `name` in `folder`, and return the stored table."""
+    with Versions(rows.sparkSession, f"{folder}/{name}").publishing() as path:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The folder of a table's current Parquet files, which any tool can read."""
+    path = Versions(spark, f"{folder}/{name}").current()
+    if path is None:
+        raise FileNotFoundError(f"{folder} has no {name}")
+    return path
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current content of a stored table."""
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
@@ -22,26 +36,28 @@ def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Da
     return in_parallel(spark, lambda name: replace_table(tables[name], folder, name), tables)
 
 
-def replace_bucketed_table(rows: DataFrame, folder: str, name: str, key: str, buckets: int, alias: str) -> None:
-    """Like `replace_table`, but with one sorted file per hash bucket of `key`, listed in the catalog as `alias`."""
+def _catalog_name(name: str, path: str) -> str:
+    """It includes the version, so that an outdated layout is never applied to new files."""
+    return f"stallwise_{name}_{path.rpartition('/')[2]}"
+
+
+def replace_bucketed_table(rows: DataFrame, folder: str, name: str, key: str, buckets: int) -> None:
+    """Like `replace_table`, but with one sorted file per hash bucket of `key`."""
     writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(alias, format="parquet", mode="overwrite", path=_absolute(rows.sparkSession, folder, name))
+    with Versions(rows.sparkSession, f"{folder}/{name}").publishing() as path:
+        writer.saveAsTable(_catalog_name(name, path), format="parquet", path=path)
 
 
-def read_bucketed_table(spark: SparkSession, folder: str, name: str, key: str, buckets: int, alias: str) -> DataFrame:
+def read_bucketed_table(spark: SparkSession, folder: str, name: str, key: str, buckets: int) -> DataFrame:
     """Read a bucketed table. Only the catalog can tell Spark about buckets, so it is listed there if it is not yet."""
-    if not spark.catalog.tableExists(alias):
-        path = _absolute(spark, folder, name)
+    path = table_path(spark, folder, name)
+    listed_as = _catalog_name(name, path)
+    if not spark.catalog.tableExists(listed_as):
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {alias} ({spark.read.parquet(path).schema.toDDL()}) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {listed_as} ({spark.read.parquet(path).schema.toDDL()}) USING parquet"
             f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION {path!r}"
         )
-    return spark.table(alias)
-
-
-def _absolute(spark: SparkSession, folder: str, name: str) -> str:
-    """The catalog would take a relative path to lie inside its own folder."""
-    return Files(spark).qualified(f"{folder}/{name}")
+    return spark.table(listed_as)
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:

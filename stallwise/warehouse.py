@@ -1,8 +1,9 @@
 """One view of the seven clean tables and the facts built on them, wherever the tables come from."""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,53 +14,55 @@ from stallwise.session import new_run_folder
 from stallwise.sources.database import Database
 from stallwise.sources.exports import RawExports
 from stallwise.sources.files import Files
-from stallwise.sources.tables import read_bucketed_table, replace_bucketed_table, replace_table
+from stallwise.sources.tables import read_bucketed_table, read_table, replace_bucketed_table, replace_table
+from stallwise.sources.versions import Versions
 
 TABLES = ("orders", "items", "customers", "products", "sellers", "payments", "reviews")
 SALES_TABLE = "delivered_sales"
 # The tables that reports join by order, and that can therefore be stored in matching buckets.
 ORDER_TABLES = ("orders", "items", "payments", "reviews", SALES_TABLE)
 
+_LAYOUT_FILE = "_layout.json"
+
 
 @dataclass(frozen=True)
-class Manifest:
-    """What a warehouse folder holds: which load wrote it, whether that finished, and how its tables are laid out."""
+class Load:
+    """One version of a stored warehouse: where its tables lie, and in how many buckets by order, if any."""
 
-    load_id: str
-    complete: bool = False
-    has_sales: bool = False
-    buckets: int | None = None
+    spark: SparkSession
+    path: str
+    buckets: int | None
 
-    FILE = "_load.json"
+    @classmethod
+    def current(cls, spark: SparkSession, folder: str) -> "Load | None":
+        """The last load of a warehouse folder that finished."""
+        path = Versions(spark, folder).current()
+        return cls(spark, path, **json.loads(Files(spark).head(f"{path}/{_LAYOUT_FILE}", 1_024))) if path else None
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> "Manifest | None":
-        files, path = Files(spark), f"{folder}/{cls.FILE}"
-        if not files.exists(path):
-            return None
-        # An empty file is left by a load that stopped just as it was writing the manifest.
-        content = files.head(path, 1_024)
-        return cls(**json.loads(content)) if content else cls(load_id="")
-
-    def write(self, spark: SparkSession, folder: str) -> None:
-        Files(spark).write(f"{folder}/{self.FILE}", json.dumps(asdict(self)))
-
-    def catalog_name(self, table: str) -> str:
-        """A bucketed table's name in the catalog. It includes the load, so an outdated layout is never applied."""
-        return f"stallwise_{self.load_id}_{table}"
-
-    def write_table(self, rows: DataFrame, folder: str, table: str) -> None:
-        """Replace a table of the warehouse, in this load's layout."""
+    @contextmanager
+    def publishing(cls, spark: SparkSession, folder: str, buckets: int | None = None) -> Iterator["Load"]:
+        """A new load, whose tables all replace the current ones at the moment that the block succeeds."""
+        with Versions(spark, folder).publishing() as path:
+            Files(spark).write(f"{path}/{_LAYOUT_FILE}", json.dumps({"buckets": buckets}))
+            yield cls(spark, path, buckets)
+
+    def has(self, table: str) -> bool:
+        """Whether the table is stored in this load."""
+        return Versions(self.spark, f"{self.path}/{table}").current() is not None
+
+    def write_table(self, rows: DataFrame, table: str) -> None:
+        """Store a table in this load's layout."""
         if self.buckets and table in ORDER_TABLES:
-            replace_bucketed_table(rows, folder, table, "order_id", self.buckets, self.catalog_name(table))
+            replace_bucketed_table(rows, self.path, table, "order_id", self.buckets)
         else:
-            replace_table(rows, folder, table)
+            replace_table(rows, self.path, table)
 
-    def read_table(self, spark: SparkSession, folder: str, table: str) -> DataFrame:
-        """Read a table that this load wrote."""
+    def read_table(self, table: str) -> DataFrame:
+        """Read a table of this load."""
         if self.buckets and table in ORDER_TABLES:
-            return read_bucketed_table(spark, folder, table, "order_id", self.buckets, self.catalog_name(table))
-        return spark.read.parquet(f"{folder}/{table}")
+            return read_bucketed_table(self.spark, self.path, table, "order_id", self.buckets)
+        return read_table(self.spark, self.path, table)
 
 
 class Warehouse:
@@ -149,40 +152,28 @@ class ExportWarehouse(Warehouse):
 
 
 class StoredWarehouse(Warehouse):
-    """The tables of one finished load. It refuses to mix them with those of a later load."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(self._read)
-        self._spark, self._folder = spark, folder
-        self.manifest = Manifest.read(spark, folder)
-        if self.manifest is None or not self.manifest.complete:
-            raise RuntimeError(f"{folder} holds no finished load; run the warehouse load")
-        if self.manifest.has_sales:
-            self._use_sales(self[SALES_TABLE])
+    """The tables of one finished load in `folder`. Later loads do not change what it reads."""
 
-    def _read(self, name: str) -> DataFrame:
-        table = self.manifest.read_table(self._spark, self._folder, name)
-        if Manifest.read(self._spark, self._folder).load_id != self.manifest.load_id:
-            raise RuntimeError(f"{self._folder} was loaded again while it was being read")
-        return table
+    def __init__(self, folder: str, load: Load):
+        super().__init__(load.read_table)
+        self._folder, self._load = folder, load
+        if load.has(SALES_TABLE):
+            self._use_sales(self[SALES_TABLE])
 
     def _write_sales(self, folder: str) -> DataFrame:
         """Stored in the warehouse's own folder, the fact becomes part of the load, and every later reader uses it."""
-        files = Files(self._spark)
+        files = Files(self._load.spark)
         if files.qualified(folder) != files.qualified(self._folder):
             return super()._write_sales(folder)
-        if not self.manifest.has_sales:
-            self.manifest.write_table(self.sales, self._folder, SALES_TABLE)
-            self.manifest = replace(self.manifest, has_sales=True)
-            self.manifest.write(self._spark, self._folder)
+        if not self._load.has(SALES_TABLE):
+            self._load.write_table(self.sales, SALES_TABLE)
         return self[SALES_TABLE]
 
 
 def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """Open a folder that holds either a stored warehouse or raw exports."""
-    if Manifest.read(spark, folder):
-        return StoredWarehouse(spark, folder)
-    return ExportWarehouse(RawExports(spark, folder))
+    load = Load.current(spark, folder)
+    return StoredWarehouse(folder, load) if load else ExportWarehouse(RawExports(spark, folder))
 
 
 def open_database(

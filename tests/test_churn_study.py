@@ -1,13 +1,13 @@
 """The whole churn study, judged on held-out customers."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from stallwise import open_warehouse
 from stallwise.churn.queries import churn_boosted_trees, churn_features
 from stallwise.plans.churn_study import rescore_customers
 from stallwise.plans.queries import churn_model_comparison, churn_model_run
+from stallwise.sources.tables import read_table
 from tests.comparison import assert_same_rows
 
 
@@ -15,38 +15,43 @@ from tests.comparison import assert_same_rows
 def study(spark, medium_folder, tmp_path_factory):
     target = tmp_path_factory.mktemp("study")
     churn_model_run(spark, medium_folder, str(target))
-    return target
+    return str(target)
 
 
-def test_every_model_beats_chance_on_the_same_fifth_of_each_class(study):
-    comparison = pd.read_parquet(study / "model_comparison").set_index("model")
-    classes = pd.read_parquet(study / "class_balance").set_index("churned").customers
+@pytest.fixture
+def stored(spark, study):
+    return lambda table: read_table(spark, study, table)
+
+
+def test_every_model_beats_chance_on_the_same_fifth_of_each_class(stored):
+    comparison = stored("model_comparison").toPandas().set_index("model")
+    classes = stored("class_balance").toPandas().set_index("churned").customers
     assert comparison.auc.min() >= 0.6
     assert comparison.sort_values("auc", ascending=False).auc_rank.tolist() == [1, 2, 3]
     assert set(comparison.true_positives + comparison.false_negatives) == {round(classes[1] / 5)}
     assert set(comparison.false_positives + comparison.true_negatives) == {round(classes[0] / 5)}
-    assert len(pd.read_parquet(study / "classification_reports")) == 3 * 5
-    for model, curve in pd.read_parquet(study / "roc_curves").sort_values("threshold")[::-1].groupby("model"):
+    assert len(stored("classification_reports").toPandas()) == 3 * 5
+    for model, curve in stored("roc_curves").toPandas().sort_values("threshold")[::-1].groupby("model"):
         assert np.trapezoid([0, *curve.tpr], [0, *curve.fpr]) == pytest.approx(comparison.auc[model])
 
 
-def test_contributions_add_up_to_the_stored_scores(study):
-    explained = pd.read_parquet(study / "feature_attribution").groupby("customer_id")
+def test_contributions_add_up_to_the_stored_scores(stored):
+    explained = stored("feature_attribution").toPandas().groupby("customer_id")
     log_odds = explained.contribution.sum() + explained.base_value.first()
-    scores = pd.read_parquet(study / "customer_scores").set_index("customer_id").churn_probability
+    scores = stored("customer_scores").toPandas().set_index("customer_id").churn_probability
     np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), scores[log_odds.index], atol=1e-9)
 
 
-def test_revenue_at_risk_covers_every_customer(spark, medium_folder, study):
-    summary = pd.read_parquet(study / "revenue_at_risk").set_index("risk_segment")
-    features, scores = churn_features(spark, medium_folder).toPandas(), pd.read_parquet(study / "customer_scores")
+def test_revenue_at_risk_covers_every_customer(spark, medium_folder, stored):
+    summary = stored("revenue_at_risk").toPandas().set_index("risk_segment")
+    features, scores = churn_features(spark, medium_folder).toPandas(), stored("customer_scores").toPandas()
     assert summary.customers[summary.customers > 0].to_dict() == scores.risk_segment.value_counts().to_dict()
     assert (summary.customers.sum(), summary.total_revenue_at_risk.sum()) == (len(features), features.total_spend.sum())
 
 
 def test_saved_and_retrained_models_give_the_same_scores(spark, medium_folder, study, tmp_path):
-    stored = spark.read.parquet(str(study / "customer_scores"))
-    assert_same_rows(rescore_customers(open_warehouse(spark, medium_folder), str(study), str(tmp_path)), stored)
+    stored = read_table(spark, study, "customer_scores")
+    assert_same_rows(rescore_customers(open_warehouse(spark, medium_folder), study, str(tmp_path)), stored)
     retrained = churn_boosted_trees(spark, medium_folder)
     assert retrained.columns == ["customer_id", "churned", "split", "probability", "prediction"]
     assert_same_rows(retrained.select("customer_id", "probability"), stored.select("customer_id", "churn_probability"))
@@ -55,7 +60,7 @@ def test_saved_and_retrained_models_give_the_same_scores(spark, medium_folder, s
 def test_study_of_an_empty_warehouse_reports_empty_segments(spark, empty_folder, tmp_path):
     summary = churn_model_run(spark, empty_folder, str(tmp_path))
     assert_same_rows(summary.select("customers", "avg_spend"), [(0, None)] * 3)
-    comparison = spark.read.parquet(str(tmp_path / "model_comparison")).drop("model")
+    comparison = read_table(spark, str(tmp_path), "model_comparison").drop("model")
     assert_same_rows(comparison, [(None, 0, 0, 0, 0, rank) for rank in (1, 2, 3)])
 
 

@@ -1,10 +1,9 @@
 """The command line, from CSV exports to printed and stored results."""
 
-import pandas as pd
-
 from stallwise.catalog import QUERIES
 from stallwise.cli import main
 from stallwise.definitions import standalone_sql
+from stallwise.sources.tables import read_table
 from tests.comparison import assert_matches_sql
 from tests.samples import six_orders, write_csv_exports, write_parquet_exports, write_parquet_file
 
@@ -27,20 +26,29 @@ def test_load_then_report(spark, six_orders_folder, tmp_path, capsys):
     main(["run", "analytics_report_run", warehouse, "--target", str(reports)])
     assert len(list(reports.iterdir())) == 6
     for report in reports.iterdir():
-        assert_matches_sql(spark.read.parquet(str(report)), six_orders_folder, standalone_sql(report.name))
+        assert_matches_sql(read_table(spark, str(reports), report.name), six_orders_folder, standalone_sql(report.name))
 
 
 def test_quarantine_keeps_raw_values_and_is_replaced(spark, odd_folder, tmp_path):
     sellers = [{"seller_id": "s1", "seller_city": city} for city in ("town", "town", " TOWN")]
     for raw in (odd_folder, write_parquet_exports(tmp_path / "raw", {"sellers": sellers})):
         main(["run", "rejected_rows_report", raw, "--target", str(tmp_path / "quarantine")])
-    rejected = pd.read_parquet(tmp_path / "quarantine" / "rejected_sellers").sort_values("source_row")
+    rejected = read_table(spark, str(tmp_path / "quarantine"), "rejected_sellers").toPandas().sort_values("source_row")
     assert rejected[["source_row", "seller_city", "reason"]].values.tolist() == [
         [1, "town", "exact_repeat"],
         [2, " TOWN", "conflicting_repeat"],
     ]
 
 
+def test_files_already_in_the_target_are_left_alone(spark, six_orders_folder, tmp_path):
+    notes = tmp_path / "order_funnel" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("mine")
+    main(["run", "order_funnel", six_orders_folder, "--target", str(tmp_path)])
+    assert notes.read_text() == "mine"
+    assert read_table(spark, str(tmp_path), "order_funnel").first().total_orders == 6
+
+
 def test_stream_catches_up(spark, six_orders_folder, tmp_path, capsys):
     write_parquet_file(tmp_path / "raw_order_items" / "0.parquet", "items", six_orders()["items"])
     main(["stream", "monthly_revenue", str(tmp_path), str(tmp_path / "job"), "--orders", six_orders_folder])

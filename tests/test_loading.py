@@ -8,7 +8,8 @@ from stallwise import Database, open_database, open_warehouse
 from stallwise.catalog import QUERIES
 from stallwise.plans.loading import RowCountError, load_database, load_warehouse
 from stallwise.session import overriding
-from stallwise.warehouse import TABLES, Manifest
+from stallwise.sources.versions import Versions
+from stallwise.warehouse import TABLES, Load
 from tests.comparison import assert_same_rows, final_plan
 from tests.samples import odd_exports, six_orders, write_csv_exports, write_csv_file
 
@@ -45,8 +46,9 @@ def test_load_stores_the_clean_tables_and_the_next_load_replaces_them(spark, csv
     counts = load_warehouse(spark, six_orders_folder, target)
     assert_same_rows(counts, [(table, *[len(six_orders().get(table, []))] * 2) for table in TABLES])
     assert open_warehouse(spark, target).sales.count() == 5
-    with pytest.raises(RuntimeError, match="loaded again"):
-        earlier_reader["orders"]
+    assert_same_rows(earlier_reader["orders"], clean["orders"])
+    (superseded,) = Versions(spark, target).superseded()
+    assert all(Path(superseded).name in Path(file).parts[-4] for file in earlier_reader["orders"].inputFiles())
 
 
 def test_fact_stored_in_the_warehouse_serves_later_readers(spark, six_orders_folder, target):
@@ -54,7 +56,7 @@ def test_fact_stored_in_the_warehouse_serves_later_readers(spark, six_orders_fol
     for _ in range(2):
         QUERIES["delivered_sales"](spark, target, f"{target}/")
     trend = QUERIES["monthly_revenue_trend"](spark, target)
-    assert {Path(file).parent.name for file in trend.inputFiles()} == {"delivered_sales"}
+    assert {Path(file).parts[-3] for file in trend.inputFiles()} == {"delivered_sales"}
     assert_same_rows(trend, QUERIES["monthly_revenue_trend"](spark, six_orders_folder))
     assert spark.table("delivered_sales").count() == 5
 
@@ -68,13 +70,13 @@ def test_missing_file_or_column_fails_before_any_write(spark, csv_folder, target
     assert not Path(target).exists()
 
 
-def test_load_that_loses_rows_is_refused_until_a_rerun_completes_it(spark, six_orders_folder, target, monkeypatch):
-    write_table = Manifest.write_table
+def test_failed_load_leaves_the_last_one_until_a_rerun(spark, empty_folder, six_orders_folder, target, monkeypatch):
+    load_warehouse(spark, empty_folder, target)
+    write_table = Load.write_table
     with monkeypatch.context() as patch, pytest.raises(RowCountError):
-        patch.setattr(Manifest, "write_table", lambda self, rows, *where: write_table(self, rows.limit(1), *where))
+        patch.setattr(Load, "write_table", lambda load, rows, table: write_table(load, rows.limit(1), table))
         load_warehouse(spark, six_orders_folder, target)
-    with pytest.raises(RuntimeError, match="no finished load"):
-        open_warehouse(spark, target)
+    assert open_warehouse(spark, target)["orders"].isEmpty()
     load_warehouse(spark, six_orders_folder, target)
     assert_same_rows(QUERIES["business_summary"](spark, target), QUERIES["business_summary"](spark, six_orders_folder))
 
@@ -82,7 +84,8 @@ def test_load_that_loses_rows_is_refused_until_a_rerun_completes_it(spark, six_o
 def test_bucketed_tables_join_without_a_shuffle_even_in_a_fresh_catalog(spark, odd_folder, target):
     load_warehouse(spark, odd_folder, target, buckets=2)
     load_warehouse(spark, odd_folder, target, buckets=4)
-    spark.sql(f"DROP TABLE {Manifest.read(spark, target).catalog_name('items')}")
+    for table in spark.catalog.listTables(pattern="stallwise_items_*"):
+        spark.sql(f"DROP TABLE {table.name}")
     with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         reconciliation = QUERIES["payment_reconciliation"](spark, target)
         assert "Exchange" not in final_plan(reconciliation)
