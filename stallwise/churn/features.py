@@ -77,10 +77,9 @@ def forward_churn_features(warehouse: Warehouse, after_days: int = CHURN_AFTER_D
         return elapsed_days(F.col(time), latest) > after_days
 
     status_then = F.when(known(RECEIVED_AT), F.col("order_status"))
-    past = {
-        "orders": orders.where(known(PURCHASED_AT)).withColumn("order_status", status_then),
-        "reviews": reviews.where(known("review_answer_timestamp")),
-    }
-    activity = order_activity(Warehouse(lambda table: past[table] if table in past else warehouse[table]))
-    labelled = customer_behaviour(activity).join(churn_labels(orders, after_days), "customer_id")
+    past = warehouse.replacing(
+        orders=orders.where(known(PURCHASED_AT)).withColumn("order_status", status_then),
+        reviews=reviews.where(known("review_answer_timestamp")),
+    )
+    labelled = customer_behaviour(order_activity(past)).join(churn_labels(orders, after_days), "customer_id")
     return labelled.select("customer_id", *FEATURES, "churned")

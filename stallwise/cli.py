@@ -13,12 +13,14 @@ from stallwise.plans.churn_study import rescore_customers
 from stallwise.plans.loading import load_database, load_warehouse
 from stallwise.session import build_session
 from stallwise.sources.database import Database
+from stallwise.sources.exports import read_export
 from stallwise.sources.schemas import EXPORTS
 from stallwise.sources.tables import replace_table
 from stallwise.streaming.churn_labels import ChurnLabels
 from stallwise.streaming.delivery_reviews import DeliveryReviews
 from stallwise.streaming.funnel import OrderFunnel
 from stallwise.streaming.ingest import CustomersIngest, OrdersIngest
+from stallwise.streaming.job import IncrementalJob
 from stallwise.streaming.payment_mix import PaymentMix
 from stallwise.streaming.sales import CustomerSpend, MonthlyRevenue
 from stallwise.warehouse import open_warehouse
@@ -32,6 +34,15 @@ STREAMS = {
     "delivery_reviews": DeliveryReviews,
 }
 SALES_STREAMS = {"monthly_revenue": MonthlyRevenue, "customer_spend": CustomerSpend}
+# The jobs that also take their batches by hand, and the export that each is fed with.
+MERGED_EXPORTS = {
+    "orders": "orders",
+    "customers": "customers",
+    "order_funnel": "orders",
+    "churn_labels": "orders",
+    "monthly_revenue": "items",
+    "customer_spend": "items",
+}
 _FOLDER_HELP = "a stored warehouse or a folder of raw exports"
 
 
@@ -61,7 +72,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    open_warehouse(spark, args.folder).register_views()
+    warehouse = open_warehouse(spark, args.folder)
+    (warehouse.by_person() if args.by_person else warehouse).register_views()
     return spark.sql(args.statement)
 
 
@@ -69,17 +81,26 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return rescore_customers(open_warehouse(spark, args.folder), args.study, args.target)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _open_job(spark: SparkSession, args: argparse.Namespace) -> IncrementalJob:
     if args.job in STREAMS:
-        job = STREAMS[args.job](spark, args.target)
-    elif args.orders:
-        job = SALES_STREAMS[args.job](spark, args.target, open_warehouse(spark, args.orders)["orders"])
-    else:
+        return STREAMS[args.job](spark, args.target)
+    if not args.orders:
         raise SystemExit(f"{args.job} needs --orders")
+    return SALES_STREAMS[args.job](spark, args.target, open_warehouse(spark, args.orders)["orders"])
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = _open_job(spark, args)
     job.start(args.landing, args.files_per_batch, args.every).awaitTermination()
     return job.result()
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    batch, job = read_export(spark, args.export, EXPORTS[MERGED_EXPORTS[args.job]]), _open_job(spark, args)
+    job.apply(batch, args.batch)
+    return job.result()
+
+
 def _export_file(assignment: str) -> tuple[str, str]:
     table, _, name = assignment.partition("=")
     if table not in EXPORTS or not name:
@@ -120,6 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run Spark SQL over the clean tables and the sales fact")
     sql.add_argument("folder", help=_FOLDER_HELP)
     sql.add_argument("statement")
+    sql.add_argument("--by-person", action="store_true", help="let customer_id name a person instead of an account")
 
     score = command("score", _score, "score customers with the model of an earlier churn study")
     score.add_argument("folder", help=_FOLDER_HELP)
@@ -129,10 +151,17 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "keep a stored result current from landing exports")
     stream.add_argument("job", choices=[*STREAMS, *SALES_STREAMS])
     stream.add_argument("landing", help="the folder whose raw_* subfolders receive the exports")
-    stream.add_argument("target", help="the folder of this job's tables and checkpoint")
-    stream.add_argument("--orders", help=f"{_FOLDER_HELP}, for the jobs that follow sold units")
     stream.add_argument("--every", help='keep running at an interval such as "5 minutes", instead of catching up once')
     stream.add_argument("--files-per-batch", type=int)
+
+    merge = command("merge", _merge, "update a stored result from one export")
+    merge.add_argument("job", choices=MERGED_EXPORTS)
+    merge.add_argument("export", help="a CSV or .parquet file or folder")
+    merge.add_argument("--batch", required=True, help="a name for this export; one that is already in changes nothing")
+
+    for incremental in (stream, merge):
+        incremental.add_argument("target", help="the folder of this job's tables and checkpoint")
+        incremental.add_argument("--orders", help=f"{_FOLDER_HELP}, for the jobs that follow sold units")
     return parser
 
 

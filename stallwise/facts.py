@@ -90,3 +90,15 @@ def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 def roll_up_sales(sales: DataFrame) -> DataFrame:
     """The rows of `order_sales`, from a sales fact that is already built."""
     return sales.groupBy("order_id", "customer_id", PURCHASED_AT).agg(*_item_measures())
+
+
+def product_totals(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The sales fact per product: the summed `price`, and `score_sum` and `scored_rows`, null without any review.
+
+    An order's reviews count once for each of its units.
+    """
+    delivered = orders.where(is_delivered()).select("order_id").join(review_totals(reviews), "order_id", "left")
+    # Units times reviews of one enormous order can exceed 64 bits, so these sums are floating point.
+    scores = [F.sum(F.col(name).cast("double")).alias(name) for name in ("score_sum", "scored_rows")]
+    units = lookup_join(items.select("order_id", "product_id", "price"), delivered, "order_id")
+    return units.groupBy("product_id").agg(F.sum("price").alias("price"), *scores)

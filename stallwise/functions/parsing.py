@@ -21,7 +21,8 @@ def _screened(text: Column, pattern: str) -> Column:
 
 def to_timestamp(text: Column) -> Column:
     """Read yyyy-MM-dd HH:mm:ss, or yyyy-MM-dd for midnight, without a time zone."""
-    return _screened(text, _TIMESTAMP).try_cast("timestamp_ntz")
+    is_bare = text.rlike(rf"\A{_TIMESTAMP}\z")
+    return F.when(is_bare, text).otherwise(_screened(text, _TIMESTAMP)).try_cast("timestamp_ntz")
 
 
 def to_measure(text: Column) -> Column:

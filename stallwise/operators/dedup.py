@@ -1,10 +1,13 @@
 """Deterministic removal of repeated keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallwise.functions.text import quoted
 
+# An optional column: how many rows a row stands for. It is summed where repeats are removed.
+COPIES = "_copies"
+
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """Keep, whole, the row of each key that comes first by the SQL expression `order`. Null counts as one key.
@@ -12,5 +15,8 @@ def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     `order` must be non-null and unique within a key. This is an aggregate, so copies of a key collapse before the
     shuffle, and each column is picked by itself, so columns that nobody asks for are never read.
     """
-    others = [quoted(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*[F.expr(f"min_by({name}, {order}) AS {name}") for name in others])
+
+    def merged(name: str) -> Column:
+        return (F.sum(COPIES) if name == COPIES else F.expr(f"min_by({quoted(name)}, {order})")).alias(name)
+
+    return rows.groupBy(key).agg(*[merged(name) for name in rows.columns if name != key])

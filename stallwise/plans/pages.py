@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.facts import DELIVERY_COLUMNS, SALE_COLUMNS
+from stallwise.facts import DELIVERY_COLUMNS, SALE_COLUMNS, product_totals
 from stallwise.operators.joins import stack
 from stallwise.reports.customers import customers_by_state, monthly_customers, monthly_new_customers
 from stallwise.reports.delivery import (
@@ -23,7 +23,7 @@ from stallwise.reports.revenue import monthly_revenue_trend, revenue_by_state, t
 from stallwise.reports.reviews import five_star_share, lowest_rated_categories, review_score_distribution
 from stallwise.reports.sellers import top_sellers
 from stallwise.reports.summary import business_summary, executive_kpis
-from stallwise.session import pin
+from stallwise.session import in_parallel, pin
 from stallwise.sources.tables import replace_table, row_counts
 from stallwise.warehouse import Warehouse
 
@@ -93,16 +93,16 @@ def refresh_operations_sellers(warehouse: Warehouse, target: str) -> DataFrame:
 def write_exploration_report(warehouse: Warehouse, target: str) -> DataFrame:
     """Store the study of revenue, categories, reviews, delivery and geography, ending in the business summary."""
     warehouse = warehouse.sharing("orders", SALE_COLUMNS + DELIVERY_COLUMNS)
-    orders, items, reviews = warehouse["orders"], warehouse["items"], warehouse["reviews"]
-    order_sales, products = pin(warehouse.order_sales), warehouse.product_categories
+    orders, reviews, products = warehouse["orders"], warehouse["reviews"], warehouse.product_categories
+    totals = {"order": warehouse.order_sales, "product": product_totals(orders, warehouse["items"], reviews)}
+    order_sales, product_sales = in_parallel(orders.sparkSession, lambda grain: pin(totals[grain]), totals).values()
     months = monthly_revenue_trend(order_sales)
-    lowest = lowest_rated_categories(orders, items, products, reviews)
     sections = {
         "monthly_revenue": _series(months, "month", "revenue"),
         "monthly_orders": _series(months, "month", "orders"),
-        "top_categories": _series(top_categories(warehouse.sales, products), "category", "revenue"),
+        "top_categories": _series(top_categories(product_sales, products), "category", "revenue"),
         "review_scores": _series(review_score_distribution(reviews), "review_score", "review_count"),
-        "lowest_rated": _series(lowest, "category", "avg_review_score"),
+        "lowest_rated": _series(lowest_rated_categories(product_sales, products), "category", "avg_review_score"),
         "delivery_histogram": _series(delivery_days_histogram(orders), "bin", "orders"),
         "state_revenue": _series(revenue_by_state(order_sales, warehouse["customers"]), "customer_state", "revenue"),
         "delivery": _tiles(delivery_timeliness(orders)),

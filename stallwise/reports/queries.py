@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.facts import item_totals
+from stallwise.cleaning.persons import PERSON
+from stallwise.facts import SALE_COLUMNS, item_totals, product_totals
 from stallwise.reports import (
     cube,
     customer_value,
@@ -88,6 +89,13 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return customer_value.customer_lifetime_value(open_warehouse(spark, folder).order_sales)
 
 
+def lifetime_value_by_person(spark: SparkSession, folder: str) -> DataFrame:
+    """Each known person's spend over all their accounts, and their value quartile."""
+    warehouse = open_warehouse(spark, folder).sharing("orders", SALE_COLUMNS).by_person()
+    values = customer_value.customer_lifetime_value(warehouse.order_sales.dropna(subset="customer_id"))
+    return values.withColumnRenamed("customer_id", PERSON)
+
+
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's recency, frequency and monetary scores, and their segment."""
     return customer_value.rfm_segments(open_warehouse(spark, folder).order_sales)
@@ -198,9 +206,8 @@ def late_delivery_review_impact(spark: SparkSession, folder: str) -> DataFrame:
 def lowest_rated_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten categories with the lowest mean review score."""
     warehouse = open_warehouse(spark, folder)
-    return reviews.lowest_rated_categories(
-        warehouse["orders"], warehouse["items"], warehouse.product_categories, warehouse["reviews"]
-    )
+    sold = product_totals(warehouse["orders"], warehouse["items"], warehouse["reviews"])
+    return reviews.lowest_rated_categories(sold, warehouse.product_categories)
 
 
 def top_sellers(spark: SparkSession, folder: str) -> DataFrame:

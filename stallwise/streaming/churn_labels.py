@@ -3,19 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.churn.labels import last_purchase, with_churn_label
+from stallwise.churn.labels import with_churn_label
 from stallwise.facts import PURCHASED_AT
-from stallwise.functions.text import null_safe_key, plain_key
 from stallwise.operators.joins import stack
 from stallwise.streaming.export_table import ExportTable
 from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import DELETED, BatchId, KeyedTable
 
 
-def _by_customer(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_customer", null_safe_key(F.col("customer_id")))
-
-
 class ChurnLabels(IncrementalJob):
     """Stores each customer's last purchase. Labels are derived on reading, so silent customers age without a write."""
 
@@ -33,21 +28,25 @@ class ChurnLabels(IncrementalJob):
         """New purchases advance the stored time. A customer who loses one is worked out again from their orders."""
         changes = self._orders.merge(batch_id, batch)
         altered = F.struct("customer_id", PURCHASED_AT) != F.struct("replaced.customer_id", f"replaced.{PURCHASED_AT}")
-        withdrawn = changes.dropna(subset="replaced").where(altered)
-        bereft = _by_customer(withdrawn.select("replaced.customer_id").distinct())
-        still_valid = _by_customer(self._customers.lookup(changes)).join(bereft, "_customer", "left_anti")
-        from_orders = _by_customer(self._orders.read()).groupBy("_customer").agg(last_purchase())
-        purchases = [
-            changes.select("customer_id", F.col(PURCHASED_AT).alias("last_purchase_date")),
-            still_valid,
-            from_orders.join(bereft, "_customer", "left_semi").withColumn("customer_id", plain_key(F.col("_customer"))),
-        ]
-        updated = (
-            stack([stack(purchases).withColumn("ordered", F.lit(True)), bereft])
+        withdrawn = changes.dropna(subset="replaced").where(altered).select("replaced.customer_id")
+        evidence = {
+            "arrived": changes.select("customer_id", PURCHASED_AT),
+            "withdrawn": withdrawn,
+            "remaining": self._orders.related_to(withdrawn, "customer_id").select("customer_id", PURCHASED_AT),
+            "stored": self._customers.lookup(changes),
+        }
+        found = {kind: F.bool_or(F.col("kind") == kind) for kind in evidence}
+        still_valid = F.when(~found["withdrawn"], F.max("last_purchase_date"))
+        customers = (
+            stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in evidence.items())
             .groupBy("customer_id")
-            .agg(F.max("last_purchase_date").alias("last_purchase_date"), (F.count("ordered") == 0).alias(DELETED))
+            .agg(
+                F.greatest(F.max(PURCHASED_AT), still_valid).alias("last_purchase_date"),
+                (~found["arrived"] & ~found["remaining"]).alias(DELETED),
+                (found["arrived"] | found["withdrawn"]).alias("touched"),
+            )
         )
-        self._customers.upsert(batch_id, updated)
+        self._customers.upsert(batch_id, customers.where("touched"))
 
     def result(self) -> DataFrame:
         return with_churn_label(self._customers.read())

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from stallwise.cleaning.tables import clean_values
 from stallwise.functions.text import plain_key
 from stallwise.operators.dedup import first_per_key
-from stallwise.operators.joins import lookup_join
+from stallwise.operators.joins import lookup_join, screen
 from stallwise.session import small_table
 from stallwise.sources.schemas import EXPORTS, SOURCE_ROW
 from stallwise.streaming.keyed_table import BatchId, KeyedTable
@@ -46,11 +46,17 @@ class ExportTable(KeyedTable):
         """The current rows: all that were ever stored, less the few that others displaced."""
         return self._undisplaced(self._versions())
 
+    def related_to(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The current rows whose value of `column` occurs in `wanted`, and perhaps others."""
+        return self._undisplaced(screen(self._versions(), wanted, column))
+
     def joined_with(self, lookup: DataFrame, column: str) -> DataFrame:
         """The current rows that match a row of `lookup`, in which `column` is unique, with that row's values."""
-        return self._undisplaced(lookup_join(self._versions(), lookup, column))
+        return self._undisplaced(lookup_join(screen(self._versions(), lookup, column), lookup, column))
 
     def _clean(self, raw: DataFrame) -> DataFrame:
+        if not isinstance(raw.schema[SOURCE_ROW].dataType, IntegralType):
+            raise ValueError(f"the {self.export} export needs a numeric {SOURCE_ROW}, as batches may come in any order")
         position = F.coalesce(SOURCE_ROW, F.raise_error(f"a row of the {self.export} export has no {SOURCE_ROW}"))
         return clean_values(raw, self.export).withColumn(SOURCE_ROW, position).select(self._columns)
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from stallwise.functions.text import null_safe_key, plain_key
 from stallwise.operators.dedup import first_per_key
+from stallwise.operators.joins import screen
 from stallwise.session import small_table
 from stallwise.sources.files import Files
 
@@ -61,7 +62,7 @@ class KeyedTable:
         return self._rows(base.join(later, self.key, "left_anti").unionByName(self._newest(later)))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
+        """The current rows of the keys that occur in `wanted`, and perhaps others. The rest are never shuffled."""
         return self._rows(self._newest_of(wanted))
 
     def changes(self, batch_id: BatchId) -> DataFrame:
@@ -110,8 +111,7 @@ class KeyedTable:
         return first_per_key(versions, self.key, "-_commit")
 
     def _newest_of(self, wanted: DataFrame) -> DataFrame:
-        keys = self._keyed(wanted.select(self.key)).distinct()
-        return self._newest(self._keyed(self._scan(self._live())).join(keys, self.key, "left_semi"))
+        return self._newest(self._keyed(screen(self._scan(self._live()), wanted, self.key)))
 
     def _rows(self, newest: DataFrame) -> DataFrame:
         return self._unkeyed(newest).where(~F.col(DELETED)).select(self.schema.names)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallwise.cleaning.tables import clean_items
 from stallwise.facts import PURCHASED_AT, is_delivered, item_totals, per_month
 from stallwise.functions.arithmetic import MONEY_TOTAL, or_zero, ratio, total_or_zero
-from stallwise.operators.joins import stack
+from stallwise.operators.joins import screen, stack
 from stallwise.session import pin
 from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import BatchId, KeyedTable
@@ -23,7 +23,7 @@ class _SalesJob(IncrementalJob):
         return export_stream(self.spark, landing, "items", files_per_batch)
 
     def _order_sales(self, batch: DataFrame) -> DataFrame:
-        return self._delivered.join(item_totals(clean_items(batch)), "order_id")
+        return screen(self._delivered, batch, "order_id").join(item_totals(clean_items(batch)), "order_id")
 
 
 class MonthlyRevenue(_SalesJob):
@@ -74,7 +74,12 @@ class CustomerSpend(_SalesJob):
         sums = [F.sum(name).alias(name) for name in ("item_rows", "priced_rows", "total_spend")]
         sold = self._order_sales(batch).withColumn("total_spend", or_zero("revenue"))
         gains = pin(sold.groupBy("customer_id").agg(*sums))
-        totals = stack([gains, self._customers.lookup(gains)]).groupBy("customer_id").agg(*sums)
+        totals = (
+            stack([gains.withColumn("touched", F.lit(True)), self._customers.lookup(gains)])
+            .groupBy("customer_id")
+            .agg(*sums, F.bool_or("touched").alias("touched"))
+            .where("touched")
+        )
         mean_price = or_zero(ratio(F.col("total_spend"), F.col("priced_rows")))
         self._customers.upsert(batch_id, totals.withColumn("avg_item_price", mean_price))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallwise import facts
 from stallwise.cleaning import tables as cleaning
+from stallwise.cleaning.persons import orders_by_person, persons
 from stallwise.session import new_run_folder
 from stallwise.sources.database import Database
 from stallwise.sources.exports import RawExports
@@ -51,16 +52,20 @@ class Load:
         """Whether the table is stored in this load."""
         return Versions(self.spark, f"{self.path}/{table}").current() is not None
 
+    def is_bucketed(self, table: str) -> bool:
+        """Whether this load keeps the table in buckets by order."""
+        return bool(self.buckets) and table in ORDER_TABLES
+
     def write_table(self, rows: DataFrame, table: str) -> None:
         """Store a table in this load's layout."""
-        if self.buckets and table in ORDER_TABLES:
+        if self.is_bucketed(table):
             replace_bucketed_table(rows, self.path, table, "order_id", self.buckets)
         else:
             replace_table(rows, self.path, table)
 
     def read_table(self, table: str) -> DataFrame:
         """Read a table of this load."""
-        if self.buckets and table in ORDER_TABLES:
+        if self.is_bucketed(table):
             return read_bucketed_table(self.spark, self.path, table, "order_id", self.buckets)
         return read_table(self.spark, self.path, table)
 
@@ -112,6 +117,17 @@ class Warehouse:
         """The warehouse for several reports that all read these columns of a table. A stored one is just rescanned."""
         return self
 
+    def replacing(self, **tables: DataFrame) -> "Warehouse":
+        """A warehouse with some tables exchanged, say for a filtered one or one that a stream keeps current."""
+        if unknown := tables.keys() - set(TABLES):
+            raise ValueError(f"the warehouse has no table {', '.join(sorted(unknown))}")
+        return Warehouse(lambda name: tables[name] if name in tables else self[name])
+
+    def by_person(self) -> "Warehouse":
+        """The warehouse in which `customer_id` names a person, so that any report adds up a person's accounts."""
+        accounts = self["customers"]
+        return self.replacing(orders=orders_by_person(self["orders"], accounts), customers=persons(accounts))
+
     def register_views(self) -> None:
         """Make the tables and the sales fact available to `spark.sql` under their names."""
         for name in TABLES:

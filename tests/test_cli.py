@@ -1,11 +1,22 @@
 """The command line, from CSV exports to printed and stored results."""
 
+import pytest
+
 from stallwise.catalog import QUERIES
 from stallwise.cli import main
 from stallwise.definitions import standalone_sql
+from stallwise.sources.schemas import EXPORTS
 from stallwise.sources.tables import read_table
+from stallwise.streaming.ingest import CustomersIngest
 from tests.comparison import assert_matches_sql
-from tests.samples import six_orders, write_csv_exports, write_parquet_exports, write_parquet_file
+from tests.samples import (
+    odd_exports,
+    six_orders,
+    write_csv_exports,
+    write_csv_file,
+    write_parquet_exports,
+    write_parquet_file,
+)
 
 
 def test_list_describes_every_query(capsys):
@@ -53,3 +64,26 @@ def test_stream_catches_up(spark, six_orders_folder, tmp_path, capsys):
     write_parquet_file(tmp_path / "raw_order_items" / "0.parquet", "items", six_orders()["items"])
     main(["stream", "monthly_revenue", str(tmp_path), str(tmp_path / "job"), "--orders", six_orders_folder])
     assert "|2018-02|110.00 |2" in capsys.readouterr().out
+
+
+def test_merged_exports_add_up_to_the_clean_table(spark, odd_folder, tmp_path):
+    for part in (1, 0):
+        export = tmp_path / f"{part}.parquet"
+        write_parquet_file(export, "customers", odd_exports()["customers"][part::2])
+        main(["merge", "customers", str(export), str(tmp_path / "job"), "--batch", f"day-{part}"])
+    merged = CustomersIngest(spark, str(tmp_path / "job")).result().drop("source_row")
+    assert_matches_sql(merged, odd_folder, standalone_sql("clean_customers"))
+
+
+def test_export_merged_twice_counts_once(spark, six_orders_folder, tmp_path, capsys):
+    write_csv_file(tmp_path / "units.csv", list(EXPORTS["items"].columns), six_orders()["items"])
+    command = ["merge", "monthly_revenue", str(tmp_path / "units.csv"), str(tmp_path / "job"), "--batch", "monday"]
+    for _ in range(2):
+        main([*command, "--orders", six_orders_folder])
+        assert "|2018-02|110.00 |2" in capsys.readouterr().out
+
+
+def test_export_without_positions_cannot_be_merged(spark, tmp_path):
+    write_csv_file(tmp_path / "today.csv", list(EXPORTS["customers"].columns), [{"customer_id": "c1"}])
+    with pytest.raises(ValueError, match="source_row"):
+        main(["merge", "customers", str(tmp_path / "today.csv"), str(tmp_path / "job"), "--batch", "today"])

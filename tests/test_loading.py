@@ -51,6 +51,10 @@ def test_load_stores_the_clean_tables_and_the_next_load_replaces_them(spark, csv
     assert all(Path(superseded).name in Path(file).parts[-4] for file in earlier_reader["orders"].inputFiles())
 
 
+def test_counts_taken_while_writing_equal_those_of_a_separate_read(spark, csv_folder, target):
+    assert_same_rows(*[load_warehouse(spark, csv_folder, target, buckets=buckets) for buckets in (None, 2)])
+
+
 def test_fact_stored_in_the_warehouse_serves_later_readers(spark, six_orders_folder, target):
     load_warehouse(spark, six_orders_folder, target, buckets=2)
     for _ in range(2):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwise import RawExports, open_warehouse
 from stallwise.definitions import standalone_sql
+from stallwise.operators.joins import screen
 from stallwise.sources.files import Files
 from stallwise.sources.schemas import EXPORTS
 from stallwise.streaming.churn_labels import ChurnLabels
@@ -80,6 +81,18 @@ def test_stream_of_nothing(spark, empty_folder, tmp_path, job_class, tables, las
     assert_matches_sql(result.drop("source_row"), empty_folder, standalone_sql(definition))
 
 
+@pytest.mark.parametrize("job_class, tables, last_table, definition", JOBS)
+def test_unwanted_rows_that_pass_the_screen_change_nothing(
+    spark, small_folder, tmp_path, monkeypatch, job_class, tables, last_table, definition
+):
+    # A filter of one word is full after a few dozen keys, and then lets every stored row through.
+    monkeypatch.setattr(screen, "__defaults__", (1,))
+    for table in tables:
+        RawExports(spark, small_folder)[table].repartition(3).write.parquet(str(tmp_path / EXPORTS[table].file_stem))
+    result = open_job(job_class, spark, tmp_path / "job", small_folder).catch_up(str(tmp_path), files_per_batch=2)
+    assert_matches_sql(result.drop("source_row"), small_folder, standalone_sql(definition))
+
+
 def test_batches_delivered_by_hand_count_once(spark, odd_folder, tmp_path):
     job, items = open_job(CustomerSpend, spark, tmp_path, odd_folder), RawExports(spark, odd_folder)["items"]
     for unit in ("2", "1", "2", None):
