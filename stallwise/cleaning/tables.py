@@ -14,6 +14,7 @@ from stallwise.functions.parsing import to_measure, to_money, to_timestamp, to_w
 from stallwise.functions.text import trim_lower, trim_title, trim_upper
 from stallwise.operators.dedup import first_per_key
 from stallwise.operators.distributions import exact_medians
+from stallwise.operators.joins import lookup_join
 from stallwise.sources.schemas import EXPORTS, ORDER_TIMES, PRODUCT_MEASURES, REVIEW_COMMENTS, REVIEW_TIMES, SOURCE_ROW
 
 ColumnRules = dict[str, Callable[[Column], Column]]
@@ -87,7 +88,7 @@ def clean_reviews(raw: DataFrame) -> DataFrame:
     return _first_listed(clean_values(raw.drop(*REVIEW_COMMENTS), "reviews"), "reviews")
 
 
-def _translated(products: DataFrame, translation: DataFrame) -> DataFrame:
+def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Translate the category by its first listing, and note in `_listings` how often it is listed (at least 1)."""
     glossary = translation.groupBy(CATEGORY).agg(
         F.min_by("product_category_name_english", SOURCE_ROW).alias("_english"), F.count("*").alias("_listings")
@@ -96,7 +97,7 @@ def _translated(products: DataFrame, translation: DataFrame) -> DataFrame:
         CATEGORY: F.coalesce("_english", CATEGORY, F.lit(UNKNOWN_CATEGORY)),
         "_listings": F.coalesce("_listings", F.lit(1)),
     }
-    return products.join(glossary, CATEGORY, "left").withColumns(named).drop("_english")
+    return lookup_join(products, glossary, CATEGORY, "left").withColumns(named).drop("_english")
 
 
 def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
     A category without an English name keeps its own. The medians are taken before repeats are dropped, and a product
     counts once for each listing of its category in the translation.
     """
-    products = _translated(clean_values(raw, "products"), translation)
+    products = translate_categories(clean_values(raw, "products"), translation)
     medians = exact_medians(products, PRODUCT_MEASURES, weight="_listings")
     filled = {measure: F.coalesce(measure, F.lit(median)) for measure, median in medians.items()}
     return _first_listed(products.drop("_listings"), "products").withColumns(filled)
@@ -113,5 +114,5 @@ def clean_products(raw: DataFrame, translation: DataFrame) -> DataFrame:
 
 def clean_product_categories(raw: DataFrame, translation: DataFrame) -> DataFrame:
     """The id and category of `clean_products`, without the cost of the medians."""
-    products = _translated(raw.select(SOURCE_ROW, "product_id", CATEGORY), translation)
+    products = translate_categories(raw.select(SOURCE_ROW, "product_id", CATEGORY), translation)
     return _first_listed(products.drop("_listings"), "products")

@@ -1,7 +1,8 @@
 """Lenient typing of exported text: padding is ignored and whatever cannot be read becomes null.
 
 A pattern screens each value before it is cast. Spark's casts accept more than the exports may hold ("2024", "NaN",
-"1f"), and a cast that fails builds an exception, which costs far more than the pattern.
+"1f"), and a cast that fails builds an exception, which costs far more than the pattern. Values in their most common
+form are tested for first, and go straight to the cast.
 """
 
 from pyspark.sql import Column
@@ -28,7 +29,8 @@ def to_timestamp(text: Column) -> Column:
 def to_measure(text: Column) -> Column:
     """Read a finite number: digits with an optional sign, decimal point and exponent."""
     number = _screened(text, _NUMBER).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    is_modest = text.rlike(r"\A\d{1,18}+(?:\.\d*+)?+\z")
+    return F.when(is_modest, text.try_cast("double")).when(F.abs(number) < float("inf"), number)
 
 
 def to_money(text: Column) -> Column:

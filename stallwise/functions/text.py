@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Nothing but spaces and the Latin-1 letters that have one capital and one small form.
+_PLAIN_WORDS = r"\A[ A-Za-zÀ-ÖØ-Þà-öø-þ]*+\z"
+
 
 def trim(text: Column) -> Column:
     """Remove Unicode white space from both ends. Spark's own trim leaves tabs, line breaks and no-break spaces."""
@@ -22,7 +25,7 @@ def trim_upper(text: Column) -> Column:
 def trim_title(text: Column) -> Column:
     """Normalise a place name: every run of letters starts with a capital, as in "Vila D'Ormo-Sul 2A".
 
-    Spark's initcap starts a word only after a space, so the name is taken apart into runs first.
+    Spark's initcap starts a word only after a space, so a name with anything else in it is taken apart into runs.
     """
 
     def capitalised(run: Column) -> Column:
@@ -30,7 +33,8 @@ def trim_title(text: Column) -> Column:
         return F.when(first.rlike(r"\p{L}"), F.concat(F.upper(first), F.lower(rest))).otherwise(run)
 
     runs = F.regexp_extract_all(trim(text), F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(F.transform(runs, capitalised), "")
+    run_by_run = F.array_join(F.transform(runs, capitalised), "")
+    return F.when(text.rlike(_PLAIN_WORDS), F.initcap(F.trim(text))).otherwise(run_by_run)
 
 
 def null_safe_key(key: Column) -> Column:

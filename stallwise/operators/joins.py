@@ -1,4 +1,4 @@
-"""Joins that stay cheap when a few keys hold a large share of the rows, or when few rows have a partner."""
+"""Joins that stay balanced when a few keys hold a large share of the rows."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -6,16 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallwise.operators.sizes import fits_broadcast
 from stallwise.session import small_table
 
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
-SCREEN_WORDS = 2**21
-# Where in a key's hash the four six-bit numbers lie that name its bits. The low end of the hash picks its word.
-_SCREEN_BIT_OFFSETS = (40, 46, 52, 58)
-
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> set:
     """Estimate which keys, null included, have `min_rows` rows and over one part in MAX_HOT_KEYS of all rows."""
@@ -35,9 +32,9 @@ def lookup_join(
     take an ordinary join, so the estimate of what is hot affects the speed and never the result. Spark's own skew
     handling does not cover this case: it needs a fresh shuffle on both sides, and a deduplicated lookup has none.
 
-    `facts` is read more than once, so it should be a scan or pinned.
+    Unless `lookup` is small enough to broadcast, `facts` is read more than once and should be a scan or pinned.
     """
-    hot = hot_keys(facts, key, min_hot_rows)
+    hot = set() if fits_broadcast(lookup) else hot_keys(facts, key, min_hot_rows)
     hot_values = sorted(hot - {None})
     if not (hot if how == "left" else hot_values):
         return facts.join(lookup, key, how)
@@ -47,23 +44,6 @@ def lookup_join(
     return shuffled.unionByName(in_place)
 
 
-def screen(rows: DataFrame, wanted: DataFrame, key: str, words: int = SCREEN_WORDS) -> DataFrame:
-    """All `rows` whose key occurs in `wanted`, null included, and some others. `rows` is scanned but not shuffled.
-
-    This goes before an exact join or aggregate, so that only likely partners reach its shuffle. Each wanted key sets
-    four bits in one 64-bit word of a Bloom filter, so at most `words` pairs of numbers are broadcast however many keys
-    there are. By default about 1% of the other rows pass at ten million keys, and more beyond that.
-
-    The key must have the same type on both sides.
-    """
-    digest = f"xxhash64({key})"
-    word = F.expr(f"pmod({digest}, {words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))" for at in _SCREEN_BIT_OFFSETS))
-    marked = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(marked), passes, "left_semi")
-
-
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

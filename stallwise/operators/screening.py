@@ -1,0 +1,44 @@
+"""Finding the few rows of a large table that a batch concerns, without shuffling that table.
+
+The result may hold some other rows too, so it goes into an exact join or aggregate, whose shuffle it keeps small.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stallwise.operators.sizes import estimated_bytes
+
+FILTER_WORDS = 2**21
+# A table is cheaper to shuffle than to screen while it is within both of these limits.
+MAX_UNSCREENED_BYTES = 2**29
+MAX_UNSCREENED_RATIO = 8
+
+# Where in a key's hash the four six-bit numbers lie that name its bits. The low end of the hash picks its word.
+_BIT_OFFSETS = (40, 46, 52, 58)
+
+
+def bloom_split(rows: DataFrame, wanted: DataFrame, key: str, words: int) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose key may occur in `wanted`, null included, and those whose key certainly does not.
+
+    Each wanted key sets four bits in one 64-bit word of a Bloom filter, so at most `words` pairs of numbers are
+    broadcast however many keys there are. About 1% of the other rows pass at five keys per word, and more beyond that.
+    The key must have the same type on both sides.
+    """
+    digest = f"xxhash64({key})"
+    word = F.expr(f"pmod({digest}, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {offset}) & 63))" for offset in _BIT_OFFSETS))
+    marked = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(marked, passes, "left_semi"), rows.join(marked, passes, "left_anti")
+
+
+def set_apart(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Like `bloom_split` where that pays. Of a small table, all rows are in the first part."""
+    if estimated_bytes(rows) <= min(MAX_UNSCREENED_BYTES, MAX_UNSCREENED_RATIO * estimated_bytes(wanted)):
+        return rows, rows.limit(0)
+    return bloom_split(rows, wanted, key, FILTER_WORDS)
+
+
+def screen(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the `rows` whose key occurs in `wanted`, and hardly more if the table is large."""
+    return set_apart(rows, wanted, key)[0]

@@ -1,0 +1,13 @@
+"""Spark's own estimates of table sizes. They cost no job, and only ever choose between ways to the same result."""
+
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans its joins. It is huge if unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast the table of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -33,7 +33,7 @@ class ChurnLabels(IncrementalJob):
             "arrived": changes.select("customer_id", PURCHASED_AT),
             "withdrawn": withdrawn,
             "remaining": self._orders.related_to(withdrawn, "customer_id").select("customer_id", PURCHASED_AT),
-            "stored": self._customers.lookup(changes),
+            "stored": self._customers.candidates(changes),
         }
         found = {kind: F.bool_or(F.col("kind") == kind) for kind in evidence}
         still_valid = F.when(~found["withdrawn"], F.max("last_purchase_date"))

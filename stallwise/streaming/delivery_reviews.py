@@ -50,7 +50,7 @@ class DeliveryReviews(IncrementalJob):
 
         new_verdicts = changed_orders.select("order_id", verdict, "replaced").where(matters).drop("replaced")
         of_changed_orders = self._reviews.joined_with(new_verdicts, "order_id")
-        known_verdicts = self._orders.lookup(changed_reviews).select("order_id", verdict)
+        known_verdicts = self._orders.candidates(changed_reviews).select("order_id", verdict)
         of_changed_reviews = lookup_join(changed_reviews, known_verdicts, "order_id", "left").where(matters)
 
         matches = of_changed_orders.unionByName(of_changed_reviews).select(self._matches.schema.names).distinct()

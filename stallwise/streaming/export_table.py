@@ -9,7 +9,8 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 from stallwise.cleaning.tables import clean_values
 from stallwise.functions.text import plain_key
 from stallwise.operators.dedup import first_per_key
-from stallwise.operators.joins import lookup_join, screen
+from stallwise.operators.joins import lookup_join
+from stallwise.operators.screening import screen, set_apart
 from stallwise.session import small_table
 from stallwise.sources.schemas import EXPORTS, SOURCE_ROW
 from stallwise.streaming.keyed_table import BatchId, KeyedTable
@@ -44,7 +45,8 @@ class ExportTable(KeyedTable):
 
     def read(self) -> DataFrame:
         """The current rows: all that were ever stored, less the few that others displaced."""
-        return self._undisplaced(self._versions())
+        suspect, untouched = set_apart(self._versions(), self._displacing(), self.key)
+        return untouched.unionByName(self._undisplaced(suspect))
 
     def related_to(self, wanted: DataFrame, column: str) -> DataFrame:
         """The current rows whose value of `column` occurs in `wanted`, and perhaps others."""
@@ -63,7 +65,9 @@ class ExportTable(KeyedTable):
     def _versions(self) -> DataFrame:
         return self._scan(self._live()).select(self.schema.names)
 
+    def _displacing(self) -> DataFrame:
+        return self._versions().where(F.col("replaced")[SOURCE_ROW].isNotNull())
+
     def _undisplaced(self, rows: DataFrame) -> DataFrame:
-        displacing = self._versions().where(F.col("replaced")[SOURCE_ROW].isNotNull())
-        displaced = displacing.selectExpr(f"replaced.{self.key} AS _key", f"replaced.{SOURCE_ROW} AS _row")
+        displaced = self._displacing().selectExpr(f"replaced.{self.key} AS _key", f"replaced.{SOURCE_ROW} AS _row")
         return rows.join(displaced, F.expr(f"{self.key} <=> _key AND {SOURCE_ROW} = _row"), "left_anti")

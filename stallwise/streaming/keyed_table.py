@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from stallwise.functions.text import null_safe_key, plain_key
 from stallwise.operators.dedup import first_per_key
-from stallwise.operators.joins import screen
+from stallwise.operators.joins import stack
+from stallwise.operators.screening import screen, set_apart
 from stallwise.session import small_table
 from stallwise.sources.files import Files
 
@@ -57,12 +58,18 @@ class KeyedTable:
         return any(commit.batch_id == str(batch_id) for commit in self._commits)
 
     def read(self) -> DataFrame:
-        """The current rows. The bulk of the table is only filtered by the keys changed since, never regrouped."""
-        base, later = self._keyed(self._scan(self._live()[:1])), self._keyed(self._scan(self._live()[1:]))
-        return self._rows(base.join(later, self.key, "left_anti").unionByName(self._newest(later)))
+        """The current rows. Of a large snapshot, only the rows whose keys may have changed since are shuffled."""
+        snapshot, later = self._scan(self._live()[:1]), self._keyed(self._scan(self._live()[1:]))
+        suspect, untouched = set_apart(self._keyed(snapshot), later, self.key)
+        return self._rows(stack([untouched, suspect.join(later, self.key, "left_anti"), self._newest(later)]))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`, and perhaps others. The rest are never shuffled."""
+        """The current rows of the keys that occur in `wanted`."""
+        keys = self._keyed(wanted.select(self.key)).distinct()
+        return self._rows(self._newest_of(wanted).join(keys, self.key, "left_semi"))
+
+    def candidates(self, wanted: DataFrame) -> DataFrame:
+        """The rows of `lookup` and perhaps others, which saves a join where the caller matches the keys anyway."""
         return self._rows(self._newest_of(wanted))
 
     def changes(self, batch_id: BatchId) -> DataFrame:

@@ -1,12 +1,15 @@
 """Sales totals, kept current as sold units arrive. The orders are known from the start."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.cleaning.tables import clean_items
 from stallwise.facts import PURCHASED_AT, is_delivered, item_totals, per_month
 from stallwise.functions.arithmetic import MONEY_TOTAL, or_zero, ratio, total_or_zero
-from stallwise.operators.joins import screen, stack
+from stallwise.operators.joins import stack
+from stallwise.operators.screening import screen
 from stallwise.session import pin
 from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import BatchId, KeyedTable
@@ -17,7 +20,12 @@ class _SalesJob(IncrementalJob):
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
         super().__init__(spark, folder)
-        self._delivered = pin(orders.where(is_delivered()).select("order_id", "customer_id", PURCHASED_AT))
+        self._orders = orders
+
+    @cached_property
+    def _delivered(self) -> DataFrame:
+        """Prepared for the first new batch, so that a replay or a look at the result does not read the orders."""
+        return pin(self._orders.where(is_delivered()).select("order_id", "customer_id", PURCHASED_AT))
 
     def read_stream(self, landing: str, files_per_batch: int | None) -> DataFrame:
         return export_stream(self.spark, landing, "items", files_per_batch)
@@ -42,7 +50,7 @@ class MonthlyRevenue(_SalesJob):
         if self._months.has(batch_id):
             return
         sold = pin(self._order_sales(batch))
-        self._counted.upsert(batch_id, sold.join(self._counted.lookup(sold), "order_id", "left_anti"))
+        self._counted.upsert(batch_id, sold.join(self._counted.candidates(sold), "order_id", "left_anti"))
         news = stack([sold, self._counted.changes(batch_id).withColumn("first_seen", F.lit(True))])
         gains = per_month(news, F.sum("revenue").alias("revenue"), F.count("first_seen").alias("orders"))
         totals = (
@@ -75,7 +83,7 @@ class CustomerSpend(_SalesJob):
         sold = self._order_sales(batch).withColumn("total_spend", or_zero("revenue"))
         gains = pin(sold.groupBy("customer_id").agg(*sums))
         totals = (
-            stack([gains.withColumn("touched", F.lit(True)), self._customers.lookup(gains)])
+            stack([gains.withColumn("touched", F.lit(True)), self._customers.candidates(gains)])
             .groupBy("customer_id")
             .agg(*sums, F.bool_or("touched").alias("touched"))
             .where("touched")

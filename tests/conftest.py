@@ -5,6 +5,7 @@ import os
 import pytest
 
 from stallwise import build_session
+from stallwise.session import overriding
 from tests.samples import odd_exports, six_orders, write_parquet_exports
 
 
@@ -56,3 +57,10 @@ def empty_folder(tmp_path_factory):
 @pytest.fixture(scope="session")
 def six_orders_folder(tmp_path_factory):
     return write_parquet_exports(tmp_path_factory.mktemp("six_orders"), six_orders())
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Tiny tables are joined as large ones would be."""
+    with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        yield

@@ -20,6 +20,8 @@ def test_query_matches_its_definition(spark, small_folder, odd_folder, empty_fol
 @pytest.mark.parametrize(
     "name",
     [
+        "clean_products",
+        "lifetime_value_by_person",
         "delivered_sales",
         "top_categories",
         "lowest_rated_categories",
@@ -29,6 +31,7 @@ def test_query_matches_its_definition(spark, small_folder, odd_folder, empty_fol
         "rejected_rows_report",
     ],
 )
+@pytest.mark.usefixtures("without_broadcasts")
 def test_result_is_the_same_when_busy_keys_take_their_own_path(spark, odd_folder, monkeypatch, name):
     find_hot_keys, found = joins.hot_keys, set()
 

@@ -77,6 +77,12 @@ def test_title_case_agrees_with_python(spark, texts):
     assert applied(spark, trim_title, texts) == {text: text.strip().title() for text in texts}
 
 
+def test_title_case_of_every_latin_letter_agrees_with_python(spark):
+    letters = [letter for letter in map(chr, range(256)) if len(letter.swapcase()) == 1 and letter.swapcase() != letter]
+    texts = [f" {letter * 2}  {letter}{end}" for letter in letters for end in (" ", "-")]
+    assert applied(spark, trim_title, texts) == {text: text.strip().title() for text in texts}
+
+
 def test_every_kind_of_white_space_is_trimmed_at_the_ends_only(spark):
     long_text = "A😀 \n" * 50_000 + "😀"
     expected = {f"{WHITE_SPACE}s p{WHITE_SPACE}": "S P", WHITE_SPACE: "", None: None, f" {long_text} ": long_text}

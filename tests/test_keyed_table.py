@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stallwise.operators import screening
 from stallwise.session import small_table
 from stallwise.streaming.keyed_table import KeyedTable
 from tests.comparison import assert_same_rows
@@ -13,7 +14,9 @@ from tests.comparison import assert_same_rows
 SCHEMA = "name string, amount int"
 
 
-def test_table_follows_a_dictionary_through_reopening_and_compaction(spark, tmp_path):
+@pytest.mark.parametrize("unscreened_bytes", [screening.MAX_UNSCREENED_BYTES, 0])
+def test_table_follows_a_dictionary_through_reopening_and_compaction(spark, tmp_path, monkeypatch, unscreened_bytes):
+    monkeypatch.setattr(screening, "MAX_UNSCREENED_BYTES", unscreened_bytes)
     chance, keys, expected = random.Random(2), [None, "", "a", "b", "c", "=a"], {}
     for batch in range(8):
         table = KeyedTable(spark, str(tmp_path), "name", SCHEMA)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwise import RawExports, open_warehouse
 from stallwise.definitions import standalone_sql
-from stallwise.operators.joins import screen
+from stallwise.operators import screening
 from stallwise.sources.files import Files
 from stallwise.sources.schemas import EXPORTS
 from stallwise.streaming.churn_labels import ChurnLabels
@@ -82,11 +82,12 @@ def test_stream_of_nothing(spark, empty_folder, tmp_path, job_class, tables, las
 
 
 @pytest.mark.parametrize("job_class, tables, last_table, definition", JOBS)
-def test_unwanted_rows_that_pass_the_screen_change_nothing(
+def test_result_is_the_same_when_stored_rows_are_screened(
     spark, small_folder, tmp_path, monkeypatch, job_class, tables, last_table, definition
 ):
-    # A filter of one word is full after a few dozen keys, and then lets every stored row through.
-    monkeypatch.setattr(screen, "__defaults__", (1,))
+    # So small a filter drops some of the unwanted rows and lets the others through.
+    monkeypatch.setattr(screening, "FILTER_WORDS", 8)
+    monkeypatch.setattr(screening, "MAX_UNSCREENED_BYTES", 0)
     for table in tables:
         RawExports(spark, small_folder)[table].repartition(3).write.parquet(str(tmp_path / EXPORTS[table].file_stem))
     result = open_job(job_class, spark, tmp_path / "job", small_folder).catch_up(str(tmp_path), files_per_batch=2)
