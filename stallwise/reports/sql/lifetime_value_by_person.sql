@@ -1,7 +1,8 @@
 SELECT
     *,
     CAST(round(100 * total_spent / total_orders) / 100 AS DECIMAL(28, 2)) AS avg_order_value,
-    CAST(ntile(4) OVER (ORDER BY total_spent DESC NULLS FIRST, customer_unique_id NULLS LAST) AS INTEGER) AS clv_quartile,
+    CAST(ntile(4) OVER (ORDER BY total_spent DESC NULLS FIRST, customer_unique_id NULLS LAST) AS INTEGER)
+        AS clv_quartile,
     ['High Value', 'Mid Value', 'Low Value', 'Churned Risk'][clv_quartile] AS clv_segment
 FROM (
     SELECT

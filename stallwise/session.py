@@ -31,6 +31,11 @@ def build_session(name: str = "stallwise", settings: dict[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=_DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
+def session_copy(spark: SparkSession) -> SparkSession:
+    """A session on the same cluster and with the same settings, whose use leaves the caller's session as it is."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 @contextmanager
 def overriding(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
     """Change a session setting for the duration of a block."""

@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 from stallwise import Database, open_database, open_warehouse
 from stallwise.catalog import QUERIES
@@ -55,6 +57,13 @@ def test_counts_taken_while_writing_equal_those_of_a_separate_read(spark, csv_fo
     assert_same_rows(*[load_warehouse(spark, csv_folder, target, buckets=buckets) for buckets in (None, 2)])
 
 
+def test_session_can_still_apply_a_model_after_a_load(spark, six_orders_folder, target):
+    load_warehouse(spark, six_orders_folder, target)
+    assert len(QUERIES["churn_logistic"](spark, target).collect()) == 5
+    points = VectorAssembler(inputCols=["id"], outputCol="features").transform(spark.range(2))
+    assert len(LogisticRegression(labelCol="id", maxIter=1).fit(points).transform(points).collect()) == 2
+
+
 def test_fact_stored_in_the_warehouse_serves_later_readers(spark, six_orders_folder, target):
     load_warehouse(spark, six_orders_folder, target, buckets=2)
     for _ in range(2):
