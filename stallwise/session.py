@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stallwise.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -63,6 +65,18 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder inside the shared folder. It is removed when the application ends."""
+    return Files(spark).create_folder(new_run_folder(spark, purpose), temporary=True)
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into Parquet in a scratch folder. Unlike a pin, it has a known size and can be pruned."""
+    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later steps see the same partitions after any failure."""
     context = rows.sparkSession.sparkContext

@@ -54,3 +54,16 @@ class Files:
         system, location = self._locate(path)
         with closing(system.create(location, False)) as stream:
             stream.write(text.encode())
+
+    def create_folder(self, path: str, temporary: bool = False) -> str:
+        """Create a folder, which must not exist yet, and return its full path.
+
+        A temporary one is removed when the application ends.
+        """
+        system, location = self._locate(path)
+        if system.exists(location):
+            raise FileExistsError(path)
+        system.mkdirs(location)
+        if temporary:
+            system.deleteOnExit(location)
+        return system.makeQualified(location).toString()
