@@ -143,7 +143,7 @@ class _TextEncoder:
         names = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({names or '(?!)'})")
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def __call__(self, texts: list[str]) -> pa.Array:
         encoded = []
         for text in texts:
             ids = []
@@ -154,7 +154,7 @@ class _TextEncoder:
                     for piece in self._pieces(stretch):
                         ids += self._backtracker.encode(piece)
             encoded.append(struct.pack(f"<{len(ids)}I", *ids))
-        return encoded
+        return pa.array(encoded, pa.large_binary())
 
 
 class _Decoder:

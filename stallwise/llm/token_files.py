@@ -14,10 +14,11 @@ Tasks open the files through PyArrow, so the folder must be on a shared mount, H
 """
 
 import re
+import string
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 from urllib.parse import quote
 
 import numpy as np
@@ -27,11 +28,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stallwise.llm.addressable_codes import WORD, Codes, encode
 from stallwise.llm.frames import whole_text
 from stallwise.llm.tasks import broadcast_model, cut_bytes, offsets_of, slices
-from stallwise.llm.words import TOKEN_ID, WordwiseEncoder, load_tokenizer
+from stallwise.llm.words import TOKEN_ID, WordwiseEncoder, keeps_words_apart, load_tokenizer
 from stallwise.operators.ranking import with_running_totals
 from stallwise.session import scratch_table
 from stallwise.sources.files import Files
@@ -39,21 +42,53 @@ from stallwise.sources.files import Files
 SEGMENT_TOKENS = 1 << 20
 _MAGIC = int.from_bytes(b"TOKENDAC", "little")
 _SEGMENTS = "file string, offset long, length long, n_docs long, n_tokens long"
-_WORDS_PER_CALL = 256
+_CHARS_PER_CALL = 500
 
 _Tokenised = tuple[pa.Array, np.ndarray, np.ndarray]
 
 
-def _library_ids(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    """The ids that the tokenizers library gives each word."""
-    encoded = []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * TOKEN_ID.itemsize
-        ids = np.array(encoding.ids, TOKEN_ID).tobytes()
-        encoded += [ids[start:stop] for start, stop in pairwise(offsets.tolist())]
-    return encoded
+class _LibraryEncoder:
+    """Gives the ids of words as the tokenizers library encodes them.
+
+    Each call into the library has a price of its own. So where tokens spell their text byte for byte, words are strung
+    together as they could stand in a text, and their tokens are told apart again by counting bytes.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._token_bytes = tokenizer, None
+        if _spells_every_byte(tokenizer) and keeps_words_apart(tokenizer):
+            vocabulary, added = tokenizer.get_vocab(), tokenizer.get_added_tokens_decoder()
+            self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+            for name, token in vocabulary.items():
+                self._token_bytes[token] = len(name.encode() if token in added else name)
+
+    def __call__(self, words: list[str]) -> pa.Array:
+        texts = words if self._token_bytes is None else list(_strung_together(words))
+        # Batches of one keep the library on the task's own core.
+        by_text = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        ids = np.fromiter(chain.from_iterable(by_text), TOKEN_ID)
+        if self._token_bytes is None:
+            return cut_bytes(ids, offsets_of(list(map(len, by_text))))
+        word_offsets = offsets_of([len(word.encode()) for word in words])
+        return cut_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets))
+
+
+def _spells_every_byte(tokenizer: Tokenizer) -> bool:
+    model, is_byte_level = tokenizer.model, isinstance(tokenizer.pre_tokenizer, ByteLevel)
+    is_plain = isinstance(model, BPE) and not model.end_of_word_suffix and not model.continuing_subword_prefix
+    has_all_bytes = None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    return tokenizer.normalizer is None and is_byte_level and is_plain and has_all_bytes
+
+
+def _strung_together(words: list[str]) -> Iterator[str]:
+    text = words[0]
+    for word in words[1:]:
+        if len(text) < _CHARS_PER_CALL and word[0] in string.whitespace and not text[-1].isspace():
+            text += word
+        else:
+            yield text
+            text = word
+    yield text
 
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -167,7 +202,7 @@ def write_token_files(
     which ends after the slice of texts that brings it to `segment_tokens`.
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_path)
-    encoder = broadcast_model(spark, WordwiseEncoder(tokenizer, partial(_library_ids, tokenizer)))
+    encoder = broadcast_model(spark, WordwiseEncoder(tokenizer, _LibraryEncoder(tokenizer)))
     target = Files(spark).create_folder(folder)
 
     def tokenised(batch: pa.RecordBatch) -> _Tokenised:

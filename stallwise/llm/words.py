@@ -2,18 +2,18 @@
 
 import os
 from collections.abc import Callable
-from itertools import islice, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stallwise.llm.tasks import cut_bytes, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
-# About 80 MB in each Python worker.
-MAX_REMEMBERED_WORDS = 500_000
-_MAX_REMEMBERED_LENGTH = 48
+# Of words and their ids, in each Python worker: about a million words.
+MAX_REMEMBERED_BYTES = 48 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -71,28 +71,30 @@ class WordwiseEncoder:
     A word includes the white space before it. For a tokenizer that looks across words, each text is one word.
     """
 
-    def __init__(self, tokenizer: Tokenizer, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(self, tokenizer: Tokenizer, encode_words: Callable[[list[str]], pa.Array]):
         self._by_word = keeps_words_apart(tokenizer)
         self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > MAX_REMEMBERED_WORDS:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The remembered ones are looked up among these, which are far fewer to hash."""
+        if (share := MAX_REMEMBERED_BYTES / (self._words.nbytes + self._ids.nbytes + 1)) < 1:
             # Frequent words tend to have come first.
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_WORDS * 2 // 3))
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
-            encoded[place] = ids
-            if len(words[place]) <= _MAX_REMEMBERED_LENGTH:
-                self._known[words[place]] = ids
-        return encoded
+            kept = int(0.75 * share * len(self._words))
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        if len(new := words.filter(places < 0)):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            ids = self._encode_words(new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
+        return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         content, offsets = flat_bytes(texts)
         starts = _word_starts(content, offsets) if self._by_word else np.unique(offsets)
         words = cut_bytes(content, starts).dictionary_encode()
-        by_word = pa.array(self._ids_of(words.dictionary.cast(pa.large_string()).to_pylist()), pa.large_binary())
-        ids, id_offsets = flat_bytes(by_word.take(words.indices))
+        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(TOKEN_ID), id_offsets[np.searchsorted(starts, offsets)] // TOKEN_ID.itemsize

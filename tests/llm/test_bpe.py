@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from stallwise.llm import bpe, queries, words
 from stallwise.llm.bpe import Backtracker, BytePairCodec
 from stallwise.llm.words import keeps_words_apart, tokenizer_file
-from stallwise.session import small_table
+from stallwise.session import overriding, small_table
 from tests.comparison import assert_same_rows, final_plan
 from tests.llm.samples import AWKWARD_TEXTS, documents, prose, random_texts, stored_rows, with_clashing_columns
 
@@ -63,11 +63,12 @@ def test_backtracking_gives_the_result_of_any_merges(seed, text):
 
 @BOTH_TOKENIZERS
 def test_odd_texts_are_coded_like_the_library_does(spark, monkeypatch, name):
-    monkeypatch.setattr(words, "MAX_REMEMBERED_WORDS", 30)
+    monkeypatch.setattr(words, "MAX_REMEMBERED_BYTES", 5_000)
     monkeypatch.setattr(bpe, "MAX_REMEMBERED_PAIRS", 500)
     texts = [*AWKWARD_TEXTS * 2, *random_texts(1_500), prose(1, 100_000), prose(2, 40_000).replace(" ", "")]
     assert keeps_words_apart(Tokenizer.from_file(tokenizer_file(name)))
-    assert_codes_like_the_library(spark, tokenizer_file(name), texts)
+    with overriding(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
+        assert_codes_like_the_library(spark, tokenizer_file(name), texts)
 
 
 def test_tokenizer_that_looks_across_words_gets_whole_texts_untruncated(spark, tmp_path):
