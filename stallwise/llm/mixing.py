@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.llm.frames import join_groups, join_side, whole_text
+from stallwise.llm.frames import join_groups, whole_text
 from stallwise.operators.joins import stack
 from stallwise.operators.ranking import with_position
 from stallwise.session import pin, scratch_table, small_table
@@ -170,10 +170,13 @@ class Mixture:
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: every row of `docs`, unchanged, as many times as the plan has copies of it."""
+        """The mixed corpus: every row of `docs`, unchanged, as many times as the plan has copies of it.
+
+        Rows meet the plan in one shuffle by a hash of their identity, which also deals every source over all files.
+        """
         drawn = self._draw(docs).where("copies > 0").select("identity", "copies")
         rows = docs.select(self._identity().alias("identity"), F.struct("*").alias("row"))
-        return _repeated(rows.join(join_side(drawn, drawn.count()), "identity"), "copies").select("row.*")
+        return _repeated(rows.join(drawn.hint("shuffle_hash"), "identity"), "copies").select("row.*")
 
     def _source(self) -> Column:
         """As a struct, a key joins even where its content is null."""
