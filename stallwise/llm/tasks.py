@@ -10,7 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 Model = TypeVar("Model")
 Values = TypeVar("Values", pa.Array, pa.RecordBatch)
@@ -38,6 +38,7 @@ def slices(values: Values) -> Iterator[Values]:
         yield from slices(values.slice(len(values) // 2))
     elif len(values):
         yield values
+        pa.default_memory_pool().release_unused()
 
 
 def batch_function(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column], Column]:

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 from stallwise.llm.tasks import cut_bytes, flat_bytes
 
 TOKEN_ID = np.dtype("<u4")
-# Of words and their ids, in each Python worker: about a million words.
-MAX_REMEMBERED_BYTES = 48 << 20
+# Of words and their ids, in each Python worker: about 700,000 words.
+MAX_REMEMBERED_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
