@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stallwise.llm.frames import whole_text
 from stallwise.llm.tasks import batch_function, broadcast_model, flat_bytes, offsets_of
-from stallwise.session import pin
+from stallwise.session import small_table
 
 UNDETERMINED = "und"
 # Texts are parsed in lanes of this many bytes side by side. A phrase ends with its lane, in every language alike.
@@ -129,6 +129,20 @@ def _first_of_each_language(rows: DataFrame, count: int, *order: str | Column) -
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _sample_texts(texts: DataFrame, sample_rows: int, max_languages: int) -> DataFrame:
+    """The distinct texts of each language with the lowest `key`. A bar on the key keeps the rest out of the shuffle."""
+    census = texts.groupBy("language").agg(F.approx_count_distinct("key"), F.min("key")).take(max_languages + 1)
+    if len(census) > max_languages:
+        raise ValueError(f"there are more than max_languages={max_languages} languages")
+    bars = [
+        (language, max(lowest, min(2**64 * sample_rows // max(count, 1), 2**64 - 1) - 2**63))
+        for language, count, lowest in census
+    ]
+    bars = F.broadcast(small_table(texts.sparkSession, bars, "language string, bar long"))
+    below = texts.join(bars, "language").where("key <= bar").distinct()
+    return _first_of_each_language(below, sample_rows, "key")
+
+
 def fit_language_model(
     labelled: DataFrame,
     sample_rows: int = 500,
@@ -145,11 +159,7 @@ def fit_language_model(
     """
     known = labelled.where(_has_letter(text_col)).select(F.col(lang_col).cast("string"), whole_text(text_col))
     texts = known.toDF("language", "text").where(F.col("language") != UNDETERMINED)
-    texts = texts.withColumn("key", F.xxhash64("text"))
-    drawn = pin(_first_of_each_language(texts.select("language", "key").distinct(), sample_rows, "key"))
-    if drawn.where("place = 1").count() > max_languages:
-        raise ValueError(f"{lang_col} has more than max_languages={max_languages} values")
-    sampled = texts.join(F.broadcast(drawn), ["language", "key"], "semi").dropDuplicates(["language", "key"])
+    sampled = _sample_texts(texts.withColumn("key", F.xxhash64("text")), sample_rows, max_languages)
     cut = F.regexp_extract_all(_letters("text"), F.lit(_PASSAGE), 0)
     shuffled = F.sort_array(F.transform(cut, lambda passage: F.struct(F.xxhash64(passage), passage.alias("passage"))))
     passages = sampled.select("language", F.posexplode(shuffled["passage"]).alias("turn", "passage"))
