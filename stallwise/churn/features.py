@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.churn.labels import CHURN_AFTER_DAYS, churn_labels, last_purchase, with_churn_label
+from stallwise.churn.labels import CHURN_AFTER_DAYS, last_purchase, with_churn_label
 from stallwise.facts import PURCHASED_AT, RECEIVED_AT, SALE_COLUMNS, is_delivered, item_totals, review_totals
 from stallwise.functions.arithmetic import or_zero, ratio, total_or_zero
-from stallwise.functions.dates import elapsed_days
 from stallwise.session import pin
 from stallwise.warehouse import Warehouse
 
@@ -63,23 +62,27 @@ def churn_features(warehouse: Warehouse, after_days: int = CHURN_AFTER_DAYS) ->
     return labelled_customers(order_activity(warehouse), after_days).select("customer_id", *FEATURES, "churned")
 
 
-def forward_churn_features(warehouse: Warehouse, after_days: int = CHURN_AFTER_DAYS) -> DataFrame:
-    """Features as they stood when the churn period began, with the label that the period then gave each customer.
+def forward_churn_features(
+    warehouse: Warehouse, after_days: int = CHURN_AFTER_DAYS, periods_back: int = 0
+) -> DataFrame:
+    """Features as they stood when a churn period began, with the label that the period then gave each customer.
 
     In `churn_features` a recent order both raises the frequency and decides the label, which flatters a model. Here
     only earlier orders count, as delivered only once received, with the reviews given by then. Later customers have
-    no row.
+    no row. A period lasts `after_days` and one day, and ends with the latest purchase or `periods_back` periods before.
     """
     orders, reviews = warehouse.sharing("orders", (*SALE_COLUMNS, RECEIVED_AT))["orders"], warehouse["reviews"]
-    latest = orders.agg(F.max(PURCHASED_AT)).scalar()
+    period = F.make_dt_interval(F.lit(after_days + 1))
+    end = orders.agg(F.max(PURCHASED_AT)).scalar() - period * periods_back
 
     def known(time: str) -> Column:
-        return elapsed_days(F.col(time), latest) > after_days
+        return F.col(time) <= end - period
 
     status_then = F.when(known(RECEIVED_AT), F.col("order_status"))
     past = warehouse.replacing(
         orders=orders.where(known(PURCHASED_AT)).withColumn("order_status", status_then),
         reviews=reviews.where(known("review_answer_timestamp")),
     )
-    labelled = customer_behaviour(order_activity(past)).join(churn_labels(orders, after_days), "customer_id")
-    return labelled.select("customer_id", *FEATURES, "churned")
+    by_the_end = orders.where(F.col(PURCHASED_AT) <= end).groupBy("customer_id").agg(F.max(PURCHASED_AT).alias("last"))
+    labelled = customer_behaviour(order_activity(past)).join(by_the_end, "customer_id")
+    return labelled.select("customer_id", *FEATURES, known("last").cast("int").alias("churned"))

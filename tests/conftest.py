@@ -5,6 +5,7 @@ import os
 import pytest
 
 from stallwise import build_session
+from stallwise.churn import models
 from stallwise.session import overriding
 from tests.samples import odd_exports, six_orders, write_parquet_exports
 
@@ -29,19 +30,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +71,10 @@ def without_broadcasts(spark):
     """Tiny tables are joined as large ones would be."""
     with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         yield
+
+
+@pytest.fixture
+def small_ensembles(monkeypatch):
+    """Few and shallow trees, for tests of what surrounds the models."""
+    monkeypatch.setattr(models.fit_boosted_trees, "__defaults__", (5, 3, 0.3))
+    monkeypatch.setattr(models.fit_random_forest, "__defaults__", (10, 4, 20))
