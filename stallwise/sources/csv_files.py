@@ -3,28 +3,25 @@
 import csv
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stallwise.functions.text import quoted
-from stallwise.operators.ranking import with_running_totals
-from stallwise.session import in_parallel, new_run_folder
-from stallwise.sources.files import Files
+from stallwise.session import session_copy
 from stallwise.sources.schemas import Export
-from stallwise.sources.tables import replace_table
 
 # Fields that stand for a missing value, whether quoted or not.
 MISSING_VALUE_TOKENS = ("", "NA", "N/A", "null", "NaN")
 PLACE_COLUMNS = ("_path", "_block", "_serial")
 
-_MAX_HEADER_BYTES = 16_384
-# One task parses a gigabyte in seconds, and reading it in pieces is about thirty times the work.
-_SMALL_FILE_BYTES = 2**30
-_COST_OF_PIECES = 30
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_MAX_HEADER_CHARS = 16_384
+_LARGER_THAN_ANY_FILE = 2**42
 
 
 class Layout(NamedTuple):
@@ -49,14 +46,6 @@ def place_in_file() -> dict[str, Column]:
     return dict(zip(PLACE_COLUMNS, (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())))
 
 
-def _layout_of(files: Files, path: str) -> Layout:
-    start = files.head(path, _MAX_HEADER_BYTES)
-    header, line_end = re.match(rb"([^\r\n]*)(\r\n|\r|\n)?", start).groups()
-    if len(header) == _MAX_HEADER_BYTES:
-        raise ValueError(f"{path} does not start with a header line")
-    return Layout(tuple(next(csv.reader([header.decode("utf-8-sig")]))), (line_end or b"\n").decode())
-
-
 def _literal_path(path: str) -> str:
     """Spark takes every path as a glob pattern."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
@@ -66,64 +55,65 @@ def _null_if_missing(name: str) -> Column:
     return F.expr(f"if({quoted(name)} IN {MISSING_VALUE_TOKENS}, NULL, {quoted(name)})")
 
 
-def _would_straggle(size: int, total_size: int, cores: int) -> bool:
-    """Whether one task would need longer for this file than the cluster needs for the whole export in pieces."""
-    return size > max(_SMALL_FILE_BYTES, _COST_OF_PIECES * total_size / cores)
+def _all_files(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("recursiveFileLookup", True)
 
 
-def _read_in_pieces(spark: SparkSession, paths: list[str], layout: Layout) -> DataFrame:
-    """Parse large files with many tasks although their records may span lines, which Spark's reader cannot.
+def _first_lines(spark: SparkSession, path: str) -> RDD:
+    """Pairs of a file's first line, with its line end, and the file's path. Files without any text give none.
 
-    The files are read as lines. A line with an odd number of quotes opens or closes a record that spans lines, so a
-    running count of such lines tells which belong together. That holds only if every field with a quote is quoted, so
-    any other record fails the read. The records are stored, as they are usually read more than once.
+    Each task takes one file and stops after that line, which no DataFrame operation can do. The text is read in pieces
+    between commas, as the line end is yet to be found.
     """
-    place = place_in_file()
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    lines = spark.read.text(paths, lineSep=layout.line_end).withColumns(place | {"odd": quotes % 2, "lines": F.lit(1)})
-    body = with_running_totals(lines, ["odd", "lines"], [F.col("_block"), F.col("_serial")], by=["_path"]).where(
-        F.col("running_lines") > 1
-    )
-    is_piece = (F.col("odd") == 1) | (F.col("running_odd") % 2 == 1)
-    rejoined = (
-        body.where(is_piece)
-        .groupBy("_path", F.ceil(F.col("running_odd") / 2))
-        .agg(F.sort_array(F.collect_list(F.struct("_block", "_serial", "value"))).alias("pieces"))
-        .withColumns({"first": F.col("pieces")[0], "value": F.array_join("pieces.value", layout.line_end)})
-        .select("_path", "first._block", "first._serial", "value")
-    )
-    records = body.where(~is_piece & (F.col("value") != "")).select(*place, "value").unionByName(rejoined)
-    checked = F.when(F.col("value").rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.col("value")).otherwise(
-        F.raise_error(F.concat(F.lit("a record has a stray quote in "), "_path"))
-    )
-    fields = F.from_csv(checked, layout.schema, layout.options | {"multiLine": "true"})
-    parsed = records.select(fields.alias("fields"), *place).select("fields.*", *place)
-    return replace_table(parsed, new_run_folder(spark, "csv"), "records")
+
+    def first_line(pieces: Iterator[tuple[str, str]]) -> list[tuple[str, str]]:
+        start = ""
+        for piece, file in pieces:
+            start = f"{start}{piece},".lstrip("\r\n")
+            if "\r" in start or "\n" in start or len(start) > _MAX_HEADER_CHARS:
+                break
+        line = re.match(r"[^\r\n]*(\r\n|\r|\n)?", start[:-1])[0]
+        return [(line[:_MAX_HEADER_CHARS], unquote(file))] if line else []
+
+    session = session_copy(spark)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    session.conf.set("spark.sql.files.maxPartitionBytes", _LARGER_THAN_ANY_FILE)
+    session.conf.set("spark.sql.files.openCostInBytes", _LARGER_THAN_ANY_FILE)
+    pieces = _all_files(session).text(_literal_path(path), lineSep=",").select("value", "_metadata.file_path")
+    return pieces.rdd.mapPartitions(first_line)
+
+
+def _layout(first_line: str, file: str, export: Export) -> Layout:
+    header = first_line.rstrip("\r\n")
+    if len(header) >= _MAX_HEADER_CHARS:
+        raise ValueError(f"{file} does not start with a header line")
+    columns = next(csv.reader([header]))
+    export.check_columns(columns, file)
+    return Layout(tuple(columns), first_line[len(header) :] or "\n")
 
 
 def scan_csv(spark: SparkSession, path: str, export: Export, multi_line: bool = True) -> list[DataFrame]:
     """Scan the CSV file or folder at `path` as text with `place_in_file`, one scan for the files that share a layout.
 
     Spark applies a schema by position, so the headers are read and checked against the export first, and each layout
-    gets the schema in its own column order. A record with the wrong number of fields fails the read. Turn `multi_line`
-    off if no field holds a line break: Spark then splits files of any size at no cost.
+    gets the schema in its own column order. Empty files are skipped, and a record with the wrong number of fields fails
+    the read. Since a record may span lines, each file is parsed by one task, whatever its size. Turn `multi_line` off
+    if no field holds a line break: Spark then splits the files too.
     """
-    files = Files(spark)
-    sizes = files.sizes(path)
-    if not sizes:
-        raise FileNotFoundError(f"no CSV file at {path}")
-    groups, total_size, cores = defaultdict(list), sum(sizes.values()), spark.sparkContext.defaultParallelism
-    for file, layout in in_parallel(spark, lambda file: _layout_of(files, file), sizes, threads=32).items():
-        export.check_columns(list(layout.columns), file)
-        groups[layout, multi_line and _would_straggle(sizes[file], total_size, cores)].append(_literal_path(file))
+    first_lines = _first_lines(spark, path)
+    examples = first_lines.reduceByKeyLocally(min)
+    if not examples:
+        raise FileNotFoundError(f"no CSV file with a header at {path}")
+    layouts = {line: _layout(line, file, export) for line, file in examples.items()}
+    groups = defaultdict(list)
+    for line, file in first_lines.collect() if len(layouts) > 1 else [(*layouts, path)]:
+        groups[layouts[line]].append(_literal_path(file))
 
     scans = []
-    for (layout, in_pieces), paths in groups.items():
-        if in_pieces:
-            records = _read_in_pieces(spark, paths, layout)
-        else:
-            reader = spark.read.schema(layout.schema).options(header=True, multiLine=multi_line, **layout.options)
-            records = reader.csv(paths).withColumns(place_in_file())
+    for layout, paths in groups.items():
+        reader = _all_files(spark).schema(layout.schema).options(header=True, multiLine=multi_line, **layout.options)
+        records = reader.csv(paths).withColumns(place_in_file())
         scans.append(records.withColumns({name: _null_if_missing(name) for name in layout.columns}))
     return scans
 
@@ -134,10 +124,10 @@ def stream_csv(spark: SparkSession, reader: DataStreamReader, folder: str, expor
     A stream has one layout: that of the folder's first file, or the declared one while it is empty. A file with
     another header fails the stream instead of shifting its values.
     """
-    files = Files(spark)
-    first = next(iter(files.sizes(folder)), None)
-    layout = _layout_of(files, first) if first else Layout(tuple(export.schema.names), "\n")
-    export.check_columns(list(layout.columns), folder)
+    listed = _all_files(spark).format("binaryFile").load(_literal_path(folder))
+    (first,) = listed.where("length > 0").agg(F.min("path")).first()
+    headers = _first_lines(spark, first).collect() if first else []
+    layout = _layout(*headers[0], export) if headers else Layout(tuple(export.schema.names), "\n")
     reader = reader.schema(layout.schema).options(header=True, enforceSchema=False, multiLine=True, **layout.options)
     values = defaultdict(lambda: F.lit(None), {name: _null_if_missing(name) for name in layout.columns})
     declared = [values[field.name].cast(field.dataType).alias(field.name) for field in export.schema]

@@ -9,7 +9,6 @@ import pytest
 from stallwise import RawExports
 from stallwise.cleaning.tables import clean_reviews, clean_sellers
 from stallwise.session import overriding
-from stallwise.sources import csv_files
 from stallwise.sources.csv_files import MISSING_VALUE_TOKENS
 from stallwise.sources.schemas import EXPORTS
 from tests.comparison import assert_same_rows
@@ -19,13 +18,11 @@ REVIEW_COLUMNS = EXPORTS["reviews"].schema.names
 SELLER_HEADER = "seller_id,seller_city,seller_state\n"
 
 
-@pytest.fixture(params=["whole", "in pieces"], autouse=True)
-def file_handling(request, spark, monkeypatch):
-    """Every test runs twice: with each file parsed by one task, and with files cut up as if they were huge."""
-    if request.param == "in pieces":
-        monkeypatch.setattr(csv_files, "_would_straggle", lambda *_: True)
+@pytest.fixture(autouse=True)
+def small_partitions(spark):
+    """The files are larger than a partition, as real ones are."""
     with overriding(spark, "spark.sql.files.maxPartitionBytes", 10_000):
-        yield request.param
+        yield
 
 
 def as_read(rows: list[dict]) -> list[tuple]:
@@ -79,10 +76,29 @@ def test_record_with_too_many_fields_fails_the_read(spark, tmp_path):
         RawExports(spark, str(tmp_path))["sellers"].collect()
 
 
-def test_stray_quotes_never_swallow_records(spark, tmp_path, file_handling):
-    (tmp_path / "raw_sellers.csv").write_text(f'{SELLER_HEADER}s1,5" town,aa\ns2,town,aa\ns3,7" town,aa\n')
-    if file_handling == "whole":
-        assert RawExports(spark, str(tmp_path))["sellers"].count() == 3
-    else:
-        with pytest.raises(Exception, match="stray quote"):
-            RawExports(spark, str(tmp_path))["sellers"]
+@pytest.mark.parametrize("copies", [1, 5_000])
+def test_stray_quotes_never_swallow_records(spark, tmp_path, copies):
+    (tmp_path / "raw_sellers.csv").write_text(SELLER_HEADER + 's1,5" town,aa\ns2,town,aa\ns3,7" town,aa\n' * copies)
+    cities = RawExports(spark, str(tmp_path))["sellers"].groupBy("seller_city").count()
+    assert dict(cities.collect()) == dict.fromkeys(['5" town', "town", '7" town'], copies)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_empty_files_are_skipped(spark, tmp_path, line_end):
+    folder = tmp_path / "raw_sellers.csv" / "day=1"
+    folder.mkdir(parents=True)
+    (folder / "0.csv").touch()
+    (folder / "1.csv.gz").write_bytes(gzip.compress(b""))
+    with pytest.raises(FileNotFoundError, match="header"):
+        RawExports(spark, str(tmp_path))["sellers"]
+    (folder / "2.csv").write_text(f"{SELLER_HEADER}s1,town,aa\n", newline=line_end)
+    assert_same_rows(clean_sellers(RawExports(spark, str(tmp_path))["sellers"]), [("s1", None, "Town", "AA")])
+    (folder / "3.csv").write_text(SELLER_HEADER.strip())
+    assert RawExports(spark, str(tmp_path))["sellers"].count() == 1
+
+
+def test_one_file_of_many_without_a_column_is_named(spark, tmp_path):
+    for part in range(12):
+        write_csv_file(tmp_path / "raw_reviews.csv" / f"{part}.csv", REVIEW_COLUMNS[: -1 if part == 7 else None], [])
+    with pytest.raises(ValueError, match=r"7\.csv lacks the columns review_answer_timestamp"):
+        RawExports(spark, str(tmp_path))["reviews"]
