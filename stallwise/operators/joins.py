@@ -6,21 +6,30 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.operators.sizes import fits_broadcast
-from stallwise.session import small_table
+from stallwise.session import shuffle_partitions, small_table
 
-MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_HOT_KEYS_PER_PARTITION = 4
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark will broadcast the table of its own accord, by an estimate that costs no job."""
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> set:
-    """Estimate which keys, null included, have `min_rows` rows and over one part in MAX_HOT_KEYS of all rows."""
+    """Estimate which keys, null included, have `min_rows` rows and would fill over a quarter of a shuffle partition.
+
+    So there are at most four for each partition.
+    """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key))
-    heaviest = counts.where(F.col("_rows") >= min_rows * fraction).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
+    heaviest = counts.where(F.col("_rows") >= min_rows * fraction).orderBy(F.desc("_rows")).take(most)
     sampled = sum(count for _, count, is_total in heaviest if is_total)
-    return {value for value, count, is_total in heaviest if not is_total and count * MAX_HOT_KEYS > sampled}
+    return {value for value, count, is_total in heaviest if not is_total and count * most > sampled}
 
 
 def lookup_join(
@@ -28,7 +37,7 @@ def lookup_join(
 ) -> DataFrame:
     """Inner or left join of `facts` to a `lookup` that has at most one row per key.
 
-    Facts of hot keys are joined where they lie, against a broadcast of at most MAX_HOT_KEYS lookup rows. All others
+    Facts of hot keys are joined where they lie, against a broadcast of just those keys' lookup rows. All others
     take an ordinary join, so the estimate of what is hot affects the speed and never the result. Spark's own skew
     handling does not cover this case: it needs a fresh shuffle on both sides, and a deduplicated lookup has none.
 

@@ -8,8 +8,10 @@ shifts has one row per partition and group, which bounds the only window and the
 `by` is meant for a handful of large groups, such as classes or models; many small groups need only a plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +28,14 @@ def _slice_totals(measure: str, by: Sequence[str]) -> tuple[Column, Column]:
     return F.sum(measure).over(group.orderBy("_slice._partition")) - F.col(measure), F.sum(measure).over(group)
 
 
+def _sorted_slices(rows: DataFrame, order: Sequence[Column], by: Sequence[str]) -> DataFrame:
+    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    return ordered.withColumns({"_slice": _slice_id(by), "_serial": F.monotonically_increasing_id()})
+
+
 def with_position(rows: DataFrame, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
     """Add each row's `position` in its group, from 0, and the `group_size`."""
-    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    sliced = pin(ordered.withColumns({"_slice": _slice_id(by), "_serial": F.monotonically_increasing_id()}))
+    sliced = pin(_sorted_slices(rows, order, by))
     earlier, overall = _slice_totals("_rows", by)
     shifts = pin(
         sliced.groupBy("_slice")
@@ -40,27 +46,61 @@ def with_position(rows: DataFrame, order: Sequence[Column], by: Sequence[str] =
     return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, position.alias("position"), "group_size")
 
 
+def _tile_starts(tiles: int) -> list[Column]:
+    """The positions at which the second and each later tile begin."""
+    short, spare = F.call_function("div", F.col("group_size"), F.lit(tiles)), F.col("group_size") % tiles
+    return [short * tile + F.least(spare, F.lit(tile)) for tile in range(1, tiles)]
+
+
 def with_tile(rows: DataFrame, name: str, tiles: int, order: Sequence[Column]) -> DataFrame:
     """Add SQL's NTILE: consecutive groups numbered from 1 whose sizes differ by at most one, larger ones first."""
-    position, size = F.col("position"), F.col("group_size")
-    short, spare = F.call_function("div", size, F.lit(tiles)), size % tiles
-    passed = [(position >= short * tile + F.least(spare, F.lit(tile))).cast("int") for tile in range(1, tiles)]
+    passed = [(F.col("position") >= start).cast("int") for start in _tile_starts(tiles)]
     return with_position(rows, order).select(*rows.columns, sum(passed, F.lit(1)).alias(name))
 
 
+def with_tiles(rows: DataFrame, measures: Mapping[str, Column], tiles: int, key: str) -> DataFrame:
+    """Add a tile, as `with_tile` does, for each of several exact, non-null numbers, ascending with ties by `key`.
+
+    One narrow sort finds the rows with which the tiles begin, and the table is then compared with those where it lies.
+    It is read twice and should be pinned.
+    """
+    values = rows.unpivot(key, [value.alias(name) for name, value in measures.items()], "_measure", "_value")
+    ranked = with_position(values, [F.col("_value"), F.col(key)], by=["_measure"])
+    firsts = ranked.where(F.array_contains(F.array(*_tile_starts(tiles)), F.col("position")))
+    numbers = dict.fromkeys(measures, F.lit(1))
+    for name, value, first_key in firsts.select("_measure", "_value", key).collect():
+        numbers[name] += ((measures[name] > value) | (measures[name] == value) & (F.col(key) >= first_key)).cast("int")
+    return rows.withColumns(numbers)
+
+
+def _sum_so_far(measure: str) -> Column:
+    """The sum from the start of the partition. A window would shuffle the slices a second time to find it."""
+
+    def accumulate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = 0
+        for batch in filter(len, batches):
+            sums = pc.cumulative_sum_checked(batch, start=carried)
+            carried = sums[-1]
+            yield sums
+
+    return F.arrow_udf(accumulate, "long").asNondeterministic()(F.col(measure).cast("long"))
+
+
 def with_running_totals(
     rows: DataFrame, measures: Sequence[str], order: Sequence[Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add `running_<measure>`, up to and including the row, and the group's `total_<measure>`. No measure is null."""
-    sliced = pin(rows.repartitionByRange(*by, *order).withColumn("_slice", _slice_id(by)))
-    shifts = sliced.groupBy("_slice").agg(*[F.sum(measure).alias(measure) for measure in measures])
-    for measure in measures:
-        earlier, overall = _slice_totals(measure, by)
-        shifts = shifts.withColumns({f"_earlier_{measure}": earlier, f"total_{measure}": overall})
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Add `running_<measure>`, up to and including the row, and the group's `total_<measure>`, of non-null counts."""
+    sliced = pin(_sorted_slices(rows, order, by).withColumns({f"_sum_{name}": _sum_so_far(name) for name in measures}))
+    shifts = sliced.groupBy("_slice").agg(
+        *[F.sum(name).alias(name) for name in measures],
+        *[F.min(F.col(f"_sum_{name}") - F.col(name)).alias(f"_shift_{name}") for name in measures],
+    )
+    for name in measures:
+        earlier, overall = _slice_totals(name, by)
+        shifts = shifts.withColumns({f"_shift_{name}": earlier - F.col(f"_shift_{name}"), f"total_{name}": overall})
     return sliced.join(F.broadcast(shifts.drop(*measures)), "_slice").select(
         *rows.columns,
-        *[(F.col(f"_earlier_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in measures],
+        *[(F.col(f"_sum_{name}") + F.col(f"_shift_{name}")).alias(f"running_{name}") for name in measures],
         *[f"total_{name}" for name in measures],
     )
 

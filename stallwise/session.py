@@ -60,19 +60,25 @@ def shared_folder(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder, for a job whose caller names no target."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session has been sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared folder. It is removed when the application ends."""
-    return Files(spark).create_folder(new_run_folder(spark, purpose), temporary=True)
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return Files(spark).create_folder(folder, temporary=True)
+
+
+def new_run_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in a scratch folder, for a job whose caller names no target."""
+    return f"{scratch_folder(spark, purpose)}/run"
 
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into Parquet in a scratch folder. Unlike a pin, it has a known size and can be pruned."""
-    path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    path = new_run_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
