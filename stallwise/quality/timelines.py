@@ -16,7 +16,8 @@ def order_timeline_conflicts(orders: DataFrame) -> DataFrame:
         "received_before_purchase": received < purchased,
         "received_before_shipping": received < shipped,
         "delivered_without_receipt": is_delivered() & received.isNull(),
-        "received_but_not_delivered": ~is_delivered() & received.isNotNull(),
+        "received_but_not_delivered": ~is_delivered().eqNullSafe(True) & received.isNotNull(),
+        "shipped_without_carrier_date": (F.col("order_status") == "shipped") & shipped.isNull(),
     }
     found = F.explode(F.array(*[F.when(applies, name) for name, applies in conflicts.items()]))
     return orders.select("order_id", "order_status", found.alias("conflict")).dropna(subset="conflict")

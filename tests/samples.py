@@ -92,6 +92,24 @@ def six_orders() -> Exports:
             ("r4", "o4", "3"),
             ("r5", "o5", "2"),
         ),
+        "customers": _rows(
+            "customer_id customer_unique_id customer_city customer_state",
+            ("c1", "u1", " são paulo", "aa"),
+            ("c2", "u1", "RIO", " AA"),
+            ("c3", "u2", "vila-nova", "bb"),
+            ("c4", "u3", None, "BB"),
+            ("c6", "u4", "rio", None),
+        ),
+        "sellers": _rows(
+            "seller_id seller_city seller_state", ("s1", " rio", "aa"), ("s2", "d'oeste", "BB"), ("s3", None, "cc")
+        ),
+        "products": _rows(
+            "product_id product_category_name product_weight_g",
+            ("p1", "brinquedos", "100"),
+            ("p2", "livros", "300"),
+            ("p3", None, "heavy"),
+        ),
+        "translation": _rows("product_category_name product_category_name_english", ("brinquedos", "toys")),
     }
 
 
