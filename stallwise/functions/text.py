@@ -45,11 +45,6 @@ def null_safe_key(key: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), key), F.lit(""))
 
 
-def plain_key(stand_in: Column) -> Column:
-    """The key behind a `null_safe_key`."""
-    return F.when(stand_in != "", F.substr(stand_in, F.lit(2)))
-
-
 def quoted(name: str) -> str:
     """A column name in the form that Spark takes literally, even with the dots or spaces of a CSV header."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,5 +1,6 @@
 """Listings and small marker files, on whatever file system the session can reach."""
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -10,8 +11,8 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._codecs_class = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._claimed: set[str] = set()
 
     def _locate(self, path: str):
         location = self._path_class(path)
@@ -26,44 +27,45 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def any_match(self, pattern: str) -> bool:
-        """Whether a glob pattern matches anything."""
-        system, location = self._locate(pattern)
-        return bool(system.globStatus(location))
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if there is no such folder."""
+        system, location = self._locate(folder)
+        entries = system.listStatus(location) if system.exists(location) else ()
+        return sorted(entry.getPath().getName() for entry in entries)
 
-    def sizes(self, path: str) -> dict[str, int]:
-        """The bytes in the file at `path`, or in each file below it, by sorted path. Hidden files are left out."""
+    def read(self, path: str) -> str:
+        """The text of a small file."""
         system, location = self._locate(path)
-        found = {}
-        for entry in system.listStatus(location) if system.exists(location) else ():
-            child = entry.getPath().toString()
-            if not child.rpartition("/")[2].startswith(("_", ".")):
-                found |= {child: entry.getLen()} if entry.isFile() else self.sizes(child)
-        return dict(sorted(found.items()))
-
-    def head(self, path: str, size: int) -> bytes:
-        """The first `size` bytes of a file, after decompression if its suffix names a codec."""
-        system, location = self._locate(path)
-        codec = self._codecs_class(self._settings).getCodec(location)
-        stream = system.open(location)
-        with closing(stream if codec is None else codec.createInputStream(stream)) as content:
-            return bytes(content.readNBytes(size))
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def write(self, path: str, text: str = "") -> None:
-        """Create a file, which must not exist yet."""
+        """Create a file, which must not exist yet. Nobody ever sees it with a part of its text."""
         system, location = self._locate(path)
-        with closing(system.create(location, False)) as stream:
+        draft = self._path_class(location.getParent(), f".{uuid.uuid4().hex}") if text else location
+        with closing(system.create(draft, False)) as stream:
             stream.write(text.encode())
+        if text and (system.exists(location) or not system.rename(draft, location)):
+            raise FileExistsError(path)
 
-    def create_folder(self, path: str, temporary: bool = False) -> str:
-        """Create a folder, which must not exist yet, and return its full path.
-
-        A temporary one is removed when the application ends.
-        """
-        system, location = self._locate(path)
-        if system.exists(location):
+    def claim(self, path: str) -> str:
+        """Take an unused path for something that the caller is about to write, and return it in full."""
+        if self.exists(path):
             raise FileExistsError(path)
+        self._claimed.add(path := self.qualified(path))
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove what was written to a path that this very object has claimed. Any other path is left alone."""
+        if path in self._claimed:
+            system, location = self._locate(path)
+            system.delete(location, True)
+            self._claimed.remove(path)
+
+    def create_folder(self, path: str, temporary: bool = False) -> str:
+        """Claim a path and make it a folder. A temporary one is removed when the application ends."""
+        system, location = self._locate(path := self.claim(path))
         system.mkdirs(location)
         if temporary:
             system.deleteOnExit(location)
-        return system.makeQualified(location).toString()
+        return path

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallwise.churn.labels import with_churn_label
+from stallwise.churn.labels import last_purchase, with_churn_label
 from stallwise.facts import PURCHASED_AT
 from stallwise.operators.joins import stack
+from stallwise.session import pin
+from stallwise.sources.schemas import SOURCE_ROW
 from stallwise.streaming.export_table import ExportTable
 from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import DELETED, BatchId, KeyedTable
@@ -25,28 +27,29 @@ class ChurnLabels(IncrementalJob):
         return export_stream(self.spark, landing, "orders", files_per_batch)
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
-        """New purchases advance the stored time. A customer who loses one is worked out again from their orders."""
-        changes = self._orders.merge(batch_id, batch)
+        """New purchases advance the stored time. Only who loses their last one is worked out again from history."""
+        if self._customers.has(batch_id):
+            return
+        self._orders.merge(batch_id, batch)
+        changes, last = self._orders.changes(batch_id), F.col("last_purchase_date")
         altered = F.struct("customer_id", PURCHASED_AT) != F.struct("replaced.customer_id", f"replaced.{PURCHASED_AT}")
-        withdrawn = changes.dropna(subset="replaced").where(altered).select("replaced.customer_id")
-        evidence = {
-            "arrived": changes.select("customer_id", PURCHASED_AT),
-            "withdrawn": withdrawn,
-            "remaining": self._orders.related_to(withdrawn, "customer_id").select("customer_id", PURCHASED_AT),
-            "stored": self._customers.candidates(changes),
-        }
-        found = {kind: F.bool_or(F.col("kind") == kind) for kind in evidence}
-        still_valid = F.when(~found["withdrawn"], F.max("last_purchase_date"))
-        customers = (
-            stack(rows.withColumn("kind", F.lit(kind)) for kind, rows in evidence.items())
+        withdrawn = changes.dropna(subset="replaced").where(altered).select("replaced.customer_id", "replaced")
+        news = stack([changes.select("customer_id", F.col(PURCHASED_AT).alias("last_purchase_date")), withdrawn])
+        latest_loss = F.max(F.col("replaced")[PURCHASED_AT])
+        in_doubt = (F.count("replaced") > 0) & F.coalesce(latest_loss >= F.max(last), F.max(last).isNull())
+        touched = pin(
+            stack([news, self._customers.lookup(news)])
             .groupBy("customer_id")
-            .agg(
-                F.greatest(F.max(PURCHASED_AT), still_valid).alias("last_purchase_date"),
-                (~found["arrived"] & ~found["remaining"]).alias(DELETED),
-                (found["arrived"] | found["withdrawn"]).alias("touched"),
-            )
+            .agg(F.max(last).alias("last_purchase_date"), in_doubt.alias("in_doubt"))
         )
-        self._customers.upsert(batch_id, customers.where("touched"))
+        doubtful = touched.where("in_doubt")
+        recounted = (
+            stack([doubtful, self._orders.related_to(doubtful, "customer_id")])
+            .groupBy("customer_id")
+            .agg(last_purchase(), (F.count(SOURCE_ROW) == 0).alias(DELETED), F.bool_or("in_doubt").alias("in_doubt"))
+        )
+        settled = touched.where("NOT in_doubt").withColumn(DELETED, F.lit(False))
+        self._customers.upsert(batch_id, settled.unionByName(recounted.where("in_doubt")))
 
     def result(self) -> DataFrame:
         return with_churn_label(self._customers.read())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallwise.facts import PROMISED_AT, RECEIVED_AT, is_delivered, punctuality
 from stallwise.operators.joins import lookup_join, stack
-from stallwise.session import in_parallel
+from stallwise.session import in_parallel, pin
 from stallwise.sources.schemas import REVIEW_COMMENTS
 from stallwise.streaming.export_table import ExportTable
 from stallwise.streaming.job import IncrementalJob, export_stream
@@ -39,21 +39,21 @@ class DeliveryReviews(IncrementalJob):
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Match again just the reviews that changed or whose order did."""
+        if self._matches.has(batch_id):
+            return
 
         def merge(table: ExportTable) -> DataFrame:
-            return table.merge(batch_id, batch.where(F.col("export") == table.export))
+            table.merge(batch_id, batch.where(F.col("export") == table.export))
+            return table.changes(batch_id)
 
         changed_orders, changed_reviews = in_parallel(self.spark, merge, [self._orders, self._reviews]).values()
-        verdict = F.when(is_delivered(), punctuality()).alias("delivery_type")
+        verdict = F.when(is_delivered(), punctuality())
         # Without a verdict there is no match to store, and one to withdraw only if an earlier row was displaced.
-        matters = F.col("delivery_type").isNotNull() | F.col("replaced").isNotNull()
-
-        new_verdicts = changed_orders.select("order_id", verdict, "replaced").where(matters).drop("replaced")
-        of_changed_orders = self._reviews.joined_with(new_verdicts, "order_id")
-        known_verdicts = self._orders.candidates(changed_reviews).select("order_id", verdict)
-        of_changed_reviews = lookup_join(changed_reviews, known_verdicts, "order_id", "left").where(matters)
-
-        matches = of_changed_orders.unionByName(of_changed_reviews).select(self._matches.schema.names).distinct()
+        telling = changed_orders.dropna(subset="order_id").where(verdict.isNotNull() | F.col("replaced").isNotNull())
+        reviews = changed_reviews.union(self._reviews.related_to(telling, "order_id"))
+        reviews = pin(reviews.select("review_id", "order_id", "review_score").distinct())
+        verdicts = self._orders.lookup(reviews).select("order_id", verdict.alias("delivery_type"))
+        matches = lookup_join(reviews, verdicts, "order_id", "left")
         self._matches.upsert(batch_id, matches.withColumn(DELETED, F.col("delivery_type").isNull()))
 
     def result(self) -> DataFrame:

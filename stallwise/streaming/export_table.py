@@ -4,13 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType
 
 from stallwise.cleaning.tables import clean_values
-from stallwise.functions.text import plain_key
+from stallwise.functions.text import null_safe_key
 from stallwise.operators.dedup import first_per_key
-from stallwise.operators.joins import lookup_join
-from stallwise.operators.screening import screen, set_apart
 from stallwise.session import small_table
 from stallwise.sources.schemas import EXPORTS, SOURCE_ROW
 from stallwise.streaming.keyed_table import BatchId, KeyedTable
@@ -19,55 +17,29 @@ from stallwise.streaming.keyed_table import BatchId, KeyedTable
 class ExportTable(KeyedTable):
     """Each key's row with the lowest `source_row`, in whatever order the rows arrive; all columns or the given ones.
 
-    A row also holds, in `replaced`, the row that it displaced, so that results built on that one can be taken back.
+    A row also holds, in `replaced`, the `source_row` and the given columns of the row that it displaced, so that
+    results built on that one can be taken back. A batch reads no other stored columns.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, export: str, columns: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, export: str, columns: Sequence[str] = ()):
         self.export, key = export, EXPORTS[export].key
         self._columns = [key, SOURCE_ROW, *[name for name in columns or EXPORTS[export].columns if name != key]]
-        row = self._clean(small_table(spark, [], EXPORTS[export].schema)).schema.toNullable()
-        super().__init__(spark, f"{folder}/{export}", key, StructType([*row, StructField("replaced", row)]))
+        self._replaced = F.struct(SOURCE_ROW, *columns).alias("replaced")
+        row = self._clean(small_table(spark, [], EXPORTS[export].schema)).select("*", self._replaced)
+        super().__init__(spark, f"{folder}/{export}", key, row.schema.toNullable())
 
-    def merge(self, batch_id: BatchId, raw: DataFrame) -> DataFrame:
-        """Clean a batch, store the rows that are new or earlier than the stored ones, and return those rows.
-
-        A batch that is already in changes nothing, and returns the same rows as the first time.
-        """
+    def merge(self, batch_id: BatchId, raw: DataFrame) -> None:
+        """Clean a batch and store the rows that are new or earlier than the stored ones, unless it is already in."""
         if self.has(batch_id):
-            return self.changes(batch_id)
-        arrivals = self._clean(raw)
-        stored_row = F.struct(*self._columns).withField(self.key, plain_key(F.col(self.key)))
-        stored = self._newest_of(arrivals).select(self.key, stored_row.alias("replaced"))
-        candidates = first_per_key(self._keyed(arrivals), self.key, SOURCE_ROW).join(stored, self.key, "left")
+            return
+        key = null_safe_key(F.col(self.key)).alias("_key")
+        arrivals = first_per_key(self._clean(raw).select("*", key), "_key", SOURCE_ROW)
+        candidates = arrivals.join(self.lookup(raw).select(key, self._replaced), "_key", "left")
         wins = F.col("replaced").isNull() | (F.col(SOURCE_ROW) < F.col("replaced")[SOURCE_ROW])
-        self.upsert(batch_id, self._unkeyed(candidates.where(wins)))
-        return self.changes(batch_id)
-
-    def read(self) -> DataFrame:
-        """The current rows: all that were ever stored, less the few that others displaced."""
-        suspect, untouched = set_apart(self._versions(), self._displacing(), self.key)
-        return untouched.unionByName(self._undisplaced(suspect))
-
-    def related_to(self, wanted: DataFrame, column: str) -> DataFrame:
-        """The current rows whose value of `column` occurs in `wanted`, and perhaps others."""
-        return self._undisplaced(screen(self._versions(), wanted, column))
-
-    def joined_with(self, lookup: DataFrame, column: str) -> DataFrame:
-        """The current rows that match a row of `lookup`, in which `column` is unique, with that row's values."""
-        return self._undisplaced(lookup_join(screen(self._versions(), lookup, column), lookup, column))
+        self.upsert(batch_id, candidates.where(wins))
 
     def _clean(self, raw: DataFrame) -> DataFrame:
         if not isinstance(raw.schema[SOURCE_ROW].dataType, IntegralType):
             raise ValueError(f"the {self.export} export needs a numeric {SOURCE_ROW}, as batches may come in any order")
         position = F.coalesce(SOURCE_ROW, F.raise_error(f"a row of the {self.export} export has no {SOURCE_ROW}"))
         return clean_values(raw, self.export).withColumn(SOURCE_ROW, position).select(self._columns)
-
-    def _versions(self) -> DataFrame:
-        return self._scan(self._live()).select(self.schema.names)
-
-    def _displacing(self) -> DataFrame:
-        return self._versions().where(F.col("replaced")[SOURCE_ROW].isNotNull())
-
-    def _undisplaced(self, rows: DataFrame) -> DataFrame:
-        displaced = self._displacing().selectExpr(f"replaced.{self.key} AS _key", f"replaced.{SOURCE_ROW} AS _row")
-        return rows.join(displaced, F.expr(f"{self.key} <=> _key AND {SOURCE_ROW} = _row"), "left_anti")

@@ -17,14 +17,17 @@ class OrderFunnel(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._orders = ExportTable(spark, folder, "orders", ("order_status", SHIPPED_AT, RECEIVED_AT))
-        self._stages = KeyedTable(spark, f"{folder}/funnel", "stage", "stage string, orders long")
+        self._stages = KeyedTable(spark, f"{folder}/funnel", "stage", "stage string, orders long", buckets=1)
 
     def read_stream(self, landing: str, files_per_batch: int | None) -> DataFrame:
         return export_stream(self.spark, landing, "orders", files_per_batch)
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
-        changes = self._orders.merge(batch_id, batch.dropna(subset="order_id"))
-        added = changes.drop("replaced").withColumn("sign", F.lit(1))
+        if self._stages.has(batch_id):
+            return
+        self._orders.merge(batch_id, batch.dropna(subset="order_id"))
+        changes = self._orders.changes(batch_id)
+        added = changes.drop("order_id", "replaced").withColumn("sign", F.lit(1))
         displaced = changes.dropna(subset="replaced").select("replaced.*", F.lit(-1).alias("sign"))
         stages = funnel_stages()
         movements = (
@@ -33,7 +36,7 @@ class OrderFunnel(IncrementalJob):
             .unpivot([], list(stages), "stage", "orders")
         )
         counts = self._stages.read().unionByName(movements).groupBy("stage").agg(F.sum("orders").alias("orders"))
-        self._stages.replace(batch_id, counts.fillna(0))
+        self._stages.upsert(batch_id, counts.fillna(0))
 
     def result(self) -> DataFrame:
         counts = [

@@ -1,136 +1,165 @@
-"""A Parquet table that takes each batch of upserts exactly once, without being rewritten.
+"""A bucketed Parquet table that takes each batch of upserts exactly once.
 
-A batch writes only its changed rows, to a new folder, and then commits by creating one empty marker file. A stop at
-any point leaves the table as it was before or after the batch, and the markers tell which batches are in. Readers
-combine the last snapshot with the changes since, and every few batches these are folded into a new snapshot.
+A batch writes only its changed rows, as a new run of buckets, and commits with one numbered marker file that lists the
+runs. A stop at any point leaves the table as it was before or after the batch. All runs share their buckets, so Spark
+finds a key's newest row without shuffling the table, and a small batch opens only the buckets of its keys.
 """
 
+import json
 import re
 import uuid
-from typing import NamedTuple
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallwise.functions.text import null_safe_key, plain_key
+from stallwise.functions.text import null_safe_key
 from stallwise.operators.dedup import first_per_key
-from stallwise.operators.joins import stack
-from stallwise.operators.screening import screen, set_apart
-from stallwise.session import small_table
+from stallwise.operators.joins import lookup_join
+from stallwise.session import pin, shuffle_partitions, small_table
+from stallwise.sources.buckets import read_buckets, write_buckets
 from stallwise.sources.files import Files
 
 BatchId = int | str
 
 DELETED = "_deleted"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-
-
-class _Commit(NamedTuple):
-    """The parts of a marker's name, which is also the name of its data folder."""
-
-    number: str
-    kind: str
-    attempt: str
-    batch_id: str
-
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+_MAX_LISTED_KEYS = 10_000
+_MAX_BROADCAST_VALUES = 500_000
 
 
 class KeyedTable:
-    """A table in `folder` with one row per value of the text column `key`, null included. It has one writer."""
+    """A table in `folder` with one row per value of the text column `key`, null included. It has one writer.
 
-    # Batches between snapshots: more of them means less rewriting, and more to combine on reading.
-    compact_after = 16
+    The first batch fixes the number of `buckets`, by default to the session's number of shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, schema: StructType | str):
+    # So many runs of the same generation are merged into one of the next, so a row is rewritten only a few times ever.
+    compact_after = 8
+
+    def __init__(
+        self, spark: SparkSession, folder: str, key: str, schema: StructType | str, buckets: int | None = None
+    ):
         self.key = key
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._spark, self._files, self._folder = spark, Files(spark), folder
-        self._stored_schema = StructType(list(self.schema)).add(DELETED, "boolean").add("_commit", "long")
-        markers = self._files.sizes(f"{folder}/commits")
-        self._commits = [_Commit(*path.rpartition("/")[2].split("-", 3)) for path in markers]
+        self._spark, self._files = spark, Files(spark)
+        self._folder = self._files.qualified(folder)
+        marks = StructType.fromDDL(f"_key string, {DELETED} boolean, _commit long")
+        self._stored_schema = StructType([*self.schema, *marks])
+        self._commits = self._count_commits()
+        self._state = {"buckets": buckets or shuffle_partitions(spark), "batch": None, "runs": []}
+        if self._commits:
+            self._state = json.loads(self._files.read(self._marker(self._commits - 1)))
+        self._merged_away: list[str] = []
+
+    @property
+    def last_batch(self) -> str | None:
+        return self._state["batch"]
 
     def has(self, batch_id: BatchId) -> bool:
         """Whether this batch is already in the table."""
-        return any(commit.batch_id == str(batch_id) for commit in self._commits)
+        return str(batch_id) == self.last_batch or self._files.exists(self._receipt(batch_id))
 
     def read(self) -> DataFrame:
-        """The current rows. Of a large snapshot, only the rows whose keys may have changed since are shuffled."""
-        snapshot, later = self._scan(self._live()[:1]), self._keyed(self._scan(self._live()[1:]))
-        suspect, untouched = set_apart(self._keyed(snapshot), later, self.key)
-        return self._rows(stack([untouched, suspect.join(later, self.key, "left_anti"), self._newest(later)]))
+        """The current rows."""
+        return self._current(self._scan(self._state["runs"]))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`."""
-        keys = self._keyed(wanted.select(self.key)).distinct()
-        return self._rows(self._newest_of(wanted).join(keys, self.key, "left_semi"))
-
-    def candidates(self, wanted: DataFrame) -> DataFrame:
-        """The rows of `lookup` and perhaps others, which saves a join where the caller matches the keys anyway."""
-        return self._rows(self._newest_of(wanted))
+        """The current rows of the keys that occur in `wanted`. Only those keys are shuffled."""
+        versions, buckets = self._scan(self._state["runs"]), self._state["buckets"]
+        if not self._commits:
+            return self._current(versions)
+        keys = pin(wanted.select(null_safe_key(F.col(self.key)).alias("_key")).distinct())
+        # Spark skips buckets for listed keys only. Many more keys than buckets would leave none to skip.
+        most = min(4 * buckets, _MAX_LISTED_KEYS)
+        if len(listed := keys.take(most + 1)) <= most:
+            return self._current(versions.where(F.col("_key").isin([key for (key,) in listed])))
+        return self._current(versions.join(keys.repartition(buckets, "_key").hint("shuffle_hash"), "_key", "semi"))
+
+    def related_to(self, wanted: DataFrame, column: str) -> DataFrame:
+        """The current rows that have, or once had, one of `wanted`'s values in the text `column`, null included.
+
+        Unless nothing is wanted, this scans that column and the key in all buckets.
+        """
+        value = null_safe_key(F.col(column)).alias("_value")
+        values = pin(wanted.select(value).distinct())
+        if not (count := values.count()):
+            return self._current(self._scan([]))
+        stored = self._scan(self._state["runs"]).select(self.key, value)
+        if count <= _MAX_BROADCAST_VALUES:
+            return self.lookup(stored.join(F.broadcast(values), "_value", "semi"))
+        return self.lookup(lookup_join(stored, values, "_value"))
 
     def changes(self, batch_id: BatchId) -> DataFrame:
-        """The rows that a committed batch inserted or replaced."""
-        commits = [commit for commit in self._commits if (commit.kind, commit.batch_id) == (_CHANGES, str(batch_id))]
-        return self._scan(commits).where(~F.col(DELETED)).select(self.schema.names)
+        """The rows that a recent batch inserted or replaced."""
+        is_last = str(batch_id) == self.last_batch
+        run = self._state["runs"][-1] if is_last else self._files.read(self._receipt(batch_id))
+        rows = self._spark.read.schema(self._stored_schema).parquet(self._path(run))
+        return rows.where(~F.col(DELETED)).select(self.schema.names)
 
     def upsert(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Insert or replace `rows`, one per key, unless the batch is already in. A true `_deleted` removes the key."""
         if self.has(batch_id):
             return
-        self._commit(_CHANGES, batch_id, rows)
-        if len(self._live()) > self.compact_after:
-            self._commit(_SNAPSHOT, batch_id, self.read())
-
-    def replace(self, batch_id: BatchId, rows: DataFrame) -> None:
-        """Make `rows` the whole table, unless the batch is already in. This suits a few rows that all change."""
-        if not self.has(batch_id):
-            self._commit(_SNAPSHOT, batch_id, rows)
-
-    def superseded_folders(self) -> list[str]:
-        """Data folders that the table no longer needs, for a retention job to remove once older readers are done."""
-        last_batch = self._commits[-1].batch_id if self._commits else None
-        replaced = self._commits[: len(self._commits) - len(self._live())]
-        return [self._path(commit) for commit in replaced if commit.batch_id != last_batch]
-
-    def _live(self) -> list[_Commit]:
-        snapshots = [index for index, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
-        return self._commits[max(snapshots, default=0) :]
-
-    def _path(self, commit: _Commit) -> str:
-        return f"{self._folder}/data/{commit.name}"
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            return small_table(self._spark, [], self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*map(self._path, commits))
-
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.key, null_safe_key(F.col(self.key)))
-
-    def _unkeyed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.key, plain_key(F.col(self.key)))
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, self.key, "-_commit")
+        marks = {
+            "_key": null_safe_key(F.col(self.key)),
+            DELETED: F.col(DELETED) if DELETED in rows.columns else F.lit(False),
+            "_commit": F.lit(self._commits),
+        }
+        earlier = self._state["runs"]
+        runs = [*self._compacted(earlier), self._write(rows.withColumns(marks), generation=0)]
+        if self.last_batch is not None and not self._files.exists(self._receipt(self.last_batch)):
+            self._files.write(self._receipt(self.last_batch), earlier[-1])
+        state = self._state | {"batch": str(batch_id), "runs": runs}
+        try:
+            self._files.write(self._marker(self._commits), json.dumps(state))
+        except FileExistsError as error:
+            raise RuntimeError(f"{self._folder} was changed by another writer; open it again and retry") from error
+        self._state, self._commits = state, self._commits + 1
+        if merged_away := [run for run in earlier if run not in runs]:
+            # Readers have had the time since the merge before this one to finish with these.
+            for run in self._merged_away:
+                self._files.discard(self._path(run))
+            self._merged_away = merged_away
+
+    def _marker(self, number: int) -> str:
+        return f"{self._folder}/commits/{number:010d}"
+
+    def _receipt(self, batch_id: BatchId) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(batch_id)):
+            raise ValueError(f"a batch id may hold only letters, digits, '_', '.' and '-', unlike {batch_id!r}")
+        return f"{self._folder}/batches/batch-{batch_id}"
 
-    def _newest_of(self, wanted: DataFrame) -> DataFrame:
-        return self._newest(self._keyed(screen(self._scan(self._live()), wanted, self.key)))
+    def _path(self, run: str) -> str:
+        return f"{self._folder}/data/{run}"
 
-    def _rows(self, newest: DataFrame) -> DataFrame:
-        return self._unkeyed(newest).where(~F.col(DELETED)).select(self.schema.names)
+    def _count_commits(self) -> int:
+        """Markers are numbered without gaps, so a search finds the last one without listing them."""
+        limit = 1
+        while self._files.exists(self._marker(limit - 1)):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, limit // 2, key=lambda n: not self._files.exists(self._marker(n)))
 
-    def _commit(self, kind: str, batch_id: BatchId, rows: DataFrame) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", str(batch_id)):
-            raise ValueError(f"a batch id may hold only letters, digits, '_', '.' and '-', unlike {batch_id!r}")
-        number = len(self._commits)
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex, str(batch_id))
-        marks = {DELETED: F.col(DELETED) if DELETED in rows.columns else F.lit(False), "_commit": F.lit(number)}
-        rows.withColumns(marks).to(self._stored_schema).write.parquet(self._path(commit))
-        if self._files.any_match(f"{self._folder}/commits/{commit.number}-*"):
-            raise RuntimeError(f"{self._folder} was changed by another writer; open it again and repeat the batch")
-        self._files.write(f"{self._folder}/commits/{commit.name}")
-        self._commits.append(commit)
+    def _scan(self, runs: list[str]) -> DataFrame:
+        if not runs:
+            return small_table(self._spark, [], self._stored_schema)
+        pattern = self._path("{" + ",".join(runs) + "}")
+        return read_buckets(self._spark, pattern, self._stored_schema, "_key", self._state["buckets"])
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, "_key", "-_commit").where(~F.col(DELETED)).select(self.schema.names)
+
+    def _write(self, rows: DataFrame, generation: int) -> str:
+        run = f"{generation}-{uuid.uuid4().hex}"
+        write_buckets(rows.to(self._stored_schema), self._files.claim(self._path(run)), "_key", self._state["buckets"])
+        return run
+
+    def _compacted(self, runs: list[str]) -> list[str]:
+        """Merge the youngest generation if it is full, with each older one that the result would fill."""
+        due, generation = [], 0
+        while len(peers := [run for run in runs if run.startswith(f"{generation}-")]) + bool(due) >= self.compact_after:
+            due, generation = peers + due, generation + 1
+        if not due:
+            return runs
+        older, newest = runs[: -len(due)], first_per_key(self._scan(due), "_key", "-_commit")
+        return [*older, self._write(newest if older else newest.where(~F.col(DELETED)), generation)]

@@ -22,7 +22,7 @@ class PaymentMix(IncrementalJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._counts = KeyedTable(
-            spark, f"{folder}/payment_counts", "payment_type", "payment_type string, payment_count long"
+            spark, f"{folder}/payment_counts", "payment_type", "payment_type string, payment_count long", buckets=1
         )
 
     def read_stream(self, landing: str, files_per_batch: int | None) -> DataFrame:

@@ -1,95 +1,114 @@
-"""Sales totals, kept current as sold units arrive. The orders are known from the start."""
+"""Sales totals, kept current as sold units arrive.
 
-from functools import cached_property
+A ledger holds what is known of each order and the totals of its units. Units count once their order is known to be
+delivered, whichever of the two comes first, and stop counting if newer orders say otherwise.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stallwise.cleaning.tables import clean_items
-from stallwise.facts import PURCHASED_AT, is_delivered, item_totals, per_month
-from stallwise.functions.arithmetic import MONEY_TOTAL, or_zero, ratio, total_or_zero
+from stallwise.facts import PURCHASED_AT, is_delivered, item_totals
+from stallwise.functions.arithmetic import MONEY_TOTAL, or_zero, ratio
+from stallwise.functions.dates import month_label
 from stallwise.operators.joins import stack
-from stallwise.operators.screening import screen
-from stallwise.session import pin
 from stallwise.streaming.job import IncrementalJob, export_stream
-from stallwise.streaming.keyed_table import BatchId, KeyedTable
+from stallwise.streaming.keyed_table import DELETED, BatchId, KeyedTable
+
+_UNIT_TOTALS = ("revenue", "item_rows", "priced_rows")
+_UNIT_COLUMNS = f"revenue {MONEY_TOTAL}, item_rows long, priced_rows long"
 
 
 class _SalesJob(IncrementalJob):
-    """A job fed with raw item rows, which count if they belong to one of the delivered clean `orders`."""
+    """A job fed with raw item rows, which it totals by a `key` that follows from their order.
+
+    `orders` are clean orders, which are entered in the ledger before the next batch. Leave them out to go on with those
+    entered earlier, or name them by an `orders_version`, so that the same ones are never read twice.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
+    table: str
+    key: str
+    buckets: int | None = None
+
+    def __init__(
+        self, spark: SparkSession, folder: str, orders: DataFrame | None = None, orders_version: str | None = None
+    ):
         super().__init__(spark, folder)
-        self._orders = orders
+        self._orders, self._orders_batch = orders, f"orders-{orders_version or uuid.uuid4().hex}"
+        self._entry = StructType.fromDDL(f"counts_for string, {_UNIT_COLUMNS}")
+        entries = StructType().add("order_id", "string").add("entry", self._entry).add("previous", self._entry)
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", "order_id", entries)
+        totals = f"{self.key} string, {_UNIT_COLUMNS}, orders long"
+        self._totals = KeyedTable(spark, f"{folder}/{self.table}", self.key, totals, self.buckets)
 
-    @cached_property
-    def _delivered(self) -> DataFrame:
-        """Prepared for the first new batch, so that a replay or a look at the result does not read the orders."""
-        return pin(self._orders.where(is_delivered()).select("order_id", "customer_id", PURCHASED_AT))
+    def _key_of_order(self) -> Column:
+        return F.col(self.key)
 
     def read_stream(self, landing: str, files_per_batch: int | None) -> DataFrame:
+        self._enter_orders()
         return export_stream(self.spark, landing, "items", files_per_batch)
 
-    def _order_sales(self, batch: DataFrame) -> DataFrame:
-        return screen(self._delivered, batch, "order_id").join(item_totals(clean_items(batch)), "order_id")
+    def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
+        self._enter_orders()
+        added = {name: or_zero(name) + or_zero(f"previous.{name}") for name in _UNIT_TOTALS}
+        self._post(batch_id, item_totals(clean_items(batch)), added)
+
+    def _enter_orders(self) -> None:
+        if self._orders is not None:
+            counts_for = F.when(is_delivered(), self._key_of_order())
+            self._post(self._orders_batch, self._orders.dropna(subset="order_id"), {"counts_for": counts_for})
+
+    def _post(self, batch_id: BatchId, news: DataFrame, updates: Mapping[str, Column]) -> None:
+        """Update some fields of the entries of the orders in `news`, after finishing what a stop has left undone."""
+        self._carry_over()
+        if self._ledger.has(batch_id):
+            return
+        fields = [updates.get(name, F.col("previous")[name]) for name in self._entry.names]
+        stored = self._ledger.lookup(news).select("order_id", F.col("entry").alias("previous"))
+        entries = news.join(stored, "order_id", "left").withColumn("entry", F.struct(fields).cast(self._entry))
+        self._ledger.upsert(batch_id, entries.where("NOT entry <=> previous"))
+        self._carry_over()
+
+    def _carry_over(self) -> None:
+        """Add the ledger's last changes to the totals, and take back the entries that they replaced."""
+        batch_id = self._ledger.last_batch
+        if batch_id is None or self._totals.has(batch_id):
+            return
+        changes = self._ledger.changes(batch_id)
+        movements = stack(
+            changes.select(f"{side}.*")
+            .dropna(subset=["counts_for", "item_rows"])
+            .select("counts_for", *[F.col(name) * sign for name in _UNIT_TOTALS], F.lit(sign))
+            .toDF(*self._totals.schema.names)
+            for side, sign in (("entry", 1), ("previous", -1))
+        )
+        sums = [F.sum(name).alias(name) for name in (*_UNIT_TOTALS, "orders")]
+        totals = movements.union(self._totals.lookup(movements)).groupBy(self.key).agg(*sums)
+        self._totals.upsert(batch_id, totals.withColumn(DELETED, F.col("orders") == 0))
 
 
 class MonthlyRevenue(_SalesJob):
-    """Revenue and orders per purchase month. Counted orders are remembered, as their units may come in any batches."""
+    """Revenue and orders per purchase month. An order counts once, in however many batches its units come."""
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
-        super().__init__(spark, folder, orders.dropna(subset=PURCHASED_AT))
-        self._counted = KeyedTable(
-            spark, f"{folder}/counted_orders", "order_id", f"order_id string, {PURCHASED_AT} timestamp_ntz"
-        )
-        self._months = KeyedTable(
-            spark, f"{folder}/monthly_revenue", "month", f"month string, revenue {MONEY_TOTAL}, orders long"
-        )
+    table, key, buckets = "monthly_revenue", "month", 1
 
-    def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
-        if self._months.has(batch_id):
-            return
-        sold = pin(self._order_sales(batch))
-        self._counted.upsert(batch_id, sold.join(self._counted.candidates(sold), "order_id", "left_anti"))
-        news = stack([sold, self._counted.changes(batch_id).withColumn("first_seen", F.lit(True))])
-        gains = per_month(news, F.sum("revenue").alias("revenue"), F.count("first_seen").alias("orders"))
-        totals = (
-            gains.unionByName(self._months.lookup(gains))
-            .groupBy("month")
-            .agg(total_or_zero("revenue").alias("revenue"), F.sum("orders").alias("orders"))
-        )
-        self._months.upsert(batch_id, totals)
+    def _key_of_order(self) -> Column:
+        return month_label(F.col(PURCHASED_AT))
 
     def result(self) -> DataFrame:
-        return self._months.read()
+        return self._totals.read().select("month", "revenue", "orders")
 
 
 class CustomerSpend(_SalesJob):
     """Each known customer's units and spend. A batch's sums are added to the stored ones of its customers only."""
 
-    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
-        super().__init__(spark, folder, orders.dropna(subset="customer_id"))
-        self._customers = KeyedTable(
-            spark,
-            f"{folder}/customer_spend",
-            "customer_id",
-            f"customer_id string, item_rows long, priced_rows long, total_spend {MONEY_TOTAL}, avg_item_price double",
-        )
-
-    def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
-        if self._customers.has(batch_id):
-            return
-        sums = [F.sum(name).alias(name) for name in ("item_rows", "priced_rows", "total_spend")]
-        sold = self._order_sales(batch).withColumn("total_spend", or_zero("revenue"))
-        gains = pin(sold.groupBy("customer_id").agg(*sums))
-        totals = (
-            stack([gains.withColumn("touched", F.lit(True)), self._customers.candidates(gains)])
-            .groupBy("customer_id")
-            .agg(*sums, F.bool_or("touched").alias("touched"))
-            .where("touched")
-        )
-        mean_price = or_zero(ratio(F.col("total_spend"), F.col("priced_rows")))
-        self._customers.upsert(batch_id, totals.withColumn("avg_item_price", mean_price))
+    table, key = "customer_spend", "customer_id"
 
     def result(self) -> DataFrame:
-        return self._customers.read()
+        mean_price = or_zero(ratio(F.col("revenue"), F.col("priced_rows"))).alias("avg_item_price")
+        spend = F.col("revenue").alias("total_spend")
+        return self._totals.read().select("customer_id", "item_rows", "priced_rows", spend, mean_price)

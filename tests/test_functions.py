@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallwise.functions.dates import elapsed_days, month_label
 from stallwise.functions.parsing import to_measure, to_money, to_timestamp, to_whole
-from stallwise.functions.text import null_safe_key, plain_key, trim_title, trim_upper
+from stallwise.functions.text import null_safe_key, trim_title, trim_upper
 from stallwise.session import overriding, small_table
 
 WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(filter(str.isspace, map(chr, range(0x20, 0x3001))))
@@ -90,10 +90,9 @@ def test_every_kind_of_white_space_is_trimmed_at_the_ends_only(spark):
     assert list(applied(spark, to_whole, [f"{WHITE_SPACE}4{WHITE_SPACE}"]).values()) == [4]
 
 
-def test_null_safe_keys_are_distinct_and_reversible(spark):
+def test_null_safe_keys_are_distinct_and_never_null(spark):
     keys = [None, "", "=", "a", "=a"]
     assert len(set(applied(spark, null_safe_key, keys).values()) - {None}) == len(keys)
-    assert applied(spark, lambda key: plain_key(null_safe_key(key)), keys) == {key: key for key in keys}
 
 
 def test_days_and_months_ignore_midnight_and_daylight_saving(spark):

@@ -1,4 +1,4 @@
-"""Upserts are applied exactly once, whatever fails in between."""
+"""Upserts are applied exactly once, whatever fails in between, and cost what the batch does and not the table."""
 
 import random
 from pathlib import Path
@@ -6,21 +6,34 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from stallwise.operators import screening
 from stallwise.session import small_table
+from stallwise.streaming import keyed_table
 from stallwise.streaming.keyed_table import KeyedTable
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, final_plan
 
 SCHEMA = "name string, amount int"
 
 
-@pytest.mark.parametrize("unscreened_bytes", [screening.MAX_UNSCREENED_BYTES, 0])
-def test_table_follows_a_dictionary_through_reopening_and_compaction(spark, tmp_path, monkeypatch, unscreened_bytes):
-    monkeypatch.setattr(screening, "MAX_UNSCREENED_BYTES", unscreened_bytes)
+def numbers(spark, *bounds: int):
+    return spark.range(*bounds).selectExpr("string(id) AS name", "int(id) AS amount")
+
+
+def steps_above_scan(plan: str) -> list[str]:
+    """The operators through which the rows of the plan's file scan pass."""
+    above = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [*[step for step in above if step[0] < depth], (depth, line)]
+        if "FileScan" in line:
+            return [step for _, step in above]
+    raise AssertionError("the plan scans no file")
+
+
+def test_table_follows_a_dictionary_through_reopening_and_compaction(spark, tmp_path):
     chance, keys, expected = random.Random(2), [None, "", "a", "b", "c", "=a"], {}
-    for batch in range(8):
-        table = KeyedTable(spark, str(tmp_path), "name", SCHEMA)
-        table.compact_after = 3
+    for batch in range(9):
+        table = KeyedTable(spark, str(tmp_path), "name", SCHEMA, buckets=2 + batch)
+        table.compact_after = 2
         rows = [(key, chance.choice([None, batch]), chance.random() < 0.3) for key in chance.sample(keys, 3)]
         table.upsert(f"day-{batch}", small_table(spark, rows, f"{SCHEMA}, _deleted boolean"))
         written = {key: amount for key, amount, deleted in rows if not deleted}
@@ -32,9 +45,42 @@ def test_table_follows_a_dictionary_through_reopening_and_compaction(spark, tmp_
 
     table.upsert("day-0", small_table(spark, [("replayed", 1)], SCHEMA))
     assert_same_rows(table.read(), expected.items())
-    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert in_use.isdisjoint(superseded) and in_use | superseded == {path.name for path in tmp_path.glob("data/*")}
+    assert sorted({Path(file).parent.name[0] for file in table.read().inputFiles()}) == ["0", "3"]
+    assert len(list(tmp_path.glob("data/*"))) == 9 + 4
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_stored_rows_are_never_shuffled_and_one_key_opens_one_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "name", SCHEMA, buckets=8)
+    table.upsert(0, numbers(spark, 2_000))
+    table.upsert(1, numbers(spark, 1_000, 3_000))
+    one_key = table.lookup(numbers(spark, 1_500, 1_501))
+    for result, rows in [(table.read(), 3_000), (table.lookup(numbers(spark, 500, 1_500)), 1_000), (one_key, 1)]:
+        assert not any("Exchange" in step for step in steps_above_scan(final_plan(result)))
+        assert len(result.collect()) == rows
+    assert "SelectedBucketsCount: 1 out of 8" in final_plan(one_key)
+    assert spark.catalog.listTables(pattern="stallwise_*") == []
+
+
+@pytest.mark.parametrize("broadcast_values", [100, 0])
+def test_rows_are_found_by_another_column(spark, tmp_path, monkeypatch, broadcast_values):
+    monkeypatch.setattr(keyed_table, "_MAX_BROADCAST_VALUES", broadcast_values)
+    table = KeyedTable(spark, str(tmp_path), "name", "name string, team string")
+    table.upsert(0, small_table(spark, [("a", "x"), ("b", None), ("c", "y"), ("d", "x")], table.schema))
+    table.upsert(1, small_table(spark, [("d", "moved")], table.schema))
+    related = table.related_to(small_table(spark, [("x",), (None,)], "team string"), "team")
+    assert_same_rows(related, [("a", "x"), ("b", None), ("d", "moved")])
+
+
+def test_writer_removes_only_merged_runs_of_its_own(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), "name", SCHEMA).upsert("earlier", numbers(spark, 1))
+    (earlier,) = tmp_path.glob("data/*")
+    table = KeyedTable(spark, str(tmp_path), "name", SCHEMA)
+    table.compact_after = 2
+    for batch in range(1, 5):
+        table.upsert(batch, numbers(spark, batch, batch + 1))
+    assert earlier.exists() and len(list(tmp_path.glob("data/0-*"))) == 4
+    assert_same_rows(table.read(), numbers(spark, 5))
 
 
 def test_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

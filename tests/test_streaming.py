@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallwise import RawExports, open_warehouse
 from stallwise.definitions import standalone_sql
-from stallwise.operators import screening
+from stallwise.session import small_table
 from stallwise.sources.files import Files
 from stallwise.sources.schemas import EXPORTS
 from stallwise.streaming.churn_labels import ChurnLabels
@@ -36,8 +36,9 @@ JOBS = [
 
 
 def open_job(job_class, spark, target, folder):
-    orders = [open_warehouse(spark, folder)["orders"]] if job_class in (MonthlyRevenue, CustomerSpend) else []
-    return job_class(spark, str(target), *orders)
+    if job_class in (MonthlyRevenue, CustomerSpend):
+        return job_class(spark, str(target), open_warehouse(spark, folder)["orders"], orders_version="only")
+    return job_class(spark, str(target))
 
 
 @pytest.mark.parametrize("job_class, tables, last_table, definition", JOBS)
@@ -53,10 +54,10 @@ def test_stream_equals_batch_despite_stops(spark, odd_folder, tmp_path, job_clas
     def stop_at_last_commit(after_it: bool) -> None:
         write = Files.write
 
-        def write_and_stop(files, path):
+        def write_and_stop(files, path, text):
             is_last = f"/{last_table}/commits/" in path
             if after_it or not is_last:
-                write(files, path)
+                write(files, path, text)
             if is_last:
                 raise OSError("stopped on purpose")
 
@@ -82,12 +83,8 @@ def test_stream_of_nothing(spark, empty_folder, tmp_path, job_class, tables, las
 
 
 @pytest.mark.parametrize("job_class, tables, last_table, definition", JOBS)
-def test_result_is_the_same_when_stored_rows_are_screened(
-    spark, small_folder, tmp_path, monkeypatch, job_class, tables, last_table, definition
-):
-    # So small a filter drops some of the unwanted rows and lets the others through.
-    monkeypatch.setattr(screening, "FILTER_WORDS", 8)
-    monkeypatch.setattr(screening, "MAX_UNSCREENED_BYTES", 0)
+@pytest.mark.usefixtures("without_broadcasts")
+def test_stream_of_larger_batches(spark, small_folder, tmp_path, job_class, tables, last_table, definition):
     for table in tables:
         RawExports(spark, small_folder)[table].repartition(3).write.parquet(str(tmp_path / EXPORTS[table].file_stem))
     result = open_job(job_class, spark, tmp_path / "job", small_folder).catch_up(str(tmp_path), files_per_batch=2)
@@ -145,7 +142,7 @@ def test_last_rows_first_and_through_compaction(spark, odd_folder, tmp_path, mon
             os.utime(path, (part, part))
     result = job_class(spark, str(tmp_path / "job")).catch_up(str(tmp_path), files_per_batch=1)
     assert_matches_sql(result, odd_folder, standalone_sql(definition))
-    assert list(tmp_path.glob("job/orders/commits/*snapshot*"))
+    assert list(tmp_path.glob("job/orders/data/1-*"))
 
 
 def test_file_with_an_old_date_still_counts(spark, tmp_path):
@@ -155,3 +152,37 @@ def test_file_with_an_old_date_still_counts(spark, tmp_path):
         os.utime(path, (modified, modified))
         mix = PaymentMix(spark, str(tmp_path / "job")).catch_up(str(tmp_path))
     assert_same_rows(mix, [("voucher", 2, 100.0)])
+
+
+def test_units_wait_for_their_order_and_follow_its_status(spark, six_orders_folder, tmp_path):
+    orders, items = open_warehouse(spark, six_orders_folder)["orders"], RawExports(spark, six_orders_folder)["items"]
+    job = MonthlyRevenue(spark, str(tmp_path), orders.where("order_id = 'o1'"))
+    job.apply(items, "monday")
+    assert_same_rows(job.result(), [("2018-01", 150, 1)])
+
+    later = orders.withColumn("order_status", F.expr("if(order_id = 'o1', 'canceled', order_status)"))
+    job = MonthlyRevenue(spark, str(tmp_path), later, "tuesday")
+    job.apply(items.where("order_id = 'o4'"), "tuesday")
+    assert_same_rows(job.result(), [("2018-02", 110, 2), ("2018-04", 40, 1)])
+
+    unreadable = later.where(F.raise_error("the same orders were read again").isNull())
+    job = MonthlyRevenue(spark, str(tmp_path), unreadable, "tuesday")
+    job.apply(items.where("order_id = 'o4'"), "wednesday")
+    assert_same_rows(job.result(), [("2018-02", 110, 2), ("2018-04", 60, 1)])
+
+
+def test_history_is_read_only_for_a_customer_who_loses_their_last_purchase(spark, tmp_path, monkeypatch):
+    def arrive(number: int, *orders: tuple) -> None:
+        rows = [(position, order, "guest", None, day, None, None, None, None) for position, order, day in orders]
+        job.apply(small_table(spark, rows, EXPORTS["orders"].schema), number)
+
+    def counting(table, wanted, column):
+        recounted.append(wanted.count())
+        return related_to(table, wanted, column)
+
+    job, related_to, recounted = ChurnLabels(spark, str(tmp_path)), KeyedTable.related_to, []
+    monkeypatch.setattr(KeyedTable, "related_to", counting)
+    arrive(0, (5, "old", "2023-01-01"), (6, "last", "2024-01-01"))
+    arrive(1, (1, "old", "2022-01-01"))
+    arrive(2, (2, "last", None))
+    assert recounted == [0, 0, 1] and job.result().first().last_purchase_date.year == 2022
