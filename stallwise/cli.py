@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stallwise.catalog import QUERIES
 from stallwise.plans.churn_study import rescore_customers
 from stallwise.plans.loading import load_database, load_warehouse
-from stallwise.session import build_session
+from stallwise.selection import Selection
+from stallwise.session import build_session, small_table
 from stallwise.sources.database import Database
 from stallwise.sources.exports import read_export
 from stallwise.sources.schemas import EXPORTS
 from stallwise.sources.tables import replace_table
+from stallwise.sources.versions import Versions
 from stallwise.streaming.churn_labels import ChurnLabels
 from stallwise.streaming.delivery_reviews import DeliveryReviews
 from stallwise.streaming.funnel import OrderFunnel
@@ -23,7 +25,7 @@ from stallwise.streaming.ingest import CustomersIngest, OrdersIngest
 from stallwise.streaming.job import IncrementalJob
 from stallwise.streaming.payment_mix import PaymentMix
 from stallwise.streaming.sales import CustomerSpend, MonthlyRevenue
-from stallwise.warehouse import open_warehouse
+from stallwise.warehouse import Load, open_warehouse
 
 STREAMS = {
     "orders": OrdersIngest,
@@ -44,6 +46,7 @@ MERGED_EXPORTS = {
     "customer_spend": "items",
 }
 _FOLDER_HELP = "a stored warehouse or a folder of raw exports"
+_SOURCE_HELP = "a stored warehouse, a folder of raw exports or the JDBC address of a database"
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -58,25 +61,40 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _database(url: str, args: argparse.Namespace) -> Database:
+    return Database(url, json.loads(args.properties.read_text()) if args.properties else {}, args.connections)
+
+
+def _source(args: argparse.Namespace) -> str | Database:
+    return _database(args.folder, args) if args.folder.startswith("jdbc:") else args.folder
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return load_database(spark, open_warehouse(spark, args.folder), Database(args.url, properties, args.connections))
+    return load_database(spark, open_warehouse(spark, args.folder), _database(args.url, args))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    query = QUERIES[args.query]
-    if "target" in inspect.signature(query).parameters:
-        return query(spark, args.folder, args.target)
-    result = query(spark, args.folder)
-    return replace_table(result, args.target, args.query) if args.target else result
+    query, selection = QUERIES[args.query], Selection(args.first_month, args.last_month, args.state)
+    accepted, offered = inspect.signature(query).parameters, {}
+    if selection != Selection():
+        offered = {"selection": selection, "selections": {"selected": selection}}
+        if offered.keys().isdisjoint(accepted):
+            raise SystemExit(f"{args.query} takes no period or state")
+    options = {name: value for name, value in (offered | {"target": args.target}).items() if name in accepted}
+    result = query(spark, _source(args), **options)
+    return replace_table(result, args.target, args.query) if args.target and "target" not in accepted else result
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = open_warehouse(spark, args.folder)
+    warehouse = Selection(args.first_month, args.last_month, args.state).of(open_warehouse(spark, _source(args)))
     (warehouse.by_person() if args.by_person else warehouse).register_views()
     return spark.sql(args.statement)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return small_table(spark, zip(Versions(spark, args.folder).superseded()), "path string")
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return rescore_customers(open_warehouse(spark, args.folder), args.study, args.target)
 
@@ -85,8 +103,10 @@ def _open_job(spark: SparkSession, args: argparse.Namespace) -> IncrementalJob:
     if args.job in STREAMS:
         return STREAMS[args.job](spark, args.target)
     if not args.orders:
-        raise SystemExit(f"{args.job} needs --orders")
-    return SALES_STREAMS[args.job](spark, args.target, open_warehouse(spark, args.orders)["orders"])
+        return SALES_STREAMS[args.job](spark, args.target)
+    load = Load.current(spark, args.orders)
+    orders = load.read_table("orders") if load else open_warehouse(spark, args.orders)["orders"]
+    return SALES_STREAMS[args.job](spark, args.target, orders, load and load.path.rpartition("/")[2])
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,19 +150,28 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, "replace the clean tables in a relational database")
     publish.add_argument("folder", help=_FOLDER_HELP)
     publish.add_argument("url", help="the JDBC address of the database")
-    publish.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as user and password")
-    publish.add_argument("--connections", type=int, default=Database.max_connections, help="at most, per table")
 
     run = command("run", _run, "run one query")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name shown by the list command")
-    run.add_argument("folder", help=_FOLDER_HELP)
+    run.add_argument("folder", help=_SOURCE_HELP)
     run.add_argument("--target", help="the folder in which to store the result")
 
     sql = command("sql", _sql, "run Spark SQL over the clean tables and the sales fact")
-    sql.add_argument("folder", help=_FOLDER_HELP)
+    sql.add_argument("folder", help=_SOURCE_HELP)
     sql.add_argument("statement")
     sql.add_argument("--by-person", action="store_true", help="let customer_id name a person instead of an account")
 
+    for connecting in (publish, run, sql):
+        connecting.add_argument("--properties", type=Path, help="a JSON file of JDBC properties, such as the login")
+        connecting.add_argument("--connections", type=int, default=Database.max_connections, help="at most, per table")
+    for filtering in (run, sql):
+        filtering.add_argument("--from", dest="first_month", metavar="YYYY-MM", help="the first purchase month")
+        filtering.add_argument("--to", dest="last_month", metavar="YYYY-MM", help="the last purchase month")
+        filtering.add_argument("--state", help="the state of the customers")
+
+    superseded = command("superseded", _superseded, "list the replaced versions that a retention job may remove")
+    superseded.add_argument("folder", help="a warehouse or the target of a job")
+
     score = command("score", _score, "score customers with the model of an earlier churn study")
     score.add_argument("folder", help=_FOLDER_HELP)
     score.add_argument("study", help="the target folder of churn_model_run")
@@ -161,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for incremental in (stream, merge):
         incremental.add_argument("target", help="the folder of this job's tables and checkpoint")
-        incremental.add_argument("--orders", help=f"{_FOLDER_HELP}, for the jobs that follow sold units")
+        incremental.add_argument("--orders", help=f"{_FOLDER_HELP}, with new orders for a job that follows units")
     return parser
 
 

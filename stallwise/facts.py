@@ -4,6 +4,8 @@ Revenue is always the sum of item prices over delivered orders, without freight.
 to one row per order before they meet the orders, so they never multiply each other and a huge order stays one row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ PROMISED_AT = "order_estimated_delivery_date"
 # The columns of an order that sales reports read, and those that delivery reports add.
 SALE_COLUMNS = ("order_id", "customer_id", "order_status", PURCHASED_AT)
 DELIVERY_COLUMNS = (RECEIVED_AT, PROMISED_AT)
+SCORE_COLUMNS = ("score_sum", "scored_rows")
 
 
 def is_delivered() -> Column:
@@ -64,9 +67,15 @@ def review_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def delivered_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The sales fact: one row per sold unit of a delivered order."""
-    delivered = orders.where(is_delivered()).select("order_id", "customer_id", PURCHASED_AT)
+def first_purchases(orders: DataFrame) -> DataFrame:
+    """The earliest purchase time of each known customer."""
+    dated = orders.dropna(subset=["customer_id", PURCHASED_AT])
+    return dated.groupBy("customer_id").agg(F.min(PURCHASED_AT).alias(PURCHASED_AT))
+
+
+def delivered_sales(orders: DataFrame, items: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
+    """The sales fact: one row per sold unit of a delivered order, followed by any further `order_columns`."""
+    delivered = orders.where(is_delivered()).select("order_id", "customer_id", PURCHASED_AT, *order_columns)
     units = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     return lookup_join(units, delivered, "order_id").select(
         "order_id",
@@ -78,6 +87,7 @@ def delivered_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
         month_label(F.col(PURCHASED_AT)).alias("month"),
         "price",
         "freight_value",
+        *order_columns,
     )
 
 
@@ -92,13 +102,11 @@ def roll_up_sales(sales: DataFrame) -> DataFrame:
     return sales.groupBy("order_id", "customer_id", PURCHASED_AT).agg(*_item_measures())
 
 
-def product_totals(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def product_totals(reviewed_sales: DataFrame) -> DataFrame:
     """The sales fact per product: the summed `price`, and `score_sum` and `scored_rows`, null without any review.
 
     An order's reviews count once for each of its units.
     """
-    delivered = orders.where(is_delivered()).select("order_id").join(review_totals(reviews), "order_id", "left")
     # Units times reviews of one enormous order can exceed 64 bits, so these sums are floating point.
-    scores = [F.sum(F.col(name).cast("double")).alias(name) for name in ("score_sum", "scored_rows")]
-    units = lookup_join(items.select("order_id", "product_id", "price"), delivered, "order_id")
-    return units.groupBy("product_id").agg(F.sum("price").alias("price"), *scores)
+    scores = [F.sum(F.col(name).cast("double")).alias(name) for name in SCORE_COLUMNS]
+    return reviewed_sales.groupBy("product_id").agg(F.sum("price").alias("price"), *scores)

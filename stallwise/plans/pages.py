@@ -3,12 +3,12 @@
 A page is one table of (panel, label, value), computed from one load and written in one go, so its panels always agree.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallwise.facts import DELIVERY_COLUMNS, SALE_COLUMNS, product_totals
+from stallwise.facts import DELIVERY_COLUMNS, PURCHASED_AT, SALE_COLUMNS, SCORE_COLUMNS, product_totals, roll_up_sales
 from stallwise.operators.joins import stack
 from stallwise.reports.customers import customers_by_state, monthly_customers, monthly_new_customers
 from stallwise.reports.delivery import (
@@ -23,8 +23,9 @@ from stallwise.reports.revenue import monthly_revenue_trend, revenue_by_state, t
 from stallwise.reports.reviews import five_star_share, lowest_rated_categories, review_score_distribution
 from stallwise.reports.sellers import top_sellers
 from stallwise.reports.summary import business_summary, executive_kpis
-from stallwise.session import in_parallel, pin
-from stallwise.sources.tables import replace_table, row_counts
+from stallwise.selection import Selection
+from stallwise.session import in_parallel, pin, scratch_table
+from stallwise.sources.tables import row_counts
 from stallwise.warehouse import Warehouse
 
 
@@ -39,44 +40,51 @@ def _tiles(figures: DataFrame) -> DataFrame:
     return numbers.unpivot([], figures.columns, "label", "value")
 
 
-def _publish(panels: Mapping[str, DataFrame], target: str, name: str, part: str = "panel") -> DataFrame:
+def _page(panels: Mapping[str, DataFrame], part: str = "panel") -> DataFrame:
     page = stack(rows.select(F.lit(panel).alias(part), "label", "value") for panel, rows in panels.items())
-    return replace_table(page.hint("rebalance"), target, name)
+    return page.hint("rebalance")
 
 
-def refresh_executive_overview(warehouse: Warehouse, target: str) -> DataFrame:
-    """Store the headline figures, table sizes, revenue by month, category and state, and order statuses."""
+def _sold_once(sales: DataFrame, *further: str) -> DataFrame:
+    """The sold units in a scratch table, so that items meet orders once and both products and orders total from it."""
+    narrow = sales.select("order_id", "customer_id", PURCHASED_AT, "product_id", "price", *further)
+    return scratch_table(narrow, "sales")
+
+
+def executive_overview(warehouse: Warehouse) -> DataFrame:
+    """The headline figures, table sizes, revenue by month, category and state, and order statuses."""
     warehouse = warehouse.sharing("orders", SALE_COLUMNS)
     orders, customers, products = warehouse["orders"], warehouse["customers"], warehouse.product_categories
-    order_sales = pin(warehouse.order_sales)
+    sales = warehouse.sales if warehouse.has_stored_sales else _sold_once(warehouse.sales)
+    order_sales = pin(roll_up_sales(sales))
     sizes = row_counts({"orders": orders, "customers": customers, "products": products})
     panels = {
         "kpi": _tiles(executive_kpis(order_sales, warehouse["reviews"])),
         "dataset": _series(sizes, "table_name", "row_count"),
         "monthly_revenue": _series(monthly_revenue_trend(order_sales), "month", "revenue"),
-        "top_categories": _series(top_categories(warehouse.sales, products), "category", "revenue"),
+        "top_categories": _series(top_categories(sales, products), "category", "revenue"),
         "state_revenue": _series(revenue_by_state(order_sales, customers), "customer_state", "revenue"),
         "order_status": _series(order_status_breakdown(orders), "order_status", "orders"),
     }
-    return _publish(panels, target, "executive_overview_page")
+    return _page(panels)
 
 
-def refresh_customer_analytics(warehouse: Warehouse, target: str) -> DataFrame:
-    """Store review scores, payment methods, and customers per month and per state."""
+def customer_analytics(warehouse: Warehouse) -> DataFrame:
+    """Review scores, payment methods, and customers per month and per state."""
     methods = payment_method_distribution(warehouse["payments"])
     panels = {
         "review_scores": _series(review_score_distribution(warehouse["reviews"]), "review_score", "review_count"),
         "payment_methods": _series(methods, "payment_type", "payment_count"),
         "payment_share": _series(methods, "payment_type", "percentage"),
         "monthly_customers": _series(monthly_customers(warehouse["orders"]), "month", "customers"),
-        "monthly_new_customers": _series(monthly_new_customers(warehouse["orders"]), "month", "new_customers"),
+        "monthly_new_customers": _series(monthly_new_customers(warehouse.first_purchases), "month", "new_customers"),
         "customers_by_state": _series(customers_by_state(warehouse["customers"]), "customer_state", "customers"),
     }
-    return _publish(panels, target, "customer_analytics_page")
+    return _page(panels)
 
 
-def refresh_operations_sellers(warehouse: Warehouse, target: str) -> DataFrame:
-    """Store the top sellers, delivery days by state, payments by type and delivery outcomes."""
+def operations_sellers(warehouse: Warehouse) -> DataFrame:
+    """The top sellers, delivery days by state, payments by type and delivery outcomes."""
     warehouse = warehouse.sharing("orders", SALE_COLUMNS + DELIVERY_COLUMNS)
     orders = warehouse["orders"]
     states = delivery_days_by_state(orders, warehouse["customers"])
@@ -87,14 +95,15 @@ def refresh_operations_sellers(warehouse: Warehouse, target: str) -> DataFrame:
         "revenue_by_payment_type": _series(paid, "payment_type", "payment_value"),
         "delivery_status_breakdown": _series(delivery_status_breakdown(orders), "delivery_status", "orders"),
     }
-    return _publish(panels, target, "operations_sellers_page")
+    return _page(panels)
 
 
-def write_exploration_report(warehouse: Warehouse, target: str) -> DataFrame:
-    """Store the study of revenue, categories, reviews, delivery and geography, ending in the business summary."""
+def exploration_report(warehouse: Warehouse) -> DataFrame:
+    """The study of revenue, categories, reviews, delivery and geography, ending in the business summary."""
     warehouse = warehouse.sharing("orders", SALE_COLUMNS + DELIVERY_COLUMNS)
     orders, reviews, products = warehouse["orders"], warehouse["reviews"], warehouse.product_categories
-    totals = {"order": warehouse.order_sales, "product": product_totals(orders, warehouse["items"], reviews)}
+    sales = _sold_once(warehouse.reviewed_sales, *SCORE_COLUMNS)
+    totals = {"order": roll_up_sales(sales), "product": product_totals(sales)}
     order_sales, product_sales = in_parallel(orders.sparkSession, lambda grain: pin(totals[grain]), totals).values()
     months = monthly_revenue_trend(order_sales)
     sections = {
@@ -108,4 +117,29 @@ def write_exploration_report(warehouse: Warehouse, target: str) -> DataFrame:
         "delivery": _tiles(delivery_timeliness(orders)),
         "summary": _tiles(business_summary(orders, order_sales, reviews)).union(_tiles(five_star_share(reviews))),
     }
-    return _publish(sections, target, "exploration_report", part="section")
+    return _page(sections, part="section")
+
+
+DASHBOARD_PAGES: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "executive_overview_page": executive_overview,
+    "customer_analytics_page": customer_analytics,
+    "operations_sellers_page": operations_sellers,
+}
+PAGES = DASHBOARD_PAGES | {"exploration_report": exploration_report}
+
+
+def build_pages(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Compute several pages side by side."""
+    return in_parallel(warehouse["orders"].sparkSession, lambda name: pin(PAGES[name](warehouse)), names)
+
+
+def filtered_pages(warehouse: Warehouse, selections: Mapping[str, Selection]) -> DataFrame:
+    """The three dashboard pages for each named selection, as `selection`, `page`, `panel`, `label` and `value`."""
+    spark = warehouse["orders"].sparkSession
+    whole = warehouse.snapshot(spark)
+    built = in_parallel(spark, lambda name: build_pages(selections[name].of(whole), DASHBOARD_PAGES), selections)
+    return stack(
+        rows.select(F.lit(selection).alias("selection"), F.lit(page).alias("page"), "*")
+        for selection, pages in built.items()
+        for page, rows in pages.items()
+    )

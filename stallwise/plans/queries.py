@@ -1,38 +1,81 @@
 """Each job, run on a folder that holds a stored warehouse or raw exports.
 
-A job stores its tables in `target`, or else in a new folder inside the session's shared folder.
+A job stores its tables in `target`, or else in a scratch folder that lasts as long as the application.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stallwise.plans import churn_study, pages, profiles, report_run
+from stallwise.plans import churn_study, pages, profiles, refresh, report_run
+from stallwise.selection import Selection
 from stallwise.session import new_run_folder
+from stallwise.sources.database import Database
+from stallwise.sources.tables import replace_table
 from stallwise.warehouse import open_warehouse
 
+STANDARD_SELECTIONS = {
+    "period": Selection("2023-10", "2024-03"),
+    "state": Selection(state="QV"),
+    "both": Selection("2023-10", "2024-03", "ZK"),
+}
+
+
+def full_refresh_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Go from the raw exports to the warehouse and all its results, publish them together and give the headlines."""
+    return refresh.run_full_refresh(spark, folder, target or new_run_folder(spark, "refresh"))
+
 
 def analytics_report_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the six standing analyses and count the rows of each."""
-    return report_run.run_analytics_reports(spark, folder, target or new_run_folder(spark, "reports"))
+    return report_run.run_analytics_reports(open_warehouse(spark, folder), target or new_run_folder(spark, "reports"))
+
+
+def database_report_run(spark: SparkSession, database: Database, target: str | None = None) -> DataFrame:
+    """Store the dashboard pages, the exploration report and the churn features straight from the database."""
+    return report_run.run_database_reports(spark, database, target or new_run_folder(spark, "reports"))
+
+
+def _refresh_page(spark: SparkSession, folder: str, target: str | None, selection: Selection, name: str) -> DataFrame:
+    page = pages.PAGES[name](selection.of(open_warehouse(spark, folder)))
+    return replace_table(page, target or new_run_folder(spark, "pages"), name)
 
 
 def exploration_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the exploratory study of revenue, categories, reviews, delivery and geography."""
-    return pages.write_exploration_report(open_warehouse(spark, folder), target or new_run_folder(spark, "pages"))
+    return _refresh_page(spark, folder, target, Selection(), "exploration_report")
 
 
-def executive_overview_page(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def executive_overview_page(
+    spark: SparkSession, folder: str, target: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Refresh the executive dashboard page."""
-    return pages.refresh_executive_overview(open_warehouse(spark, folder), target or new_run_folder(spark, "pages"))
+    return _refresh_page(spark, folder, target, selection, "executive_overview_page")
 
 
-def customer_analytics_page(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def customer_analytics_page(
+    spark: SparkSession, folder: str, target: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Refresh the customer dashboard page."""
-    return pages.refresh_customer_analytics(open_warehouse(spark, folder), target or new_run_folder(spark, "pages"))
+    return _refresh_page(spark, folder, target, selection, "customer_analytics_page")
 
 
-def operations_sellers_page(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def operations_sellers_page(
+    spark: SparkSession, folder: str, target: str | None = None, selection: Selection = Selection()
+) -> DataFrame:
     """Refresh the operations dashboard page."""
-    return pages.refresh_operations_sellers(open_warehouse(spark, folder), target or new_run_folder(spark, "pages"))
+    return _refresh_page(spark, folder, target, selection, "operations_sellers_page")
+
+
+def dashboard_filtered_pages(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    selections: Mapping[str, Selection] = STANDARD_SELECTIONS,
+) -> DataFrame:
+    """Store all three dashboard pages for each of some purchase periods and customer states, from the same load."""
+    served = pages.filtered_pages(open_warehouse(spark, folder), selections)
+    return replace_table(served, target or new_run_folder(spark, "pages"), "dashboard_filtered_pages")
 
 
 def customer_profile(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -49,3 +92,8 @@ def churn_model_comparison(spark: SparkSession, folder: str, target: str | None
 def churn_model_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Run and store the whole churn study, ending in the revenue at risk."""
     return churn_study.run_churn_study(open_warehouse(spark, folder), target or new_run_folder(spark, "churn"))
+
+
+def churn_out_of_time_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the boosted churn model on a later period than it was trained on, beside its same-period AUC."""
+    return churn_study.evaluate_out_of_time(open_warehouse(spark, folder))

@@ -11,7 +11,8 @@ from stallwise.operators.joins import lookup_join, stack
 from stallwise.session import in_parallel, pin
 from stallwise.sources.exports import RawExports
 from stallwise.sources.schemas import EXPORTS, SOURCE_ROW
-from stallwise.sources.tables import replace_table
+from stallwise.sources.tables import write_table
+from stallwise.sources.versions import Release
 from stallwise.warehouse import TABLES
 
 EXACT_REPEAT, CONFLICTING_REPEAT = "exact_repeat", "conflicting_repeat"
@@ -50,12 +51,13 @@ def rejected_rows(raw: DataFrame, table: str) -> DataFrame:
 
 
 def quarantine_rejected_rows(spark: SparkSession, raw: RawExports | Mapping[str, DataFrame], target: str) -> DataFrame:
-    """Replace each table's quarantine in `target`, and count the stored rows by table and reason."""
+    """Replace all tables' quarantines in `target` together, and count the stored rows by table and reason."""
 
     def quarantine(table: str) -> DataFrame:
-        stored = replace_table(rejected_rows(raw[table], table), target, f"rejected_{table}")
+        stored = write_table(release, f"rejected_{table}", rejected_rows(raw[table], table))
         counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in _reasons(table)]
         by_reason = stored.agg(F.lit(table).alias("table_name"), *counts)
         return by_reason.unpivot("table_name", _reasons(table), "reason", "rejected_rows")
 
-    return stack(in_parallel(spark, quarantine, TABLES).values())
+    with Release(spark, target) as release:
+        return stack(in_parallel(spark, quarantine, TABLES).values())

@@ -124,7 +124,7 @@ def monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by the month of their first order."""
-    return customers.monthly_new_customers(open_warehouse(spark, folder)["orders"])
+    return customers.monthly_new_customers(open_warehouse(spark, folder).first_purchases)
 
 
 def customers_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +206,7 @@ def late_delivery_review_impact(spark: SparkSession, folder: str) -> DataFrame:
 def lowest_rated_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The ten categories with the lowest mean review score."""
     warehouse = open_warehouse(spark, folder)
-    sold = product_totals(warehouse["orders"], warehouse["items"], warehouse["reviews"])
+    sold = product_totals(warehouse.reviewed_sales)
     return reviews.lowest_rated_categories(sold, warehouse.product_categories)
 
 

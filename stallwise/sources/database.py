@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 INSERT_BATCH_ROWS = 1_000
 
@@ -22,10 +23,35 @@ class Database:
         writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
 
     def read(self, spark: SparkSession, table: str, slices: Sequence[str] | None = None) -> DataFrame:
-        """Scan a table. `slices` are SQL conditions that divide its rows between tasks; a large table needs them."""
-        properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        """Scan a table, in one task for each of the SQL conditions `slices`.
+
+        Filters are applied by Spark, since a database may compare text without regard to case or trailing spaces.
+        """
+        defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000", "pushDownPredicate": "false"}
+        properties = defaults | dict(self.properties)
         return spark.read.jdbc(self.url, table, predicates=list(slices) if slices else None, properties=properties)
 
     def count(self, spark: SparkSession, table: str) -> int:
         """Count a table inside the database, so that no rows travel."""
         return int(self.read(spark, f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0])
+
+    def slices(self, spark: SparkSession, table: str, key: str) -> list[str]:
+        """Conditions that divide a table evenly between the connections, by the last two characters of a text id.
+
+        The database itself groups the endings, and the last condition takes whatever the others leave, so each row
+        meets exactly one, by whatever rules the database compares text. Only endings of letters and digits are listed.
+        """
+        name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key)
+        last_two = f"CAST(SUBSTR({name}, LENGTH({name}) - 1, 2) AS CHAR(2))"
+        ending = f"CASE WHEN LENGTH({name}) > 1 THEN {last_two} ELSE '--' END"
+        query = f"(SELECT ending, COUNT(*) AS n FROM (SELECT {ending} AS ending FROM {table}) e GROUP BY ending) sizes"
+        sizes = self.read(spark, query).toDF("ending", "size").where(F.col("ending").rlike(r"\A[0-9A-Za-z]{2}\z"))
+        groups, loads = [[] for _ in range(self.max_connections)], [0] * self.max_connections
+        for value, size in sorted(sizes.collect(), key=lambda row: -row["size"]):
+            lightest = loads.index(min(loads))
+            groups[lightest].append(f"'{value}'")
+            loads[lightest] += size
+        listed = [", ".join(group) for group in groups[:-1] if group]
+        if not listed:
+            return []
+        return [*[f"{ending} IN ({values})" for values in listed], f"{ending} NOT IN ({', '.join(listed)})"]

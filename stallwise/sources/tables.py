@@ -1,63 +1,61 @@
 """Stored tables: each is a folder with the table's name, holding its versions as Parquet."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallwise.operators.joins import stack
 from stallwise.session import in_parallel
-from stallwise.sources.versions import Versions
+from stallwise.sources.versions import Release, Versions
 
+# The result that holds a warehouse's loads. Each is a folder of tables in its turn.
+LOADS = "loads"
 
-def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Make `rows` the content of the table `name` in `folder`, and return the stored table."""
-    with Versions(rows.sparkSession, f"{folder}/{name}").publishing() as path:
-        rows.write.parquet(path)
+
+def write_table(release: Release, name: str, rows: DataFrame) -> DataFrame:
+    """Add a table to a release, and return it as stored."""
+    path = release.path(name)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def table_path(spark: SparkSession, folder: str, name: str) -> str:
-    """The folder of a table's current Parquet files, which any tool can read."""
-    path = Versions(spark, f"{folder}/{name}").current()
-    if path is None:
-        raise FileNotFoundError(f"{folder} has no {name}")
-    return path
+def write_tables(release: Release, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Add several tables to a release side by side, and return them as stored."""
+    return in_parallel(release.spark, lambda name: write_table(release, name, tables[name]), tables)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The current content of a stored table."""
-    return spark.read.parquet(table_path(spark, folder, name))
+def replace_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Make `rows` the content of the table `name` in `folder`, and return the stored table."""
+    with Release(rows.sparkSession, folder) as release:
+        return write_table(release, name, rows)
 
 
 def replace_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace several tables side by side and return them as stored."""
-    spark = next(iter(tables.values())).sparkSession
-    return in_parallel(spark, lambda name: replace_table(tables[name], folder, name), tables)
+    """Replace several tables at the same moment, and return them as stored."""
+    with Release(next(iter(tables.values())).sparkSession, folder) as release:
+        return write_tables(release, tables)
 
 
-def _catalog_name(name: str, path: str) -> str:
-    """It includes the version, so that an outdated layout is never applied to new files."""
-    return f"stallwise_{name}_{path.rpartition('/')[2]}"
+def table_paths(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, str]:
+    """The folders of some tables' current files, as of one moment. Those of the folder's current load count too."""
+    places = [Versions(spark, folder)]
+    if load := places[0].current(LOADS):
+        places.insert(0, Versions(spark, load))
+    paths = {name: next(filter(None, (place.current(name) for place in places)), None) for name in names}
+    if missing := [name for name, path in paths.items() if path is None]:
+        raise FileNotFoundError(f"{folder} has no {', '.join(missing)}")
+    return paths
 
 
-def replace_bucketed_table(rows: DataFrame, folder: str, name: str, key: str, buckets: int) -> None:
-    """Like `replace_table`, but with one sorted file per hash bucket of `key`."""
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-    with Versions(rows.sparkSession, f"{folder}/{name}").publishing() as path:
-        writer.saveAsTable(_catalog_name(name, path), format="parquet", path=path)
+def table_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The folder of a table's current Parquet files, which any tool can read."""
+    return table_paths(spark, folder, [name])[name]
 
 
-def read_bucketed_table(spark: SparkSession, folder: str, name: str, key: str, buckets: int) -> DataFrame:
-    """Read a bucketed table. Only the catalog can tell Spark about buckets, so it is listed there if it is not yet."""
-    path = table_path(spark, folder, name)
-    listed_as = _catalog_name(name, path)
-    if not spark.catalog.tableExists(listed_as):
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {listed_as} ({spark.read.parquet(path).schema.toDDL()}) USING parquet"
-            f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION {path!r}"
-        )
-    return spark.table(listed_as)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current content of a stored table."""
+    return spark.read.parquet(table_path(spark, folder, name))
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:

@@ -1,39 +1,58 @@
-"""Replacement of stored results without deleting anything."""
+"""Replacement of stored results, such that readers see all of a run's results or none of them.
+
+Each result in a folder is a subfolder that holds its versions. A run gives all that it writes the same version, which
+counts from the moment that one empty marker file names it.
+"""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from stallwise.sources.files import Files
 
+_MARKERS = "_versions"
 
-class Versions:
-    """A folder whose content is replaced by writing a new subfolder and then naming it with an empty marker file.
 
-    Readers see the old version or the new one, never a part of either, and a run that stops changes nothing.
-    """
+class Versions:
+    """The results in a folder as they stood when this object was made."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._files = Files(spark)
-        self._folder = folder.rstrip("/")
+        self._folder = self._files.qualified(folder)
+        self._published = set(self._files.names(f"{self._folder}/{_MARKERS}"))
 
-    def current(self) -> str | None:
-        """The path of the latest version, if there is one."""
-        return max(self._published(), default=None)
+    def current(self, name: str) -> str | None:
+        """The path of the latest version of a result, if there is one."""
+        return max(self._paths(name), default=None)
 
     def superseded(self) -> list[str]:
-        """The paths of earlier versions, for a retention job to remove once their readers are done."""
-        return self._published()[:-1]
-
-    @contextmanager
-    def publishing(self) -> Iterator[str]:
-        """Give a block an unused path, in full, which becomes the current version if the block succeeds."""
-        name = f"{len(self._published()):06d}_{uuid.uuid4().hex[:12]}"
-        yield self._files.qualified(f"{self._folder}/{name}")
-        self._files.write(f"{self._folder}/_versions/{name}")
-
-    def _published(self) -> list[str]:
-        markers = self._files.sizes(f"{self._folder}/_versions")
-        return ["/".join(marker.rsplit("/_versions/", 1)) for marker in markers]
+        """The paths of all earlier versions, for a retention job to remove once their readers are done."""
+        return [path for name in self._files.names(self._folder) if name != _MARKERS for path in self._paths(name)[:-1]]
+
+    def _paths(self, name: str) -> list[str]:
+        versions = self._files.names(f"{self._folder}/{name}") if self._published else []
+        return [f"{self._folder}/{name}/{version}" for version in versions if version in self._published]
+
+
+class Release:
+    """A block whose results replace their earlier versions together, if it succeeds. If not, they are discarded."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self._files, self._folder, self._paths = spark, Files(spark), folder, []
+        self._version = f"{len(self._files.names(f'{folder}/{_MARKERS}')):06d}_{uuid.uuid4().hex[:12]}"
+
+    def path(self, name: str) -> str:
+        """The unused path, in full, to which the result `name` is to be written."""
+        path = self._files.claim(f"{self._folder}/{name}/{self._version}")
+        self._paths.append(path)
+        return path
+
+    def __enter__(self) -> "Release":
+        return self
+
+    def __exit__(self, failure: type | None, *_) -> None:
+        if failure is None:
+            self._files.write(f"{self._folder}/{_MARKERS}/{self._version}")
+        else:
+            for path in self._paths:
+                self._files.discard(path)

@@ -7,16 +7,20 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stallwise import facts
 from stallwise.cleaning import tables as cleaning
 from stallwise.cleaning.persons import orders_by_person, persons
-from stallwise.session import new_run_folder
+from stallwise.operators.joins import lookup_join
+from stallwise.session import in_parallel, new_run_folder, scratch_table
+from stallwise.sources.buckets import read_even_buckets, write_even_buckets
 from stallwise.sources.database import Database
 from stallwise.sources.exports import RawExports
 from stallwise.sources.files import Files
-from stallwise.sources.tables import read_bucketed_table, read_table, replace_bucketed_table, replace_table
-from stallwise.sources.versions import Versions
+from stallwise.sources.schemas import EXPORTS
+from stallwise.sources.tables import LOADS, replace_table, table_path
+from stallwise.sources.versions import Release, Versions
 
 TABLES = ("orders", "items", "customers", "products", "sellers", "payments", "reviews")
 SALES_TABLE = "delivered_sales"
@@ -24,6 +28,7 @@ SALES_TABLE = "delivered_sales"
 ORDER_TABLES = ("orders", "items", "payments", "reviews", SALES_TABLE)
 
 _LAYOUT_FILE = "_layout.json"
+_SCHEMA_FILE = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -37,37 +42,43 @@ class Load:
     @classmethod
     def current(cls, spark: SparkSession, folder: str) -> "Load | None":
         """The last load of a warehouse folder that finished."""
-        path = Versions(spark, folder).current()
-        return cls(spark, path, **json.loads(Files(spark).head(f"{path}/{_LAYOUT_FILE}", 1_024))) if path else None
+        path = Versions(spark, folder).current(LOADS)
+        return cls(spark, path, **json.loads(Files(spark).read(f"{path}/{_LAYOUT_FILE}"))) if path else None
 
     @classmethod
     @contextmanager
     def publishing(cls, spark: SparkSession, folder: str, buckets: int | None = None) -> Iterator["Load"]:
         """A new load, whose tables all replace the current ones at the moment that the block succeeds."""
-        with Versions(spark, folder).publishing() as path:
+        with Release(spark, folder) as release:
+            path = release.path(LOADS)
             Files(spark).write(f"{path}/{_LAYOUT_FILE}", json.dumps({"buckets": buckets}))
             yield cls(spark, path, buckets)
 
     def has(self, table: str) -> bool:
         """Whether the table is stored in this load."""
-        return Versions(self.spark, f"{self.path}/{table}").current() is not None
+        return Versions(self.spark, self.path).current(table) is not None
 
     def is_bucketed(self, table: str) -> bool:
         """Whether this load keeps the table in buckets by order."""
         return bool(self.buckets) and table in ORDER_TABLES
 
     def write_table(self, rows: DataFrame, table: str) -> None:
-        """Store a table in this load's layout."""
-        if self.is_bucketed(table):
-            replace_bucketed_table(rows, self.path, table, "order_id", self.buckets)
-        else:
-            replace_table(rows, self.path, table)
+        """Store a table in this load's layout. Unless it is bucketed, the sales fact is partitioned by month."""
+        with Release(self.spark, self.path) as release:
+            path = release.path(table)
+            if self.is_bucketed(table):
+                write_even_buckets(rows, path, "order_id", self.buckets)
+            else:
+                rows.write.parquet(path, partitionBy="month" if table == SALES_TABLE else None)
+            Files(self.spark).write(f"{path}/{_SCHEMA_FILE}", rows.schema.toNullable().json())
 
     def read_table(self, table: str) -> DataFrame:
         """Read a table of this load."""
+        path = table_path(self.spark, self.path, table)
+        schema = StructType.fromJson(json.loads(Files(self.spark).read(f"{path}/{_SCHEMA_FILE}")))
         if self.is_bucketed(table):
-            return read_bucketed_table(self.spark, self.path, table, "order_id", self.buckets)
-        return read_table(self.spark, self.path, table)
+            return read_even_buckets(self.spark, path, schema, "order_id", self.buckets)
+        return self.spark.read.schema(schema).parquet(path).to(schema)
 
 
 class Warehouse:
@@ -76,6 +87,7 @@ class Warehouse:
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
+        self.has_stored_sales = False
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -97,6 +109,20 @@ class Warehouse:
         """One row per delivered order that has items."""
         return facts.order_sales(self["orders"], self["items"])
 
+    @cached_property
+    def reviewed_sales(self) -> DataFrame:
+        """The sold units with the score totals of their orders. Those join the orders first, which are fewer."""
+        scores = facts.review_totals(self["reviews"]).select("order_id", *facts.SCORE_COLUMNS)
+        if self.has_stored_sales:
+            return lookup_join(self.sales, scores, "order_id", "left")
+        reviewed = self["orders"].join(scores, "order_id", "left")
+        return facts.delivered_sales(reviewed, self["items"], facts.SCORE_COLUMNS)
+
+    @cached_property
+    def first_purchases(self) -> DataFrame:
+        """The time at which each customer was new."""
+        return facts.first_purchases(self["orders"])
+
     def store_sales(self, folder: str) -> DataFrame:
         """Store the sales fact in `folder`, so that it need not be rebuilt.
 
@@ -110,13 +136,20 @@ class Warehouse:
         return replace_table(facts.delivered_sales(self["orders"], self["items"]), folder, SALES_TABLE)
 
     def _use_sales(self, stored: DataFrame) -> None:
-        self.sales = stored
+        self.sales, self.has_stored_sales = stored, True
         self.order_sales = facts.roll_up_sales(stored)
 
     def sharing(self, name: str, columns: Sequence[str]) -> "Warehouse":
         """The warehouse for several reports that all read these columns of a table. A stored one is just rescanned."""
         return self
 
+    def snapshot(self, spark: SparkSession) -> "Warehouse":
+        """The warehouse for many reports: each table is read once, into a scratch load that has the sales fact."""
+        folder = new_run_folder(spark, "snapshot")
+        with Load.publishing(spark, folder) as load:
+            in_parallel(spark, lambda table: load.write_table(self[table], table), TABLES)
+        return StoredWarehouse(folder, load).snapshot(spark)
+
     def replacing(self, **tables: DataFrame) -> "Warehouse":
         """A warehouse with some tables exchanged, say for a filtered one or one that a stream keeps current."""
         if unknown := tables.keys() - set(TABLES):
@@ -162,8 +195,8 @@ class ExportWarehouse(Warehouse):
 
     def sharing(self, name: str, columns: Sequence[str]) -> Warehouse:
         """Clean the columns once, into a table in the shared folder, instead of once for each report."""
-        table, shared = self[name].select(*columns), ExportWarehouse(self._raw)
-        shared._tables[name] = replace_table(table, new_run_folder(table.sparkSession, "clean"), name)
+        shared = ExportWarehouse(self._raw)
+        shared._tables[name] = scratch_table(self[name].select(*columns), name)
         return shared
 
 
@@ -176,6 +209,12 @@ class StoredWarehouse(Warehouse):
         if load.has(SALES_TABLE):
             self._use_sales(self[SALES_TABLE])
 
+    def snapshot(self, spark: SparkSession) -> Warehouse:
+        """A load never changes, so at most the sales fact has to be stored."""
+        if not self.has_stored_sales:
+            self._use_sales(scratch_table(self.sales, SALES_TABLE))
+        return self
+
     def _write_sales(self, folder: str) -> DataFrame:
         """Stored in the warehouse's own folder, the fact becomes part of the load, and every later reader uses it."""
         files = Files(self._load.spark)
@@ -186,8 +225,10 @@ class StoredWarehouse(Warehouse):
         return self[SALES_TABLE]
 
 
-def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """Open a folder that holds either a stored warehouse or raw exports."""
+def open_warehouse(spark: SparkSession, folder: str | Database) -> Warehouse:
+    """Open a folder that holds either a stored warehouse or raw exports, or a database in its place."""
+    if isinstance(folder, Database):
+        return open_database(spark, folder)
     load = Load.current(spark, folder)
     return StoredWarehouse(folder, load) if load else ExportWarehouse(RawExports(spark, folder))
 
@@ -195,5 +236,10 @@ def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 def open_database(
     spark: SparkSession, database: Database, slices: Mapping[str, Sequence[str]] | None = None
 ) -> Warehouse:
-    """Open the tables published to a database. `slices` gives, per table, the conditions for a parallel read."""
-    return Warehouse(lambda name: database.read(spark, name, (slices or {}).get(name)))
+    """Open the tables published to a database. Each is read in parallel by its id, or by its conditions in `slices`."""
+
+    def read(name: str) -> DataFrame:
+        conditions = (slices or {}).get(name) or database.slices(spark, name, EXPORTS[name].key or "order_id")
+        return database.read(spark, name, conditions)
+
+    return Warehouse(read)

@@ -2,13 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
-from stallwise import open_warehouse
+from stallwise import open_warehouse, table_path
+from stallwise.catalog import QUERIES
+from stallwise.churn.features import forward_churn_features
 from stallwise.churn.queries import churn_boosted_trees, churn_features
 from stallwise.plans.churn_study import rescore_customers
 from stallwise.plans.queries import churn_model_comparison, churn_model_run
 from stallwise.sources.tables import read_table
 from tests.comparison import assert_same_rows
+from tests.samples import write_parquet_exports
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +73,77 @@ def test_comparison_without_a_churned_test_customer_has_no_auc(spark, six_orders
     assert_same_rows(
         comparison, [("churn_boosted_trees", None, 1), ("churn_logistic", None, 2), ("churn_random_forest", None, 3)]
     )
+
+
+def test_ensembles_have_their_full_size(spark, study):
+    folder = table_path(spark, study, "models")
+    for name, depth in {"churn_random_forest": 12, "churn_boosted_trees": 6}.items():
+        ensemble = PipelineModel.load(f"{folder}/{name}").stages[-1]
+        assert (len(ensemble.treeWeights), ensemble.getMaxDepth()) == (100, depth)
+
+
+def pairwise_auc(scored) -> float:
+    churned, retained = (scored.probability[scored.churned == label].to_numpy() for label in (1, 0))
+    return (1 + np.sign(churned[:, None] - retained).mean()) / 2
+
+
+@pytest.mark.usefixtures("small_ensembles")
+def test_queries_on_the_boosted_model_agree_with_its_predictions(spark, small_folder):
+    def run(name: str):
+        return QUERIES[f"churn_{name}"](spark, small_folder).toPandas()
+
+    predicted = run("boosted_trees").set_index("customer_id").sort_index()
+    scores, held_out = run("score_customers").set_index("customer_id").sort_index(), predicted.query("split == 'test'")
+    assert scores.churn_probability.tolist() == predicted.probability.tolist()
+    assert ((scores.risk_segment == "High Risk") == (predicted.probability > 0.6)).all()
+
+    bins = held_out.groupby(np.ceil(held_out.probability * 10).astype(int))
+    expected = [(number, len(rows), rows.probability.mean(), rows.churned.mean()) for number, rows in bins]
+    np.testing.assert_allclose(run("calibration").sort_values("bin"), expected)
+
+    explained = run("feature_attribution")
+    log_odds = explained.groupby("customer_id").contribution.sum() + explained.base_value[0]
+    np.testing.assert_allclose(1 / (1 + np.exp(-log_odds)), held_out.probability)
+    strengths = explained.contribution.abs().groupby(explained.feature).mean().sort_values(ascending=False)
+    ranked = run("feature_importance").sort_values("importance_rank")
+    np.testing.assert_allclose(ranked.mean_abs_contribution, strengths)
+    np.testing.assert_allclose(strengths[ranked.feature], strengths)
+
+
+@pytest.mark.usefixtures("small_ensembles")
+def test_forest_predicts_for_everyone_and_beats_chance(spark, medium_folder):
+    predicted = QUERIES["churn_random_forest"](spark, medium_folder).toPandas()
+    assert predicted.customer_id.nunique() == len(predicted) == churn_features(spark, medium_folder).count()
+    assert (predicted.prediction == (predicted.probability > 0.5)).all()
+    assert pairwise_auc(predicted.query("split == 'test'")) >= 0.6
+
+
+@pytest.mark.usefixtures("small_ensembles")
+def test_out_of_time_evaluation_gives_both_areas_under_the_curve(spark, medium_folder, empty_folder):
+    judged = QUERIES["churn_out_of_time_evaluation"](spark, medium_folder)
+    warehouse, rows = open_warehouse(spark, medium_folder), judged.toPandas()
+    assert_same_rows(*[table.select("customer_id", "churned") for table in (judged, forward_churn_features(warehouse))])
+    same_period = pairwise_auc(churn_boosted_trees(spark, medium_folder).where("split = 'test'").toPandas())
+    expected = forward_churn_features(warehouse, periods_back=1).count(), pairwise_auc(rows), same_period
+    assert judged.select("train_customers", "auc", "same_period_auc").distinct().collect() == [pytest.approx(expected)]
+    assert pairwise_auc(rows) >= 0.58
+    assert QUERIES["churn_out_of_time_evaluation"](spark, empty_folder).isEmpty()
+
+
+@pytest.mark.parametrize("periods_back, after_the_cut_off", [(0, "2024-07-03 00:00:01"), (1, "2024-01-04 00:00:01")])
+def test_order_after_the_cut_off_changes_the_label_but_no_feature(spark, tmp_path, periods_back, after_the_cut_off):
+    """The latest purchase is on 31 December, so the two periods begin on 3 July and on 4 January."""
+    bought = [(name, "2023-05-01") for name in ("silent", "back", "latest")]
+    bought += [("back", after_the_cut_off), ("new", after_the_cut_off), ("latest", "2024-12-31")]
+    exports = {
+        "orders": [
+            {"order_id": str(n), "customer_id": name, "order_status": "delivered"}
+            | dict.fromkeys(["order_purchase_timestamp", "order_delivered_customer_date"], time)
+            for n, (name, time) in enumerate(bought)
+        ],
+        "items": [{"order_id": str(n), "product_id": "p", "price": "10" if n < 3 else "99"} for n in range(6)],
+    }
+    warehouse = open_warehouse(spark, write_parquet_exports(tmp_path, exports))
+    features = forward_churn_features(warehouse, periods_back=periods_back)
+    labels = {"silent": 1, "back": 0, "latest": periods_back}
+    assert_same_rows(features, [(name, 1, 10, 10.0, 0.0, 0.0, churned) for name, churned in labels.items()])

@@ -6,7 +6,7 @@ from stallwise.catalog import QUERIES
 from stallwise.cli import main
 from stallwise.definitions import standalone_sql
 from stallwise.sources.schemas import EXPORTS
-from stallwise.sources.tables import read_table
+from stallwise.sources.tables import read_table, table_path
 from stallwise.streaming.ingest import CustomersIngest
 from tests.comparison import assert_matches_sql
 from tests.samples import (
@@ -35,11 +35,25 @@ def test_load_then_report(spark, six_orders_folder, tmp_path, capsys):
 
     main(["run", "order_funnel", warehouse, "--target", str(reports)])
     main(["run", "analytics_report_run", warehouse, "--target", str(reports)])
-    assert len(list(reports.iterdir())) == 6
-    for report in reports.iterdir():
+    assert len(list(reports.glob("[!_]*"))) == 6
+    for report in reports.glob("[!_]*"):
         assert_matches_sql(read_table(spark, str(reports), report.name), six_orders_folder, standalone_sql(report.name))
 
 
+def test_page_takes_a_period_and_a_state_and_its_earlier_version_is_listed(spark, six_orders_folder, tmp_path, capsys):
+    command = ["run", "customer_analytics_page", six_orders_folder, "--target", str(tmp_path)]
+    main(command)
+    earlier = table_path(spark, str(tmp_path), "customer_analytics_page")
+    main([*command, "--from", "2018-02", "--to", "2018-07", "--state", "BB"])
+    methods = read_table(spark, str(tmp_path), "customer_analytics_page").where("panel = 'payment_methods'")
+    assert methods.collect() == [("payment_methods", "bank_slip", 1.0)]
+    capsys.readouterr()
+    main(["superseded", str(tmp_path)])
+    assert [line.strip("|") for line in capsys.readouterr().out.splitlines() if "/" in line] == [earlier]
+    with pytest.raises(SystemExit, match="takes no period"):
+        main(["run", "order_funnel", six_orders_folder, "--state", "BB"])
+
+
 def test_quarantine_keeps_raw_values_and_is_replaced(spark, odd_folder, tmp_path):
     sellers = [{"seller_id": "s1", "seller_city": city} for city in ("town", "town", " TOWN")]
     for raw in (odd_folder, write_parquet_exports(tmp_path / "raw", {"sellers": sellers})):

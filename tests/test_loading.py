@@ -5,14 +5,19 @@ from pathlib import Path
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
-from stallwise import Database, open_database, open_warehouse
+from stallwise import Database, open_database, open_warehouse, read_table
 from stallwise.catalog import QUERIES
+from stallwise.cli import main
+from stallwise.definitions import standalone_sql
 from stallwise.plans.loading import RowCountError, load_database, load_warehouse
+from stallwise.plans.pages import PAGES
 from stallwise.session import overriding
+from stallwise.sources.tables import replace_tables
 from stallwise.sources.versions import Versions
 from stallwise.warehouse import TABLES, Load
-from tests.comparison import assert_same_rows, final_plan
+from tests.comparison import assert_matches_sql, assert_same_rows, final_plan
 from tests.samples import odd_exports, six_orders, write_csv_exports, write_csv_file
 
 
@@ -69,7 +74,7 @@ def test_fact_stored_in_the_warehouse_serves_later_readers(spark, six_orders_fol
     for _ in range(2):
         QUERIES["delivered_sales"](spark, target, f"{target}/")
     trend = QUERIES["monthly_revenue_trend"](spark, target)
-    assert {Path(file).parts[-3] for file in trend.inputFiles()} == {"delivered_sales"}
+    assert {Path(file).parts[-4] for file in trend.inputFiles()} == {"delivered_sales"}
     assert_same_rows(trend, QUERIES["monthly_revenue_trend"](spark, six_orders_folder))
     assert spark.table("delivered_sales").count() == 5
 
@@ -89,16 +94,15 @@ def test_failed_load_leaves_the_last_one_until_a_rerun(spark, empty_folder, six_
     with monkeypatch.context() as patch, pytest.raises(RowCountError):
         patch.setattr(Load, "write_table", lambda load, rows, table: write_table(load, rows.limit(1), table))
         load_warehouse(spark, six_orders_folder, target)
-    assert open_warehouse(spark, target)["orders"].isEmpty()
+    assert open_warehouse(spark, target)["orders"].isEmpty() and len(list(Path(target).glob("loads/*"))) == 1
     load_warehouse(spark, six_orders_folder, target)
     assert_same_rows(QUERIES["business_summary"](spark, target), QUERIES["business_summary"](spark, six_orders_folder))
 
 
-def test_bucketed_tables_join_without_a_shuffle_even_in_a_fresh_catalog(spark, odd_folder, target):
+def test_bucketed_tables_join_without_a_shuffle_or_an_entry_in_the_catalog(spark, odd_folder, target):
     load_warehouse(spark, odd_folder, target, buckets=2)
     load_warehouse(spark, odd_folder, target, buckets=4)
-    for table in spark.catalog.listTables(pattern="stallwise_items_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert spark.catalog.listTables(pattern="stallwise_*") == []
     with overriding(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         reconciliation = QUERIES["payment_reconciliation"](spark, target)
         assert "Exchange" not in final_plan(reconciliation)
@@ -129,3 +133,37 @@ def test_rows_inserted_twice_by_a_repeated_task_are_replaced(spark, six_orders_f
         load_database(spark, open_warehouse(spark, six_orders_folder), database, attempts=1)
     load_database(spark, open_warehouse(spark, six_orders_folder), database)
     assert database.count(spark, "orders") == 6
+
+
+def test_reports_come_straight_from_the_database_in_several_tasks(spark, odd_folder, database, target):
+    load_database(spark, open_warehouse(spark, odd_folder), database)
+    sizes = open_database(spark, database)["items"].groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == database.max_connections and max(size for _, size in sizes) < 60
+    reports = QUERIES["database_report_run"](spark, database, target).collect()
+    for name in (*PAGES, "churn_features"):
+        assert_matches_sql(read_table(spark, target, name), odd_folder, standalone_sql(name))
+    assert_same_rows(reports, [(name, *row) for name in PAGES for row in read_table(spark, target, name).collect()])
+    main(["run", "order_funnel", database.url, "--target", target, "--connections", "3"])
+    assert_matches_sql(read_table(spark, target, "order_funnel"), odd_folder, standalone_sql("order_funnel"))
+
+
+def test_tables_of_one_run_are_replaced_together_or_not_at_all(spark, target):
+    replace_tables({"first": spark.range(1), "second": spark.range(1)}, target)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        broken = spark.range(2).where(F.raise_error("stopped on purpose").isNull())
+        replace_tables({"first": spark.range(2), "second": broken}, target)
+    assert [read_table(spark, target, name).count() for name in ("first", "second")] == [1, 1]
+    assert len(list(Path(target).glob("[!_]*/*"))) == 2
+
+
+@pytest.mark.parametrize("busy_order, shuffles", [("NULL", False), ("'huge'", True)])
+@pytest.mark.usefixtures("without_broadcasts")
+def test_busy_order_does_not_overfill_its_bucket(spark, target, busy_order, shuffles):
+    reviews = spark.range(120_000, numPartitions=8).selectExpr(f"if(id % 2 = 0, {busy_order}, string(id)) AS order_id")
+    with Load.publishing(spark, target, buckets=8) as load:
+        load.write_table(reviews, "reviews")
+        load.write_table(spark.range(100).selectExpr("string(id) AS order_id"), "orders")
+    stored = load.read_table("reviews")
+    assert stored.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 9_000
+    assert stored.count() == 120_000 and stored.exceptAll(reviews).isEmpty()
+    assert ("Exchange" in final_plan(load.read_table("orders").join(stored, "order_id"))) == shuffles
