@@ -58,7 +58,7 @@ class _SalesJob(IncrementalJob):
         self._post(batch_id, item_totals(clean_items(batch)), added)
 
     def _enter_orders(self) -> None:
-        if self._orders is not None:
+        if self._orders is not None and not self._totals.has(self._orders_batch):
             counts_for = F.when(is_delivered(), self._key_of_order())
             self._post(self._orders_batch, self._orders.dropna(subset="order_id"), {"counts_for": counts_for})
 
