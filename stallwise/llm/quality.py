@@ -25,12 +25,16 @@ _END, _REPEAT, _RESERVED = 0, 1, 2
 
 
 class Settings(NamedTuple):
-    """The shape of the model and the course of its training. The table has 2 ** `bucket_bits` hashed rows."""
+    """The shape of the model, whose table has 2 ** `bucket_bits` hashed rows, and the course of its training.
+
+    A sample that is too small to give `min_steps` in its `epochs` is gone through more often.
+    """
 
     bucket_bits: int = 18
     dimensions: int = 8
     ngram_lengths: tuple[int, ...] = (2, 3, 4)
     epochs: int = 8
+    min_steps: int = 3_000
     learning_rate: float = 0.1
     seed: int = 42
 
@@ -106,7 +110,8 @@ class QualityModel:
         """Lower the cross entropy by stochastic gradient descent, one text at a time, at a linearly falling rate."""
         bags = [self.bag(text) for text in texts]
         random = np.random.default_rng(self.settings.seed)
-        order = [example for _ in range(self.settings.epochs) for example in random.permutation(len(bags))]
+        epochs = max(self.settings.epochs, self.settings.min_steps // max(len(bags), 1))
+        order = [example for _ in range(epochs) for example in random.permutation(len(bags))]
         for done, example in enumerate(order):
             rows, shares = bags[example]
             vectors = self.vectors.take(rows, axis=0)

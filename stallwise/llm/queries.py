@@ -13,7 +13,7 @@ from stallwise.llm.simhash import near_copies
 from stallwise.llm.token_files import write_token_files
 from stallwise.llm.url_filter import ALLOW, BLOCK, Rule, RuleTrie, with_url_verdict
 from stallwise.llm.words import TOKEN_ID, tokenizer_file
-from stallwise.session import scratch_folder
+from stallwise.session import new_run_folder
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -93,7 +93,7 @@ def token_files(
     spark: SparkSession, folder: str, target: str | None = None, tokenizer_folder: str | None = None
 ) -> DataFrame:
     """Store all documents as token files in `target`, and give each one's place and checksum as read from them."""
-    target = target or f"{scratch_folder(spark, 'tokens')}/files"
+    target = target or new_run_folder(spark, "tokens")
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_folder)
     stored = write_token_files(_table(spark, folder, "documents"), target, tokenizer, end_id=0).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

@@ -36,7 +36,7 @@ from stallwise.llm.frames import whole_text
 from stallwise.llm.tasks import broadcast_model, cut_bytes, offsets_of, slices
 from stallwise.llm.words import TOKEN_ID, WordwiseEncoder, keeps_words_apart, load_tokenizer
 from stallwise.operators.ranking import with_running_totals
-from stallwise.session import scratch_table
+from stallwise.session import scratch_table, shuffle_partitions
 from stallwise.sources.files import Files
 
 SEGMENT_TOKENS = 1 << 20
@@ -163,8 +163,8 @@ class TokenFiles:
                 columns = [doc_ids, segment["start"] + offsets[:-1], np.diff(offsets), tokens]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "token_ids"])
 
-        tasks = int(self.segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = self.segments.repartition(max(1, min(tasks, self.segments.count())))
+        tasks = min(shuffle_partitions(self.segments.sparkSession), self.segments.count())
+        spread = self.segments.repartition(max(1, tasks))
         return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
