@@ -225,6 +225,22 @@ class StoredWarehouse(Warehouse):
         return self[SALES_TABLE]
 
 
+class DatabaseWarehouse(Warehouse):
+    """The tables as they stand in a database whenever they are read."""
+
+    def __init__(self, spark: SparkSession, database: Database, slices: Mapping[str, Sequence[str]]):
+        super().__init__(self._read)
+        self._spark, self._database, self._slices = spark, database, slices
+
+    def _read(self, name: str) -> DataFrame:
+        slices = self._slices.get(name) or self._database.slices(self._spark, name, EXPORTS[name].key or "order_id")
+        return self._database.read(self._spark, name, slices)
+
+    def sharing(self, name: str, columns: Sequence[str]) -> Warehouse:
+        """Fetch the columns once, into a scratch table, instead of once for each report."""
+        return self.replacing(**{name: scratch_table(self[name].select(*columns), name)})
+
+
 def open_warehouse(spark: SparkSession, folder: str | Database) -> Warehouse:
     """Open a folder that holds either a stored warehouse or raw exports, or a database in its place."""
     if isinstance(folder, Database):
@@ -237,9 +253,4 @@ def open_database(
     spark: SparkSession, database: Database, slices: Mapping[str, Sequence[str]] | None = None
 ) -> Warehouse:
     """Open the tables published to a database. Each is read in parallel by its id, or by its conditions in `slices`."""
-
-    def read(name: str) -> DataFrame:
-        conditions = (slices or {}).get(name) or database.slices(spark, name, EXPORTS[name].key or "order_id")
-        return database.read(spark, name, conditions)
-
-    return Warehouse(read)
+    return DatabaseWarehouse(spark, database, slices or {})
