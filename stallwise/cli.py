@@ -23,6 +23,7 @@ from stallwise.streaming.delivery_reviews import DeliveryReviews
 from stallwise.streaming.funnel import OrderFunnel
 from stallwise.streaming.ingest import CustomersIngest, OrdersIngest
 from stallwise.streaming.job import IncrementalJob
+from stallwise.streaming.keyed_table import superseded_runs
 from stallwise.streaming.payment_mix import PaymentMix
 from stallwise.streaming.sales import CustomerSpend, MonthlyRevenue
 from stallwise.warehouse import Load, open_warehouse
@@ -92,7 +93,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return small_table(spark, zip(Versions(spark, args.folder).superseded()), "path string")
+    paths = Versions(spark, args.folder).superseded() + superseded_runs(spark, args.folder)
+    return small_table(spark, zip(paths), "path string")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -27,10 +27,16 @@ class ChurnLabels(IncrementalJob):
         return export_stream(self.spark, landing, "orders", files_per_batch)
 
     def apply(self, batch: DataFrame, batch_id: BatchId) -> None:
+        """A batch that a stop has left half done is finished first, even if the caller goes on with another."""
+        self._carry_over()
+        self._orders.merge(batch_id, batch)
+        self._carry_over()
+
+    def _carry_over(self) -> None:
         """New purchases advance the stored time. Only who loses their last one is worked out again from history."""
-        if self._customers.has(batch_id):
+        batch_id = self._orders.last_batch
+        if batch_id is None or self._customers.has(batch_id):
             return
-        self._orders.merge(batch_id, batch)
         changes, last = self._orders.changes(batch_id), F.col("last_purchase_date")
         altered = F.struct("customer_id", PURCHASED_AT) != F.struct("replaced.customer_id", f"replaced.{PURCHASED_AT}")
         withdrawn = changes.dropna(subset="replaced").where(altered).select("replaced.customer_id", "replaced")

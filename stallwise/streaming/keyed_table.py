@@ -122,6 +122,12 @@ class KeyedTable:
                 self._files.discard(self._path(run))
             self._merged_away = merged_away
 
+    def superseded(self) -> list[str]:
+        """The folders of merged runs and failed attempts, for a retention job. A batch under way is not among them."""
+        unused = [run for run in self._files.names(self._path("")) if run not in self._state["runs"]]
+        made_for = {run: re.fullmatch(r"\d+-(\d+)-[0-9a-f]{32}", run) for run in unused}
+        return [self._path(run) for run, commit in made_for.items() if commit and int(commit[1]) < self._commits]
+
     def _marker(self, number: int) -> str:
         return f"{self._folder}/commits/{number:010d}"
 
@@ -150,7 +156,7 @@ class KeyedTable:
         return first_per_key(versions, "_key", "-_commit").where(~F.col(DELETED)).select(self.schema.names)
 
     def _write(self, rows: DataFrame, generation: int) -> str:
-        run = f"{generation}-{uuid.uuid4().hex}"
+        run = f"{generation}-{self._commits}-{uuid.uuid4().hex}"
         write_buckets(rows.to(self._stored_schema), self._files.claim(self._path(run)), "_key", self._state["buckets"])
         return run
 
@@ -163,3 +169,9 @@ class KeyedTable:
             return runs
         older, newest = runs[: -len(due)], first_per_key(self._scan(due), "_key", "-_commit")
         return [*older, self._write(newest if older else newest.where(~F.col(DELETED)), generation)]
+
+
+def superseded_runs(spark: SparkSession, job_folder: str) -> list[str]:
+    """What is `superseded` in all keyed tables of an incremental job. Their columns play no part in that."""
+    tables = [KeyedTable(spark, f"{job_folder}/{name}", "key", "key string") for name in Files(spark).names(job_folder)]
+    return [path for table in tables for path in table.superseded()]

@@ -45,8 +45,10 @@ def test_table_follows_a_dictionary_through_reopening_and_compaction(spark, tmp_
 
     table.upsert("day-0", small_table(spark, [("replayed", 1)], SCHEMA))
     assert_same_rows(table.read(), expected.items())
-    assert sorted({Path(file).parent.name[0] for file in table.read().inputFiles()}) == ["0", "3"]
-    assert len(list(tmp_path.glob("data/*"))) == 9 + 4
+    in_use = {Path(file).parent.name for file in table.read().inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded()}
+    assert in_use.isdisjoint(superseded) and in_use | superseded == {path.name for path in tmp_path.glob("data/*")}
+    assert sorted(run.partition("-")[0] for run in in_use) == ["0", "3"] and len(in_use | superseded) == 9 + 4
 
 
 @pytest.mark.usefixtures("without_broadcasts")
