@@ -10,6 +10,7 @@ from stallwise.session import shuffle_partitions, small_table
 
 MIN_HOT_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_HOT_KEYS_AT_ANY_SIZE = 1_000
 _HOT_KEYS_PER_PARTITION = 4
 
 
@@ -20,12 +21,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> set:
-    """Estimate which keys, null included, have `min_rows` rows and would fill over a quarter of a shuffle partition.
+    """Estimate which keys, null included, have `min_rows` rows and a large share of all rows.
 
-    So there are at most four for each partition.
+    That is a thousandth of them or a quarter of a shuffle partition, whichever is less, which bounds the keys' number.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    most = _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    most = max(_HOT_KEYS_AT_ANY_SIZE, _HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     counts = rows.select(key).sample(fraction, seed=0).rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key))
     heaviest = counts.where(F.col("_rows") >= min_rows * fraction).orderBy(F.desc("_rows")).take(most)
     sampled = sum(count for _, count, is_total in heaviest if is_total)
