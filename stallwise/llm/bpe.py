@@ -109,24 +109,34 @@ class Backtracker:
         verdict = self._compatible[pair] = self._stay_apart(*divmod(pair, len(self._ids)), len(self._ids))
         return verdict
 
-    def encode(self, piece: str) -> list[int]:
-        """The ids of a non-empty piece."""
-        size, count = len(piece), len(self._ids)
+    def _longest_matches(self, piece: str) -> list[int | None]:
+        """The longest token that starts at each position, and None for the end. The automaton reports it first."""
         backwards = chr(ord(piece[-1]) + self._end_shift) + piece[-2::-1]
-        # Keyed by the number of symbols after a match's first one. The automaton reports the longest match first.
-        longest = dict(reversed(list(self._automaton.iter(backwards))))
+        longest, reached = [None], -1
+        for place, token in self._automaton.iter(backwards):
+            if place > reached:
+                longest.append(token)
+                reached = place
+        longest.reverse()
+        return longest
+
+    def encode(self, piece: str) -> list[int]:
+        """The ids of a non-empty piece, in a few bytes of memory per symbol however many tokens match."""
+        size, count, longest = len(piece), len(self._ids), self._longest_matches(piece)
+        if len(longest) <= size:
+            raise ValueError("the text holds a symbol that the vocabulary lacks")
         lengths, next_shorter, compatible = self._lengths, self._next_shorter, self._compatible
-        chosen, dead_ends, position, token = [], set(), 0, longest[size - 1]
+        chosen, dead_ends, position, token = [], bytearray(size + 1), 0, longest[0]
         while position < size:
             end = position + lengths[token]
-            fits = end not in dead_ends
+            fits = not dead_ends[end]
             if fits and chosen and (fits := compatible.get(pair := chosen[-1] * count + token)) is None:
                 fits = self._learn_pair(pair)
             if fits:
                 chosen.append(token)
-                position, token = end, longest.get(size - 1 - end)
+                position, token = end, longest[end]
             elif (token := next_shorter[token]) is None:
-                dead_ends.add(position)
+                dead_ends[position] = True
                 token = chosen.pop()
                 position -= lengths[token]
         return [self._ids[token] for token in chosen]

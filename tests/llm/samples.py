@@ -2,6 +2,8 @@
 
 import random
 import re
+import tracemalloc
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -67,6 +69,16 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[F.lit(name).alias(name) for name in CLASHING_NAMES])
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy held for an action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def stored_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 

@@ -16,7 +16,15 @@ from stallwise.llm.bpe import Backtracker, BytePairCodec
 from stallwise.llm.words import keeps_words_apart, tokenizer_file
 from stallwise.session import overriding, small_table
 from tests.comparison import assert_same_rows, final_plan
-from tests.llm.samples import AWKWARD_TEXTS, documents, prose, random_texts, stored_rows, with_clashing_columns
+from tests.llm.samples import (
+    AWKWARD_TEXTS,
+    documents,
+    peak_bytes,
+    prose,
+    random_texts,
+    stored_rows,
+    with_clashing_columns,
+)
 
 BOTH_TOKENIZERS = pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 
@@ -61,6 +69,18 @@ def test_backtracking_gives_the_result_of_any_merges(seed, text):
     assert [names[number] for number in ids] == merge_step_by_step(text, merges)
 
 
+def test_memory_for_an_unbroken_run_does_not_grow_with_the_tokens_that_match():
+    merges = [("a" * length, "a" * length) for length in (1, 2, 4, 8, 16)]
+    backtracker, run = Backtracker({"a" * 2**power: power for power in range(6)}, merges), "a" * 32_003
+    assert backtracker.encode(run) == [5] * 1_000 + [1, 0]
+    assert peak_bytes(lambda: backtracker.encode(run)) < 20 * len(run)
+
+
+def test_symbol_outside_the_vocabulary_is_refused():
+    with pytest.raises(ValueError, match="lacks"):
+        Backtracker({"a": 0}, []).encode("aba")
+
+
 @BOTH_TOKENIZERS
 def test_odd_texts_are_coded_like_the_library_does(spark, monkeypatch, name):
     monkeypatch.setattr(words, "MAX_REMEMBERED_BYTES", 5_000)
