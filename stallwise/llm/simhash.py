@@ -4,6 +4,8 @@ Documents are linked if their fingerprints differ in few bits, and links are fol
 are merged before the search, so copies cost nothing, however many they are.
 """
 
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, repeat
 
@@ -22,20 +24,29 @@ from stallwise.session import pin, scratch_table
 
 MAX_DISTANCE = 5
 _HASH_SEED = 42
-_SHINGLES_AT_ONCE = 65_535
+# Ends between two words, and holds so few of them that their votes can be counted in 16 bits.
+_STRETCH = re.compile(rb".{1,100000}\S*", re.DOTALL)
 _SEGMENT_WIDTHS = (32, 16, 8, 4, 2, 1)
 _BUCKET = ["free_from", "bucket"]
 
 
+def _shingles_by_stretch(text: bytes, shingle_words: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each stretch of a text, so that its words are never all held at once."""
+    words, has_shingle = [], False
+    for stretch in _STRETCH.finditer(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch[0].lower().split()
+        has_shingle |= len(words) >= shingle_words
+        yield map(b" ".join, zip(*[words[start:] for start in range(shingle_words)]))
+    if words and not has_shingle:
+        yield [b" ".join(words)]
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    span = min(shingle_words, len(words))
-    count = len(words) - span + 1 if words else 0
-    votes = np.zeros(64, np.int64)
-    for first in range(0, count, _SHINGLES_AT_ONCE):
-        columns = [words[start : start + _SHINGLES_AT_ONCE] for start in range(first, first + span)]
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, zip(*columns)), repeat(_HASH_SEED)), np.uint64)
+    votes, count = np.zeros(64, np.int64), 0
+    for shingles in _shingles_by_stretch(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
         votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+        count += len(hashes)
     return np.packbits(2 * votes > count).view(np.int64).item()
 
 
