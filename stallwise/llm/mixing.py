@@ -83,8 +83,8 @@ def land(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -
 def _settle(block: pa.Table, seed: int) -> pa.Table:
     """The outcome depends only on the block's content, so reruns and repeated tasks agree."""
     block = block.sort_by([("size", "descending"), ("draw", "ascending")])
-    size, rows, chances, draws = (block[name].to_numpy() for name in ("size", "rows", "chance", "draw"))
-    totals, random = np.array([size * rows, rows], float), np.random.default_rng([seed, zlib.crc32(draws.tobytes())])
+    size, chances, draws = (block[name].to_numpy() for name in ("size", "chance", "draw"))
+    totals, random = np.array([size, np.ones(len(size))]), np.random.default_rng([seed, zlib.crc32(draws.tobytes())])
     chances = fly(chances, totals, random)
     if block["blocks"][0].as_py() == 1:
         chances = land(chances, totals, random)
@@ -115,8 +115,20 @@ def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFra
         level, was_full = words_left / weight_left, full
 
 
-def _repeated(rows: DataFrame, times: str) -> DataFrame:
-    return rows.withColumn("repeat", F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int"))))
+def _split_repeats(rows: DataFrame, units: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are a unit by themselves, and the others with their unit's columns and their share of its `copies`.
+
+    Repeated rows are numbered across tasks, so that no task receives a hot unit. A unit's numbers are consecutive and
+    so leave each remainder once, which makes the shares add up.
+    """
+    repeated = pin(units.where("rows > 1"))
+    if not repeated.count():
+        return rows, rows.join(repeated, "identity").limit(0)
+    marked = join_groups(rows, repeated, "identity", "rows")
+    repeats = pin(marked.where("rows > 1").withColumn("serial", F.monotonically_increasing_id()))
+    order = [F.col("identity"), F.xxhash64(F.struct(*rows.columns).cast("string")), F.col("serial")]
+    shared_out = with_position(repeats, order).withColumn("copies", F.expr("(copies + position % rows) DIV rows"))
+    return marked.where("rows IS NULL").select(rows.columns), shared_out.select(marked.columns)
 
 
 def _balanced_copies(units: DataFrame, block_rows: int, seed: int) -> DataFrame:
@@ -138,7 +150,7 @@ class Mixture:
     `weights` either names the sources, and gives any other none, or is dealt to them in turn, by code point and null
     last, starting over when it runs out. What a full source cannot take is shared among the others by weight. A word is
     a run of characters other than ASCII white space; a null text has none, and a source without words is not drawn.
-    Null is a source of its own. Rows that are equal in id, source and text are drawn together.
+    Null is a source of its own. Rows that are equal in id, source and text share their copies as evenly as they can.
     """
 
     weights: Weights
@@ -159,7 +171,9 @@ class Mixture:
 
     def plan(self, docs: DataFrame) -> DataFrame:
         """Per input row: its id, `size`, `source_size`, its source's `target`, the words `taken` and its `copies`."""
-        return _repeated(self._draw(docs), "rows").select(
+        units = self._draw(docs)
+        _, repeats = _split_repeats(docs.select(self._identity().alias("identity")), units)
+        return stack([units.where("rows = 1"), repeats]).select(
             F.col("identity.id").alias(self.id_col),
             "size",
             "source_size",
@@ -174,9 +188,10 @@ class Mixture:
 
         Rows meet the plan in one shuffle by a hash of their identity, which also deals every source over all files.
         """
-        drawn = self._draw(docs).where("copies > 0").select("identity", "copies")
-        rows = docs.select(self._identity().alias("identity"), F.struct("*").alias("row"))
-        return _repeated(rows.join(drawn.hint("shuffle_hash"), "identity"), "copies").select("row.*")
+        units = self._draw(docs).select("identity", "rows", "copies")
+        alone, repeats = _split_repeats(docs.select(self._identity(), F.struct("*")).toDF("identity", "row"), units)
+        drawn = stack([alone.join(units.where("rows = 1 AND copies > 0").hint("shuffle_hash"), "identity"), repeats])
+        return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
 
     def _source(self) -> Column:
         """As a struct, a key joins even where its content is null."""
@@ -188,16 +203,16 @@ class Mixture:
         return F.struct(F.col(self.id_col).alias("id"), content.alias("content"))
 
     def _draw(self, docs: DataFrame) -> DataFrame:
-        """One unit per distinct document, with the number of its `rows` and the `copies` of each."""
+        """One unit per distinct document, with the number of its `rows` and the `copies` of them all."""
         size = F.regexp_count(whole_text(self.text_col), F.lit(WORD)).cast("long")
         measured = docs.select(self._identity(), self._source(), size).toDF("identity", "source", "size")
         units = scratch_table(measured.groupBy(measured.columns).agg(F.count("*").alias("rows")), "sizes")
         sources = units.groupBy("source").agg(F.expr("sum(size * rows) AS source_size"), F.count("*").alias("units"))
         sources = _with_targets(pin(_weighted(sources, self.weights)), self.share, self.max_repeats)
-        rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+        expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) * F.col("rows")
         chances = {
-            "copies": F.floor(rate),
-            "chance": rate - F.floor(rate),
+            "copies": F.floor(expected),
+            "chance": expected - F.floor(expected),
             "blocks": F.ceil(F.col("units") / self.block_rows),
             "draw": F.xxhash64(F.lit(self.seed), "identity"),
         }

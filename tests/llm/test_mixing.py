@@ -4,8 +4,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from stallwise.llm import queries
+from stallwise.llm import frames, queries
 from stallwise.llm.mixing import LANDING_UNITS, Mixture, fly, land
 from stallwise.session import small_table
 from tests.comparison import assert_same_rows
@@ -80,6 +81,23 @@ def test_odd_rows_are_copied_as_planned(spark):
     assert Counter((row.doc_id, len(ascii_words(row.text))) for row in mixed.collect()) == planned
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_row_that_is_a_third_of_the_table_keeps_the_balance_and_fills_no_task(spark, monkeypatch):
+    """Source a is to give 1.35 times its words, which it cannot if the 300 repeats all get one copy or all get two."""
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 10)
+    rows = [(None, "a", "same " * 5, n) for n in range(300)]
+    rows += [(n % 500, "ab"[n % 2], "word " * 5, n) for n in range(300, 900)]
+    docs, mixture = small_table(spark, rows, f"{SCHEMA}, position long").repartition(3), Mixture({"a": 9, "b": 1})
+    plan, mixed = mixture.plan(docs).collect(), mixture.apply(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([(row.doc_id, row.source) for row in plan], [row[:2] for row in rows])
+    assert {name: sum(row.taken for row in drawn) for name, drawn in by_source(plan).items()} == {"a": 4_050, "b": 450}
+    assert Counter(row.copies for row in plan if row.doc_id is None) == {1: 195, 2: 105}
+    copies = Counter(row.position for row in mixed)
+    assert_same_rows([(row[0], copies[row[3]]) for row in rows], [(row.doc_id, row.copies) for row in plan])
+    assert max(Counter(row.task for row in mixed if row.doc_id is None).values()) < 0.75 * 405
+    assert_same_rows(mixture.apply(docs.repartition(5)), [row[:4] for row in mixed])
+
+
 def test_empty_table(spark):
     assert queries.STANDARD_MIXTURE.plan(small_table(spark, [], SCHEMA)).collect() == []
 
