@@ -3,7 +3,7 @@
 The inner product is no metric, so each vector gets one more coordinate that brings it to the length of the longest, and
 queries get zero there (Bachrach et al., 2014). The highest score is then the shortest Euclidean distance.
 
-Vectors are dealt into shards by a hash of their id, so that copies of a vector spread out, and each shard is one tree.
+Vectors are dealt into shards in turn, so that repeated vectors and ids spread out, and each shard is one tree.
 Queries are dealt into blocks. A task searches one tree for one block, which bounds its time and memory at every size.
 """
 
@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -194,13 +195,14 @@ def build_index(
     if page_entries < 2:
         raise ValueError("a page needs room for two entries")
 
-    def load(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        pages = bulk_load(shard["id"].to_numpy(), _matrix(shard["vector"]), page_entries)
-        return pa.Table.from_pylist([{"shard": key[0].as_py(), **page._asdict()} for page in pages])
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if filled := list(filter(len, batches)):
+            shard, number = pa.Table.from_batches(filled).sort_by("id"), TaskContext.get().partitionId()
+            pages = bulk_load(shard["id"].to_numpy(), _matrix(shard["vector"]), page_entries)
+            yield pa.RecordBatch.from_pylist([{"shard": number, **page._asdict()} for page in pages])
 
-    shard = F.pmod(F.xxhash64("id"), F.lit(rows.count() // shard_rows + 1))
-    shards = _usable(rows, id_col, vector_col).withColumn("shard", shard).groupBy("shard")
-    return scratch_table(shards.applyInArrow(load, _PAGES), "index")
+    shards = _usable(rows, id_col, vector_col).repartition(rows.count() // shard_rows + 1)
+    return scratch_table(shards.mapInArrow(load, _PAGES), "index")
 
 
 def top_k(

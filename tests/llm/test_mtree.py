@@ -74,6 +74,15 @@ def test_shards_and_blocks_give_the_result_of_all_pairs(spark):
     assert "Cartesian" not in final_plan(result) and "Broadcast" not in final_plan(result)
 
 
+def test_row_that_is_a_third_of_the_table_fills_no_shard(spark):
+    rows = [(n, vector) if n % 3 else (0, [1] * 8) for n, vector in enumerate(clustered(8, 600).tolist())]
+    table = small_table(spark, rows, VECTORS)
+    index = build_index(table, shard_rows=100, page_entries=6)
+    leaves = index.where("is_leaf").selectExpr("shard", "size(targets) AS vectors")
+    assert max(vectors for _, vectors in leaves.groupBy("shard").sum("vectors").collect()) <= 100
+    assert_same_rows(top_k(index, table.where("vec_id < 3"), 450), all_pairs(rows, rows[:3], 450))
+
+
 def test_fewer_candidates_than_asked_for(spark):
     two = small_table(spark, [(1, [2]), (2, [-3])], VECTORS)
     assert_same_rows(top_k(build_index(two), two, 20), [(1, 1, 2, -6), (2, 1, 1, -6)])
