@@ -13,6 +13,14 @@ def whole_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add `origin`, the row's partition. As the last key of a range sort, it spreads equal rows over several tasks.
+
+    Unlike a random salt or a serial number, it stays the same when a lost task reads its rows in another order.
+    """
+    return rows.withColumn("origin", F.spark_partition_id())
+
+
 def hot_limit(total_rows: int) -> int:
     """The size above which a group is hot. Fewer than MAX_BROADCAST_ROWS groups of a table can exceed it."""
     return max(total_rows // MAX_BROADCAST_ROWS, MIN_HOT_ROWS)

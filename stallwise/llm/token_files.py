@@ -32,7 +32,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from stallwise.llm.addressable_codes import WORD, Codes, encode
-from stallwise.llm.frames import whole_text
+from stallwise.llm.frames import whole_text, with_origin
 from stallwise.llm.tasks import broadcast_model, cut_bytes, offsets_of, slices
 from stallwise.llm.words import TOKEN_ID, WordwiseEncoder, keeps_words_apart, load_tokenizer
 from stallwise.operators.ranking import with_running_totals
@@ -215,7 +215,8 @@ def write_token_files(
 
     order = [F.asc_nulls_last("id"), F.xxhash64("text")]
     texts = docs.select(F.col(id_col).cast("long").alias("id"), whole_text(text_col).alias("text"))
-    written = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _SEGMENTS)
+    in_order = with_origin(texts).repartitionByRange(*order, "origin").drop("origin").sortWithinPartitions(*order)
+    written = in_order.mapInArrow(write, _SEGMENTS)
     totals = with_running_totals(scratch_table(written, "segments"), ["n_tokens"], [F.col("file"), F.col("offset")])
     start = F.col("running_n_tokens") - F.col("n_tokens")
     totals.select(*written.columns, start.alias("start")).write.parquet(f"{target}/segments")
