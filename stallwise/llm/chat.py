@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from stallwise.llm.chat_template import ChatTemplate, Turn, unescape
-from stallwise.llm.frames import hot_limit, whole_text
+from stallwise.llm.frames import hot_limit, whole_text, with_origin
 from stallwise.llm.tasks import batch_function, slices
 from stallwise.operators.ranking import with_running_totals
 from stallwise.session import pin
@@ -68,7 +68,8 @@ def _numbered(turns: DataFrame, min_hot_turns: int) -> DataFrame:
     }
     if not hot.count():
         return sized.withColumns(sums)
-    spread = with_running_totals(sized.join(hot, "conversation", "semi"), measures, order, by=["conversation"])
+    hot_turns = with_origin(sized.join(hot, "conversation", "semi"))
+    spread = with_running_totals(hot_turns, measures, [*order, F.col("origin")], by=["conversation"]).drop("origin")
     return sized.join(hot, "conversation", "anti").withColumns(sums).unionByName(spread)
 
 

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stallwise.llm import chat
 from stallwise.llm.chat import (
     INSTRUCT_CONTROLS,
     audit_formatted,
@@ -126,6 +127,15 @@ def test_hot_conversation_is_rendered_in_bounded_parts_by_several_tasks(spark):
     assert max(len(part.text) for part in parts) <= 1_000 and len({part.task for part in parts}) > 1
 
 
+def test_repeats_of_one_turn_are_numbered_by_several_tasks(spark):
+    rows = [(1, 0, "user", "first"), *[(1, 1, "assistant", "again")] * 600, (1, 2, "user", "last")]
+    turns = small_table(spark, rows, TURNS).repartition(3)
+    numbered = chat._numbered(turns.withColumnRenamed("conv_id", "conversation"), min_hot_turns=100)
+    assert max(count for _, count in numbered.groupBy(F.spark_partition_id()).count().collect()) < 500
+    formatted = format_conversations(turns, TEMPLATE, part_chars=1_000, min_hot_turns=100)
+    assert_same_rows(audit_formatted(formatted), expected_audit(rows))
+
+
 def test_stored_conversations_are_read_back_after_one_shuffle(spark, medium_folder):
     rows = sorted(tuple(row.values()) for row in stored_rows(medium_folder, "conversations"))
     formatted = format_conversations(spark.read.parquet(f"{medium_folder}/conversations.parquet"), TEMPLATE)
