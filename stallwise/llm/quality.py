@@ -160,7 +160,7 @@ def fit_quality_model(
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).try_cast("double").alias("label"))
     usable = marks.where("label IN (0, 1)").groupBy("id").agg(F.min("label").cast("int").alias("label"))
-    drawn = usable.join(texts, "id", "semi").orderBy(F.xxhash64("id")).limit(sample_rows)
+    drawn = usable.join(texts.select("id").distinct(), "id").orderBy(F.xxhash64("id")).limit(sample_rows)
     sample = texts.join(F.broadcast(drawn), "id").groupBy(F.xxhash64("id").alias("draw"), "label")
     sample = pin(sample.agg(F.min("text").alias("text")))
     chosen = []
