@@ -19,8 +19,9 @@ from stallwise.llm.tasks import batch_function, broadcast_model, flat_bytes, off
 from stallwise.session import small_table
 
 UNDETERMINED = "und"
-# Texts are parsed in lanes of this many bytes side by side. A phrase ends with its lane, in every language alike.
+# Texts are parsed in lanes of this many bytes side by side. Both sizes affect the speed and never the result.
 LANE_BYTES = 256
+_RUN_UP_BYTES = 96
 _PASSAGE = r"[^ ].{0,63}[^ ]{0,32}"
 _RESULT = {"lang_pred": "string", "score": "double", "bits_per_byte": "double"}
 
@@ -83,13 +84,34 @@ class CrossParser:
         # A phrase is coded as its place in the sample and a byte for its length, which evens out unequal samples.
         self.phrase_bits = log2(len(sample)) + 8
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of a matrix of bytes."""
-        states = np.full(lanes.shape[1], self._first_copy)
-        phrases = np.zeros(lanes.shape[1], np.int32)
+    def _parse_together(self, lanes: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        phrases = np.zeros(len(states), np.int32)
         for step in lanes:
             states = self._table.take(self._rows.take(step) + states)
             phrases += states >= self._first_copy
+        return states, phrases
+
+    def _parse_alone(self, lane: np.ndarray, state: int) -> tuple[int, int]:
+        table, phrases = memoryview(self._table), 0
+        for row in self._rows.take(lane).tolist():
+            state = table[row + state]
+            phrases += state >= self._first_copy
+        return state, phrases
+
+    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
+        """The number of phrases that begin in each column of a matrix of bytes, whose columns follow each other.
+
+        Greedy parses from different places soon fall into step, so a lane guesses its first state from a run-up over
+        the end of the lane before. A lane that guessed wrong is parsed once more, which makes the counts exact.
+        """
+        guesses, _ = self._parse_together(lanes[-_RUN_UP_BYTES:, :-1], np.full(lanes.shape[1] - 1, self._first_copy))
+        starts = np.insert(guesses, 0, self._first_copy)
+        ends, phrases = self._parse_together(lanes, starts)
+        for lane in np.flatnonzero(starts[1:] != ends[:-1]) + 1:
+            while lane < len(starts) and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = self._parse_alone(lanes[:, lane], int(starts[lane]))
+                lane += 1
         return phrases
 
 
@@ -109,7 +131,7 @@ class LanguageModel:
         padded = np.zeros(lane_counts.sum() * LANE_BYTES, np.uint8)
         padded[np.tile([True, False], len(texts)).repeat(np.column_stack([lengths, padding]).ravel())] = content
         lanes, first_lanes = padded.reshape(-1, LANE_BYTES).T.copy(), offsets_of(lane_counts)[:-1]
-        # No sample holds a zero byte, so each byte of padding has counted as one phrase.
+        # No sample holds a zero byte, so each byte of padding is one phrase, and no phrase reaches into the next text.
         return np.array([np.add.reduceat(each.count_phrases(lanes), first_lanes) for each in self._parsers]) - padding
 
     def predict(self, texts: pa.Array) -> pa.StructArray:

@@ -22,7 +22,7 @@ def plain_phrases(sample: bytes, text: bytes) -> int:
     phrases = start = 0
     while start < len(text):
         stop = start + 1
-        while stop < len(text) and stop % LANE_BYTES and text[start : stop + 1] in sample:
+        while stop < len(text) and text[start : stop + 1] in sample:
             stop += 1
         phrases, start = phrases + 1, stop
     return phrases
@@ -45,6 +45,21 @@ def test_automaton_finds_the_longest_phrases(sample, texts, times):
     assert counted[0].tolist() == [plain_phrases(sample.encode(), text.encode()) for text in texts]
 
 
+@pytest.mark.parametrize(
+    "sample, text",
+    [
+        (prose(1, 600), prose(1, 600)),
+        ("a" * 7, "a" * 40 * LANE_BYTES),
+        (prose(1, 600), prose(2, 900) + prose(1, 300) + prose(3, 900)),
+    ],
+    ids=["one phrase over many lanes", "never in step", "in step again after a long phrase"],
+)
+def test_phrases_run_on_across_lanes_but_not_across_texts(sample, text):
+    texts = [text, text[:LANE_BYTES], "", text[: LANE_BYTES - 1], text]
+    counted = LanguageModel({"x": sample.encode()}).count_phrases(pa.array(texts))
+    assert counted[0].tolist() == [plain_phrases(sample.encode(), text.encode()) for text in texts]
+
+
 def test_predictions_on_odd_rows(spark, model):
     assert model.languages == ["aa", "bb", "cc"]
     expected = [(prose(99, 30, SYLLABLES[name]).upper(), name) for name in SYLLABLES] * 2
