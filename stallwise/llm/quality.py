@@ -5,7 +5,7 @@ softmax layer turns that into the probabilities of the labels 0 and 1. Case and
 of quality.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ from stallwise.llm.frames import whole_text
 from stallwise.llm.tasks import batch_function, broadcast_model, flat_bytes, offsets_of
 from stallwise.session import pin, small_table
 
+STRETCH_CHARACTERS = 1 << 18
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 # Two rows are not hashed. Every text ends once, so that row's share of the mean tells a short text from a long one.
 # The other stands for each word that the text has used before, since a mean cannot see repetition by itself.
@@ -39,13 +40,12 @@ class Settings(NamedTuple):
     seed: int = 42
 
 
-class _Features(NamedTuple):
-    """A batch of texts as two lists of pairs: (text, word) for each use of a word, and (word, row) for its vectors."""
+class _Words(NamedTuple):
+    """The distinct words of a batch of texts, the text and the word of each use, and each text's number of repeats."""
 
+    distinct: pa.Array
     used_in: np.ndarray
     used_word: np.ndarray
-    owner: np.ndarray
-    row: np.ndarray
     repeats: np.ndarray
 
 
@@ -54,35 +54,42 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> 32)) * _GOLDEN_RATIO
 
 
-def _subword_rows(words: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a word's number and a table row: one for the word, and one for each n-gram of it between two spaces."""
+def _subword_rows(words: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a word's number and a table row: one for the word, and one for each n-gram of it between two spaces.
+
+    They come stretch by stretch, so that the n-grams of a long text without spaces are never all held at once.
+    """
     spaced = pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", "")
-    lengths = pc.utf8_length(spaced).to_numpy()
-    points = np.frombuffer(flat_bytes(spaced)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
-    owner, starts = np.arange(len(words), dtype=np.int32).repeat(lengths), offsets_of(lengths)[:-1]
-    places = (np.arange(len(points)) - starts[owner]).astype(np.uint64)
+    characters = np.frombuffer(str(flat_bytes(spaced)[0], "utf-8").encode("utf-32-le"), "<u4")
+    offsets, numbers = offsets_of(pc.utf8_length(spaced).to_numpy()), np.arange(len(words))
+    word_hashes, longest = np.zeros(len(words), np.uint64), max(settings.ngram_lengths)
 
     def to_rows(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> (64 - settings.bucket_bits)).astype(np.int32) + _RESERVED
 
-    owners, rows = [owner[starts]], [to_rows(np.add.reduceat(_scramble(points + (places << 21)), starts))]
-    hashes = _scramble(points)
-    for length in range(1, max(settings.ngram_lengths) + 1):
-        if length in settings.ngram_lengths:
-            inside = owner[: len(hashes)] == owner[length - 1 :]
-            owners.append(owner[: len(hashes)][inside])
-            rows.append(to_rows(hashes)[inside])
-        hashes = (hashes[:-1] ^ points[length:]) * _GOLDEN_RATIO
-    return np.concatenate(owners), np.concatenate(rows)
-
-
-def _features(texts: pa.Array, settings: Settings) -> _Features:
+    # A stretch looks ahead far enough to finish the n-grams that begin in its own part.
+    own = slice(STRETCH_CHARACTERS)
+    for first in range(0, len(characters), STRETCH_CHARACTERS):
+        points = characters[first : first + STRETCH_CHARACTERS + longest - 1].astype(np.uint64)
+        owner = numbers.repeat(np.diff(offsets.clip(first, first + len(points))))
+        places = (first + np.arange(len(points)) - offsets[owner]).astype(np.uint64)
+        np.add.at(word_hashes, owner[own], _scramble(points + (places << 21))[own])
+        hashes = _scramble(points)
+        for length in range(1, longest + 1):
+            if length in settings.ngram_lengths:
+                inside = np.flatnonzero((owner[: len(hashes)] == owner[length - 1 :])[own])
+                yield owner[inside], to_rows(hashes[inside])
+            hashes = (hashes[:-1] ^ points[length:]) * _GOLDEN_RATIO
+    yield numbers, to_rows(word_hashes)
+
+
+def _words(texts: pa.Array) -> _Words:
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
     words = split.flatten().dictionary_encode()
     used_in, used_word = pc.list_parent_indices(split).to_numpy(), words.indices.to_numpy()
     uses = np.sort(used_in.astype(np.int64) << 32 | used_word)
     repeats = np.bincount(uses[1:][uses[1:] == uses[:-1]] >> 32, minlength=len(texts))
-    return _Features(used_in, used_word, *_subword_rows(words.dictionary, settings), repeats)
+    return _Words(words.dictionary, used_in, used_word, repeats)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -101,9 +108,10 @@ class QualityModel:
 
     def bag(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The distinct table rows of a text, and the share of each in the text's mean."""
-        found = _features(pa.array([text]), self.settings)
-        rows, place = np.unique(np.append(found.row, [_END, _REPEAT]), return_inverse=True)
-        counts = np.bincount(place, np.append(np.bincount(found.used_word)[found.owner], [1, found.repeats[0]]))
+        found = _words(pa.array([text]))
+        owner, row = map(np.concatenate, zip(*_subword_rows(found.distinct, self.settings)))
+        rows, place = np.unique(np.append(row, [_END, _REPEAT]), return_inverse=True)
+        counts = np.bincount(place, np.append(np.bincount(found.used_word)[owner], [1, found.repeats[0]]))
         return rows.astype(np.int32), (counts / counts.sum()).astype(np.float32)
 
     def train(self, texts: Sequence[str], labels: Sequence[int]) -> None:
@@ -130,15 +138,15 @@ class QualityModel:
 
 def _scores(texts: pa.Array, row_logits: np.ndarray, settings: Settings) -> pa.Array:
     """The probability of label 1. The rows of each distinct word in the batch are summed only once."""
-    found = _features(texts, settings)
-
-    def text_sums(by_row: np.ndarray) -> np.ndarray:
-        by_word = np.bincount(found.owner, by_row.take(found.row))
-        by_text = np.bincount(found.used_in, by_word.take(found.used_word), len(texts))
-        return by_text + by_row[_END] + by_row[_REPEAT] * found.repeats
-
-    sums = np.array([text_sums(logits) for logits in row_logits])
-    return pa.array(_softmax(sums / text_sums(np.ones(row_logits.shape[1])))[1])
+    found = _words(texts)
+    # Beside the two logits, a one for each row counts the rows of a mean.
+    by_row = np.vstack([row_logits, np.ones_like(row_logits[0])])
+    by_word = np.zeros((len(by_row), len(found.distinct)))
+    for owner, row in _subword_rows(found.distinct, settings):
+        by_word += [np.bincount(owner, values.take(row), len(found.distinct)) for values in by_row]
+    by_text = np.array([np.bincount(found.used_in, values.take(found.used_word), len(texts)) for values in by_word])
+    by_text += by_row[:, [_END]] + by_row[:, [_REPEAT]] * found.repeats
+    return pa.array(_softmax(by_text[:-1] / by_text[-1])[1])
 
 
 def fit_quality_model(
