@@ -11,21 +11,22 @@ decoding are done here. Null texts and lists count as empty, and no operation sh
 import json
 import re
 import struct
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from stallwise.llm.frames import whole_text
-from stallwise.llm.tasks import batch_function, broadcast_model, cut_bytes, offsets_of
+from stallwise.llm.tasks import batch_function, broadcast_model, cut_bytes, joined_bytes, offsets_of
 from stallwise.llm.words import PieceSplitter, WordwiseEncoder, load_tokenizer
 
 MAX_REMEMBERED_PAIRS = 500_000
+IDS_AT_ONCE = 1 << 18
 # Where a vocabulary marks word ends, a symbol that ends a word is spelt as a code point this much higher.
 _WORD_END = 0x1000
 
@@ -179,16 +180,18 @@ class _Decoder:
         tokens = [
             name.translate(byte_of).encode("latin-1") if set(name) <= alphabet else name.encode() for name in names
         ]
-        self._content = np.frombuffer(b"".join(tokens), np.uint8)
-        self._offsets = offsets_of([len(token) for token in tokens])
         self._separator = b"" if settings["decoder"] else b" "
+        # Ids outside the vocabulary all lead to one more, empty entry.
+        entries = [token and token + self._separator for token in [*tokens, b""]]
+        self._content = np.frombuffer(b"".join(entries), np.uint8)
+        self._offsets = offsets_of([len(entry) for entry in entries])
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        known = (ids >= 0) & np.append(np.diff(self._offsets) > 0, False).take(ids, mode="clip")
-        tokens = cut_bytes(self._content, self._offsets).take(ids[known])
-        by_text = pa.LargeListArray.from_arrays(offsets_of(known)[offsets], tokens)
-        joined = pc.binary_join(by_text, pa.scalar(self._separator, pa.large_binary()))
-        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+        table = cut_bytes(self._content, self._offsets)
+        unsigned = (ids[first : first + IDS_AT_ONCE].astype(np.uint64) for first in range(0, len(ids), IDS_AT_ONCE))
+        content, borders = joined_bytes((table.take(np.minimum(some, len(table) - 1)) for some in unsigned), offsets)
+        texts = (content[start : max(start, end - len(self._separator))] for start, end in pairwise(borders.tolist()))
+        return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
 
 
 class BytePairCodec:

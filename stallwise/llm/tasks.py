@@ -1,7 +1,7 @@
 """Running Python inside tasks, on Arrow batches of bounded size."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import numpy as np
@@ -64,6 +64,17 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def joined_bytes(parts: Iterable[pa.Array], borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As `flat_bytes` of binaries that come part by part, but with offsets only for those numbered in `borders`."""
+    joined, offsets = bytearray(), np.zeros(len(borders), np.int64)
+    for part in parts:
+        content, starts = flat_bytes(part)
+        joined += content.data
+        offsets += starts[borders.clip(0, len(part))]
+        borders = borders - len(part)
+    return np.frombuffer(joined, np.uint8), offsets
+
+
 def cut_bytes(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of `flat_bytes`: the binaries between consecutive offsets, which count elements of `content`."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * content.itemsize), pa.py_buffer(content)]

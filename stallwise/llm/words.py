@@ -9,11 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stallwise.llm.tasks import cut_bytes, flat_bytes
+from stallwise.llm.tasks import cut_bytes, flat_bytes, joined_bytes
 
 TOKEN_ID = np.dtype("<u4")
 # Of words and their ids, in each Python worker: about 700,000 words.
 MAX_REMEMBERED_BYTES = 32 << 20
+WORDS_AT_ONCE = 1 << 19
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -95,6 +96,11 @@ class WordwiseEncoder:
         """The ids of all texts in a row, and the offsets of the texts among them."""
         content, offsets = flat_bytes(texts)
         starts = _word_starts(content, offsets) if self._by_word else np.unique(offsets)
-        words = cut_bytes(content, starts).dictionary_encode()
-        ids, id_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
-        return ids.view(TOKEN_ID), id_offsets[np.searchsorted(starts, offsets)] // TOKEN_ID.itemsize
+
+        def encoded_from(first: int) -> pa.Array:
+            words = cut_bytes(content, starts[first : first + WORDS_AT_ONCE + 1]).dictionary_encode()
+            return self._ids_of(words.dictionary).take(words.indices)
+
+        by_word = map(encoded_from, range(0, len(starts) - 1, WORDS_AT_ONCE))
+        ids, id_offsets = joined_bytes(by_word, np.searchsorted(starts, offsets))
+        return ids.view(TOKEN_ID), id_offsets // TOKEN_ID.itemsize

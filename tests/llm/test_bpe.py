@@ -91,6 +91,13 @@ def test_odd_texts_are_coded_like_the_library_does(spark, monkeypatch, name):
         assert_codes_like_the_library(spark, tokenizer_file(name), texts)
 
 
+@BOTH_TOKENIZERS
+def test_texts_are_coded_alike_wherever_a_batch_of_words_or_ids_ends(spark, monkeypatch, name):
+    monkeypatch.setattr(words, "WORDS_AT_ONCE", 3)
+    monkeypatch.setattr(bpe, "IDS_AT_ONCE", 5)
+    assert_codes_like_the_library(spark, tokenizer_file(name), [*AWKWARD_TEXTS, *random_texts(200), prose(1, 500)])
+
+
 def test_tokenizer_that_looks_across_words_gets_whole_texts_untruncated(spark, tmp_path):
     truncation = {"direction": "Right", "max_length": 2, "strategy": "LongestFirst", "stride": 0}
     path = changed_tokenizer(tmp_path, pre_tokenizer={"add_prefix_space": True}, truncation=truncation)
