@@ -1,6 +1,8 @@
 """The relational database behind the dashboards, reached through JDBC."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,45 @@ class Database:
         writer = rows.write.options(batchsize=INSERT_BATCH_ROWS, numPartitions=self.max_connections)
         writer.jdbc(self.url, table, mode="overwrite", properties=dict(self.properties))
 
+    @contextmanager
+    def replacing(self, spark: SparkSession, tables: Collection[str]) -> Iterator[dict[str, str]]:
+        """Give a block an unused name for each table. What it stores there takes the tables' places when it ends.
+
+        If the block fails, the tables stay as they were. They change together where dropping and renaming can be part
+        of a transaction, as in PostgreSQL, and elsewhere in quick succession.
+        """
+        staged = {table: f"{table}_{uuid.uuid4().hex[:12]}" for table in tables}
+        try:
+            yield staged
+            self._drop(spark, tables, successors=staged)
+        except BaseException:
+            self._drop(spark, staged.values(), successors={})
+            raise
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _drop(self, spark: SparkSession, tables: Collection[str], successors: Mapping[str, str]) -> None:
+        """In one transaction, drop those of the tables that exist and pass their names on to their successors."""
+        sql, properties = spark._jvm.org.apache.spark.sql, spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        jdbc, dialect = sql.execution.datasources.jdbc, self._dialect(spark)
+        options = [jdbc.JdbcOptionsInWrite(self.url, table, properties) for table in tables]
+        with closing(dialect.createConnectionFactory(options[0]).apply(-1)) as connection:
+            # Spark creates tables by unquoted names, but renames them by quoted ones.
+            as_stored = str.upper if connection.getMetaData().storesUpperCaseIdentifiers() else str
+            statements = [f"DROP TABLE {old.table()}" for old in options if jdbc.JdbcUtils.tableExists(connection, old)]
+            no_schema = spark.sparkContext._gateway.new_array(spark._jvm.String, 0)
+            for table, successor in successors.items():
+                names = [sql.connector.catalog.Identifier.of(no_schema, as_stored(name)) for name in (successor, table)]
+                statements.append(dialect.renameTable(*names))
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def read(self, spark: SparkSession, table: str, slices: Sequence[str] | None = None) -> DataFrame:
         """Scan a table, in one task for each of the SQL conditions `slices`.
 
@@ -41,7 +82,7 @@ class Database:
         The database itself groups the endings, and the last condition takes whatever the others leave, so each row
         meets exactly one, by whatever rules the database compares text. Only endings of letters and digits are listed.
         """
-        name = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key)
+        name = self._dialect(spark).quoteIdentifier(key)
         last_two = f"CAST(SUBSTR({name}, LENGTH({name}) - 1, 2) AS CHAR(2))"
         ending = f"CASE WHEN LENGTH({name}) > 1 THEN {last_two} ELSE '--' END"
         query = f"(SELECT ending, COUNT(*) AS n FROM (SELECT {ending} AS ending FROM {table}) e GROUP BY ending) sizes"

@@ -124,9 +124,10 @@ def test_database_returns_exactly_the_clean_rows_after_a_second_load(spark, six_
 def test_rows_inserted_twice_by_a_repeated_task_are_replaced(spark, six_orders_folder, database, monkeypatch):
     replace, repeats = Database.replace, {"orders": 2}
 
-    def replace_with_repeats(self, table, rows):
+    def replace_with_repeats(self, staged, rows):
+        table = staged.rpartition("_")[0]
         repeats[table] = repeats.get(table, 0) - 1
-        replace(self, table, rows.union(rows) if repeats[table] >= 0 else rows)
+        replace(self, staged, rows.union(rows) if repeats[table] >= 0 else rows)
 
     monkeypatch.setattr(Database, "replace", replace_with_repeats)
     with pytest.raises(RowCountError):
@@ -135,6 +136,39 @@ def test_rows_inserted_twice_by_a_repeated_task_are_replaced(spark, six_orders_f
     assert database.count(spark, "orders") == 6
 
 
+def stored_sizes(spark, database: Database) -> dict[str, int]:
+    names = database.read(spark, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') listed").collect()
+    return {name.lower(): database.count(spark, name) for (name,) in names}
+
+
+def test_failed_database_load_leaves_the_previous_one_and_nothing_else(
+    spark, six_orders_folder, odd_folder, database, monkeypatch
+):
+    replace = Database.replace
+    counts = load_database(spark, open_warehouse(spark, six_orders_folder), database).collect()
+
+    def replace_all_but_reviews(self, staged, rows):
+        replace(self, staged, rows.limit(1) if staged.startswith("reviews") else rows)
+
+    monkeypatch.setattr(Database, "replace", replace_all_but_reviews)
+    with pytest.raises(RowCountError):
+        load_database(spark, open_warehouse(spark, odd_folder), database)
+    assert stored_sizes(spark, database) == {row.table_name: row.row_count for row in counts}
+
+
+def test_database_tables_change_together_or_not_at_all(spark, database):
+    for table in ("north", "south"):
+        database.replace(table, spark.range(1))
+    with pytest.raises(Exception, match="does not exist"), database.replacing(spark, ["north", "south"]) as staged:
+        database.replace(staged["north"], spark.range(2))
+        assert database.count(spark, "north") == 1
+    assert stored_sizes(spark, database) == {"north": 1, "south": 1}
+    with database.replacing(spark, ["north", "west"]) as staged:
+        for name in staged.values():
+            database.replace(name, spark.range(2))
+    assert stored_sizes(spark, database) == {"north": 2, "south": 1, "west": 2}
+
+
 def test_reports_come_straight_from_the_database_in_several_tasks(spark, odd_folder, database, target):
     load_database(spark, open_warehouse(spark, odd_folder), database)
     sizes = open_database(spark, database)["items"].groupBy(F.spark_partition_id()).count().collect()
