@@ -23,7 +23,7 @@ from stallwise.reports.revenue import monthly_revenue_trend, revenue_by_state, t
 from stallwise.reports.reviews import five_star_share, lowest_rated_categories, review_score_distribution
 from stallwise.reports.sellers import top_sellers
 from stallwise.reports.summary import business_summary, executive_kpis
-from stallwise.selection import Selection
+from stallwise.selection import Selection, dashboard_views
 from stallwise.session import in_parallel, pin, scratch_table
 from stallwise.sources.tables import row_counts
 from stallwise.warehouse import Warehouse
@@ -136,8 +136,8 @@ def build_pages(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFra
 def filtered_pages(warehouse: Warehouse, selections: Mapping[str, Selection]) -> DataFrame:
     """The three dashboard pages for each named selection, as `selection`, `page`, `panel`, `label` and `value`."""
     spark = warehouse["orders"].sparkSession
-    whole = warehouse.snapshot(spark)
-    built = in_parallel(spark, lambda name: build_pages(selections[name].of(whole), DASHBOARD_PAGES), selections)
+    views = dashboard_views(warehouse, selections)
+    built = in_parallel(spark, lambda name: build_pages(views[name], DASHBOARD_PAGES), selections)
     return stack(
         rows.select(F.lit(selection).alias("selection"), F.lit(page).alias("page"), "*")
         for selection, pages in built.items()

@@ -1,8 +1,10 @@
 """The filters of the dashboard: a purchase period and a customer state."""
 
 import re
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +12,18 @@ from pyspark.sql import functions as F
 from stallwise import facts
 from stallwise.functions.dates import month_label
 from stallwise.operators.joins import lookup_join
-from stallwise.session import scratch_table
-from stallwise.warehouse import Warehouse
+from stallwise.session import in_parallel, scratch_table
+from stallwise.warehouse import SALES_TABLE, Warehouse
+
+# What the dashboard pages read of each table.
+_PAGE_COLUMNS = {
+    "orders": facts.SALE_COLUMNS + facts.DELIVERY_COLUMNS,
+    "customers": ("customer_id", "customer_state"),
+    "sellers": ("seller_id", "seller_state"),
+    "payments": ("order_id", "payment_type", "payment_value"),
+    "reviews": ("order_id", "review_score"),
+    SALES_TABLE: ("order_id", "customer_id", facts.PURCHASED_AT, "month", "product_id", "seller_id", "price"),
+}
 
 
 @dataclass(frozen=True)
@@ -32,6 +44,14 @@ class Selection:
         from_first = month >= self.first_month if self.first_month else F.lit(True)
         return from_first & (month <= self.last_month if self.last_month else F.lit(True))
 
+    def in_state(self) -> Column:
+        """Whether a row's `customer_state` is the chosen one, if any is."""
+        return F.lit(True) if self.state is None else F.col("customer_state") == self.state
+
+    def keeps(self) -> Column:
+        """Whether a row that has its order's `month` and `customer_state` is selected."""
+        return self.covers(F.col("month")) & self.in_state()
+
     def of(self, warehouse: Warehouse) -> Warehouse:
         """The selected orders with their items, payments and reviews, the state's customers, and all else whole."""
         return warehouse if self == Selection() else _SelectedWarehouse(warehouse, self)
@@ -70,3 +90,64 @@ class _SelectedWarehouse(Warehouse):
     def first_purchases(self) -> DataFrame:
         """A customer is new only with their first purchase ever, not with their first in the period."""
         return facts.first_purchases(self._of_state(self._whole["orders"])).where(self._in_period)
+
+
+class _DashboardView(Warehouse):
+    """One selection of `_tagged_tables`, which takes a filter on each table and no join."""
+
+    def __init__(self, tagged: Mapping[str, DataFrame], selection: Selection):
+        kept = {name: tagged[name].where(selection.keeps()) for name in ("orders", "payments", "reviews", SALES_TABLE)}
+        tables = {**tagged, **kept, "customers": tagged["customers"].where(selection.in_state())}
+        super().__init__(lambda name: tables[name].select(*_PAGE_COLUMNS.get(name, ["*"])))
+        self._use_sales(self[SALES_TABLE])
+        first_ever = facts.first_purchases(tagged["orders"].where(selection.in_state()))
+        self.first_purchases = first_ever.where(selection.covers(month_label(F.col(facts.PURCHASED_AT))))
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def _tagged_tables(warehouse: Warehouse, selections: Collection[Selection]) -> dict[str, DataFrame]:
+    """What the pages read, in scratch tables. Orders and their rows have the order's `month` and `customer_state`.
+
+    Sales, payments and reviews that no selection keeps are left out. All orders stay, as any may be a first purchase.
+    """
+    spark = warehouse["orders"].sparkSession
+
+    def narrow(name: str) -> DataFrame:
+        return warehouse.product_categories if name == "products" else warehouse[name].select(*_PAGE_COLUMNS[name])
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        # Most of the bytes are random-looking ids, which the default codec cannot shorten.
+        return scratch_table(rows, name, compression="zstd")
+
+    def with_state(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, tables["customers"], "customer_id", "left")
+
+    def tagged(name: str) -> DataFrame:
+        if name != SALES_TABLE:
+            rows = tables[name] if name in tables else narrow(name)
+            return lookup_join(rows, kept.select("order_id", "month", "customer_state"), "order_id", "left")
+        if warehouse.has_stored_sales:
+            in_a_period = _any(selection.covers(F.col("month")) for selection in selections)
+            return with_state(warehouse.sales.where(in_a_period).select(*_PAGE_COLUMNS[name]))
+        sales = facts.delivered_sales(kept, warehouse["items"], ["customer_state"])
+        return sales.select(*_PAGE_COLUMNS[name], "customer_state")
+
+    keyed = ("orders", "reviews", "customers", "products", "sellers")
+    tables = in_parallel(spark, lambda name: stored(narrow(name), name), keyed)
+    located = with_state(tables["orders"]).withColumn("month", month_label(F.col(facts.PURCHASED_AT)))
+    tables["orders"] = stored(located, "orders")
+    is_kept = _any(selection.keeps() for selection in selections)
+    kept, of_orders = tables["orders"].where(is_kept), (SALES_TABLE, "payments", "reviews")
+    return tables | in_parallel(spark, lambda name: stored(tagged(name).where(is_kept), name), of_orders)
+
+
+def dashboard_views(warehouse: Warehouse, selections: Mapping[str, Selection]) -> dict[str, Warehouse]:
+    """For each selection, as much of `Selection.of` as the dashboard pages read, all from the same stored rows.
+
+    Each table meets the orders once, however many selections and pages there are.
+    """
+    tagged = _tagged_tables(warehouse, selections.values())
+    return {name: _DashboardView(tagged, selection) for name, selection in selections.items()}

@@ -76,10 +76,10 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_folder(spark, purpose)}/run"
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+def scratch_table(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into Parquet in a scratch folder. Unlike a pin, it has a known size and can be pruned."""
     path = new_run_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from stallwise import Selection, open_warehouse, read_table, table_paths
 from stallwise.catalog import QUERIES
 from stallwise.definitions import standalone_sql
+from stallwise.operators.joins import lookup_join
 from stallwise.plans import pages, refresh
 from stallwise.plans.loading import load_warehouse
+from stallwise.selection import dashboard_views
 from stallwise.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_rows, final_plan, run_sql
 from tests.samples import odd_exports, six_orders, write_csv_exports, write_parquet_exports
@@ -62,6 +65,30 @@ def test_filtered_pages_equal_those_of_exports_cut_to_the_selection(spark, odd_f
         assert_matches_sql(page.where(comparable), folder, f"FROM ({standalone_sql(name)}) WHERE {comparable}")
 
 
+def test_further_selections_join_no_table_to_the_orders_again(spark, six_orders_folder):
+    def joins(*states: str) -> int:
+        with mock.patch("stallwise.selection.lookup_join", wraps=lookup_join) as join:
+            selections = {state: Selection(state=state) for state in states}
+            pages.filtered_pages(open_warehouse(spark, six_orders_folder), selections)
+        return len(join.call_args_list)
+
+    assert joins("AA", "BB") == joins("AA")
+
+
+@pytest.mark.parametrize("stored_sales, further", [(False, Selection()), (True, Selection(last_month="2023-06"))])
+def test_dashboard_views_hold_the_rows_of_their_selections(spark, odd_folder, stored_sales, further):
+    def tables(warehouse: Warehouse) -> list:
+        narrowed = [warehouse[name] for name in ("orders", "customers", "payments", "reviews")]
+        return [*narrowed, warehouse.sales, warehouse.first_purchases]
+
+    whole = open_warehouse(spark, odd_folder)
+    whole = whole.snapshot(spark) if stored_sales else whole
+    selections = {"both": Selection("2023-04", "2024-10", "AA"), "further": further}
+    for name, view in dashboard_views(whole, selections).items():
+        for found, expected in zip(tables(view), tables(selections[name].of(whole))):
+            assert_same_rows(found, expected.select(found.columns))
+
+
 def test_period_reads_only_its_months_of_the_stored_fact(spark, six_orders_folder, tmp_path):
     load_warehouse(spark, six_orders_folder, str(tmp_path), with_sales=True)
     sales = Selection("2018-02", "2018-03").of(open_warehouse(spark, str(tmp_path))).sales
