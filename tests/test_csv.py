@@ -9,7 +9,7 @@ import pytest
 from stallwise import RawExports
 from stallwise.cleaning.tables import clean_reviews, clean_sellers
 from stallwise.session import overriding
-from stallwise.sources.csv_files import MISSING_VALUE_TOKENS
+from stallwise.sources.csv_files import MISSING_VALUE_TOKENS, _first_lines
 from stallwise.sources.schemas import EXPORTS
 from tests.comparison import assert_same_rows
 from tests.samples import awkward_reviews, write_csv_file
@@ -102,3 +102,15 @@ def test_one_file_of_many_without_a_column_is_named(spark, tmp_path):
         write_csv_file(tmp_path / "raw_reviews.csv" / f"{part}.csv", REVIEW_COLUMNS[: -1 if part == 7 else None], [])
     with pytest.raises(ValueError, match=r"7\.csv lacks the columns review_answer_timestamp"):
         RawExports(spark, str(tmp_path))["reviews"]
+
+
+def test_finding_headers_hands_python_no_more_of_longer_files(spark, tmp_path):
+    handed = []
+    for records in (20_000, 40_000):
+        (folder := tmp_path / str(records)).mkdir()
+        for name in ("a.csv", "b.csv"):
+            (folder / name).write_text(SELLER_HEADER + "s,c,QV\n" * records)
+        headers = _first_lines(spark, str(folder))
+        assert headers.keys().collect() == [SELLER_HEADER] * 2
+        handed.append(headers.prev.count())
+    assert handed[0] == handed[1]

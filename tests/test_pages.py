@@ -131,3 +131,21 @@ def test_full_refresh_is_published_whole_or_not_at_all(spark, empty_folder, tmp_
     assert len({Path(path).parts[-3] for path in table_paths(spark, target, outputs).values()}) == 1
     for name in pages.PAGES:
         assert_same_rows(read_table(spark, target, name), page_rows(PAGES[name]))
+
+
+@pytest.mark.usefixtures("small_ensembles")
+def test_full_refresh_totals_the_sales_per_order_once(spark, six_orders_folder, tmp_path):
+    with (
+        mock.patch.object(pages, "roll_up_sales", side_effect=AssertionError("a page totalled the sales again")),
+        mock.patch.object(refresh, "daily_revenue_features", wraps=refresh.daily_revenue_features) as history,
+    ):
+        (figures,) = QUERIES["full_refresh_run"](spark, six_orders_folder, str(tmp_path)).collect()
+    assert figures[:3] == (Decimal(280), 4, 70.0)
+    assert "Aggregate" not in final_plan(*history.call_args.args)
+
+
+def test_stored_order_totals_change_no_page(spark, odd_folder):
+    warehouse = open_warehouse(spark, odd_folder).snapshot(spark)
+    warehouse.store_order_sales()
+    for name, page in pages.build_pages(warehouse, ["executive_overview_page", "exploration_report"]).items():
+        assert_matches_sql(page, odd_folder, standalone_sql(name))
