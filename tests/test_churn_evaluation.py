@@ -93,3 +93,10 @@ def test_scaling_is_learned_from_training_customers_only(spark, odd_folder):
 def test_constant_features_scale_to_exactly_zero(spark):
     train = small_table(spark, [(0.1, -1e-7, 1e22, 0.0, 1 / 3)] * 7, FEATURE_SCHEMA)
     assert set(fit_scaler(train).transform(train).select(*SCALED_FEATURES).collect()) == {(0.0,) * 5}
+
+
+def test_held_out_customers_are_spread_over_all_cores(spark):
+    customers = spark.range(50_000).selectExpr("string(id) AS customer_id", "int(id % 4 > 0) AS churned")
+    sizes = held_out_part(stratified_split(customers)).rdd.glom().map(len).collect()
+    cores = spark.sparkContext.defaultParallelism
+    assert sizes == pytest.approx([10_000 / cores] * cores, rel=0.3)
