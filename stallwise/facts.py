dashboard_filtered_pages: serve all selections in one pass

Symptom: Every panel was computed once per selection, so each added period or state read the same tables again and joined customers and orders again.
Evidence: On 0.12 GB the job read 31,993,785 rows in 216 stages, 87 of them scans, and shuffled 455 MB. Its second pass was stopped with the Spark driver at 1,537 MB.
Fix: Label each row with the selections that keep it and let the same reports group by that label. They use the state and status that the rows already carry. A selection without rows still shows its zeros.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1352 -> 1084 s, shuffle 4.64 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 3.06 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3498 -> 3233 s, shuffle 27.82 -> 23.04 GB, spill 0.00 -> 0.00 GB, read 33.22 -> 18.34 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 1366 -> 1038 s, shuffle 4.52 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 2.98 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -4,7 +4,7 @@ Revenue is always the sum of item prices over delivered orders, without freight.
 to one row per order before they meet the orders, so they never multiply each other and a huge order stays one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +43,23 @@ def punctuality() -> Column:
     return F.when(received <= F.col(PROMISED_AT), "On Time").when(received.isNotNull(), "Late")
 
 
-def per_month(rows: DataFrame, *measures: Column) -> DataFrame:
+def per_month(rows: DataFrame, *measures: Column, by: Sequence[str] = ()) -> DataFrame:
     """Aggregate by purchase `month`, as yyyy-MM. Rows without a purchase time form a null month."""
-    months = rows.groupBy(month_start(F.col(PURCHASED_AT)).alias("month")).agg(*measures)
+    months = rows.groupBy(*by, month_start(F.col(PURCHASED_AT)).alias("month")).agg(*measures)
     return months.withColumn("month", month_label(F.col("month")))
 
 
+def per_state(
+    rows: DataFrame, customers: DataFrame | None, sums: Mapping[str, Column], by: Sequence[str] = ()
+) -> DataFrame:
+    """Named sums or counts for each known `customer_state`. Rows that already carry theirs need no `customers`."""
+    measures = [measure.alias(name) for name, measure in sums.items()]
+    if customers is not None:
+        rows = rows.groupBy(*by, "customer_id").agg(*measures).join(customers, "customer_id")
+        measures = [F.sum(name).alias(name) for name in sums]
+    return rows.dropna(subset="customer_state").groupBy(*by, "customer_state").agg(*measures)
+
+
 def _item_measures() -> list[Column]:
     return [F.sum("price").alias("revenue"), F.count("*").alias("item_rows"), F.count("price").alias("priced_rows")]
 
@@ -67,10 +78,10 @@ def review_totals(reviews: DataFrame) -> DataFrame:
     )
 
 
-def first_purchases(orders: DataFrame) -> DataFrame:
-    """The earliest purchase time of each known customer."""
+def first_purchases(orders: DataFrame, customer_columns: Sequence[str] = ()) -> DataFrame:
+    """The earliest purchase time of each known customer, with any `customer_columns` that the orders carry."""
     dated = orders.dropna(subset=["customer_id", PURCHASED_AT])
-    return dated.groupBy("customer_id").agg(F.min(PURCHASED_AT).alias(PURCHASED_AT))
+    return dated.groupBy("customer_id", *customer_columns).agg(F.min(PURCHASED_AT).alias(PURCHASED_AT))
 
 
 def delivered_sales(orders: DataFrame, items: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
@@ -97,9 +108,9 @@ def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
     return delivered.join(item_totals(items), "order_id")
 
 
-def roll_up_sales(sales: DataFrame) -> DataFrame:
-    """The rows of `order_sales`, from a sales fact that is already built."""
-    return sales.groupBy("order_id", "customer_id", PURCHASED_AT).agg(*_item_measures())
+def roll_up_sales(sales: DataFrame, order_columns: Sequence[str] = ()) -> DataFrame:
+    """The rows of `order_sales`, with any further `order_columns`, from a sales fact that is already built."""
+    return sales.groupBy("order_id", "customer_id", PURCHASED_AT, *order_columns).agg(*_item_measures())
 
 
 def product_totals(reviewed_sales: DataFrame) -> DataFrame:

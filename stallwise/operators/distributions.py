@@ -10,9 +10,10 @@ from stallwise.operators.ranking import with_running_totals
 from stallwise.session import pin, small_table
 
 
-def with_percentage(counts: DataFrame, count: str) -> DataFrame:
-    """Add each group's `percentage` of the total count, which reuses the shuffle that counted the groups."""
-    return counts.withColumn("percentage", percent(F.col(count), counts.agg(F.sum(count)).scalar()))
+def with_percentage(counts: DataFrame, count: str, by: Sequence[str] = ()) -> DataFrame:
+    """Add each group's `percentage` of the total count, overall or within `by`. The groups are counted only once."""
+    whole = F.sum(count).over(Window.partitionBy(*by)) if by else counts.agg(F.sum(count)).scalar()
+    return counts.withColumn("percentage", percent(F.col(count), whole))
 
 
 def with_rounded_percentage(classes: DataFrame, count: str) -> DataFrame:
@@ -20,10 +21,10 @@ def with_rounded_percentage(classes: DataFrame, count: str) -> DataFrame:
     return classes.withColumn("percentage", rounded_percent(F.col(count), F.sum(count).over(Window.partitionBy())))
 
 
-def value_shares(rows: DataFrame, value: Column | str, count: str) -> DataFrame:
+def value_shares(rows: DataFrame, value: Column | str, count: str, by: Sequence[str] = ()) -> DataFrame:
     """Count the rows of each value, null included, and give their percentage, most frequent first."""
-    counts = rows.groupBy(value).agg(F.count("*").alias(count))
-    return with_percentage(counts, count).orderBy(F.desc(count), counts.columns[0])
+    counts = rows.groupBy(value, *by).agg(F.count("*").alias(count))
+    return with_percentage(counts, count, by).orderBy(F.desc(count), counts.columns[0])
 
 
 def _cumulative_counts(rows: DataFrame, columns: Sequence[str], weight: Column) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -59,10 +59,10 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def side_by_side(*figures: DataFrame) -> DataFrame:
-    """Merge one-row tables with different columns into one row."""
+def side_by_side(*figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge one-row tables with different columns into one row, or do so within each group of `by`."""
     stacked = stack(figures)
-    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+    return stacked.groupBy(*by).agg(*[F.max(name).alias(name) for name in stacked.columns if name not in by])
 
 
 def for_every(groups: DataFrame, key: str, labels: Iterable[str]) -> DataFrame:

@@ -105,6 +105,9 @@ def with_running_totals(
     )
 
 
-def top_ranked(rows: DataFrame, name: str, k: int, order: Sequence[Column]) -> DataFrame:
-    """The first `k` rows, numbered from 1. Each task keeps its own best `k`, so the table is never sorted."""
+def top_ranked(rows: DataFrame, name: str, k: int, order: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1. Each task passes on only its own best `k` of a group."""
+    if by:
+        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        return ranked.where(F.col(name) <= k)
     return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))

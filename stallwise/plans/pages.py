@@ -3,7 +3,8 @@
 A page is one table of (panel, label, value), computed from one load and written in one go, so its panels always agree.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,25 +24,37 @@ from stallwise.reports.revenue import monthly_revenue_trend, revenue_by_state, t
 from stallwise.reports.reviews import five_star_share, lowest_rated_categories, review_score_distribution
 from stallwise.reports.sellers import top_sellers
 from stallwise.reports.summary import business_summary, executive_kpis
-from stallwise.selection import Selection, dashboard_views
-from stallwise.session import in_parallel, pin, scratch_table
+from stallwise.selection import CombinedView, Selection, dashboard_views
+from stallwise.session import in_parallel, pin, scratch_table, small_table
 from stallwise.sources.tables import row_counts
 from stallwise.warehouse import Warehouse
 
+_BLANK_KPIS = {"total_revenue": 0.0, "total_orders": 0.0, "avg_order_value": None, "avg_review_score": None}
 
-def _series(report: DataFrame, label: str, value: str) -> DataFrame:
+
+def _series(report: DataFrame, label: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """A chart: one labelled value for each row of a report."""
-    return report.select(F.col(label).cast("string").alias("label"), F.col(value).cast("double").alias("value"))
+    return report.select(*by, F.col(label).cast("string").alias("label"), F.col(value).cast("double").alias("value"))
 
 
-def _tiles(figures: DataFrame) -> DataFrame:
+def _tiles(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """A row of figures: one value for each column of a one-row report, labelled with its name."""
-    numbers = figures.select(*[F.col(name).cast("double") for name in figures.columns])
-    return numbers.unpivot([], figures.columns, "label", "value")
+    names = [name for name in figures.columns if name not in by]
+    numbers = figures.select(*by, *[F.col(name).cast("double") for name in names])
+    return numbers.unpivot(list(by), names, "label", "value")
+
+
+def _completed(panel: DataFrame, warehouse: Warehouse, blanks: Mapping[str, float | None]) -> DataFrame:
+    """A group with nothing to total is missing from a grouped report. It shows the values in `blanks` instead."""
+    if not warehouse.by:
+        return panel
+    expected = warehouse.in_every_group(small_table(panel.sparkSession, blanks.items(), "label string, blank double"))
+    shown = expected.join(F.broadcast(panel), [*warehouse.by, "label"], "left")
+    return shown.withColumn("value", F.coalesce("value", "blank"))
 
 
-def _page(panels: Mapping[str, DataFrame], part: str = "panel") -> DataFrame:
-    page = stack(rows.select(F.lit(panel).alias(part), "label", "value") for panel, rows in panels.items())
+def _page(panels: Mapping[str, DataFrame], part: str = "panel", by: Sequence[str] = ()) -> DataFrame:
+    page = stack(rows.select(*by, F.lit(panel).alias(part), "label", "value") for panel, rows in panels.items())
     return page.hint("rebalance")
 
 
@@ -63,48 +76,53 @@ def _order_and_product_totals(warehouse: Warehouse) -> tuple[DataFrame, DataFram
 def executive_overview(warehouse: Warehouse) -> DataFrame:
     """The headline figures, table sizes, revenue by month, category and state, and order statuses."""
     warehouse = warehouse.sharing("orders", SALE_COLUMNS)
+    by, series = warehouse.by, partial(_series, by=warehouse.by)
     orders, customers, products = warehouse["orders"], warehouse["customers"], warehouse.product_categories
     sales = warehouse.sales if warehouse.has_stored_sales else _sold_once(warehouse.sales)
     order_sales = warehouse.order_sales if warehouse.has_stored_order_sales else pin(roll_up_sales(sales))
-    sizes = row_counts({"orders": orders, "customers": customers, "products": products})
+    counted = {"orders": orders, "customers": customers, "products": warehouse.in_every_group(products)}
+    sizes = series(row_counts(counted, by=by), "table_name", "row_count")
+    states = revenue_by_state(order_sales, warehouse.to_join("customers"), by)
     panels = {
-        "kpi": _tiles(executive_kpis(order_sales, warehouse["reviews"])),
-        "dataset": _series(sizes, "table_name", "row_count"),
-        "monthly_revenue": _series(monthly_revenue_trend(order_sales), "month", "revenue"),
-        "top_categories": _series(top_categories(sales, products), "category", "revenue"),
-        "state_revenue": _series(revenue_by_state(order_sales, customers), "customer_state", "revenue"),
-        "order_status": _series(order_status_breakdown(orders), "order_status", "orders"),
+        "kpi": _completed(_tiles(executive_kpis(order_sales, warehouse["reviews"], by), by), warehouse, _BLANK_KPIS),
+        "dataset": _completed(sizes, warehouse, dict.fromkeys(counted, 0.0)),
+        "monthly_revenue": series(monthly_revenue_trend(order_sales, by), "month", "revenue"),
+        "top_categories": series(top_categories(sales, products, by=by), "category", "revenue"),
+        "state_revenue": series(states, "customer_state", "revenue"),
+        "order_status": series(order_status_breakdown(orders, by), "order_status", "orders"),
     }
-    return _page(panels)
+    return _page(panels, by=by)
 
 
 def customer_analytics(warehouse: Warehouse) -> DataFrame:
     """Review scores, payment methods, and customers per month and per state."""
-    methods = payment_method_distribution(warehouse["payments"])
+    by, series = warehouse.by, partial(_series, by=warehouse.by)
+    methods = payment_method_distribution(warehouse["payments"], by)
     panels = {
-        "review_scores": _series(review_score_distribution(warehouse["reviews"]), "review_score", "review_count"),
-        "payment_methods": _series(methods, "payment_type", "payment_count"),
-        "payment_share": _series(methods, "payment_type", "percentage"),
-        "monthly_customers": _series(monthly_customers(warehouse["orders"]), "month", "customers"),
-        "monthly_new_customers": _series(monthly_new_customers(warehouse.first_purchases), "month", "new_customers"),
-        "customers_by_state": _series(customers_by_state(warehouse["customers"]), "customer_state", "customers"),
+        "review_scores": series(review_score_distribution(warehouse["reviews"], by), "review_score", "review_count"),
+        "payment_methods": series(methods, "payment_type", "payment_count"),
+        "payment_share": series(methods, "payment_type", "percentage"),
+        "monthly_customers": series(monthly_customers(warehouse["orders"], by), "month", "customers"),
+        "monthly_new_customers": series(monthly_new_customers(warehouse.first_purchases, by), "month", "new_customers"),
+        "customers_by_state": series(customers_by_state(warehouse["customers"], by), "customer_state", "customers"),
     }
-    return _page(panels)
+    return _page(panels, by=by)
 
 
 def operations_sellers(warehouse: Warehouse) -> DataFrame:
     """The top sellers, delivery days by state, payments by type and delivery outcomes."""
     warehouse = warehouse.sharing("orders", SALE_COLUMNS + DELIVERY_COLUMNS)
+    by, series = warehouse.by, partial(_series, by=warehouse.by)
     orders = warehouse["orders"]
-    states = delivery_days_by_state(orders, warehouse["customers"])
-    paid = revenue_by_payment_type(orders, warehouse["payments"])
+    states = delivery_days_by_state(orders, warehouse.to_join("customers"), by)
+    paid = revenue_by_payment_type(warehouse.to_join("orders"), warehouse["payments"], by)
     panels = {
-        "top_sellers": _series(top_sellers(warehouse.sales, warehouse["sellers"]), "seller_id", "revenue"),
-        "delivery_days_by_state": _series(states, "customer_state", "avg_delivery_days"),
-        "revenue_by_payment_type": _series(paid, "payment_type", "payment_value"),
-        "delivery_status_breakdown": _series(delivery_status_breakdown(orders), "delivery_status", "orders"),
+        "top_sellers": series(top_sellers(warehouse.sales, warehouse["sellers"], by=by), "seller_id", "revenue"),
+        "delivery_days_by_state": series(states, "customer_state", "avg_delivery_days"),
+        "revenue_by_payment_type": series(paid, "payment_type", "payment_value"),
+        "delivery_status_breakdown": series(delivery_status_breakdown(orders, by), "delivery_status", "orders"),
     }
-    return _page(panels)
+    return _page(panels, by=by)
 
 
 def exploration_report(warehouse: Warehouse) -> DataFrame:
@@ -142,11 +160,7 @@ def build_pages(warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFra
 
 def filtered_pages(warehouse: Warehouse, selections: Mapping[str, Selection]) -> DataFrame:
     """The three dashboard pages for each named selection, as `selection`, `page`, `panel`, `label` and `value`."""
-    spark = warehouse["orders"].sparkSession
-    views = dashboard_views(warehouse, selections)
-    built = in_parallel(spark, lambda name: build_pages(views[name], DASHBOARD_PAGES), selections)
+    built = build_pages(CombinedView(dashboard_views(warehouse, selections)), DASHBOARD_PAGES)
     return stack(
-        rows.select(F.lit(selection).alias("selection"), F.lit(page).alias("page"), "*")
-        for selection, pages in built.items()
-        for page, rows in pages.items()
+        rows.select("selection", F.lit(page).alias("page"), "panel", "label", "value") for page, rows in built.items()
     )

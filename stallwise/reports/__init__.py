@@ -1 +1,4 @@
-"""Business reports. Each is a function from clean tables or facts to a DataFrame."""
+"""Business reports. Each is a function from clean tables or facts to a DataFrame.
+
+A report that takes `by` is given for each group of those columns that has rows, in one pass over its tables.
+"""

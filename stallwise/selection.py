@@ -1,7 +1,7 @@
 """The filters of the dashboard: a purchase period and a customer state."""
 
 import re
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallwise import facts
 from stallwise.functions.dates import month_label
 from stallwise.operators.joins import lookup_join
-from stallwise.session import in_parallel, scratch_table
+from stallwise.session import in_parallel, pin, scratch_table
 from stallwise.warehouse import SALES_TABLE, Warehouse
 
 # What the dashboard pages read of each table.
@@ -99,11 +99,47 @@ class _DashboardView(Warehouse):
         kept = {name: tagged[name].where(selection.keeps()) for name in ("orders", "payments", "reviews", SALES_TABLE)}
         tables = {**tagged, **kept, "customers": tagged["customers"].where(selection.in_state())}
         super().__init__(lambda name: tables[name].select(*_PAGE_COLUMNS.get(name, ["*"])))
+        self.tagged, self.selection = tagged, selection
         self._use_sales(self[SALES_TABLE])
         first_ever = facts.first_purchases(tagged["orders"].where(selection.in_state()))
         self.first_purchases = first_ever.where(selection.covers(month_label(F.col(facts.PURCHASED_AT))))
 
 
+class CombinedView(Warehouse):
+    """Several `dashboard_views` as one, so that a report reads its table once for all of them.
+
+    A row appears once for each `selection` that keeps it. Products and sellers, which are only looked up, appear once.
+    """
+
+    by = ("selection",)
+
+    def __init__(self, views: Mapping[str, _DashboardView]):
+        super().__init__(self._open)
+        first, *_ = views.values()
+        self._tagged, self._selections = first.tagged, {name: view.selection for name, view in views.items()}
+        self._use_sales(self[SALES_TABLE])
+        order_sales = pin(facts.roll_up_sales(self._tagged[SALES_TABLE], ["month", "customer_state"]))
+        self.order_sales, self.has_stored_order_sales = self._labelled(order_sales), True
+        first_ever = facts.first_purchases(self._tagged["orders"], ["customer_state"])
+        self.first_purchases = self._labelled(first_ever.withColumn("month", month_label(F.col(facts.PURCHASED_AT))))
+
+    def _open(self, name: str) -> DataFrame:
+        if name in ("products", "sellers"):
+            return self._tagged[name]
+        return self._labelled(self._tagged[name], Selection.in_state if name == "customers" else Selection.keeps)
+
+    def _labelled(self, rows: DataFrame, keeps: Callable[[Selection], Column] = Selection.keeps) -> DataFrame:
+        names = [F.when(keeps(selection), name) for name, selection in self._selections.items()]
+        return rows.withColumn("selection", F.explode(F.array(names))).dropna(subset="selection")
+
+    def to_join(self, name: str) -> None:
+        """The rows already carry their buyer's state and their order's status."""
+        return None
+
+    def in_every_group(self, rows: DataFrame) -> DataFrame:
+        return self._labelled(rows, lambda _: F.lit(True))
+
+
 def _any(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
@@ -112,6 +148,7 @@ def _tagged_tables(warehouse: Warehouse, selections: Collection[Selection]) -> d
     """What the pages read, in scratch tables. Orders and their rows have the order's `month` and `customer_state`.
 
     Sales, payments and reviews that no selection keeps are left out. All orders stay, as any may be a first purchase.
+    Payments also have the `order_status`.
     """
     spark = warehouse["orders"].sparkSession
 
@@ -128,7 +165,8 @@ def _tagged_tables(warehouse: Warehouse, selections: Collection[Selection]) -> d
     def tagged(name: str) -> DataFrame:
         if name != SALES_TABLE:
             rows = tables[name] if name in tables else narrow(name)
-            return lookup_join(rows, kept.select("order_id", "month", "customer_state"), "order_id", "left")
+            status = ["order_status"] if name == "payments" else []
+            return lookup_join(rows, kept.select("order_id", "month", "customer_state", *status), "order_id", "left")
         if warehouse.has_stored_sales:
             in_a_period = _any(selection.covers(F.col("month")) for selection in selections)
             return with_state(warehouse.sales.where(in_a_period).select(*_PAGE_COLUMNS[name]))
@@ -144,7 +182,7 @@ def _tagged_tables(warehouse: Warehouse, selections: Collection[Selection]) -> d
     return tables | in_parallel(spark, lambda name: stored(tagged(name).where(is_kept), name), of_orders)
 
 
-def dashboard_views(warehouse: Warehouse, selections: Mapping[str, Selection]) -> dict[str, Warehouse]:
+def dashboard_views(warehouse: Warehouse, selections: Mapping[str, Selection]) -> dict[str, _DashboardView]:
     """For each selection, as much of `Selection.of` as the dashboard pages read, all from the same stored rows.
 
     Each table meets the orders once, however many selections and pages there are.

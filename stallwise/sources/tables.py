@@ -1,6 +1,6 @@
 """Stored tables: each is a folder with the table's name, holding its versions as Parquet."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, folder, name))
 
 
-def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
-    """One row per table, with its name under `label` and its `row_count`."""
-    return stack(rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in tables.items())
+def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name", by: Sequence[str] = ()) -> DataFrame:
+    """One row per table, or per group of `by` in it, with the table's name under `label` and the `row_count`."""
+    count = F.count("*").alias("row_count")
+    return stack(rows.groupBy(*by).agg(F.lit(name).alias(label), count) for name, rows in tables.items())

@@ -84,6 +84,9 @@ class Load:
 class Warehouse:
     """Clean tables by name, as in `warehouse["orders"]`. Each is opened once, when it is first needed."""
 
+    # The columns that tell apart groups of rows, such as several selections, of which each gets its own dashboard.
+    by: tuple[str, ...] = ()
+
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = open_table
         self._tables: dict[str, DataFrame] = {}
@@ -148,6 +151,14 @@ class Warehouse:
         """The warehouse for several reports that all read these columns of a table. A stored one is just rescanned."""
         return self
 
+    def to_join(self, name: str) -> DataFrame | None:
+        """The orders or customers in which a report looks up its rows; None if the rows have met them already."""
+        return self[name]
+
+    def in_every_group(self, rows: DataFrame) -> DataFrame:
+        """Rows that belong to all groups of `by`, once for each."""
+        return rows
+
     def snapshot(self, spark: SparkSession) -> "Warehouse":
         """The warehouse for many reports: each table is read once, into a scratch load that has the sales fact."""
         folder = new_run_folder(spark, "snapshot")

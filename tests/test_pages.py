@@ -75,6 +75,36 @@ def test_further_selections_join_no_table_to_the_orders_again(spark, six_orders_
     assert joins("AA", "BB") == joins("AA")
 
 
+def test_further_selections_scan_no_table_again(spark, six_orders_folder):
+    def scans(*states: str) -> int:
+        with mock.patch.object(pages, "pin", wraps=pages.pin) as pin:
+            selections = {state: Selection(state=state) for state in states}
+            pages.filtered_pages(open_warehouse(spark, six_orders_folder), selections)
+        plans = [call.args[0]._jdf.queryExecution().sparkPlan().toString() for call in pin.call_args_list]
+        return sum(plan.count("FileScan") for plan in plans)
+
+    assert scans("AA", "BB") == scans("AA") > 0
+
+
+@pytest.mark.parametrize("exports, stored_sales", [("odd", False), ("odd", True), ("empty", False)])
+def test_selections_served_together_equal_each_served_alone(spark, request, exports, stored_sales):
+    selections = {
+        "all": Selection(),
+        "both": Selection("2023-04", "2024-10", "AA"),
+        "no orders": Selection("1900-01", "1900-01"),
+        "no customers": Selection(state="NOWHERE"),
+    }
+    whole = open_warehouse(spark, request.getfixturevalue(f"{exports}_folder"))
+    stored = whole.snapshot(spark)
+    alone = [
+        (name, page, *row)
+        for name, selection in selections.items()
+        for page, rows in pages.build_pages(selection.of(stored), pages.DASHBOARD_PAGES).items()
+        for row in rows.collect()
+    ]
+    assert_same_rows(pages.filtered_pages(stored if stored_sales else whole, selections), alone)
+
+
 @pytest.mark.parametrize("stored_sales, further", [(False, Selection()), (True, Selection(last_month="2023-06"))])
 def test_dashboard_views_hold_the_rows_of_their_selections(spark, odd_folder, stored_sales, further):
     def tables(warehouse: Warehouse) -> list:
