@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,6 +91,19 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[None]:
+    """Keep `rows` on the executors' disks, from their first use, for a block that reads them several times.
+
+    Unlike a pin, they keep their lineage and their partitioning, and their space is freed when the block ends.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A table of a few known rows, or none. Through Arrow it becomes part of the plan, so its size is known."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

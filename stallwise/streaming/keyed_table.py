@@ -64,12 +64,17 @@ class KeyedTable:
         """The current rows."""
         return self._current(self._scan(self._state["runs"]))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`. Only those keys are shuffled."""
+    def lookup(self, wanted: DataFrame, unique: bool = False) -> DataFrame:
+        """The current rows of the keys that occur in `wanted`. Only those keys are shuffled.
+
+        Keys that are `unique` there are not gathered first. `wanted` is then read twice and should be `computed_once`.
+        """
         versions, buckets = self._scan(self._state["runs"]), self._state["buckets"]
         if not self._commits:
             return self._current(versions)
-        keys = pin(wanted.select(null_safe_key(F.col(self.key)).alias("_key")).distinct())
+        keys = wanted.select(null_safe_key(F.col(self.key)).alias("_key"))
+        if not unique:
+            keys = pin(keys.distinct())
         # Spark skips buckets for listed keys only. Many more keys than buckets would leave none to skip.
         most = min(4 * buckets, _MAX_LISTED_KEYS)
         if len(listed := keys.take(most + 1)) <= most:

@@ -6,6 +6,7 @@ delivered, whichever of the two comes first, and stop counting if newer orders s
 
 import uuid
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from stallwise.facts import PURCHASED_AT, is_delivered, item_totals
 from stallwise.functions.arithmetic import MONEY_TOTAL, or_zero, ratio
 from stallwise.functions.dates import month_label
 from stallwise.operators.joins import stack
+from stallwise.session import computed_once
 from stallwise.streaming.job import IncrementalJob, export_stream
 from stallwise.streaming.keyed_table import DELETED, BatchId, KeyedTable
 
@@ -59,8 +61,9 @@ class _SalesJob(IncrementalJob):
 
     def _enter_orders(self) -> None:
         if self._orders is not None and not self._totals.has(self._orders_batch):
-            counts_for = F.when(is_delivered(), self._key_of_order())
-            self._post(self._orders_batch, self._orders.dropna(subset="order_id"), {"counts_for": counts_for})
+            counts_for = F.when(is_delivered(), self._key_of_order()).alias("counts_for")
+            news = self._orders.dropna(subset="order_id").select("order_id", counts_for)
+            self._post(self._orders_batch, news, {"counts_for": F.col("counts_for")})
 
     def _post(self, batch_id: BatchId, news: DataFrame, updates: Mapping[str, Column]) -> None:
         """Update some fields of the entries of the orders in `news`, after finishing what a stop has left undone."""
@@ -68,9 +71,11 @@ class _SalesJob(IncrementalJob):
         if self._ledger.has(batch_id):
             return
         fields = [updates.get(name, F.col("previous")[name]) for name in self._entry.names]
-        stored = self._ledger.lookup(news).select("order_id", F.col("entry").alias("previous"))
-        entries = news.join(stored, "order_id", "left").withColumn("entry", F.struct(fields).cast(self._entry))
-        self._ledger.upsert(batch_id, entries.where("NOT entry <=> previous"))
+        # An empty ledger has nothing to look up, so it reads the news only once anyway.
+        with computed_once(news) if self._ledger.last_batch else nullcontext():
+            stored = self._ledger.lookup(news, unique=True).select("order_id", F.col("entry").alias("previous"))
+            entries = news.join(stored, "order_id", "left").withColumn("entry", F.struct(fields).cast(self._entry))
+            self._ledger.upsert(batch_id, entries.where("NOT entry <=> previous"))
         self._carry_over()
 
     def _carry_over(self) -> None:
@@ -78,17 +83,24 @@ class _SalesJob(IncrementalJob):
         batch_id = self._ledger.last_batch
         if batch_id is None or self._totals.has(batch_id):
             return
-        changes = self._ledger.changes(batch_id)
-        movements = stack(
-            changes.select(f"{side}.*")
+        movements = self._movements(self._ledger.changes(batch_id))
+        sums = [F.sum(name).alias(name) for name in (*_UNIT_TOTALS, "orders")]
+        with computed_once(movements) if self._totals.last_batch else nullcontext():
+            totals = stack([movements, self._totals.lookup(movements, unique=True)]).groupBy(self.key).agg(*sums)
+            self._totals.upsert(batch_id, totals.withColumn(DELETED, F.col("orders") == 0))
+
+    def _movements(self, changes: DataFrame) -> DataFrame:
+        """For each key, what some changed entries add to its totals, less what their previous versions had added."""
+        sign = F.when(F.col("side") == "entry", 1).otherwise(-1)
+        # An order never loses units, so one that has none moves nothing, and the scan can skip it.
+        return (
+            changes.where(F.col("entry.item_rows").isNotNull())
+            .unpivot([], ["entry", "previous"], "side", "version")
+            .select("side", "version.*")
             .dropna(subset=["counts_for", "item_rows"])
-            .select("counts_for", *[F.col(name) * sign for name in _UNIT_TOTALS], F.lit(sign))
-            .toDF(*self._totals.schema.names)
-            for side, sign in (("entry", 1), ("previous", -1))
+            .groupBy(F.col("counts_for").alias(self.key))
+            .agg(*[F.sum(F.col(name) * sign).alias(name) for name in _UNIT_TOTALS], F.sum(sign).alias("orders"))
         )
-        sums = [F.sum(name).alias(name) for name in (*_UNIT_TOTALS, "orders")]
-        totals = movements.union(self._totals.lookup(movements)).groupBy(self.key).agg(*sums)
-        self._totals.upsert(batch_id, totals.withColumn(DELETED, F.col("orders") == 0))
 
 
 class MonthlyRevenue(_SalesJob):

@@ -2,6 +2,7 @@
 
 import os
 import time
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -41,6 +42,22 @@ def open_job(job_class, spark, target, folder):
     return job_class(spark, str(target))
 
 
+def counted(rows):
+    """The same rows, and a counter that goes up whenever one of them is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    return rows.where(F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()()), reads
+
+
+def batch_of(spark, table: str, columns: str, *rows: tuple):
+    """Made-up rows of an export, with null in the columns that are not named."""
+    schema, given = EXPORTS[table].schema, [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    return small_table(spark, [tuple(map(row.get, schema.names)) for row in given], schema)
+
+
+def cached_tables(spark) -> set:
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
 @pytest.mark.parametrize("job_class, tables, last_table, definition", JOBS)
 def test_stream_equals_batch_despite_stops(spark, odd_folder, tmp_path, job_class, tables, last_table, definition):
     def land(part: int) -> None:
@@ -98,6 +115,40 @@ def test_batches_delivered_by_hand_count_once(spark, odd_folder, tmp_path):
     assert_matches_sql(job.result(), odd_folder, standalone_sql("customer_spend"))
 
 
+def test_units_and_ledger_changes_are_read_once(spark, six_orders_folder, tmp_path, monkeypatch):
+    def counting(table, batch_id):
+        rows, change_reads[batch_id] = counted(changes(table, batch_id))
+        return rows
+
+    changes, change_reads = KeyedTable.changes, {}
+    monkeypatch.setattr(KeyedTable, "changes", counting)
+    items, item_reads = counted(RawExports(spark, six_orders_folder)["items"])
+    open_job(CustomerSpend, spark, tmp_path, six_orders_folder).apply(items, "monday")
+    assert (item_reads.value, change_reads["monday"].value) == (6, 5)
+
+
+def test_spend_with_null_and_repeated_rows_follows_its_orders(spark, tmp_path):
+    def job_with(*orders: tuple) -> CustomerSpend:
+        known = small_table(spark, orders, "order_id string, customer_id string, order_status string")
+        return CustomerSpend(spark, str(tmp_path), known)
+
+    def units(*rows: tuple):
+        return batch_of(spark, "items", "order_id product_id price", *rows)
+
+    cached_before = cached_tables(spark)
+    job = job_with(*[(*ids, "delivered") for ids in [("o1", "a"), ("o2", "b"), ("o3", None), (None, "a")]])
+    job.apply(units(("o1", "p", "5"), ("o1", "p", "5"), ("o2", "p", None), ("o3", "p", "7"), (None, "p", "9")), 0)
+    job.apply(units(("o1", "p", "5"), ("o1", None, "8")), 1)
+    assert_same_rows(job.result(), [("a", 3, 3, 15, 5.0), ("b", 1, 0, 0, 0.0)])
+
+    job = job_with(("o1", "b", "delivered"), ("o3", "", "delivered"), ("o4", "c", "delivered"))
+    with mock.patch.object(Files, "write", side_effect=OSError("stopped on purpose")), pytest.raises(OSError):
+        job.apply(units(), 2)
+    job.apply(units(), 2)
+    assert_same_rows(job.result(), [("", 1, 1, 7, 7.0), ("b", 4, 3, 15, 5.0)])
+    assert cached_tables(spark) <= cached_before
+
+
 def test_displaced_order_leaves_no_trace_in_the_labels(spark, tmp_path):
     columns = ["source_row", "order_id", "customer_id", "order_purchase_timestamp"]
     batches = [
