@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallwise.facts import PROMISED_AT, RECEIVED_AT, is_delivered, punctuality
 from stallwise.operators.joins import lookup_join, stack
-from stallwise.session import in_parallel, pin
+from stallwise.session import computed_once, in_parallel, pin
 from stallwise.sources.schemas import REVIEW_COMMENTS
 from stallwise.streaming.export_table import ExportTable
 from stallwise.streaming.job import IncrementalJob, export_stream
@@ -41,20 +41,33 @@ class DeliveryReviews(IncrementalJob):
         """Match again just the reviews that changed or whose order did."""
         if self._matches.has(batch_id):
             return
-
-        def merge(table: ExportTable) -> DataFrame:
-            table.merge(batch_id, batch.where(F.col("export") == table.export))
-            return table.changes(batch_id)
-
-        changed_orders, changed_reviews = in_parallel(self.spark, merge, [self._orders, self._reviews]).values()
+        changed_orders, changed_reviews = self._merge(batch, batch_id)
         verdict = F.when(is_delivered(), punctuality())
         # Without a verdict there is no match to store, and one to withdraw only if an earlier row was displaced.
         telling = changed_orders.dropna(subset="order_id").where(verdict.isNotNull() | F.col("replaced").isNotNull())
-        reviews = changed_reviews.union(self._reviews.related_to(telling, "order_id"))
-        reviews = pin(reviews.select("review_id", "order_id", "review_score").distinct())
+        earlier = self._reviews.related_to(telling, "order_id", apart_from=batch_id).withColumn("is_new", F.lit(False))
+        reviews = changed_reviews.withColumn("is_new", F.col("replaced").isNull()).union(earlier)
+        reviews = pin(reviews.select("review_id", "order_id", "review_score", "is_new"))
         verdicts = self._orders.lookup(reviews).select("order_id", verdict.alias("delivery_type"))
-        matches = lookup_join(reviews, verdicts, "order_id", "left")
-        self._matches.upsert(batch_id, matches.withColumn(DELETED, F.col("delivery_type").isNull()))
+        matches = lookup_join(reviews, verdicts, "order_id", "left").withColumn(DELETED, F.isnull("delivery_type"))
+        # A new review has no match to withdraw.
+        self._matches.upsert(batch_id, matches.where(~(F.col("is_new") & F.col(DELETED))))
+
+    def _merge(self, batch: DataFrame, batch_id: BatchId) -> list[DataFrame]:
+        """Merge the orders and the reviews from one reading of the batch, and return the changes of each."""
+        tables = [self._orders, self._reviews]
+        used = {"export", *self._orders.schema.names, *self._reviews.schema.names}
+        # Cleaning expects every column, but only those that are stored are worth keeping.
+        rows = batch.withColumns({name: F.lit(None).cast("string") for name in batch.columns if name not in used})
+
+        def merge(table: ExportTable) -> DataFrame:
+            table.merge(batch_id, rows.where(F.col("export") == table.export))
+            return table.changes(batch_id)
+
+        with computed_once(rows):
+            # Read now, or both merges would start reading at the same moment.
+            rows.count()
+            return list(in_parallel(self.spark, merge, tables).values())
 
     def result(self) -> DataFrame:
         return self._matches.read()

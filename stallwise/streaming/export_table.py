@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegralType
 from stallwise.cleaning.tables import clean_values
 from stallwise.functions.text import null_safe_key
 from stallwise.operators.dedup import first_per_key
-from stallwise.session import small_table
+from stallwise.session import computed_once, small_table
 from stallwise.sources.schemas import EXPORTS, SOURCE_ROW
 from stallwise.streaming.keyed_table import BatchId, KeyedTable
 
@@ -34,9 +34,10 @@ class ExportTable(KeyedTable):
             return
         key = null_safe_key(F.col(self.key)).alias("_key")
         arrivals = first_per_key(self._clean(raw).select("*", key), "_key", SOURCE_ROW)
-        candidates = arrivals.join(self.lookup(raw).select(key, self._replaced), "_key", "left")
         wins = F.col("replaced").isNull() | (F.col(SOURCE_ROW) < F.col("replaced")[SOURCE_ROW])
-        self.upsert(batch_id, candidates.where(wins))
+        with computed_once(arrivals):
+            stored = self.lookup(arrivals, unique=True).select(key, self._replaced)
+            self.upsert(batch_id, arrivals.join(stored, "_key", "left").where(wins))
 
     def _clean(self, raw: DataFrame) -> DataFrame:
         if not isinstance(raw.schema[SOURCE_ROW].dataType, IntegralType):

@@ -10,7 +10,7 @@ import re
 import uuid
 from bisect import bisect_left
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,42 +64,46 @@ class KeyedTable:
         """The current rows."""
         return self._current(self._scan(self._state["runs"]))
 
-    def lookup(self, wanted: DataFrame, unique: bool = False) -> DataFrame:
-        """The current rows of the keys that occur in `wanted`. Only those keys are shuffled.
+    def lookup(self, wanted: DataFrame, unique: bool = False, apart_from: BatchId | None = None) -> DataFrame:
+        """The current rows of the keys in `wanted`, `apart_from` any that a batch wrote. Only those keys are shuffled.
 
         Keys that are `unique` there are not gathered first. `wanted` is then read twice and should be `computed_once`.
         """
         versions, buckets = self._scan(self._state["runs"]), self._state["buckets"]
         if not self._commits:
             return self._current(versions)
-        keys = wanted.select(null_safe_key(F.col(self.key)).alias("_key"))
+        keys = wanted.select(self._key_of(wanted).alias("_key"))
         if not unique:
             keys = pin(keys.distinct())
         # Spark skips buckets for listed keys only. Many more keys than buckets would leave none to skip.
         most = min(4 * buckets, _MAX_LISTED_KEYS)
         if len(listed := keys.take(most + 1)) <= most:
-            return self._current(versions.where(F.col("_key").isin([key for (key,) in listed])))
-        return self._current(versions.join(keys.repartition(buckets, "_key").hint("shuffle_hash"), "_key", "semi"))
+            versions = versions.where(F.col("_key").isin([key for (key,) in listed]))
+        else:
+            versions = versions.join(keys.repartition(buckets, "_key").hint("shuffle_hash"), "_key", "semi")
+        return self._current(versions, apart_from)
 
-    def related_to(self, wanted: DataFrame, column: str) -> DataFrame:
+    def related_to(self, wanted: DataFrame, column: str, apart_from: BatchId | None = None) -> DataFrame:
         """The current rows that have, or once had, one of `wanted`'s values in the text `column`, null included.
 
-        Unless nothing is wanted, this scans that column and the key in all buckets.
+        Unless nothing is wanted, this scans that column and the key in all buckets. A caller who has the `changes` of a
+        batch can ask for the rows `apart_from` those, which are then not searched.
         """
+        runs = [run for run in self._state["runs"] if apart_from is None or run != self._run_of(apart_from)]
+        if not runs:
+            return self._current(self._scan([]))
         value = null_safe_key(F.col(column)).alias("_value")
         values = pin(wanted.select(value).distinct())
         if not (count := values.count()):
             return self._current(self._scan([]))
-        stored = self._scan(self._state["runs"]).select(self.key, value)
+        stored = self._scan(runs).select(self.key, value)
         if count <= _MAX_BROADCAST_VALUES:
-            return self.lookup(stored.join(F.broadcast(values), "_value", "semi"))
-        return self.lookup(lookup_join(stored, values, "_value"))
+            return self.lookup(stored.join(F.broadcast(values), "_value", "semi"), apart_from=apart_from)
+        return self.lookup(lookup_join(stored, values, "_value"), apart_from=apart_from)
 
     def changes(self, batch_id: BatchId) -> DataFrame:
         """The rows that a recent batch inserted or replaced."""
-        is_last = str(batch_id) == self.last_batch
-        run = self._state["runs"][-1] if is_last else self._files.read(self._receipt(batch_id))
-        rows = self._spark.read.schema(self._stored_schema).parquet(self._path(run))
+        rows = self._spark.read.schema(self._stored_schema).parquet(self._path(self._run_of(batch_id)))
         return rows.where(~F.col(DELETED)).select(self.schema.names)
 
     def upsert(self, batch_id: BatchId, rows: DataFrame) -> None:
@@ -107,7 +111,7 @@ class KeyedTable:
         if self.has(batch_id):
             return
         marks = {
-            "_key": null_safe_key(F.col(self.key)),
+            "_key": self._key_of(rows),
             DELETED: F.col(DELETED) if DELETED in rows.columns else F.lit(False),
             "_commit": F.lit(self._commits),
         }
@@ -133,6 +137,14 @@ class KeyedTable:
         made_for = {run: re.fullmatch(r"\d+-(\d+)-[0-9a-f]{32}", run) for run in unused}
         return [self._path(run) for run, commit in made_for.items() if commit and int(commit[1]) < self._commits]
 
+    def _key_of(self, rows: DataFrame) -> Column:
+        """Rows that bring their null-safe `_key` keep it, so Spark can tell when they are partitioned by it already."""
+        return F.col("_key") if "_key" in rows.columns else null_safe_key(F.col(self.key))
+
+    def _run_of(self, batch_id: BatchId) -> str:
+        is_last = str(batch_id) == self.last_batch
+        return self._state["runs"][-1] if is_last else self._files.read(self._receipt(batch_id))
+
     def _marker(self, number: int) -> str:
         return f"{self._folder}/commits/{number:010d}"
 
@@ -157,8 +169,12 @@ class KeyedTable:
         pattern = self._path("{" + ",".join(runs) + "}")
         return read_buckets(self._spark, pattern, self._stored_schema, "_key", self._state["buckets"])
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        return first_per_key(versions, "_key", "-_commit").where(~F.col(DELETED)).select(self.schema.names)
+    def _current(self, versions: DataFrame, apart_from: BatchId | None = None) -> DataFrame:
+        rows = first_per_key(versions, "_key", "-_commit").where(~F.col(DELETED))
+        if apart_from is not None:
+            _, commit, _ = self._run_of(apart_from).split("-")
+            rows = rows.where(F.col("_commit") != int(commit))
+        return rows.select(self.schema.names)
 
     def _write(self, rows: DataFrame, generation: int) -> str:
         run = f"{generation}-{self._commits}-{uuid.uuid4().hex}"

@@ -74,6 +74,18 @@ def test_rows_are_found_by_another_column(spark, tmp_path, monkeypatch, broadcas
     assert_same_rows(related, [("a", "x"), ("b", None), ("d", "moved")])
 
 
+@pytest.mark.parametrize("broadcast_values", [100, 0])
+def test_rows_of_a_batch_can_be_left_out_of_a_search(spark, tmp_path, monkeypatch, broadcast_values):
+    monkeypatch.setattr(keyed_table, "_MAX_BROADCAST_VALUES", broadcast_values)
+    table = KeyedTable(spark, str(tmp_path), "name", "name string, team string")
+    table.compact_after, wanted = 2, small_table(spark, [("x",)], "team string")
+    table.upsert(0, small_table(spark, [("a", "x"), ("b", "x")], table.schema))
+    assert_same_rows(table.related_to(wanted, "team", apart_from=0), [])
+    table.upsert(1, small_table(spark, [(None, "x")], table.schema))
+    table.upsert(2, small_table(spark, [("b", "moved"), ("c", "x")], table.schema))
+    assert_same_rows(table.related_to(wanted, "team", apart_from=2), [("a", "x"), (None, "x")])
+
+
 def test_writer_removes_only_merged_runs_of_its_own(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), "name", SCHEMA).upsert("earlier", numbers(spark, 1))
     (earlier,) = tmp_path.glob("data/*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stallwise import RawExports, open_warehouse
 from stallwise.definitions import standalone_sql
+from stallwise.operators.joins import stack
 from stallwise.session import small_table
 from stallwise.sources.files import Files
 from stallwise.sources.schemas import EXPORTS
@@ -149,6 +150,39 @@ def test_spend_with_null_and_repeated_rows_follows_its_orders(spark, tmp_path):
     assert cached_tables(spark) <= cached_before
 
 
+def orders_and_reviews(spark, orders: list[tuple], reviews: list[tuple]):
+    parts = {
+        "orders": batch_of(spark, "orders", "source_row order_id order_status order_delivered_customer_date", *orders),
+        "reviews": batch_of(spark, "reviews", "source_row review_id order_id review_score", *reviews),
+    }
+    return stack(rows.withColumn("export", F.lit(table)) for table, rows in parts.items())
+
+
+def test_orders_and_reviews_are_read_once(spark, tmp_path):
+    job, cached_before = DeliveryReviews(spark, str(tmp_path)), cached_tables(spark)
+    for number, order in enumerate(["o1", "o2"]):
+        arrived = orders_and_reviews(spark, [(number, order, "delivered", "2024-01-05")], [(number, "r", "o2", "4")])
+        batch, reads = counted(arrived)
+        job.apply(batch, number)
+        assert reads.value == 2
+    assert_same_rows(job.result(), [("r", "o2", 4, "Late")])
+    assert cached_tables(spark) <= cached_before
+
+
+def test_null_repeated_and_displaced_reviews_are_matched_once(spark, tmp_path):
+    job, received = DeliveryReviews(spark, str(tmp_path)), ("delivered", "2024-01-05")
+    reviews = [(5, None, "o2", "1"), (6, "moves", "o1", "2"), (7, "waits", "o2", None), (8, "lost", None, "3")]
+    job.apply(orders_and_reviews(spark, [(5, "o1", *received), (6, None, *received)], reviews), 0)
+    assert_same_rows(job.result(), [("moves", "o1", 2, "Late")])
+
+    reviews = [(1, None, "o2", "5"), (2, "moves", "unknown", "2"), (3, "", "o1", "4"), (9, "waits", "o1", "1")]
+    job.apply(orders_and_reviews(spark, [(7, "o2", *received), (8, "o2", "canceled", None)], reviews * 2), 1)
+    assert_same_rows(job.result(), [(None, "o2", 5, "Late"), ("waits", "o2", None, "Late"), ("", "o1", 4, "Late")])
+
+    job.apply(orders_and_reviews(spark, [(1, "o2", "canceled", None)], []), 2)
+    assert_same_rows(job.result(), [("", "o1", 4, "Late")])
+
+
 def test_displaced_order_leaves_no_trace_in_the_labels(spark, tmp_path):
     columns = ["source_row", "order_id", "customer_id", "order_purchase_timestamp"]
     batches = [
